@@ -84,17 +84,16 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
     """Read an integer as ``yyyymmdd``. Anything that is no real eight-digit date gives null.
 
     With ``strict``, eight digits that name no day, such as 20230230, fail the job instead.
-    The check is arithmetic: several times faster than parsing text, and the same with or
-    without ANSI mode.
+    The result is the same with or without ANSI mode.
     """
     year = F.call_function("div", number, F.lit(10_000))
     month = F.call_function("div", number, F.lit(100)) % 100
-    day = number % 100
-    month_length = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
-    is_real = F.when(_has_eight_digits(number) & month.between(1, 12), day.between(1, month_length))
-    parsed = F.when(is_real, F.make_date(year, month, day))
+    # There is no try_make_date; adding no days with try_add turns its error into null instead. That
+    # is several times faster than parsing text, and short enough to be copied into many filters.
+    parsed = F.when(_has_eight_digits(number), F.try_add(F.make_date(year, month, number % 100), F.lit(0)))
     if strict:
-        return parsed.when(_has_eight_digits(number), F.raise_error(F.format_string("Impossible date %d", number)))
+        complaint = F.raise_error(F.format_string("Impossible date %d", number))
+        return F.coalesce(parsed, F.when(_has_eight_digits(number), complaint))
     return parsed
 
 

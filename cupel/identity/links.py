@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.text import is_blank
 from cupel.operators.graph import connected_components, links_by_shared_value
-from cupel.operators.similarity import similar_texts
+from cupel.operators.similarity import similar_rows
 from cupel.operators.skew import balanced_join
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, Layer
 from cupel.sources.scratch import materialize
@@ -41,26 +41,13 @@ def duplicate_candidates(silver: Layer) -> DataFrame:
 def namesakes(people: DataFrame) -> DataFrame:
     """All pairs of ids that share a trait, such as a birth date, and one name, the other being a few edits apart.
 
-    ``people`` has distinct rows of ``customer_id``, ``trait``, ``first_name`` and ``last_name``.
-    Distinct spellings are matched first, so the cost follows the pairs found, not the size of a block.
+    ``people`` has the columns ``customer_id``, ``trait``, ``first_name`` and ``last_name``.
     """
-    block = ["trait", "side", "equal_name"]
-    sides = materialize(people.where("trait IS NOT NULL AND first_name <> '' AND last_name <> ''")).selectExpr(
+    named = materialize(people.where("trait IS NOT NULL AND first_name <> '' AND last_name <> ''"))
+    sides = named.selectExpr(
         "customer_id",
         "trait",
-        "stack(2, 'first', first_name, last_name, 'last', last_name, first_name) AS (side, equal_name, name)",
-    )
-    shared_blocks = sides.groupBy(*block).count().where("count > 1").drop("count")
-    sides = materialize(balanced_join(sides, materialize(shared_blocks), block, "left_semi"))
-
-    spellings = sides.groupBy(*block, "name").count()
-    identical = spellings.where("count > 1 AND side = 'first'").select(*block, "name", "name", F.lit(0))
-    pairs = materialize(similar_texts(spellings.drop("count"), block, "name", MAX_NAME_EDITS).union(identical))
-    for end in ("a", "b"):
-        bearers = sides.withColumnsRenamed({"customer_id": end, "name": f"text_{end}"})
-        pairs = balanced_join(pairs, bearers, [*block, f"text_{end}"])
-    return (
-        pairs.where("a < b OR (a > b AND distance > 0)")
-        .groupBy(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"))
-        .agg(F.min("distance").alias("name_distance"))
+        "stack(2, 'first', first_name, last_name, 'last', last_name, first_name) AS (side, equal_name, other_name)",
     )
+    pairs = similar_rows(sides, "customer_id", ["trait", "side", "equal_name"], "other_name", MAX_NAME_EDITS)
+    return pairs.toDF("customer_id_a", "customer_id_b", "name_distance")

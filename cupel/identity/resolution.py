@@ -20,6 +20,7 @@ from cupel.identity.links import MAX_NAME_EDITS, namesakes
 from cupel.identity.matching import MatchModel, count_patterns, learn_match_model
 from cupel.identity.survivorship import settle
 from cupel.operators.graph import connected_components
+from cupel.operators.joins import attach
 from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join
 from cupel.plans.silver import EARLIEST_BIRTH, ERP_ID_PREFIX, GENDERS
@@ -123,11 +124,9 @@ def _candidates(people: DataFrame) -> DataFrame:
 
 
 def _with_records(candidates: DataFrame, people: DataFrame) -> DataFrame:
-    pairs = candidates = materialize(candidates)
-    for end in ("a", "b"):
-        records = people.select(F.col("customer_id").alias(f"customer_id_{end}"), _record().alias(end))
-        pairs = balanced_join(pairs, records, f"customer_id_{end}", left_keys=candidates, right_may_be_hot=False)
-    return pairs
+    records = people.select("customer_id", _record())
+    ends = [(records.toDF(f"customer_id_{end}", end), f"customer_id_{end}") for end in "ab"]
+    return attach(materialize(candidates), ends)
 
 
 def _strangers(people: DataFrame, population: int) -> DataFrame:

@@ -18,7 +18,16 @@ def settle(records: DataFrame, key: str) -> DataFrame:
     Ties go to the smallest value. ``n/a`` wins only if there is nothing else, and null never does.
     """
     columns = [name for name in records.columns if name != key]
-    tallies = records.groupingSets([[key, name] for name in columns], key, *columns).agg(F.count("*").alias("_votes"))
+    ballots = (
+        F.when(F.isnotnull(name), F.struct(*(F.when(F.lit(other == name), F.col(other)).alias(other) for other in columns)))
+        for name in columns
+    )
+    tallies = (
+        records.select(key, F.explode(F.array(*ballots)).alias("ballot"))
+        .where("ballot IS NOT NULL")
+        .groupBy(key, *(F.col("ballot")[name].alias(name) for name in columns))
+        .agg(F.count("*").alias("_votes"))
+    )
     results = []
     for name in columns:
         is_vote = F.isnotnull(name)

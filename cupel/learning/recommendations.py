@@ -13,101 +13,113 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import attach
 from cupel.operators.ordering import surrogate_key
 from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join
 from cupel.operators.versions import top_per_group
 from cupel.plans.gold import ordered_by
-from cupel.session import concurrently
+from cupel.session import concurrently, shuffle_partitions
 from cupel.sources.scratch import materialize, materialize_counted
 
 # A purchase is near the customer's next and previous five.
 _CONTEXT = 5
-# One product suggests another if that makes up this share of what is bought near it, and not by one chance meeting.
-_MIN_CONFIDENCE = 0.007
+# A single meeting of two products is taken for chance.
 _MIN_MEETINGS = 2
-# Meetings added to every product's total, which damps the confidence of rarely bought ones.
-_PRIOR_MEETINGS = 50
+# Buyers added to every product's own, which damps the affinities of rarely bought ones.
+_PRIOR_BUYERS = 5
+_AFFINITIES_PER_PURCHASE = 5
 # How much personal affinity counts against general popularity.
-_AFFINITY_WEIGHT = 3.0
+_AFFINITY_WEIGHT = 3.5
 # The purchases of a catch-all account are handled in pieces of about this many.
 _PIECE = 1_000
 
 
 def product_recommendations(lines: DataFrame, last_day: date, count: int = 10) -> DataFrame:
     """For each buyer up to ``last_day``, the ``count`` best-scoring products that they had not bought by then."""
-    firsts, total_purchases = materialize_counted(
+    firsts, purchase_count = materialize_counted(
         ordered_by(lines, last_day)
         .dropna(subset=["customer_id", "product_number"])
         .groupBy("customer_id", "product_number")
         .agg(F.min("order_date").alias("day"))
     )
-    shares = firsts.groupBy("product_number").agg((F.count("*") / max(total_purchases, 1)).alias("share"))
-    popular, buyers = concurrently(
+    # From here on a product is known by its place in the order of popularity.
+    sold = firsts.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    products, customers = concurrently(
         lines.sparkSession,
-        lambda: surrogate_key(shares, [F.desc("share"), "product_number"], "place"),
+        lambda: surrogate_key(sold, [F.desc("buyers"), "product_number"], "place"),
         lambda: materialize(firsts.groupBy("customer_id").agg(F.count("*").alias("owned"))),
     )
-    purchases = balanced_join(firsts, buyers, "customer_id", right_may_be_hot=False)
-
-    affinities = materialize(_affinities(purchases, popular))
-    suggested = balanced_join(purchases, affinities, "product_number", left_keys=firsts, right_may_be_hot=False).select(
-        "customer_id",
-        F.col("suggested").alias("product_number"),
-        "share",
-        (F.col("affinity") / F.col("owned")).alias("affinity"),
+    products = products.withColumn("share", F.col("buyers") / max(purchase_count, 1))
+    names = products.select("place", "product_number")
+    purchases = materialize(attach(firsts, [(names, "product_number"), (customers, "customer_id")]).drop("product_number"))
+
+    suggested = attach(purchases, [(_affinities(purchases, products), "place")]).selectExpr(
+        "customer_id", "other AS place", "share", "affinity / owned AS affinity"
     )
-    owned = firsts.select("customer_id", "product_number", F.lit(True).alias("is_owned"))
+    leading_places = _leading_places(customers, count)
+    popular = attach(leading_places, [(products.select("place", "share", F.lit(0.0).alias("affinity")), "place")])
+    owned = purchases.select("customer_id", "place", F.lit(True).alias("is_owned"))
     scores = (
-        union_all([suggested, _best_sellers(buyers, popular, count), owned])
-        .groupBy("customer_id", "product_number")
+        union_all([suggested, popular, owned])
+        .groupBy("customer_id", "place")
         .agg(
             F.round(F.max("share") + _AFFINITY_WEIGHT * F.sum("affinity"), 12).alias("score"),
             F.max("is_owned").alias("is_owned"),
         )
         .where("is_owned IS NULL")
     )
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_number"], count, "recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "product_number", "score")
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "place"], count, "recommendation_rank")
+    named = balanced_join(best, names, "place", left_keys=leading_places, right_may_be_hot=False)
+    return named.select("customer_id", "recommendation_rank", "product_number", "score")
 
 
-def _affinities(purchases: DataFrame, popular: DataFrame) -> DataFrame:
-    """How much a ``suggested`` product's share of the purchases near a product exceeds its overall ``share``."""
-    shuffled = F.xxhash64("customer_id", "product_number")
+def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """How far an ``other`` product's part of the purchases near a product exceeds its overall ``share``."""
+    shuffled = F.xxhash64("customer_id", "place")
     piece = F.pmod(shuffled, F.ceil(F.col("owned") / _PIECE))
     history = Window.partitionBy("customer_id", piece).orderBy("day", shuffled)
-    following = F.array(*(F.lead("product_number", step).over(history) for step in range(1, _CONTEXT + 1)))
-    neighbours = (
-        purchases.select("product_number", following.alias("following"))
-        .select("product_number", F.explode("following").alias("other"))
+    following = F.array(*(F.lead("place", step).over(history) for step in range(1, _CONTEXT + 1)))
+    pairs = (
+        purchases.select("place", following.alias("following"))
+        .select("place", F.explode("following").alias("other"))
         .where("other IS NOT NULL")
+        .groupBy(F.least("place", "other").alias("a"), F.greatest("place", "other").alias("b"))
+        .count()
+        .where(F.col("count") >= _MIN_MEETINGS)
     )
-    pairs = neighbours.groupBy(F.least("product_number", "other"), F.greatest("product_number", "other")).count()
-    meetings = materialize(pairs.toDF("a", "b", "meetings")).selectExpr(
-        "stack(2, a, b, b, a) AS (product_number, suggested)", "meetings"
-    )
-    totals = meetings.groupBy("product_number").agg((F.sum("meetings") + _PRIOR_MEETINGS).alias("all_meetings"))
-    repeated = meetings.where(F.col("meetings") >= _MIN_MEETINGS)
-    rules = (
-        balanced_join(repeated, materialize(totals), "product_number", right_may_be_hot=False)
-        .withColumn("confidence", F.col("meetings") / F.col("all_meetings"))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-    )
-    shares = popular.select(F.col("product_number").alias("suggested"), "share")
-    return (
-        balanced_join(rules, shares, "suggested", left_keys=repeated, right_may_be_hot=False)
-        .select("product_number", "suggested", "share", (F.col("confidence") - F.col("share")).alias("affinity"))
-        .where("affinity > 0")
-    )
+    meetings = materialize(pairs).selectExpr("stack(2, a, b, b, a) AS (place, other)", "count")
+    lookups = [
+        (products.selectExpr("place", "buyers", "share AS own_share"), "place"),
+        (products.selectExpr("place AS other", "share"), "other"),
+    ]
+    affinity = F.col("count") / (2 * _CONTEXT * (F.col("buyers") + _PRIOR_BUYERS)) - F.col("share")
+    affinities = attach(meetings, lookups).withColumn("affinity", affinity).where("affinity > 0")
+    return materialize(_strong(affinities))
+
+
+def _strong(affinities: DataFrame) -> DataFrame:
+    """Set the weak affinities, which are mostly noise, to zero.
 
+    Affinities shrink as a catalog grows, so the one level for all products is not a constant. It
+    is the highest at which the average purchase still has a few.
+    """
+    level = F.floor(F.log2("affinity") * 8)
+    weights = affinities.groupBy(level.alias("level")).agg(F.round(F.sum("own_share"), 9)).collect()
+    lowest, per_purchase = 0, 0.0
+    for lowest, weight in sorted(weights, reverse=True):
+        per_purchase += weight
+        if per_purchase >= _AFFINITIES_PER_PURCHASE:
+            break
+    return affinities.where(level >= lowest).select("place", "other", "share", "affinity")
 
-def _best_sellers(buyers: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For each buyer, so many of the most popular products that ``count`` remain whatever they own."""
+
+def _leading_places(customers: DataFrame, count: int) -> DataFrame:
+    """For each buyer, so many places from the top that ``count`` remain whatever they own."""
     depth = F.col("owned") + count
-    places = (
-        buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
-        .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))).alias("place"))
+    places = F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))
+    return (
+        customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
+        .select("customer_id", F.explode(places).alias("place"))
     )
-    offered = balanced_join(places, popular, "place", right_may_be_hot=False)
-    return offered.select("customer_id", "product_number", "share", F.lit(0.0).alias("affinity"))

@@ -22,6 +22,14 @@ def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFra
     return enriched
 
 
+def attach(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Like :func:`enrich` for lookups with few rows per key, such as aggregates. Rows without a match drop out."""
+    attached = base
+    for lookup, key in lookups:
+        attached = balanced_join(attached, lookup, key, left_keys=base, right_may_be_hot=False)
+    return attached
+
+
 def lookup_keys(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Swap natural keys for surrogate keys, given ``(dimension, natural key, surrogate key)`` triples."""
     lookups = [(dimension.select(natural, surrogate), natural) for dimension, natural, surrogate in dimensions]

@@ -8,34 +8,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import balanced_join
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, materialize_observed
 
-# Up to this many texts are quicker to compare directly than to expand into their variants.
-SMALL_BLOCK = 16
+# Up to this many rows are quicker to compare directly than to expand into their variants.
+SMALL_BLOCK = 128
 
 
-def similar_texts(
-    texts: DataFrame, block: Sequence[str], text: str, max_edits: int, small_block: int = SMALL_BLOCK
+def similar_rows(
+    frame: DataFrame, key: str, block: Sequence[str], text: str, max_edits: int, small_block: int = SMALL_BLOCK
 ) -> DataFrame:
-    """Pairs of texts in one block within ``max_edits``: the block, ``text_a`` < ``text_b`` and ``distance``.
+    """All pairs of keys ``a`` < ``b`` with texts at most ``max_edits`` apart in some block, and their least ``distance``.
 
-    ``texts`` must be distinct within each block. Two texts that close become equal once up to
-    ``max_edits`` characters are deleted from each. So texts are joined on those variants, which
-    breaks a block of any size into small groups and misses no pair.
+    Two texts that close become equal once up to ``max_edits`` characters are deleted from each.
+    Texts of large blocks are joined on those variants, which misses no pair and makes the cost
+    follow the pairs found rather than the square of the block's size.
     """
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
-    crowded = materialize(balanced_join(texts, sizes, block, right_may_be_hot=False))
-    variants = F.when(F.col("_size") > small_block, _deletions(F.col(text), max_edits)).otherwise(F.array(F.lit("")))
-    signed = crowded.select(*block, text, F.explode(variants).alias("_variant"))
-    return (
-        signed.withColumnRenamed(text, "text_a")
-        # The planner does not see that variants multiply the rows, and might broadcast them.
-        .join(signed.withColumnRenamed(text, "text_b").hint("merge"), [*block, "_variant"])
-        .where("text_a < text_b")
-        .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b").alias("distance"))
-        .where(F.col("distance") <= max_edits)
-        .distinct()
+    rows = frame.select(F.col(key).alias("key"), F.struct(*block).alias("block"), F.col(text).alias("text"))
+    rows = rows.withColumn("block_id", F.xxhash64("block"))
+    sizes, largest = materialize_observed(rows.groupBy("block_id").count().where("count > 1"), F.max("count"))
+    shared = materialize(balanced_join(rows, sizes, "block_id", right_may_be_hot=False))
+
+    is_small = F.col("count") <= small_block
+    small = shared.where(is_small)
+    pairs = _as_end(small, "a").join(_as_end(small, "b"), ["block_id", "block"]).where("a < b")
+    pairs = _within(pairs, max_edits).select("a", "b", "distance")
+    if largest and largest > small_block:
+        pairs = pairs.union(_similar_in_large_blocks(shared.where(~is_small), max_edits))
+    return pairs.groupBy("a", "b").agg(F.min("distance").alias("distance"))
+
+
+def _similar_in_large_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Match the distinct texts, then put back the keys that bear them."""
+    texts = materialize(rows.groupBy("block_id", "block", "text").count())
+    variants = texts.select("block_id", "text", F.explode(_deletions(F.col("text"), max_edits)).alias("variant"))
+    signed = variants.select("block_id", F.xxhash64("variant").alias("signature"), "text")
+    # The planner does not see that variants multiply the rows, and might broadcast them.
+    met = signed.withColumnRenamed("text", "text_a").join(
+        signed.withColumnRenamed("text", "text_b").hint("merge"), ["block_id", "signature"]
     )
+    similar = _within(met.where("text_a < text_b").drop("signature"), max_edits).distinct()
+    identical = texts.where("count > 1").select("block_id", "text", "text", F.lit(0))
+
+    pairs = balanced_join(materialize(similar.union(identical)), _as_end(rows, "a"), ["block_id", "text_a"])
+    pairs = balanced_join(pairs, _as_end(rows, "b"), ["block_id", "block", "text_b"])
+    return pairs.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b"), "distance")
+
+
+def _as_end(rows: DataFrame, end: str) -> DataFrame:
+    return rows.select("block_id", "block", F.col("key").alias(end), F.col("text").alias(f"text_{end}"))
+
+
+def _within(pairs: DataFrame, max_edits: int) -> DataFrame:
+    measured = pairs.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
+    return measured.where("distance >= 0")
 
 
 def _deletions(text: Column, count: int) -> Column:

@@ -45,6 +45,11 @@ LOAD_AUDIT = Table(
 )
 
 
+def utc_now() -> datetime:
+    """The current time as logs hold it: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Step:
     """One table of a batch. ``stage`` writes its rows and returns them with the number of rows read."""
@@ -56,7 +61,7 @@ class Step:
 @dataclass
 class _Outcome:
     status: str
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    started_at: datetime = field(default_factory=utc_now)
     clock: float = field(default_factory=time.monotonic)
     duration_ms: int = 0
     change: Change | None = None

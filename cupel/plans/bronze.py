@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.relational import stamp_load_time
-from cupel.plans.audit import OnError, Step, load_audit
+from cupel.plans.audit import OnError, Step, load_audit, utc_now
 from cupel.schemas import FEEDS, Feed, Layer, Table
 from cupel.sources.archive import Delivery, is_skipped, of_known_feeds, parse_mixed_lines
 from cupel.sources.feeds import parse_lines, read_lines
@@ -74,9 +72,14 @@ def _stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, strict: bo
         raise FileNotFoundError(f"Delivery {delivery.label} lacks {feed.location}.csv")
     lines = parse_lines(read_lines(warehouse.spark, delivery.paths[feed]), feed.bronze)
     is_rejected = F.isnotnull("reason")
-    routed = stamp_load_time(lines, datetime.now(UTC).replace(tzinfo=None), "rejected_at").withColumns(
-        {"delivery": F.lit(delivery.label), "feed": F.lit(feed.name), "line_text": F.when(is_rejected, F.col("line_text"))}
-    )
+    details = {
+        "delivery": F.lit(delivery.label),
+        "feed": F.lit(feed.name),
+        "file_path": F.col("file_path"),
+        "line_text": F.col("line_text"),
+        "rejected_at": F.lit(utc_now().isoformat()).cast("timestamp_ntz"),
+    }
+    routed = lines.withColumns({name: F.when(is_rejected, value) for name, value in details.items()})
     target = F.when(is_rejected, QUARANTINED_LINES.name).otherwise(feed.bronze.name)
     accepted, rejected = warehouse.stage_routed(routed, target, [feed.bronze, QUARANTINED_LINES])
     if rejected.rows:

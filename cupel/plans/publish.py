@@ -47,10 +47,10 @@ _EXPORT_ORDER = tuple(dict.fromkeys(("order_date", *gold.FACT_COLUMNS)))
 
 def publish_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
     """Build and store the star, turn the ``gold`` views to it, and return the audit of each table."""
-    live = warehouse.mark(_LIVE_SLOT)
-    if live:
+    if is_published(warehouse):
+        # A crash may have left the views on the slot that is about to be overwritten.
         expose_gold(warehouse)
-    slot = "b" if live == "a" else "a"
+    slot = "b" if warehouse.mark(_LIVE_SLOT) == "a" else "a"
 
     def step(relation: str, rows: Callable[[], DataFrame]) -> Step:
         table = _SLOTS[slot][relation]
@@ -70,6 +70,11 @@ def publish_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
     return audit
 
 
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether any run of the star has been published."""
+    return warehouse.mark(_LIVE_SLOT) is not None
+
+
 def expose_gold(warehouse: Warehouse) -> None:
     """Name the last published run in the catalog, as a new session without a metastore needs to."""
     slot = warehouse.mark(_LIVE_SLOT)

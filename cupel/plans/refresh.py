@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cupel.operators.relational import union_all
 from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import QUARANTINED_LINES, load_bronze, read_bronze
-from cupel.plans.publish import GOLD_TABLES, publish_gold
+from cupel.plans.publish import GOLD_TABLES, expose_gold, is_published, publish_gold
 from cupel.plans.silver import load_silver, read_silver
 from cupel.quality.summary import QUALITY_SUMMARY, quality_summary
 from cupel.schemas import FEEDS
@@ -26,6 +26,13 @@ def create_tables(warehouse: Warehouse, recreate: bool = False) -> None:
     warehouse.create(LOAD_AUDIT, QUARANTINED_LINES)
 
 
+def attach(warehouse: Warehouse) -> None:
+    """List the stored layers and the gold views in this session's catalog, changing no table."""
+    warehouse.create(*filter(warehouse.holds, LAYER_TABLES))
+    if is_published(warehouse):
+        expose_gold(warehouse)
+
+
 def refresh_warehouse(
     warehouse: Warehouse,
     delivery: Delivery,

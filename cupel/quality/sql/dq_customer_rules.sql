@@ -1,8 +1,3 @@
-WITH layers AS (
-    SELECT 'bronze' AS layer, * FROM crm_cust_info
-    UNION ALL BY NAME
-    SELECT 'silver' AS layer, * FROM silver_customers
-)
 SELECT layer, test[1] AS check_id, cst_id, cst_key, test[2] AS checked_value
 FROM (
     SELECT *, unnest([
@@ -15,6 +10,6 @@ FROM (
         ),
         ('1.8', cst_gndr, coalesce(lower(rtrim(cst_gndr, ' ')), '') NOT IN ('male', 'female', 'n/a'))
     ]) AS test
-    FROM layers
+    FROM customer_layers
 )
 WHERE test[3]

@@ -1,9 +1,3 @@
-WITH layers AS (
-    SELECT 'bronze' AS layer, * REPLACE (prd_start_dt::DATE AS prd_start_dt, prd_end_dt::DATE AS prd_end_dt)
-    FROM crm_prd_info
-    UNION ALL BY NAME
-    SELECT 'silver' AS layer, * FROM silver_products
-)
 SELECT layer, test[1] AS check_id, prd_id, prd_key, prd_cost, prd_line, prd_start_dt, prd_end_dt
 FROM (
     SELECT *, unnest([
@@ -13,6 +7,6 @@ FROM (
         ('2.6', prd_end_dt < prd_start_dt),
         ('2.7', prd_start_dt IS NULL)
     ]) AS test
-    FROM layers
+    FROM product_layers
 )
 WHERE test[2]

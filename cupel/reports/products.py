@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero, total
 from cupel.operators.itemsets import Baskets
+from cupel.operators.joins import attach
 from cupel.operators.ordering import running_total
 from cupel.operators.relational import project_rename
 from cupel.operators.skew import balanced_join
@@ -154,12 +155,10 @@ def product_daily_trend(lines: DataFrame, today: date) -> DataFrame:
 def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence both ways and lift."""
     baskets = Baskets.of(lines, "order_number", "product_number", min_orders)
-    pairs = counted = materialize(baskets.frequent_pairs().toDF("product_a", "product_b", "pair_orders"))
-    for side in ("a", "b"):
-        orders = baskets.supports.toDF(f"product_{side}", f"orders_{side}")
-        counted = balanced_join(counted, orders, f"product_{side}", left_keys=pairs, right_may_be_hot=False)
+    pairs = materialize(baskets.frequent_pairs().toDF("product_a", "product_b", "pair_orders"))
+    supports = [(baskets.supports.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}") for side in "ab"]
     together, orders_a, orders_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
-    return counted.withColumns(
+    return attach(pairs, supports).withColumns(
         {
             "confidence_a": together / orders_a,
             "confidence_b": together / orders_b,

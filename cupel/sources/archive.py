@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -43,16 +42,17 @@ def of_known_feeds(archive: DataFrame) -> DataFrame:
 
 
 def parse_mixed_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed columns of all feeds, filled for each line's own ``feed``, and any ``reason`` to reject it."""
-    candidates: defaultdict[str, list[Column]] = defaultdict(list)
-    reasons = []
+    """Add the typed columns of all feeds, filled for each line's own ``feed``, and any ``reason`` to reject it.
+
+    Each feed gets a step of its own, which sees the lines of other feeds as null. One projection
+    for all would generate a method too long for the JVM to compile.
+    """
     for feed in FEEDS:
-        in_feed = F.col("feed") == feed.name
-        reasons.append(F.when(in_feed, rejection_reason(feed.bronze)))
-        for name, value in typed_fields(feed.bronze).items():
-            candidates[name].append(F.when(in_feed, value))
-    typed = with_fields(lines).withColumns({name: F.coalesce(*values) for name, values in candidates.items()})
-    return typed.withColumn("reason", F.coalesce(*reasons)).drop("fields")
+        lines = with_fields(lines, F.when(F.col("feed") == feed.name, F.col("line_text")))
+        for values in (typed_fields(feed.bronze), {"reason": rejection_reason(feed.bronze)}):
+            shared = {name: F.coalesce(name, values[name]) for name in lines.columns if name in values}
+            lines = lines.withColumns(values | shared)
+    return lines.drop("fields")
 
 
 def delivery_dates(archive: DataFrame) -> list[date]:

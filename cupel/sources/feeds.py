@@ -45,13 +45,13 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("_metadata.file_path", "line_text").union(dropped.select("_metadata.file_path", "value"))
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the array of texts between the commas of ``line_text``.
+def with_fields(lines: DataFrame, text: Column) -> DataFrame:
+    """Add ``fields``, the array of texts between the commas of ``text``.
 
     It comes out of a generator, which keeps the optimizer from copying the split into every
     condition of a later filter.
     """
-    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", ","))))
+    return lines.withColumn("fields", F.explode(F.array(F.split(text, ","))))
 
 
 def typed_fields(table: Table) -> dict[str, Column]:
@@ -75,7 +75,7 @@ def rejection_reason(table: Table) -> Column:
             faults["bad_integer" if _FORMATS[kind] == _INTEGER else "bad_date"].append(unreadable)
         elif name in table.widths:
             faults["too_long"].append(F.length(name) > table.widths[name])
-    reason = F.when(F.size("fields") != len(table.columns), "field_count")
+    reason = F.when(F.array_size("fields") != len(table.columns), "field_count")
     for label, conditions in faults.items():
         if conditions:
             reason = reason.when(any_of(conditions), label)
@@ -84,7 +84,7 @@ def rejection_reason(table: Table) -> Column:
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns to each line, and the first ``reason`` to reject it, if any."""
-    typed = with_fields(lines).withColumns(typed_fields(table))
+    typed = with_fields(lines, F.col("line_text")).withColumns(typed_fields(table))
     return typed.withColumn("reason", rejection_reason(table)).drop("fields")
 
 

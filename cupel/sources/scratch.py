@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from threading import Lock
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.sources.files import Folder
@@ -45,8 +46,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also giving the number of rows at no further cost."""
+def materialize_observed(frame: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, also giving one aggregate over the rows at no further cost."""
     written = Observation()
-    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stored = materialize(frame.observe(written, figure.alias("figure")))
+    return stored, written.get["figure"]
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also giving the number of rows."""
+    return materialize_observed(frame, F.count("*"))
