@@ -12,7 +12,7 @@ from cupel.schemas import FEEDS
 
 IDS = [None, -1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 2**40]
 KEYS = [None, "", " ", "K1", "K1", "K1", "K2", "k2", "K2 ", "K3", "K4"]
-NAMES = [None, "", "  ", "Ann", " Ann ", "ann", "Anne", "Ann\t", " Ann", "Ｚoe", "🚲", "é", "é", "x" * 50]
+NAMES = [None, "", "  ", "Ann", " Ann ", "ann", "Anne", "Ann\t", "\u00a0Ann", "Ｚoe", "🚲", "é", "e\u0301", "x" * 50]
 CODES = [None, "", " ", "M", " m ", "F", "f ", "S", "R", "t", "Male", "FEMALE ", " Male", "Married", "N/A", "M\t"]
 DAYS = [None, date(1, 1, 1), date(1900, 1, 1), date(1923, 12, 31), date(2000, 2, 29), date(2025, 1, 1), date(2025, 1, 2)]
 MOMENTS = [None, datetime(2020, 1, 1), datetime(2020, 1, 1, 8), datetime(2021, 3, 28, 2, 30), datetime(2024, 3, 1)]
@@ -30,7 +30,7 @@ BROKEN_FIELDS = [
     *("", " ", "7", "+7", "-0", "007", " 7", "7 ", "7.0", "1e3", "٧", "-", "2147483647", "2147483648", "-2147483648"),
     *("9223372036854775807", "9223372036854775808", "2024-02-29", "2023-02-29", "2024-2-9", "0000-01-01", "0001-01-01"),
     *("2024-01-01 23:59:59", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01 "),
-    *('"a', 'b"', "#", "\\", "﻿", "🚲" * 50, "🚲" * 51, "x" * 11, "x" * 6000),
+    *('"a', 'b"', "#", "\\", "\ufeff", "🚲" * 50, "🚲" * 51, "x" * 11, "x" * 6000),
 ]
 SOUND_FIELDS = {"bigint": "1", "int": "20240101", "string": "AB-CD-P1", "date": "2020-01-01", "timestamp_ntz": "2020-01-01"}
 

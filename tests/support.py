@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel import sql
 from cupel.schemas import CUSTOMERS, FEED_LINES, FEEDS, PRODUCTS, SALES, Feed
@@ -95,3 +96,9 @@ def edit_distance(left: str, right: str) -> int:
         for j, b in enumerate(right, start=1):
             row.append(min(previous[j] + 1, row[-1] + 1, previous[j - 1] + (a != b)))
     return row[-1]
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
