@@ -72,6 +72,8 @@ def dominant_keys(frame: DataFrame, columns: Sequence[str], share: float = 0.01)
             F.count("*").alias("total_lines"),
             *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns),
         )
+        # Without a grouping key, tasks that get no sketch would try to combine none, which fails.
+        .groupBy(F.lit(True))
         .agg(
             total("total_lines").alias("total_lines"),
             *(F.expr(f"approx_top_k_combine({name}, {tracked})").alias(name) for name in columns),
