@@ -91,7 +91,9 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
             return summary.row_count_summary(silver.read_silver(warehouse))
         case "refresh":
             delivery = Delivery.from_folder(warehouse.spark, options.source)
-            return refresh.refresh_warehouse(warehouse, delivery, as_of, strict=options.strict, recreate=options.recreate)
+            return refresh.refresh_warehouse(
+                warehouse, delivery, as_of, strict=options.strict, recreate=options.recreate
+            )
         case "bronze":
             delivery = Delivery.from_folder(warehouse.spark, options.source)
             return bronze.load_bronze(warehouse, delivery, strict=options.strict)

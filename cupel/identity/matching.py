@@ -36,7 +36,8 @@ class MatchModel:
         """The probability of a match, over one column of agreement levels per field."""
         log_odds = F.lit(self.prior)
         for field, levels in self.weights.items():
-            log_odds += F.coalesce(*(F.when(F.col(field) == level, weight) for level, weight in levels.items()), F.lit(0))
+            known = (F.when(F.col(field) == level, weight) for level, weight in levels.items())
+            log_odds += F.coalesce(*known, F.lit(0))
         return 1 / (1 + F.exp(-log_odds))
 
     def probability_of(self, pattern: Pattern) -> float:
@@ -60,10 +61,7 @@ def learn_match_model(
     """
     all_pairs = max(records * (records - 1) / 2, 1)
     among_strangers = _level_shares(levels, strangers)
-    among_matches = [
-        {level: _INITIAL_ERROR_RATE if level == DIFFERENT else (1 - _INITIAL_ERROR_RATE) / (count - 1) for level in range(count)}
-        for count in levels.values()
-    ]
+    among_matches = [_first_guess(count) for count in levels.values()]
     matches = sum(candidates.values()) / 2
     for _ in range(_ITERATIONS):
         weights = {
@@ -76,6 +74,11 @@ def learn_match_model(
     return model
 
 
+def _first_guess(level_count: int) -> dict[int, float]:
+    agreeing = (1 - _INITIAL_ERROR_RATE) / (level_count - 1)
+    return {level: _INITIAL_ERROR_RATE if level == DIFFERENT else agreeing for level in range(level_count)}
+
+
 def _level_shares(levels: Mapping[str, int], patterns: Mapping[Pattern, float]) -> LevelShares:
     """For each field, the smoothed share of each level among the pairs in which it is known."""
     shares = []

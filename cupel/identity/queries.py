@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.identity import links, resolution, survivorship
+from cupel.identity import history, links, resolution, survivorship
 from cupel.plans.queries import silver_layer
 from cupel.schemas import CUSTOMERS
 from cupel.sources.extracts import read_extracts
@@ -20,6 +20,11 @@ def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return links.duplicate_candidates(silver_layer(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every customer record with the days on which it was valid."""
+    return history.customer_history(read_extracts(spark, data_dir)[CUSTOMERS])
+
+
 def customer_survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer dimension with one row per customer, in which repeated ERP records are settled by majority."""
     return survivorship.surviving_customers(silver_layer(spark, data_dir))

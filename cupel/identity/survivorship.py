@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.cleanse import UNKNOWN, prefer_source
-from cupel.operators.relational import drop_null_keys, project_rename
+from cupel.operators.relational import drop_null_keys, project_rename, union_all
 from cupel.operators.skew import balanced_join
 from cupel.plans.gold import CUSTOMER_NAMES
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Layer
@@ -18,22 +18,13 @@ def settle(records: DataFrame, key: str) -> DataFrame:
     Ties go to the smallest value. ``n/a`` wins only if there is nothing else, and null never does.
     """
     columns = [name for name in records.columns if name != key]
-    ballots = (
-        F.when(F.isnotnull(name), F.struct(*(F.when(F.lit(other == name), F.col(other)).alias(other) for other in columns)))
-        for name in columns
-    )
-    tallies = (
-        records.select(key, F.explode(F.array(*ballots)).alias("ballot"))
-        .where("ballot IS NOT NULL")
-        .groupBy(key, *(F.col("ballot")[name].alias(name) for name in columns))
-        .agg(F.count("*").alias("_votes"))
-    )
+    tallies = union_all(records.where(F.isnotnull(name)).groupBy(key, name).count() for name in columns)
     results = []
     for name in columns:
         is_vote = F.isnotnull(name)
-        standing = F.struct(F.col(name).cast("string") == UNKNOWN, -F.col("_votes"), name)
+        standing = F.struct(F.col(name).cast("string") == UNKNOWN, -F.col("count"), name)
         results.append(F.min(F.when(is_vote, standing))[name].alias(name))
-        results.append(F.sum(F.when(is_vote, F.col("_votes"))).alias(f"{name}_votes"))
+        results.append(F.sum(F.when(is_vote, F.col("count"))).alias(f"{name}_votes"))
     return tallies.groupBy(key).agg(*results)
 
 
@@ -42,7 +33,7 @@ def surviving_customers(silver: Layer) -> DataFrame:
 
     ERP records are settled per key before the join, so repeats in the two sources never multiply.
     """
-    erp = silver[DEMOGRAPHICS].unionByName(silver[LOCATIONS], allowMissingColumns=True)
+    erp = union_all([silver[DEMOGRAPHICS], silver[LOCATIONS]])
     settled = settle(drop_null_keys(erp, ["cid"]), "cid").withColumnRenamed("cid", "cst_key")
     # Cleaning leaves no gender or country null, so their votes are the numbers of records.
     source_rows = F.coalesce("gen_votes", F.lit(1)) * F.coalesce("cntry_votes", F.lit(1))

@@ -22,7 +22,10 @@ PRODUCT_HISTORY = Table(
     incremental=True,
 )
 QUARANTINED_VERSIONS = Table(
-    "quarantine.product_versions", {**PRODUCTS.bronze.types, "origin": "string"}, partition_by="origin", incremental=True
+    "quarantine.product_versions",
+    {**PRODUCTS.bronze.types, "origin": "string"},
+    partition_by="origin",
+    incremental=True,
 )
 
 

@@ -6,7 +6,7 @@ decided AS (
         CASE
             WHEN loaded.cst_id IS NULL THEN 'inserted'
             WHEN later.cst_id IS NULL OR loaded IS NOT DISTINCT FROM later THEN 'unchanged'
-            WHEN coalesce(later.cst_create_date, '-infinity') < coalesce(loaded.cst_create_date, '-infinity') THEN 'stale'
+            WHEN coalesce(later.cst_create_date, '-infinity') < loaded.cst_create_date THEN 'stale'
             ELSE 'updated'
         END AS outcome
     FROM loaded

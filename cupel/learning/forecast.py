@@ -42,11 +42,12 @@ def sales_forecast(demand: DataFrame, first_day: date, last_day: date) -> DataFr
     product_lines, first_sale = past.agg(F.sort_array(F.collect_set("product_line")), F.min("day")).first()
     start = max(first_sale or first_day, first_day - timedelta(days=_TRAINING_DAYS))
 
-    calendar = past.select("product_line").distinct().withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last_day))))
+    every_day = F.explode(F.sequence(F.lit(start), F.lit(last_day)))
+    calendar = past.select("product_line").distinct().withColumn("day", every_day)
     observed = demand.where(F.col("product_line").isin(product_lines) & F.col("day").between(start, last_day))
-    days = materialize(union_all([observed, calendar]).groupBy("product_line", "day").agg(total("lines").alias("lines")))
+    days = union_all([observed, calendar]).groupBy("product_line", "day").agg(total("lines").alias("lines"))
     seasonal = (first_day - start).days >= _DAYS_FOR_SEASONS
-    days = days.withColumn("features", _features(product_lines, first_day, seasonal))
+    days = materialize(days).withColumn("features", _features(product_lines, first_day, seasonal))
 
     forecast = _fit(days.where(F.col("day") < first_day)) if product_lines else F.lit(0.0)
     return days.where(F.col("day") >= first_day).select(

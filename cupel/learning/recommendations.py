@@ -52,7 +52,8 @@ def product_recommendations(lines: DataFrame, last_day: date, count: int = 10) -
     )
     products = products.withColumn("share", F.col("buyers") / max(purchase_count, 1))
     names = products.select("place", "product_number")
-    purchases = materialize(attach(firsts, [(names, "product_number"), (customers, "customer_id")]).drop("product_number"))
+    purchases = attach(firsts, [(names, "product_number"), (customers, "customer_id")])
+    purchases = materialize(purchases.drop("product_number"))
 
     suggested = attach(purchases, [(_affinities(purchases, products), "place")]).selectExpr(
         "customer_id", "other AS place", "share", "affinity / owned AS affinity"

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.relational import drop_null_keys, union_all
 from cupel.operators.skew import balanced_join
+from cupel.operators.versions import top_per_group
 from cupel.session import concurrently
 from cupel.sources.scratch import materialize, materialize_counted
 
@@ -67,9 +68,7 @@ class Baskets:
             if found < len(levels) + 2:
                 break
             extendable = balanced_join(occurrences, frequent.select(*_PAIR), _PAIR, "left_semi")
-            members = materialize(
-                extendable.select("basket", F.col("partner").alias("item"), F.array_append("stem", F.col("item")).alias("stem"))
-            )
+            members = materialize(extendable.selectExpr("basket", "partner item", "array_append(stem, item) stem"))
         sets = union_all(levels)
         contained = sets.select("items", F.explode("items").alias("item")).select(
             F.array_remove("items", F.col("item")).alias("items")
@@ -98,11 +97,10 @@ class Baskets:
 
         sized = balanced_join(members, self.oversized, "basket", "left", right_may_be_hot=False)
         ordinary = sized.where("size IS NULL")
-        largest_first = Window.partitionBy("stem", "item").orderBy(F.desc("size"), "basket")
-        large = materialize(
-            sized.where("size IS NOT NULL").withColumn("in_tail", F.row_number().over(largest_first) < self.min_support)
-        )
-        heads, tails = large.where("NOT in_tail"), large.where("in_tail")
+        large = materialize(sized.where("size IS NOT NULL"))
+        largest_first = [F.desc("size"), "basket"]
+        tails = materialize(top_per_group(large, ["stem", "item"], largest_first, self.min_support - 1, "rank"))
+        heads = materialize(large.join(tails, ["basket", "stem", "item"], "left_anti"))
 
         blocks = F.ceil(F.col("size") / self.block_size)
         in_every_block = heads.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))

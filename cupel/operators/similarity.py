@@ -17,7 +17,7 @@ SMALL_BLOCK = 128
 def similar_rows(
     frame: DataFrame, key: str, block: Sequence[str], text: str, max_edits: int, small_block: int = SMALL_BLOCK
 ) -> DataFrame:
-    """All pairs of keys ``a`` < ``b`` with texts at most ``max_edits`` apart in some block, and their least ``distance``.
+    """All keys ``a`` < ``b`` whose texts in some block are within ``max_edits``, and their least ``distance``.
 
     Two texts that close become equal once up to ``max_edits`` characters are deleted from each.
     Texts of large blocks are joined on those variants, which misses no pair and makes the cost

@@ -72,15 +72,15 @@ def version_gaps(frame: DataFrame, keys: Sequence[str], start: str, end: str, ti
 
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, day: str, start: str, preference: Sequence[Column | str]
+    events: DataFrame, versions: DataFrame, key: str, day: str, start: str, priority: Sequence[Column | str]
 ) -> DataFrame:
     """Give each event the version of its ``key`` that started last on or before its ``day``.
 
-    Of versions that start on one day, the first in ``preference`` wins. Every event comes out
+    Of versions that start on one day, the first in ``priority`` wins. Every event comes out
     exactly once, with nulls if no version applies. The work per event is bounded however long
     a history is.
     """
-    daily = top_per_group(drop_null_keys(versions, [key, start]), [key, start], preference, 1, "_rank").drop("_rank")
+    daily = top_per_group(drop_null_keys(versions, [key, start]), [key, start], priority, 1, "_rank").drop("_rank")
     history = Window.partitionBy(key)
     periods = materialize(
         daily.select(
@@ -96,7 +96,8 @@ def as_of_join(
         covered = F.sequence(_span(F.col(start)), _span(F.coalesce(F.date_sub("_until", 1), F.col(start))))
         periods = periods.withColumn("_span", F.explode(F.when(F.col("_is_long"), covered).otherwise(F.lit([0]))))
         own_span = F.when(F.col("_last_span").isNull(), 0).otherwise(F.least(_span(F.col(day)), F.col("_last_span")))
-        events = balanced_join(events, long_histories, key, "left", right_may_be_hot=False).withColumn("_span", own_span)
+        events = balanced_join(events, long_histories, key, "left", right_may_be_hot=False)
+        events = events.withColumn("_span", own_span)
 
     applies = (F.col(start) <= F.col(day)) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
     matched = balanced_join(events, periods.drop("_is_long"), keys, "left", condition=applies)

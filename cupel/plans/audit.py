@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any, Literal
+from typing import Literal
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.schemas import Table
@@ -50,42 +51,56 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """What a step has written.
+
+    An ``objection`` fails the step although its rows were written. ``notes``, such as quarantined
+    lines, are committed either way.
+    """
+
+    change: Change
+    rows_read: int | None = None
+    notes: Sequence[Change] = ()
+    objection: Exception | None = None
+
+
 @dataclass(frozen=True)
 class Step:
-    """One table of a batch. ``stage`` writes its rows and returns them with the number of rows read."""
+    """One table of a batch, and how to write its new rows."""
 
     table: Table
-    stage: Callable[[], tuple[Change, int | None]]
+    stage: Callable[[], Staged]
+
+    @classmethod
+    def writing(cls, warehouse: Warehouse, table: Table, rows: Callable[[], DataFrame]) -> Step:
+        """A step that replaces the table by the given rows."""
+        return cls(table, lambda: Staged(warehouse.stage(table, rows())))
 
 
 @dataclass
 class _Outcome:
+    """The audit of one step or of a whole run."""
+
     status: str
     started_at: datetime = field(default_factory=utc_now)
-    clock: float = field(default_factory=time.monotonic)
     duration_ms: int = 0
-    change: Change | None = None
     rows_read: int | None = None
     rows_written: int = 0
-    error: Exception | None = None
-
-    def finish(self, error: Exception | None = None) -> _Outcome:
-        self.duration_ms = int((time.monotonic() - self.clock) * 1000)
-        if error:
-            self.status, self.error, self.rows_written = "failed", error, 0
-        return self
-
-    def as_row(self) -> dict[str, Any]:
-        condition = self.error.getCondition() if isinstance(self.error, PySparkException) else None
-        return {
-            "status": self.status,
-            "rows_read": self.rows_read,
-            "rows_written": self.rows_written,
-            "started_at": self.started_at,
-            "duration_ms": self.duration_ms,
-            "error_class": self.error and (condition or type(self.error).__name__),
-            "error_message": self.error and str(self.error),
-        }
+    error_class: str | None = None
+    error_message: str | None = None
+
+    @contextmanager
+    def timed(self) -> Iterator[None]:
+        start = time.monotonic()
+        try:
+            yield
+        finally:
+            self.duration_ms = int((time.monotonic() - start) * 1000)
+
+    def fail(self, error: Exception) -> None:
+        condition = error.getCondition() if isinstance(error, PySparkException) else None
+        self.status, self.error_class, self.error_message = "failed", condition or type(error).__name__, str(error)
 
 
 def last_batch(warehouse: Warehouse, layer: str) -> str | None:
@@ -107,53 +122,70 @@ def load_audit(
     ``loaded``, while the ``failed`` table and the ``skipped`` ones after it keep their old rows.
     With ``resume``, tables that an earlier attempt at the same batch committed are ``kept``.
     """
-    mark = f"load:{layer}"
-    earlier = warehouse.mark(mark, {})
-    if resume and earlier.get("batch") == batch:
-        progress = {**earlier, "attempt": earlier["attempt"] + 1}
-    else:
-        progress = {"batch": batch, "attempt": 1, "loaded": []}
-    warehouse.commit(marks={mark: progress})
-
+    progress = _Progress(warehouse, f"load:{layer}", batch, resume)
+    outcomes = {step: _Outcome("kept" if progress.has_loaded(step.table) else "skipped") for step in steps}
     whole = _Outcome("loaded")
-    outcomes = {step: _Outcome("kept" if step.table.name in progress["loaded"] else "skipped") for step in steps}
-    pending = [step for step in steps if outcomes[step].status != "kept"]
-    failure = None
-    with started(warehouse.spark, [partial(_stage, step) for step in pending]) as futures:
-        for step, future in zip(pending, futures):
-            outcome = outcomes[step] = future.result()
-            if not outcome.error:
-                progress = {**progress, "loaded": [*progress["loaded"], step.table.name]}
-                _commit(warehouse, outcome, {mark: progress})
-            logger.info("%s %s: %d rows in %d ms", step.table.name, outcome.status, outcome.rows_written, outcome.duration_ms)
-            if failure := outcome.error:
-                break
-    whole.finish(failure).rows_written = sum(outcome.rows_written for outcome in outcomes.values())
-
-    run = {"run_id": uuid.uuid4().hex, "layer": layer, "batch": batch, "attempt": progress["attempt"]}
+    with whole.timed():
+        pending = {step: outcome for step, outcome in outcomes.items() if outcome.status != "kept"}
+        failure = _load(warehouse.spark, pending, progress)
+    whole.rows_read = sum(outcome.rows_read or 0 for outcome in outcomes.values())
+    whole.rows_written = sum(outcome.rows_written for outcome in outcomes.values())
+    if failure:
+        whole.fail(failure)
+
+    run = {"run_id": uuid.uuid4().hex, "layer": layer, "batch": batch, "attempt": progress.attempt}
     rows = [
-        {**run, "step": number, "table_name": step.table.name, **outcomes[step].as_row()}
+        {**run, "step": number, "table_name": step.table.name, **asdict(outcomes[step])}
         for number, step in enumerate(steps, start=1)
     ]
-    audit = local_frame(warehouse.spark, [*rows, {**run, **whole.as_row()}], LOAD_AUDIT.schema)
+    audit = local_frame(warehouse.spark, [*rows, {**run, **asdict(whole)}], LOAD_AUDIT.schema)
     warehouse.commit(warehouse.stage(LOAD_AUDIT, audit.coalesce(1)).appended())
     if failure and on_error == "raise":
         raise failure
     return warehouse.read(LOAD_AUDIT).where((F.col("run_id") == run["run_id"]) & F.col("step").isNotNull())
 
 
-def _stage(step: Step) -> _Outcome:
-    outcome = _Outcome("loaded")
-    try:
-        outcome.change, outcome.rows_read = step.stage()
-    except Exception as error:
-        return outcome.finish(error)
-    outcome.rows_written = outcome.change.rows
-    return outcome.finish()
-
-
-def _commit(warehouse: Warehouse, outcome: _Outcome, marks: dict[str, Any]) -> None:
-    try:
-        warehouse.commit(outcome.change, marks=marks)
-    except Exception as error:
-        outcome.finish(error)
+class _Progress:
+    """Which tables of a batch are done. It is stored in the same commit as each table, so no crash can part them."""
+
+    def __init__(self, warehouse: Warehouse, mark: str, batch: str, resume: bool):
+        earlier = warehouse.mark(mark, {})
+        if not resume or earlier.get("batch") != batch:
+            earlier = {"attempt": 0, "loaded": []}
+        self.attempt: int = earlier["attempt"] + 1
+        self._warehouse, self._mark, self._batch, self._loaded = warehouse, mark, batch, earlier["loaded"]
+        self.commit()
+
+    def has_loaded(self, table: Table) -> bool:
+        return table.name in self._loaded
+
+    def commit(self, *changes: Change, completing: Table | None = None) -> None:
+        loaded = [*self._loaded, completing.name] if completing else self._loaded
+        state = {"batch": self._batch, "attempt": self.attempt, "loaded": loaded}
+        self._warehouse.commit(*changes, marks={self._mark: state})
+        self._loaded = loaded
+
+
+def _load(spark: SparkSession, pending: Mapping[Step, _Outcome], progress: _Progress) -> Exception | None:
+    """Stage and commit the steps, fill in their outcomes, and return the error that stopped them, if any."""
+
+    def stage(step: Step) -> Staged:
+        with pending[step].timed():
+            return step.stage()
+
+    with started(spark, [partial(stage, step) for step in pending]) as futures:
+        for (step, outcome), future in zip(pending.items(), futures):
+            try:
+                staged = future.result()
+                outcome.rows_read = staged.rows_read
+                if staged.objection:
+                    progress.commit(*staged.notes)
+                    raise staged.objection
+                progress.commit(staged.change, *staged.notes, completing=step.table)
+            except Exception as error:
+                outcome.fail(error)
+                logger.warning("%s failed: %s", step.table.name, outcome.error_class)
+                return error
+            outcome.status, outcome.rows_written = "loaded", staged.change.rows
+            logger.info("%s loaded: %d rows in %d ms", step.table.name, outcome.rows_written, outcome.duration_ms)
+    return None

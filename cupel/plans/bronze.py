@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.plans.audit import OnError, Step, load_audit, utc_now
+from cupel.plans.audit import OnError, Staged, Step, load_audit, utc_now
 from cupel.schemas import FEEDS, Feed, Layer, Table
 from cupel.sources.archive import Delivery, is_skipped, of_known_feeds, parse_mixed_lines
 from cupel.sources.feeds import parse_lines, read_lines
@@ -67,7 +67,7 @@ def load_bronze(
     return load_audit(warehouse, "bronze", delivery.label, steps, on_error)
 
 
-def _stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, strict: bool) -> tuple[Change, int]:
+def _stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, strict: bool) -> Staged:
     if feed not in delivery.paths:
         raise FileNotFoundError(f"Delivery {delivery.label} lacks {feed.location}.csv")
     lines = parse_lines(read_lines(warehouse.spark, delivery.paths[feed]), feed.bronze)
@@ -82,11 +82,10 @@ def _stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, strict: bo
     routed = lines.withColumns({name: F.when(is_rejected, value) for name, value in details.items()})
     target = F.when(is_rejected, QUARANTINED_LINES.name).otherwise(feed.bronze.name)
     accepted, rejected = warehouse.stage_routed(routed, target, [feed.bronze, QUARANTINED_LINES])
-    if rejected.rows:
-        warehouse.commit(rejected.appended())
-        if strict:
-            raise MalformedFeedError(f"{feed.name} has {rejected.rows} malformed lines; see {QUARANTINED_LINES.name}")
-    return accepted, accepted.rows + rejected.rows
+    objection = None
+    if strict and rejected.rows:
+        objection = MalformedFeedError(f"{feed.name} has {rejected.rows} malformed lines; see {QUARANTINED_LINES.name}")
+    return Staged(accepted, accepted.rows + rejected.rows, [rejected.appended()], objection)
 
 
 def stage_archived_lines(warehouse: Warehouse, archive: DataFrame) -> list[Change]:

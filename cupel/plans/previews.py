@@ -6,6 +6,8 @@ changes. A step on values returns each distinct input beside its output and a ``
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of copying the six extracts into bronze tables."""
     warehouse = Warehouse.temporary(spark)
-
-    def step(feed: Feed) -> audit.Step:
-        return audit.Step(feed.bronze, lambda: (warehouse.stage(feed.bronze, _raw(spark, data_dir, feed)), None))
-
-    audited = audit.load_audit(warehouse, "bronze", data_dir, [step(feed) for feed in FEEDS])
+    steps = [audit.Step.writing(warehouse, feed.bronze, partial(_raw, spark, data_dir, feed)) for feed in FEEDS]
+    audited = audit.load_audit(warehouse, "bronze", data_dir, steps)
     return audited.select("layer", "table_name", "status", "rows_written")
 
 
@@ -122,7 +121,8 @@ def split_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product costs once a missing one counts as 0."""
-    return value_effects(_raw(spark, data_dir, PRODUCTS), "prd_cost", cleaned=cleanse.fill_default(F.col("prd_cost"), 0))
+    cost = cleanse.fill_default(F.col("prd_cost"), 0)
+    return value_effects(_raw(spark, data_dir, PRODUCTS), "prd_cost", cleaned=cost)
 
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +139,14 @@ def parse_int_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount that each combination of raw amount, quantity and price gets."""
-    return value_effects(_raw(spark, data_dir, SALES), *_MEASURES, cleaned=cleanse.repair_amount(*map(F.col, _MEASURES)))
+    amount = cleanse.repair_amount(*map(F.col, _MEASURES))
+    return value_effects(_raw(spark, data_dir, SALES), *_MEASURES, cleaned=amount)
 
 
 def repair_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each combination of raw amount, quantity and price gets."""
-    return value_effects(_raw(spark, data_dir, SALES), *_MEASURES, cleaned=cleanse.repair_price(*map(F.col, _MEASURES)))
+    price = cleanse.repair_price(*map(F.col, _MEASURES))
+    return value_effects(_raw(spark, data_dir, SALES), *_MEASURES, cleaned=price)
 
 
 def strip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,12 @@ one switch view, and a single statement turns that to the new slot once it is co
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.ordering import surrogate_key
 from cupel.plans import gold
-from cupel.plans.audit import Step, load_audit
+from cupel.plans.audit import Step, load_audit, utc_now
 from cupel.plans.gold import Star
 from cupel.schemas import SALES, Layer, Table
 from cupel.session import concurrently, started
@@ -52,19 +49,16 @@ def publish_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
         expose_gold(warehouse)
     slot = "b" if warehouse.mark(_LIVE_SLOT) == "a" else "a"
 
-    def step(relation: str, rows: Callable[[], DataFrame]) -> Step:
-        table = _SLOTS[slot][relation]
-        return Step(table, lambda: (warehouse.stage(table, rows()), None))
-
     builds = [lambda: gold.dim_customers(silver), lambda: gold.dim_products(silver)]
     with started(warehouse.spark, builds) as (customers, products):
         lines = gold.order_lines(silver[SALES])
-        steps = [
-            step("dim_customers", customers.result),
-            step("dim_products", products.result),
-            step("fact_sales", lambda: Star(customers.result(), products.result(), lines).facts()),
-        ]
-        audit = load_audit(warehouse, "gold", datetime.now(UTC).isoformat(), steps)
+        contents = {
+            "dim_customers": customers.result,
+            "dim_products": products.result,
+            "fact_sales": lambda: Star(customers.result(), products.result(), lines).facts(),
+        }
+        steps = [Step.writing(warehouse, _SLOTS[slot][relation], rows) for relation, rows in contents.items()]
+        audit = load_audit(warehouse, "gold", utc_now().isoformat(), steps)
     warehouse.commit(marks={_LIVE_SLOT: slot})
     _define_views(warehouse, slot)
     return audit
@@ -91,10 +85,10 @@ def read_gold(warehouse: Warehouse) -> Star:
 
 def _define_views(warehouse: Warehouse, slot: str) -> None:
     catalog = warehouse.catalog
-    all_columns = {name: kind for columns in _RELATIONS.values() for name, kind in columns.items()}
+    nulls = {name: f"CAST(NULL AS {kind}) {name}" for columns in _RELATIONS.values() for name, kind in columns.items()}
     branches = []
     for relation, table in _SLOTS[slot].items():
-        padded = (name if name in table.columns else f"CAST(NULL AS {kind}) {name}" for name, kind in all_columns.items())
+        padded = (name if name in table.columns else null for name, null in nulls.items())
         branches.append(f"SELECT '{relation}' relation, {', '.join(padded)} FROM {catalog.name(table.name)}")
     catalog.define_view(_SWITCH_VIEW, " UNION ALL ".join(branches))
     # The filter on a constant lets the optimizer drop the other branches, so the switch costs no scan.

@@ -99,7 +99,8 @@ def _audit_with_sizes(warehouse: Warehouse, stored: list[DataFrame], run: str) -
     keys = [run, "table_name"]
     audit = warehouse.read(LOAD_AUDIT).where("step IS NOT NULL")
     sizes = union_all(stored or [audit]).groupBy(*keys).count()
-    return audit.join(sizes, keys, "left").select(*keys, "status", "rows_written", or_zero("count").alias("rows_in_table"))
+    rows_in_table = or_zero("count").alias("rows_in_table")
+    return audit.join(sizes, keys, "left").select(*keys, "status", "rows_written", rows_in_table)
 
 
 def _refreshed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -11,13 +11,20 @@ from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import QUARANTINED_LINES, load_bronze, read_bronze
 from cupel.plans.publish import GOLD_TABLES, expose_gold, is_published, publish_gold
 from cupel.plans.silver import load_silver, read_silver
+from cupel.quality.suite import FINDINGS
 from cupel.quality.summary import QUALITY_SUMMARY, quality_summary
 from cupel.schemas import FEEDS
 from cupel.session import concurrently
 from cupel.sources.archive import Delivery
 from cupel.sources.warehouse import Warehouse
 
-LAYER_TABLES = (*(feed.bronze for feed in FEEDS), *(feed.silver for feed in FEEDS), *GOLD_TABLES, QUALITY_SUMMARY)
+LAYER_TABLES = (
+    *(feed.bronze for feed in FEEDS),
+    *(feed.silver for feed in FEEDS),
+    *GOLD_TABLES,
+    *FINDINGS.values(),
+    QUALITY_SUMMARY,
+)
 
 
 def create_tables(warehouse: Warehouse, recreate: bool = False) -> None:
@@ -54,7 +61,7 @@ def refresh_warehouse(
         load_silver(warehouse, read_bronze(warehouse), as_of, strict=strict),
     ]
     silver = read_silver(warehouse)
-    summarize = Step(QUALITY_SUMMARY, lambda: (warehouse.stage(QUALITY_SUMMARY, quality_summary(silver, as_of)), None))
+    summarize = Step.writing(warehouse, QUALITY_SUMMARY, lambda: quality_summary(silver, as_of))
     audits += concurrently(
         warehouse.spark,
         lambda: load_audit(warehouse, "quality", as_of.isoformat(), [summarize]),

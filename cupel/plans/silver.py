@@ -14,9 +14,20 @@ from cupel.functions import cleanse
 from cupel.functions.rules import any_of
 from cupel.operators.relational import drop_null_keys, stamp_load_time
 from cupel.operators.versions import close_versions, keep_latest
-from cupel.plans.audit import OnError, Step, last_batch, load_audit
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES, Feed, Layer
-from cupel.sources.warehouse import Change, Warehouse
+from cupel.plans.audit import OnError, Staged, Step, last_batch, load_audit
+from cupel.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEEDS,
+    LOAD_STAMP,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    Feed,
+    Layer,
+)
+from cupel.sources.warehouse import Warehouse
 
 # The codes that the source systems use, and the labels that the warehouse shows for them.
 MARITAL_STATUSES = {"M": "Married", "S": "Single"}
@@ -175,10 +186,10 @@ def load_silver(
         as_of = datetime.fromisoformat(batch)
     as_of = as_of or datetime.now()
 
-    def stage(feed: Feed) -> tuple[Change, int]:
+    def stage(feed: Feed) -> Staged:
         if strict and feed is SALES:
             _require_possible_dates(bronze[SALES])
-        return warehouse.stage(feed.silver, stamped(feed, bronze[feed], as_of)), bronze[feed].count()
+        return Staged(warehouse.stage(feed.silver, stamped(feed, bronze[feed], as_of)), bronze[feed].count())
 
     warehouse.create(*(feed.silver for feed in feeds if not warehouse.holds(feed.silver)))
     steps = [Step(feed.silver, partial(stage, feed)) for feed in feeds]

@@ -1,7 +1,8 @@
 SELECT *
 FROM (
     SELECT
-        sls_ord_num, product_key, customer_key, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+        sls_ord_num, product_key, customer_key, sls_order_dt, sls_ship_dt, sls_due_dt,
+        sls_sales, sls_quantity, sls_price
     FROM silver_sales
     LEFT JOIN dim_customers ON customer_id = sls_cust_id
     LEFT JOIN dim_products ON product_number = sls_prd_key

@@ -4,7 +4,11 @@ WITH layouts(feed, kinds) AS (
         ('erp_cust_az12', 'sds'), ('erp_loc_a101', 'ss'), ('erp_px_cat_g1v2', 'sssx')
 ),
 cells AS (
-    SELECT *, string_split(line_text, ',') AS fields, unnest(fields) AS field, kinds[generate_subscripts(fields, 1)] AS kind
+    SELECT
+        *,
+        string_split(line_text, ',') AS fields,
+        unnest(fields) AS field,
+        kinds[generate_subscripts(fields, 1)] AS kind
     FROM feed_lines
     JOIN layouts USING (feed)
 )

@@ -2,7 +2,9 @@ SELECT
     * REPLACE (
         trim(cst_firstname, ' ') AS cst_firstname,
         trim(cst_lastname, ' ') AS cst_lastname,
-        coalesce(MAP {'M': 'Married', 'S': 'Single'}[upper(trim(cst_marital_status, ' '))], 'n/a') AS cst_marital_status,
+        coalesce(
+            MAP {'M': 'Married', 'S': 'Single'}[upper(trim(cst_marital_status, ' '))], 'n/a'
+        ) AS cst_marital_status,
         coalesce(MAP {'M': 'Male', 'F': 'Female'}[upper(trim(cst_gndr, ' '))], 'n/a') AS cst_gndr
     ),
     TIMESTAMP '2025-01-01' AS dwh_create_date

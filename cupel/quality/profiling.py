@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType
 
 from cupel.functions.measures import or_zero, total
 from cupel.functions.rules import rule_trimmed
@@ -23,21 +23,16 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Text columns also get their blank and padded values and their greatest length. Each table is
     read once and reduced to a count per value, from which every figure follows.
     """
-    declared, cells = [], []
+    declared, value_counts = [], []
     for table, frame in tables.items():
-        values = []
-        for field in frame.schema:
-            # Whole numbers have a slot of their own, which spares turning each into text.
-            text, number = ("NULL", f"`{field.name}`") if isinstance(field.dataType, IntegralType) else (f"`{field.name}`", "NULL")
-            values.append(f"{len(declared)}, CAST({text} AS string), CAST({number} AS bigint)")
-            is_text = isinstance(field.dataType, StringType)
-            declared.append({"slot": len(declared), "table_name": table, "column_name": field.name, "is_text": is_text})
-        cells.append(frame.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (slot, text, number)"))
+        value_counts.append(_value_counts(frame, first_slot=len(declared)))
+        for name, kind in frame.dtypes:
+            declared.append({"slot": len(declared), "table_name": table, "column_name": name, "kind": kind})
 
     rows, text = F.col("count"), F.col("text")
     has_value = text.isNotNull() | F.isnotnull("number")
     figures = (
-        union_all(cell.groupBy("slot", "text", "number").count() for cell in cells)
+        union_all(value_counts)
         .groupBy("slot")
         .agg(
             F.sum(rows).alias("row_count"),
@@ -49,16 +44,32 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
-    columns = local_frame(figures.sparkSession, declared, "slot int, table_name string, column_name string, is_text boolean")
+    schema = "slot int, table_name string, column_name string, kind string"
+    columns, is_text = local_frame(figures.sparkSession, declared, schema), F.col("kind") == "string"
     return columns.join(F.broadcast(figures), "slot", "left").select(
         "table_name",
         "column_name",
         *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count", "top_count")),
-        *(F.when(F.col("is_text"), or_zero(name)).alias(name) for name in ("blank_count", "padded_count")),
-        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
+        *(F.when(is_text, or_zero(name)).alias(name) for name in ("blank_count", "padded_count")),
+        F.when(is_text, F.col("max_length")).alias("max_length"),
     )
 
 
+def _value_counts(frame: DataFrame, first_slot: int) -> DataFrame:
+    """The ``count`` of each value of each column, the columns being numbered by ``slot``.
+
+    A value is held as ``number`` if it is a whole number, which spares turning it into ``text``.
+    """
+    cells = []
+    for slot, field in enumerate(frame.schema, start=first_slot):
+        if isinstance(field.dataType, IntegralType):
+            cells.append(f"{slot}, string(NULL), bigint(`{field.name}`)")
+        else:
+            cells.append(f"{slot}, string(`{field.name}`), bigint(NULL)")
+    stacked = frame.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (slot, text, number)")
+    return stacked.groupBy("slot", "text", "number").count()
+
+
 def dominant_keys(frame: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Values that hold a large share of all rows, found in one pass with frequent-items sketches.
 

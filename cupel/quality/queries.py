@@ -11,10 +11,10 @@ from cupel.functions.cleanse import timestamp_to_date
 from cupel.operators.ordering import number_within
 from cupel.operators.relational import union_all
 from cupel.operators.sampling import stratified_sample
-from cupel.plans import gold
+from cupel.plans import gold, publish
 from cupel.plans.queries import silver_layer
 from cupel.plans.silver import derive_silver
-from cupel.quality import gate, profiling, reconciliation, suite, summary
+from cupel.quality import gate, profiling, reconciliation, star_checks, suite, summary
 from cupel.quality.checks import CHECKS, checks_of
 from cupel.quality.kinds import Rule, Unique, ValueList, violations
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
@@ -105,9 +105,8 @@ def dq_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_layer(spark, data_dir)
     values = []
     for feed in FEEDS:
-        entries = [F.struct(F.lit(check.id), F.lit(check.column), F.col(check.column).alias("value")) for check in checks_of(ValueList, feed)]
-        if entries:
-            values.append(silver[feed].select(F.inline(F.array(*entries))))
+        if entries := [f"'{check.id}', '{check.column}', {check.column}" for check in checks_of(ValueList, feed)]:
+            values.append(silver[feed].selectExpr(f"stack({len(entries)}, {', '.join(entries)})"))
     listed = union_all(values).toDF("check_id", "column_name", "column_value").distinct()
     return number_within(listed, "check_id", ["column_value"], "sort_position")
 
@@ -147,6 +146,19 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.layer_reconciliation(read_extracts(spark, data_dir), silver, star)
 
 
+def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, and check that its keys are unique, free of gaps and all resolved."""
+    warehouse = Warehouse.temporary(spark)
+    publish.publish_gold(warehouse, silver_layer(spark, data_dir))
+    return star_checks.gold_integrity(publish.read_gold(warehouse))
+
+
+def product_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped product numbers on order lines, each with the known number that was probably meant."""
+    silver = silver_layer(spark, data_dir)
+    return star_checks.product_number_repairs(gold.order_lines(silver[SALES]), silver[PRODUCTS])
+
+
 def cleansing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column cleaning fills in, blanks out or changes."""
     return reconciliation.cleansing_impact(read_extracts(spark, data_dir), AS_OF)

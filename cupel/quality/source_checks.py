@@ -57,4 +57,5 @@ def rule_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose amount has to be repaired."""
-    return _offending(spark, data_dir, SALES, rules.rule_amount(col("sls_sales"), col("sls_quantity"), col("sls_price")))
+    violation = rules.rule_amount(col("sls_sales"), col("sls_quantity"), col("sls_price"))
+    return _offending(spark, data_dir, SALES, violation)

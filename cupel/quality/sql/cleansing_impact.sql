@@ -24,7 +24,9 @@ WITH compared AS (
     ])
     FROM repaired_sales
     UNION ALL
-    SELECT 'erp_cust_az12', unnest([('cid', cid, new_cid), ('bdate', bdate::TEXT, new_bdate::TEXT), ('gen', gen, new_gen)])
+    SELECT 'erp_cust_az12', unnest([
+        ('cid', cid, new_cid), ('bdate', bdate::TEXT, new_bdate::TEXT), ('gen', gen, new_gen)
+    ])
     FROM repaired_demographics
     UNION ALL
     SELECT 'erp_loc_a101', unnest([('cid', cid, new_cid), ('cntry', cntry, new_cntry)])

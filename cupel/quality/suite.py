@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import or_zero
 from cupel.operators.relational import union_all
 from cupel.quality.checks import CHECKS, checks_of
-from cupel.quality.kinds import REVIEW, RowCheck, WholeTable, violations
+from cupel.quality.kinds import REVIEW, Check, RowCheck, WholeTable, violations
 from cupel.schemas import FEEDS, Feed, Layer, Table
-from cupel.session import local_frame
+from cupel.session import concurrently, local_frame
 from cupel.sources.catalog import publish_view
-from cupel.sources.warehouse import Warehouse
+from cupel.sources.warehouse import Change, Warehouse
 
-# Every result row of every check, as a JSON object.
-FINDINGS = Table("quality.findings", {"check_id": "string", "finding": "string"})
+# Per silver table, every result row of every check on it, as a JSON object.
+FINDINGS = {feed: Table(f"quality.{feed.name}_findings", {"check_id": "string", "finding": "string"}) for feed in FEEDS}
 
 
 def run_checks(warehouse: Warehouse, silver: Layer, as_of: datetime) -> DataFrame:
@@ -26,14 +27,13 @@ def run_checks(warehouse: Warehouse, silver: Layer, as_of: datetime) -> DataFram
     The row checks of a table share one pass over it. Checks that return a whole table are not
     copied; each becomes a session view named after the check. Findings never stop the run.
     """
-    separate = [check for check in CHECKS.values() if not isinstance(check, RowCheck | WholeTable)]
-    findings = [_row_findings(silver, feed, as_of) for feed in FEEDS] + [
-        check.findings(silver, as_of).select(F.lit(check.id).alias("check_id"), _as_json("*").alias("finding"))
-        for check in separate
-    ]
-    warehouse.full_refresh(FINDINGS, union_all(findings))
 
-    results = [warehouse.read(FINDINGS).select("check_id")]
+    def stage(feed: Feed) -> Change:
+        return warehouse.stage(FINDINGS[feed], _findings(silver, feed, as_of))
+
+    warehouse.commit(*concurrently(warehouse.spark, *(partial(stage, feed) for feed in FEEDS)))
+
+    results = [warehouse.read(table).select("check_id") for table in FINDINGS.values()]
     for check in checks_of(WholeTable):
         view = publish_view(check.findings(silver, as_of), warehouse.catalog.name(check.name))
         results.append(view.select(F.lit(check.id).alias("check_id")))
@@ -54,7 +54,16 @@ def stored_findings(warehouse: Warehouse, check_id: str) -> DataFrame:
     check = CHECKS[check_id]
     if isinstance(check, WholeTable):
         return warehouse.spark.table(warehouse.catalog.name(check.name)).select(_as_json("*").alias("finding"))
-    return warehouse.read(FINDINGS).where(F.col("check_id") == check_id).select("finding")
+    return warehouse.read(FINDINGS[check.feed]).where(F.col("check_id") == check_id).select("finding")
+
+
+def _findings(silver: Layer, feed: Feed, as_of: datetime) -> DataFrame:
+    separate = (
+        check.findings(silver, as_of).select(F.lit(check.id).alias("check_id"), _as_json("*").alias("finding"))
+        for check in checks_of(Check, feed)
+        if not isinstance(check, RowCheck | WholeTable)
+    )
+    return union_all([_row_findings(silver, feed, as_of), *separate])
 
 
 def _row_findings(silver: Layer, feed: Feed, as_of: datetime) -> DataFrame:

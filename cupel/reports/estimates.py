@@ -17,8 +17,8 @@ BUYER_SKETCHES = Table("gold_store.buyer_sketches", {"order_month": "date", "lin
 # A theta sketch keeps the 2^14 smallest hashes: at most 128 KiB, exact up to that many buyers, and
 # with a standard error of 0.8% beyond. Unlike a HyperLogLog estimate it does not depend on merge order.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one in this many positions.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size returns real amounts whose rank is off by less than 0.1% of the lines.
+_QUANTILE_SKETCH_SIZE = 4_096
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -62,13 +62,23 @@ def amount_quantiles(lines: DataFrame, today: date) -> DataFrame:
     monthly = (
         ordered_by(lines, today)
         .where("sales_amount IS NOT NULL")
-        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .groupBy(F.trunc("order_date", "month").alias("order_month"), merge_group())
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("sales_amount").alias("min_amount"),
-            F.percentile_approx("sales_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-            F.max("sales_amount").alias("max_amount"),
+            F.min("sales_amount").alias("least"),
+            F.max("sales_amount").alias("greatest"),
+            F.kll_sketch_agg_bigint("sales_amount", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("order_month")
+        .agg(
+            F.min("least").alias("min_amount"),
+            F.max("greatest").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    return monthly.select(
+        "order_month",
+        F.kll_sketch_get_n_bigint("sketch").alias("line_count"),
+        "min_amount",
+        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name) for name, share in _QUANTILES.items()),
+        "max_amount",
     )
-    quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return monthly.select("order_month", "line_count", "min_amount", *quantiles, "max_amount")

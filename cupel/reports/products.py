@@ -59,8 +59,8 @@ def sales_margin_as_of(silver: Layer) -> DataFrame:
         silver[PRODUCTS],
         {"prd_key": "sls_prd_key", "prd_id": "prd_id", "prd_start_dt": "version_start", "prd_cost": "unit_cost"},
     )
-    preference = [F.desc_nulls_last("prd_id"), F.desc("unit_cost")]
-    costed = as_of_join(lines, versions, "sls_prd_key", "sls_order_dt", "version_start", preference)
+    priority = [F.desc_nulls_last("prd_id"), F.desc("unit_cost")]
+    costed = as_of_join(lines, versions, "sls_prd_key", "sls_order_dt", "version_start", priority)
     return costed.withColumn("margin", F.expr("sls_sales - CAST(sls_quantity AS bigint) * unit_cost"))
 
 
@@ -68,14 +68,15 @@ def category_rollup(star: Star) -> DataFrame:
     """Sales at each level of category, subcategory and product line, with each node's share of its parent."""
     levels = ["category", "subcategory", "product_line"]
     figures = {"line_count": F.count("*"), "total_quantity": F.sum("quantity"), "total_sales": F.sum("sales_amount")}
-    parent = [F.when(F.col("depth") > depth, F.col(level)) for depth, level in enumerate(levels, start=1)]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    parent = [F.when(F.col("depth") > position, F.col(level)) for position, level in enumerate(levels, start=1)]
     parent_sales = F.sum("total_sales").over(Window.partitionBy("depth", *parent))
     return (
         star.facts(*levels, "quantity", "sales_amount")
         .groupBy(*levels)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .rollup(*levels)
-        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *(total(name).alias(name) for name in figures))
+        .agg(depth.alias("depth"), *(total(name).alias(name) for name in figures))
         .select("depth", *levels, *figures)
         .withColumn("parent_share", F.when(F.col("depth") > 0, F.try_divide("total_sales", parent_sales)))
     )

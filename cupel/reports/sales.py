@@ -33,7 +33,9 @@ _KPIS = (
 def business_kpis(star: Star, today: date) -> DataFrame:
     """One row of headline figures: sales, units, orders, customers and products."""
     believable = F.when(F.col("order_date").between(EARLIEST_SALE, today), F.col("order_date"))
-    facts = star.facts("order_number", "customer_id", "product_number", "order_date", "sales_amount", "quantity", "price")
+    facts = star.facts(
+        "order_number", "customer_id", "product_number", "order_date", "sales_amount", "quantity", "price"
+    )
     parts = [
         facts.agg(
             total("sales_amount").alias("total_sales"),

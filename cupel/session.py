@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# In seconds. Cancelling is repeated because an action may still be planning its next job.
+_CANCEL_INTERVAL = 0.5
+
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Start or reuse a session. On a cluster leave ``master`` and sizing to ``spark-submit``."""
@@ -44,10 +48,22 @@ def estimated_bytes(frame: DataFrame) -> int:
 def started(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle.
 
-    The actions keep the caller's job group and tags. Leaving the block waits for all of them.
+    The actions keep the caller's job group. Leaving the block cancels the jobs of any that have
+    not finished, so that an error in one need not wait for the others.
     """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        try:
+            yield futures
+        finally:
+            while wait(futures, timeout=_CANCEL_INTERVAL).not_done:
+                context.cancelJobsWithTag(tag)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.rules import any_of
 from cupel.schemas import Feed, Table
 from cupel.session import local_frame
 from cupel.sources.files import Folder
@@ -58,28 +57,26 @@ def typed_fields(table: Table) -> dict[str, Column]:
     """The table's columns, by position from ``fields``. Empty and malformed fields are null."""
     typed = {}
     for position, (name, kind) in enumerate(table.types.items()):
-        text = F.get("fields", position)
-        if kind == "string":
-            typed[name] = F.when(text != "", text)
-        else:
-            typed[name] = F.when(text.rlike(rf"\A{_FORMATS[kind]}\z"), text.try_cast(kind))
+        text = f"get(fields, {position})"
+        is_readable = f"{text} <> ''" if kind == "string" else rf"{text} RLIKE r'\A{_FORMATS[kind]}\z'"
+        typed[name] = F.expr(f"CASE WHEN {is_readable} THEN try_cast({text} AS {kind}) END")
     return typed
 
 
 def rejection_reason(table: Table) -> Column:
     """Why a line with ``fields`` and its typed columns does not fit the table, or null if it does."""
-    faults: dict[str, list[Column]] = {"bad_integer": [], "bad_date": [], "too_long": []}
+    faults = {
+        "field_count": [f"array_size(fields) <> {len(table.columns)}"],
+        "bad_integer": [],
+        "bad_date": [],
+        "too_long": [f"length({name}) > {width}" for name, width in table.widths.items()],
+    }
     for position, (name, kind) in enumerate(table.types.items()):
         if kind != "string":
-            unreadable = F.isnull(name) & (F.get("fields", position) != "")
-            faults["bad_integer" if _FORMATS[kind] == _INTEGER else "bad_date"].append(unreadable)
-        elif name in table.widths:
-            faults["too_long"].append(F.length(name) > table.widths[name])
-    reason = F.when(F.array_size("fields") != len(table.columns), "field_count")
-    for label, conditions in faults.items():
-        if conditions:
-            reason = reason.when(any_of(conditions), label)
-    return reason
+            reason = "bad_integer" if _FORMATS[kind] == _INTEGER else "bad_date"
+            faults[reason].append(f"{name} IS NULL AND get(fields, {position}) <> ''")
+    cases = (f"WHEN {' OR '.join(conditions)} THEN '{reason}'" for reason, conditions in faults.items() if conditions)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:

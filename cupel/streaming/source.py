@@ -26,4 +26,4 @@ def replay(spark: SparkSession, path: str, table: Table, batches: int = 3) -> Da
         path = scratch_path(spark)
         extract.write.option("maxRecordsPerFile", math.ceil(extract.count() / batches)).parquet(path)
         extract = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table, math.ceil(len(extract.inputFiles()) / batches))
+    return watch_folder(spark, path, table, max(1, len(extract.inputFiles()) // batches))

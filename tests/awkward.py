@@ -14,9 +14,12 @@ IDS = [None, -1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 2**40]
 KEYS = [None, "", " ", "K1", "K1", "K1", "K2", "k2", "K2 ", "K3", "K4"]
 NAMES = [None, "", "  ", "Ann", " Ann ", "ann", "Anne", "Ann\t", "\u00a0Ann", "Ｚoe", "🚲", "é", "e\u0301", "x" * 50]
 CODES = [None, "", " ", "M", " m ", "F", "f ", "S", "R", "t", "Male", "FEMALE ", " Male", "Married", "N/A", "M\t"]
-DAYS = [None, date(1, 1, 1), date(1900, 1, 1), date(1923, 12, 31), date(2000, 2, 29), date(2025, 1, 1), date(2025, 1, 2)]
+DAYS = [
+    *(None, date(1, 1, 1), date(1900, 1, 1), date(1923, 12, 31)),
+    *(date(2000, 2, 29), date(2025, 1, 1), date(2025, 1, 2)),
+]
 MOMENTS = [None, datetime(2020, 1, 1), datetime(2020, 1, 1, 8), datetime(2021, 3, 28, 2, 30), datetime(2024, 3, 1)]
-PRODUCT_KEYS = [None, "", "AB", "AB-CD", "AB-CD-P1", "AB-CD-P1", "AB-CD-P1", "ZZ-ZZ-P1", "AB-CD-P2", "ab-cd-p2", "🚲🚲-🚲🚲-P3"]
+PRODUCT_KEYS = [None, "", "AB", "AB-CD", *["AB-CD-P1"] * 3, "ZZ-ZZ-P1", "AB-CD-P2", "ab-cd-p2", "🚲🚲-🚲🚲-P3"]
 PRODUCT_NUMBERS = [None, "", "P1", "P1", "P1", "P2", "p2", "P2 ", "P3", "P9"]
 ORDERS = [None, "", "SO1", "SO1", "SO1", "so1", *(f"SO{number}" for number in range(2, 40))]
 INT_DATES = [
@@ -32,7 +35,13 @@ BROKEN_FIELDS = [
     *("2024-01-01 23:59:59", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01 "),
     *('"a', 'b"', "#", "\\", "\ufeff", "🚲" * 50, "🚲" * 51, "x" * 11, "x" * 6000),
 ]
-SOUND_FIELDS = {"bigint": "1", "int": "20240101", "string": "AB-CD-P1", "date": "2020-01-01", "timestamp_ntz": "2020-01-01"}
+SOUND_FIELDS = {
+    "bigint": "1",
+    "int": "20240101",
+    "string": "AB-CD-P1",
+    "date": "2020-01-01",
+    "timestamp_ntz": "2020-01-01",
+}
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -67,10 +76,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
 
 def _feed_lines(chance: random.Random) -> list[tuple]:
-    files = {(date(2024, 12, 31), "unknown_feed"): ["a,b", "1,2"], (date(2024, 9, 30), "erp_loc_a101"): ["", "K1,US", " "]}
+    files = {
+        (date(2024, 12, 31), "unknown_feed"): ["a,b", "1,2"],
+        (date(2024, 9, 30), "erp_loc_a101"): ["", "K1,US", " "],
+    }
     for feed in FEEDS:
         sound = [SOUND_FIELDS[kind] for kind in feed.bronze.types.values()]
-        texts = [",".join(sound), ",".join(feed.bronze.columns), "", " ", "\t", "," * (len(sound) - 1), "," * len(sound)]
+        commas = "," * len(sound)
+        texts = [",".join(sound), ",".join(feed.bronze.columns), "", " ", "\t", commas[1:], commas]
         for position in range(len(sound)):
             texts += [",".join([*sound[:position], field, *sound[position + 1 :]]) for field in BROKEN_FIELDS]
         texts += [",".join(chance.choices(BROKEN_FIELDS, k=len(sound))) for _ in range(20)]

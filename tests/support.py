@@ -100,5 +100,5 @@ def edit_distance(left: str, right: str) -> int:
 
 def largest_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -57,7 +58,8 @@ def test_one_leading_prefix_is_stripped(spark):
 
 
 def test_characters_are_removed_everywhere(spark):
-    assert_maps(spark, "string", lambda text: cleanse.remove_chars(text, "-."), {"-a-.b-": "ab", "a–b": "a–b", None: None})
+    cases = {"-a-.b-": "ab", "a–b": "a–b", None: None}
+    assert_maps(spark, "string", lambda text: cleanse.remove_chars(text, "-."), cases)
 
 
 def test_only_future_dates_are_blanked(spark):
@@ -112,14 +114,15 @@ def test_both_repairs_read_the_raw_line(spark, either_ansi_mode):
     ]
     lines = frame(spark, "amount int, quantity int, price int", [case[:3] for case in cases])
     raw = [F.col(name) for name in lines.columns]
-    assert list(map(tuple, lines.select(*raw, cleanse.repair_amount(*raw), cleanse.repair_price(*raw)).collect())) == cases
+    repaired = lines.select(*raw, cleanse.repair_amount(*raw), cleanse.repair_price(*raw))
+    assert list(map(tuple, repaired.collect())) == cases
 
 
 RULE_CASES = {
     "not_null": ("string", rules.rule_not_null, [None], ["", "a"]),
     "not_blank": ("string", rules.rule_not_blank, [None, "", "  "], ["\t", "a"]),
     "trimmed": ("string", rules.rule_trimmed, [" a", "a ", " "], ["a b", "a\t", "", None]),
-    "accepted": ("string", lambda text: rules.rule_accepted(text, ["Male"]), [None, " Male", "Male\t"], ["MALE", "Male "]),
+    "accepted": ("string", partial(rules.rule_accepted, values=["Male"]), [None, " Male", "Male\t"], ["MALE", "Male "]),
     "forbidden": ("string", lambda text: rules.rule_forbidden(text, ["US"]), ["us", "US "], [" US", "USA", None]),
     "no_pattern": ("string", lambda text: rules.rule_no_pattern(text, "%-%"), ["a-b", "-"], ["a_b", None]),
     "bounds": ("int", lambda number: rules.rule_bounds(number, 0, 9), [-1, 10], [0, 9, None]),

@@ -20,7 +20,7 @@ def test_duplicate_candidates_equal_a_comparison_of_all_pairs(spark, extracts):
             births[key].add(born)
     people = sorted(
         (id_, births[key], first.lower(), last.lower())
-        for id_, key, first, last in stated(extracts, "silver_customers", "cst_id, cst_key, cst_firstname, cst_lastname")
+        for id_, key, first, last, *_ in stated(extracts, "silver_customers")
         if first and last
     )
     expected = []
@@ -44,7 +44,9 @@ def test_planted_duplicates_are_merged_and_strangers_are_not(spark, tmp_path):
             births.append((erp_key or f"NAS{key}", born, None))
             countries.append((erp_key or key, ["US", "DE", "France"][born.day % 3]))
 
-    people = [(*chance.choices(names, k=2), date(1950, 1, 1) + timedelta(chance.randrange(18_000))) for _ in range(1_500)]
+    people = [
+        (*chance.choices(names, k=2), date(1950, 1, 1) + timedelta(chance.randrange(18_000))) for _ in range(1_500)
+    ]
     for id_, person in enumerate(people):
         add(id_, f"K{id_}", *person)
     for id_, (first, last, born) in enumerate(people[:60]):
@@ -57,10 +59,12 @@ def test_planted_duplicates_are_merged_and_strangers_are_not(spark, tmp_path):
 
     folder = write_extracts(tmp_path, crm_cust_info=crm, erp_cust_az12=births, erp_loc_a101=countries)
     resolution = resolve_customers(silver_layer(spark, folder))
-    assert dict(resolution.crosswalk.where("customer_id <> master_id").collect()) == {5_000 + id_: id_ for id_ in range(80)}
+    absorbed = dict(resolution.crosswalk.where("customer_id <> master_id").collect())
+    assert absorbed == {5_000 + id_: id_ for id_ in range(80)}
     masters = {row.master_id: row for row in resolution.masters.collect()}
     merged = masters[0]
-    assert (merged.last_name, merged.birthdate, merged.crm_ids, merged.erp_records) == (people[0][1][1:], people[0][2], 2, 4)
+    assert (merged.last_name, merged.birthdate) == (people[0][1][1:], people[0][2])
+    assert (merged.crm_ids, merged.erp_records) == (2, 4)
     assert (masters[None].customer_number, masters[None].country, masters[None].crm_ids) == ("X1", "Japan", 0)
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from cupel.incremental import customers, products, sales
-from cupel.plans.silver import clean_customers, clean_sales
-from cupel.schemas import CUSTOMERS, PRODUCTS, SALES
+from cupel.incremental import customers, layer, products, sales
+from cupel.plans.gold import build_star
+from cupel.plans.silver import clean_customers, clean_sales, load_silver
+from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Layer
+from cupel.sources.extracts import AS_OF, read_extracts, read_later_extract
 from cupel.sources.warehouse import Warehouse
-from tests.support import bag, frame
+from tests.support import bag, frame, stated
 
 
 def records(spark, *rows):
@@ -21,18 +24,21 @@ def records(spark, *rows):
 
 def versions(spark, *rows):
     """Product versions from (id, number, start year)."""
-    full = [(id_, number and f"AB-CD-{number}", "Bell", 1, "R", datetime(year, 1, 1), None) for id_, number, year in rows]
+    full = [(id_, key and f"AB-CD-{key}", "Bell", 1, "R", datetime(year, 1, 1), None) for id_, key, year in rows]
     return frame(spark, PRODUCTS.bronze.schema, full)
 
 
 def lines(spark, *rows):
     """Order lines from (order, customer, order date)."""
-    return frame(spark, SALES.bronze.schema, [(order, "P1", customer, day, 0, 0, 5, 1, 5) for order, customer, day in rows])
+    full = [(order, "P1", customer, day, 0, 0, 5, 1, 5) for order, customer, day in rows]
+    return frame(spark, SALES.bronze.schema, full)
 
 
 def test_an_upsert_ignores_stale_records_and_rewrites_nothing_the_second_time(spark, warehouse):
     customers.store_customers(warehouse, records(spark, (1, "a", 2020), (2, "a", 2020), (3, "a", 2020), (4, "a", None)))
-    extract = records(spark, (1, "b", 2020), (2, "b", 2019), (3, "b", None), (4, " a", None), (5, "b", None), (None, "b", 2020))
+    extract = records(
+        spark, (1, "b", 2020), (2, "b", 2019), (3, "b", None), (4, " a", None), (5, "b", None), (None, "b", 2020)
+    )
     outcomes = dict(customers.upsert_customers(warehouse, extract).collect())
     assert outcomes == {1: "updated", 2: "stale", 3: "stale", 4: "unchanged", 5: "inserted"}
     merged = warehouse.read(customers.MERGED_CUSTOMERS)
@@ -51,9 +57,10 @@ def test_keys_once_given_never_change(spark, warehouse):
 
 def test_a_corrected_version_reopens_the_history_that_it_leaves(spark, warehouse):
     loaded = versions(spark, (1, "P1", 2020), (2, "P1", 2022), (3, "P2", 2023), (4, None, 2020), (None, "P3", 2020))
+    extract = versions(spark, (2, "P2", 2021), (4, "P3", 2024), (None, "P1", 2021))
     products.store_product_history(warehouse, loaded, "loaded")
     for _ in range(2):
-        products.merge_product_versions(warehouse, versions(spark, (2, "P2", 2021), (4, "P3", 2024), (None, "P1", 2021)), "next")
+        products.merge_product_versions(warehouse, extract, "next")
         assert bag(products.read_product_history(warehouse).select("prd_id", "prd_key", "prd_end_dt", "origin")) == bag(
             [
                 (1, "P1", None, "loaded"),
@@ -86,7 +93,8 @@ def test_a_restatement_rewrites_only_its_months_and_survives_a_stop(spark, wareh
     january, march = date(2024, 1, 1), date(2024, 3, 1)
     expected = [("A", january), ("B", january), ("B", january), (None, None), ("C", march)]
     assert bag(after.select("sls_ord_num", "order_month")) == bag(expected)
-    assert [file.split("/")[-2] for file in set(before.inputFiles()) & set(after.inputFiles())] == [f"order_month={march}"]
+    untouched = set(before.inputFiles()) & set(after.inputFiles())
+    assert [file.split("/")[-2] for file in untouched] == [f"order_month={march}"]
     assert warehouse.read(sales.QUARANTINED_RESTATEMENTS).count() == 1
 
 
@@ -97,3 +105,16 @@ def test_released_lines_are_neither_lost_nor_doubled(spark, warehouse):
         sales.release_parked(warehouse, clean_customers(records(spark, (2, "a", 2020), (2, "b", 2021))).result())
         assert sorted(row.sls_ord_num for row in warehouse.read(sales.MATCHED_SALES).collect()) == ["A", "B", "B"]
         assert sorted(row.sls_ord_num for row in warehouse.read(sales.PARKED_SALES).collect()) == ["C", "D"]
+
+
+def test_the_merged_tables_serve_as_a_silver_layer(spark, warehouse, extracts):
+    bronze = read_extracts(spark, extracts)
+    load_silver(warehouse, bronze, AS_OF, feeds=[DEMOGRAPHICS, LOCATIONS, CATEGORIES])
+    layer.store_crm(warehouse, bronze, "loaded")
+    layer.apply_crm_extract(warehouse, Layer(partial(read_later_extract, spark, extracts)), "next")
+
+    silver = layer.merged_silver(warehouse)
+    statements = {CUSTOMERS: "customer_upsert", PRODUCTS: "product_history_merge", SALES: "sales_restatement"}
+    for feed, name in statements.items():
+        assert bag(silver[feed]) == bag(row[:-1] for row in stated(extracts, name))
+    assert build_star(silver).facts().count() >= silver[SALES].count()

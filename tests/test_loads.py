@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from cupel import cli
 from cupel.plans.audit import LOAD_AUDIT
-from cupel.plans.bronze import ACCEPTED_LINES, QUARANTINED_LINES, MalformedFeedError, load_archive, load_bronze, read_bronze
+from cupel.plans.bronze import (
+    ACCEPTED_LINES,
+    QUARANTINED_LINES,
+    MalformedFeedError,
+    load_archive,
+    load_bronze,
+    read_bronze,
+)
 from cupel.plans.gold import build_star
 from cupel.plans.publish import EXPORTED_FACT, export_star, publish_gold, read_gold
 from cupel.plans.queries import silver_layer
@@ -72,7 +79,8 @@ def test_a_bad_feed_stops_the_bronze_load_and_spares_the_old_tables(warehouse, d
     audit = load_bronze(warehouse, damaged, on_error="report")
     assert statuses(audit) == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped"]
     assert [read_bronze(warehouse)[feed].count() for feed in FEEDS] == [0, 2, 2, 1, 1, 1]
-    assert bag(warehouse.read(QUARANTINED_LINES).select("feed", "reason", "line_text")) == bag([(SALES.name, "field_count", " ")])
+    quarantined = warehouse.read(QUARANTINED_LINES).select("feed", "reason", "line_text")
+    assert bag(quarantined) == bag([(SALES.name, "field_count", " ")])
 
     whole = warehouse.read(LOAD_AUDIT).where((F.col("batch") == damaged.label) & F.isnull("step")).first()
     assert (whole.status, whole.error_class, whole.rows_written) == ("failed", "MalformedFeedError", 2)
@@ -89,7 +97,8 @@ def test_a_missing_file_is_an_error_and_not_an_empty_table(spark, warehouse, tmp
 def test_accepted_archive_lines_are_stored_typed_by_delivery(spark, warehouse):
     day = date(2024, 12, 31)
     texts = ["header", "K1,1980-05-06,", "K2,yesterday,M"]
-    archive = frame(spark, FEED_LINES.schema, [("f", n, day, DEMOGRAPHICS.name, text) for n, text in enumerate(texts, 1)])
+    lines = [("f", number, day, DEMOGRAPHICS.name, text) for number, text in enumerate(texts, start=1)]
+    archive = frame(spark, FEED_LINES.schema, lines)
     assert bag(load_archive(warehouse, archive).select("line_no", "reason")) == bag([(3, "bad_date")])
     stored = warehouse.read(ACCEPTED_LINES[DEMOGRAPHICS])
     assert bag(stored) == bag([("K1", date(1980, 5, 6), None, "f", 2, day, DEMOGRAPHICS.name)])
@@ -157,7 +166,8 @@ def test_an_export_replaces_the_earlier_one_with_a_folder_per_year(spark, wareho
 
 def test_the_command_line_loads_checks_and_reports(spark, deliver, tmp_path):
     def run(*arguments: str) -> int:
-        return cli.main([*arguments, "--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_", "--as-of", "2025-01-01"])
+        root = str(tmp_path / "warehouse")
+        return cli.main([*arguments, "--warehouse", root, "--prefix", "cli_", "--as-of", "2025-01-01"])
 
     assert [run("bronze", deliver().label), run("silver"), run("gold")] == [0, 0, 0]
     assert run("check") == 1

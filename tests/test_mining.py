@@ -33,7 +33,8 @@ def test_frequent_sets_are_exact_whichever_baskets_count_as_oversized(spark, blo
     assert max(map(len, frequent)) > 3
     assert bag(mined.frequent_pairs()) == bag((*pair, support) for pair, support in frequent.items() if len(pair) == 2)
     assert bag(mined.frequent_sets()) == bag(
-        (subset, support, not any(set(subset) < set(other) for other in frequent)) for subset, support in frequent.items()
+        (subset, support, not any(set(subset) < set(other) for other in frequent))
+        for subset, support in frequent.items()
     )
 
 
@@ -71,14 +72,16 @@ def test_no_similar_pair_is_missed(spark, small_block):
     for (a, block_a, text_a), (b, block_b, text_b) in combinations(sorted(rows), 2):
         if a != b and block_a == block_b and (distance := edit_distance(text_a, text_b)) <= 2:
             expected[a, b] = min(distance, expected.get((a, b), distance))
-    found = similar_rows(frame(spark, "id int, block string, name string", rows), "id", ["block"], "name", 2, small_block)
+    named = frame(spark, "id int, block string, name string", rows)
+    found = similar_rows(named, "id", ["block"], "name", 2, small_block)
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
 
 
 def test_the_reduced_cube_equals_a_plain_cube(spark):
     chance = random.Random(8)
     pools = ([None, "a", "b"], [None, "x"], [None, *range(150)], [None, *"pqrs"], [None, 1, 5])
-    rows = frame(spark, "d string, e string, many int, few string, amount int", [[*map(chance.choice, pools)] for _ in range(300)])
+    drawn = [[*map(chance.choice, pools)] for _ in range(300)]
+    rows = frame(spark, "d string, e string, many int, few string, amount int", drawn)
     plain = rows.cube("d", "e").agg(F.grouping_id(), F.count_distinct("many"), F.count_distinct("few"), F.sum("amount"))
     reduced = cube_with_distinct_counts(rows, ["d", "e"], {"m": "many", "f": "few"}, {"total": F.col("amount")})
     assert bag(reduced) == bag(plain)

@@ -91,7 +91,8 @@ def test_each_event_gets_the_version_of_its_day(spark, settings, longest_history
     events = [(key, day) for key in ("long", "short", "unknown", None) for day in [*days, date(9999, 1, 1)]]
 
     def valid(key, day):
-        earlier = [version[1:] for version in versions if key and day and version[0] == key and version[1] and version[1] <= day]
+        own = [(start, number) for own_key, start, number in versions if key and own_key == key]
+        earlier = [(start, number) for start, number in own if start and day and start <= day]
         return max(earlier, default=(None, None))
 
     joined = as_of_join(

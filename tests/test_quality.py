@@ -9,18 +9,20 @@ from datetime import date, datetime
 
 import pytest
 
+from cupel.plans.gold import Star
 from cupel.plans.queries import silver_layer
 from cupel.quality import queries
 from cupel.quality.checks import CHECKS
 from cupel.quality.gate import QUARANTINED_SALES, SOUND_SALES, gate_sales
 from cupel.quality.profiling import dominant_keys
+from cupel.quality.star_checks import gold_integrity
 from cupel.quality.suite import run_checks, stored_findings
 from cupel.reports import estimates
 from cupel.reports.queries import approx_active_customers, approx_amount_quantiles
 from cupel.schemas import SALES
 from cupel.sources.extracts import AS_OF, TODAY
 from cupel.sources.scratch import materialize
-from tests.support import bag, read_table, stated, write_extracts
+from tests.support import bag, frame, read_table, stated, write_extracts
 
 
 def test_sound_data_passes_every_check(spark, tmp_path):
@@ -66,7 +68,8 @@ def test_the_review_sample_draws_real_lines_from_every_year(spark, extracts):
 
 def test_hot_keys_stay_within_their_error(spark, extracts):
     lines = read_table(extracts, SALES.name)
-    counts = Counter((name, str(key)) for line in lines for name, key in zip(SALES.bronze.columns, line[:3]) if key is not None)
+    keys = (pair for line in lines for pair in zip(SALES.bronze.columns, line[:3]))
+    counts = Counter((name, str(key)) for name, key in keys if key is not None)
     reported = {row[:2]: row[2:] for row in queries.approx_hot_keys(spark, extracts).collect()}
     assert {key for key, count in counts.items() if count >= 0.01 * len(lines)} <= set(reported)
     for key, (estimate, total) in reported.items():
@@ -74,7 +77,7 @@ def test_hot_keys_stay_within_their_error(spark, extracts):
 
 
 def test_a_dominant_key_is_found_among_far_more_keys_than_the_sketch_holds(spark):
-    keys = spark.range(0, 600_000, 1, 12).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END key")
+    keys = spark.range(0, 600_000, 1, 12).selectExpr("if(id % 100 = 0, -1, if(id % 201 = 1, -2, id)) AS key")
     (found,) = dominant_keys(keys, ["key"]).collect()
     assert found.key_value == "-1" and found.estimated_lines == pytest.approx(6_000, abs=600)
 
@@ -108,7 +111,8 @@ def test_large_numbers_of_buyers_are_close_and_repeatable(spark):
 def test_amount_quantiles_stay_within_their_error(spark, data_root, extracts):
     for folder in (extracts, str(data_root / "sf0.1")):
         amounts = defaultdict(list)
-        for month, amount in sorted(row for row in stated(folder, "dated_lines", "order_month, amount") if row[1] is not None):
+        lines = stated(folder, "dated_lines", "order_month, amount")
+        for month, amount in sorted(line for line in lines if line[1] is not None):
             amounts[month].append(amount)
         result = approx_amount_quantiles(spark, folder).collect()
         assert len(result) == len(amounts)
@@ -118,3 +122,28 @@ def test_amount_quantiles_stay_within_their_error(spark, data_root, extracts):
             for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
                 positions = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
                 assert min(abs(position - share * len(values)) for position in positions) <= 0.002 * len(values) + 1
+
+
+def test_a_damaged_star_fails_its_integrity_check(spark):
+    star = Star(
+        customers=frame(spark, "customer_key bigint", [(1,), (1,), (4,)]),
+        products=frame(spark, "product_key bigint", [(1,)]),
+        sales=frame(spark, "customer_key bigint, product_key bigint", [(1, 1), (9, 1), (9, None), (None, 1)]),
+    )
+    assert bag(gold_integrity(star)) == bag([("dim_customers", 3, 1, 2, 2, 1, 1), ("dim_products", 1, 0, 0, 0, 1, 0)])
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (queries.row_count_summary, 6),
+        (queries.quality_summary, 11),
+        (queries.cleansing_impact, 17),
+        (queries.column_profile, 32),
+        (queries.approx_hot_keys, 0),
+    ],
+)
+def test_empty_tables_are_reported_with_zeros(spark, tmp_path, query, rows):
+    result = query(spark, write_extracts(tmp_path)).collect()
+    assert len(result) == rows
+    assert not any(value for row in result for value in row if not isinstance(value, str))

@@ -58,7 +58,8 @@ def test_a_table_is_redefined_only_on_request(spark, warehouse):
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
-    warehouse.full_refresh(PARTS, frame(spark, PARTS.schema, [("kept", 1), ("a=b/c: 1%", 2), (None, 3), ("emptied", 4)]))
+    parts = [("kept", 1), ("a=b/c: 1%", 2), (None, 3), ("emptied", 4)]
+    warehouse.full_refresh(PARTS, frame(spark, PARTS.schema, parts))
     change = warehouse.stage(PARTS, frame(spark, PARTS.schema, [("a=b/c: 1%", 5), (None, 6)]))
     assert warehouse.read(PARTS).count() == 4
     warehouse.commit(change.replacing_partitions(["a=b/c: 1%", None, "emptied"]), marks={"done": 1})
