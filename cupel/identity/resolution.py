@@ -1,9 +1,10 @@
 """Entity resolution: one master record per person, from all CRM and ERP records.
 
 1. Business keys are normalized, which recovers ERP records that an exact join misses.
-2. Customers that share a key, or a birth date and nearly a name, become candidate pairs.
-3. A model learned from those pairs decides which are one person. A shared key alone is not
-   enough, as the CRM also hands one key to different people.
+2. Customers with nearly the same name and a common birth date or key become candidate pairs.
+   A shared key alone is not enough, as the CRM also hands one key to different people.
+3. A model learned from those pairs decides which are one person. The more customers there are,
+   the more namesakes meet by chance, and the more agreement it asks for.
 4. Matches are closed transitively, and each group's records are settled into one.
 """
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import concurrently
 from cupel.sources.scratch import materialize, materialize_counted
 
 MEASURES = ("recency_days", "order_count", "total_sales")
 # The width of a grid cell in standard deviations: far finer than any segment.
 _CELL_WIDTH = 0.1
+# A single start may spend a segment on an outlier such as a catch-all account.
+_STARTS = 4
 
 
-def customer_segments(buyers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0 to buyers with the three measures, grouping by their standardized logarithms.
 
     One pass counts the buyers in each cell of a fine grid, and k-means iterates over the weighted
@@ -35,7 +40,9 @@ def customer_segments(buyers: DataFrame, segments: int = 5, seed: int = 0) -> Da
         .sortWithinPartitions("cell")
     )
     points = materialize(cells).select(array_to_vector(F.col("middle")).alias("features"), "weight")
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 10).fit(points)
+    learner = KMeans(k=segments, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 10)
+    starts = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(_STARTS))
+    model = min(concurrently(buyers.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
 
     distances = F.array(
         *(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in model.clusterCenters())

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+from cupel.identity.matching import learn_match_model
 from cupel.identity.queries import customer_duplicate_candidates, customer_entity_resolution
 from cupel.identity.resolution import resolve_customers
 from cupel.plans.queries import silver_layer
@@ -72,3 +73,10 @@ def test_every_customer_belongs_to_exactly_one_master(spark, extracts):
     masters = customer_entity_resolution(spark, extracts).where("master_id IS NOT NULL").collect()
     assert len({master.master_id for master in masters}) == len(masters)
     assert sum(master.crm_ids for master in masters) == len(stated(extracts, "silver_customers"))
+
+
+def test_the_same_agreement_proves_less_among_more_people():
+    levels = {"name": 2, "birthdate": 2}
+    strangers = {(0, 0): 989_901, (1, 0): 9_999, (0, 1): 99, (1, 1): 1}
+    few, many = (learn_match_model(levels, {(1, 1): 100}, strangers, records) for records in (1_000, 10_000_000))
+    assert few.probability_of((1, 1)) > 0.99 > 0.01 > many.probability_of((1, 1))
