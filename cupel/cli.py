@@ -21,11 +21,6 @@ from cupel.sources.archive import Delivery
 from cupel.sources.warehouse import Warehouse
 
 
-def _star(warehouse: Warehouse) -> gold.Star:
-    publish.expose_gold(warehouse)
-    return publish.read_gold(warehouse)
-
-
 def _lines(warehouse: Warehouse) -> DataFrame:
     return gold.order_lines(warehouse.read(SALES.silver))
 
@@ -35,15 +30,15 @@ REPORTS: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "quarantine": lambda warehouse, today: warehouse.read(bronze.QUARANTINED_LINES),
     "row-counts": lambda warehouse, today: summary.row_count_summary(silver.read_silver(warehouse)),
     "quality": lambda warehouse, today: warehouse.read(summary.QUALITY_SUMMARY),
-    "kpis": lambda warehouse, today: sales.business_kpis(_star(warehouse), today),
+    "kpis": lambda warehouse, today: sales.business_kpis(publish.read_gold(warehouse), today),
     "monthly-trend": lambda warehouse, today: sales.monthly_sales_trend(_lines(warehouse), today),
     "backlog": lambda warehouse, today: sales.open_line_backlog(_lines(warehouse), today),
-    "customers": lambda warehouse, today: customers.customer_report(_star(warehouse), today),
+    "customers": lambda warehouse, today: customers.customer_report(publish.read_gold(warehouse), today),
     "rfm": lambda warehouse, today: customers.customer_rfm(_lines(warehouse), today),
     "cohorts": lambda warehouse, today: customers.cohort_retention(_lines(warehouse), today),
-    "demographics": lambda warehouse, today: customers.sales_by_demographics(_star(warehouse)),
-    "products": lambda warehouse, today: products.product_report(_star(warehouse), today),
-    "categories": lambda warehouse, today: products.category_rollup(_star(warehouse)),
+    "demographics": lambda warehouse, today: customers.sales_by_demographics(publish.read_gold(warehouse)),
+    "products": lambda warehouse, today: products.product_report(publish.read_gold(warehouse), today),
+    "categories": lambda warehouse, today: products.category_rollup(publish.read_gold(warehouse)),
     "abc": lambda warehouse, today: products.product_abc(_lines(warehouse)),
     "basket-pairs": lambda warehouse, today: products.basket_pairs(_lines(warehouse)),
 }
@@ -109,7 +104,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         case "report":
             return REPORTS[options.name](warehouse, as_of.date())
         case _:
-            refresh.attach(warehouse)
+            refresh.list_in_catalog(warehouse)
             return warehouse.spark.sql(options.statement)
 
 

@@ -46,7 +46,7 @@ def publish_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
     """Build and store the star, turn the ``gold`` views to it, and return the audit of each table."""
     if is_published(warehouse):
         # A crash may have left the views on the slot that is about to be overwritten.
-        expose_gold(warehouse)
+        _restore_views(warehouse)
     slot = "b" if warehouse.mark(_LIVE_SLOT) == "a" else "a"
 
     builds = [lambda: gold.dim_customers(silver), lambda: gold.dim_products(silver)]
@@ -69,18 +69,20 @@ def is_published(warehouse: Warehouse) -> bool:
     return warehouse.mark(_LIVE_SLOT) is not None
 
 
-def expose_gold(warehouse: Warehouse) -> None:
-    """Name the last published run in the catalog, as a new session without a metastore needs to."""
-    slot = warehouse.mark(_LIVE_SLOT)
-    if slot is None:
+def read_gold(warehouse: Warehouse) -> Star:
+    """The published star, read through its views. A new session without a metastore gets the views first."""
+    if not is_published(warehouse):
         raise LookupError(f"No gold layer has been published in {warehouse.root.location}")
-    warehouse.create(*_SLOTS[slot].values())
-    _define_views(warehouse, slot)
+    views = [f"gold.{relation}" for relation in _RELATIONS]
+    if not all(map(warehouse.catalog.lists, views)):
+        _restore_views(warehouse)
+    return Star(*(warehouse.spark.table(warehouse.catalog.name(view)) for view in views))
 
 
-def read_gold(warehouse: Warehouse) -> Star:
-    """The published star, read through its views."""
-    return Star(*(warehouse.spark.table(warehouse.catalog.name(f"gold.{relation}")) for relation in _RELATIONS))
+def _restore_views(warehouse: Warehouse) -> None:
+    slot = warehouse.mark(_LIVE_SLOT)
+    warehouse.create(*_SLOTS[slot].values())
+    _define_views(warehouse, slot)
 
 
 def _define_views(warehouse: Warehouse, slot: str) -> None:

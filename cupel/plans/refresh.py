@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cupel.operators.relational import union_all
 from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import QUARANTINED_LINES, load_bronze, read_bronze
-from cupel.plans.publish import GOLD_TABLES, expose_gold, is_published, publish_gold
+from cupel.plans.publish import GOLD_TABLES, is_published, publish_gold, read_gold
 from cupel.plans.silver import load_silver, read_silver
 from cupel.quality.suite import FINDINGS
 from cupel.quality.summary import QUALITY_SUMMARY, quality_summary
@@ -33,11 +33,12 @@ def create_tables(warehouse: Warehouse, recreate: bool = False) -> None:
     warehouse.create(LOAD_AUDIT, QUARANTINED_LINES)
 
 
-def attach(warehouse: Warehouse) -> None:
-    """List the stored layers and the gold views in this session's catalog, changing no table."""
-    warehouse.create(*filter(warehouse.holds, LAYER_TABLES))
+def list_in_catalog(warehouse: Warehouse) -> None:
+    """Name the stored layers and the gold views in a catalog that lacks them, changing no table."""
+    stored = filter(warehouse.holds, LAYER_TABLES)
+    warehouse.create(*(table for table in stored if not warehouse.catalog.lists(table.name)))
     if is_published(warehouse):
-        expose_gold(warehouse)
+        read_gold(warehouse)
 
 
 def refresh_warehouse(

@@ -27,14 +27,21 @@ class Catalog:
         """The catalog name of ``namespace.table`` in this warehouse."""
         return f"{self.prefix}{name}"
 
+    def lists(self, name: str) -> bool:
+        """Whether the catalog knows this warehouse's table or view ``namespace.name``."""
+        return self._spark.catalog.tableExists(self.name(name))
+
     def point_table(self, table: Table, location: str, redefine: bool = False) -> None:
         """Create the table and its namespace if missing, and make it show the files at ``location``."""
         name = self._claim(table.name)
-        if redefine or table.partition_by:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-        elif self._spark.catalog.tableExists(name):
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-            return
+        if self.lists(table.name):
+            # Dropping or moving a managed table would lose files that belong to someone else.
+            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"The catalog name {name} is taken; give the warehouse another prefix")
+            if not redefine and not table.partition_by:
+                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+                return
+            self._spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(f"{column} {kind}" for column, kind in table.columns.items())
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_literal(location)}")

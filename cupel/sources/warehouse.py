@@ -72,8 +72,6 @@ class Warehouse:
         self.catalog = Catalog(spark, self.root, prefix)
         self._lock = _commit_locks[self.root.location]
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
-        if commits := self.root.glob("commits/*.json"):
-            self._state = json.loads(self.root.read_text(commits[-1]))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -116,10 +114,11 @@ class Warehouse:
         """
         change = self.stage(table, frame)
         with self._lock:
-            if not recreate:
-                self._folders(table)
-            self._save({table: change.folders}, {})
-            self._register(table, redefine=recreate)
+            if recreate:
+                self._save({table: change.folders}, {})
+                self._register(table, redefine=True)
+            else:
+                self.commit(change)
         return change.rows
 
     def stage(self, table: Table, frame: DataFrame) -> Change:
@@ -164,6 +163,15 @@ class Warehouse:
             for table in contents:
                 self._register(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small folders of an appended table as one. Appends may go on meanwhile."""
+        with self._lock:
+            merged, rows = set(self._folders(table)), self.read(table)
+        change = self.stage(table, rows.hint("rebalance", *filter(None, [table.partition_by])))
+        with self._lock:
+            if merged <= set(self._folders(table)):
+                self.commit(replace(change, keeps=lambda folder: folder not in merged))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or uncommitted rows, for a retention job to remove while no load runs."""
         used = {folder for stored in self._latest()["tables"].values() for folder in stored["folders"]}
@@ -179,9 +187,16 @@ class Warehouse:
         return Change(table, tuple(self.root.glob(f"{folder}/*=*")) if table.partition_by else (folder,), rows)
 
     def _latest(self) -> dict[str, Any]:
+        """The newest commit. Commits are numbered without gaps, so a few probes find it without listing them."""
         with self._lock:
-            while self.root.exists(newer := _commit_file(self._state["version"] + 1)):
-                self._state = json.loads(self.root.read_text(newer))
+            version, stride = self._state["version"], 1
+            while stride:
+                if self.root.exists(_commit_file(version + stride)):
+                    version, stride = version + stride, stride * 2
+                else:
+                    stride //= 2
+            if version > self._state["version"]:
+                self._state = json.loads(self.root.read_text(_commit_file(version)))
             return self._state
 
     def _folders(self, table: Table) -> list[str]:

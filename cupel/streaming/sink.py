@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class WarehouseSink:
@@ -67,7 +70,7 @@ class WarehouseSink:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         spark = stream.sparkSession
         settings = {"spark.sql.shuffle.partitions": str(self.partitions or spark.sparkContext.defaultParallelism)}
-        with _configured(spark, settings | (_STATE_ON_DISK if large_state else {})):
+        with _starting, _configured(spark, settings | (_STATE_ON_DISK if large_state else {})):
             return writer.start()
 
 

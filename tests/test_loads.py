@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupel import cli
-from cupel.plans.audit import LOAD_AUDIT
+from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import (
     ACCEPTED_LINES,
     QUARANTINED_LINES,
@@ -22,10 +22,21 @@ from cupel.plans.bronze import (
 from cupel.plans.gold import build_star
 from cupel.plans.publish import EXPORTED_FACT, export_star, publish_gold, read_gold
 from cupel.plans.queries import silver_layer
-from cupel.plans.refresh import refresh_warehouse
+from cupel.plans.refresh import list_in_catalog, refresh_warehouse
 from cupel.plans.silver import ImpossibleDateError, load_silver
 from cupel.quality.summary import QUALITY_SUMMARY
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEED_LINES, FEEDS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES
+from cupel.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEED_LINES,
+    FEEDS,
+    LOAD_STAMP,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    Table,
+)
 from cupel.sources.archive import Delivery
 from cupel.sources.extracts import AS_OF
 from cupel.sources.feeds import read_feed
@@ -89,6 +100,18 @@ def test_a_bad_feed_stops_the_bronze_load_and_spares_the_old_tables(warehouse, d
         load_bronze(warehouse, damaged, feeds=[SALES])
 
 
+def test_a_failure_does_not_wait_for_later_tables(spark, warehouse):
+    def broken():
+        raise OSError("unreadable")
+
+    def endless():
+        return spark.range(10**15).where("xxhash64(id) = 0")
+
+    first, second = (Table(f"test.{name}", {"id": "bigint"}) for name in ("first", "second"))
+    steps = [Step.writing(warehouse, first, broken), Step.writing(warehouse, second, endless)]
+    assert statuses(load_audit(warehouse, "test", "batch", steps, on_error="report")) == ["failed", "skipped"]
+
+
 def test_a_missing_file_is_an_error_and_not_an_empty_table(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="cust_info"):
         load_bronze(warehouse, Delivery.from_folder(spark, str(tmp_path)), strict=False)
@@ -132,7 +155,11 @@ def test_refreshing_twice_equals_refreshing_once(warehouse, deliver, settings):
         assert bag(audit.select("status")) == bag([("loaded",)] * 16)
         assert bag(read_gold(warehouse).facts(*STAR_COLUMNS)) == bag(STAR)
     assert dict(warehouse.read(QUALITY_SUMMARY).collect())["Orphan Sales Product Keys"] == 1
-    assert warehouse.read(SALES.silver).first()[LOAD_STAMP] == datetime(2025, 1, 1)
+
+    with_empty_catalog = Warehouse(warehouse.spark, warehouse.root.location, prefix="relisted_")
+    list_in_catalog(with_empty_catalog)
+    assert warehouse.spark.table("relisted_silver.crm_sales_details").first()[LOAD_STAMP] == datetime(2025, 1, 1)
+    assert warehouse.spark.table("relisted_gold.fact_sales").count() == len(STAR)
 
 
 def test_the_gold_views_never_mix_two_runs(spark, warehouse, extracts):

@@ -75,6 +75,38 @@ def test_a_commit_of_several_tables_is_all_or_nothing(spark, warehouse):
     assert not warehouse.holds(PARTS)
 
 
+def test_compacting_keeps_rows_that_are_appended_meanwhile(spark, warehouse, monkeypatch):
+    other = warehouse.reopened()
+
+    def append(number: int) -> None:
+        other.commit(other.stage(PARTS, frame(spark, PARTS.schema, [("a", number)])).appended())
+
+    def stage_slowly(table, rows):
+        append(3)
+        return other.stage(table, rows)
+
+    for number in range(3):
+        append(number)
+    monkeypatch.setattr(warehouse, "stage", stage_slowly)
+    warehouse.compact(PARTS)
+    assert bag(other.read(PARTS)) == bag(("a", number) for number in range(4))
+    assert len(other.read(PARTS).inputFiles()) == 2
+
+
+def test_the_newest_of_many_commits_is_found(warehouse):
+    for number in range(40):
+        warehouse.commit(marks={"number": number})
+        assert warehouse.reopened().mark("number") == number
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.create(Table("test.neighbour", {"id": "int"}))
+    spark.range(3).write.saveAsTable(warehouse.catalog.name(NAMES.name))
+    with pytest.raises(FileExistsError, match="prefix"):
+        warehouse.create(NAMES, recreate=True)
+    assert spark.table(warehouse.catalog.name(NAMES.name)).count() == 3
+
+
 def test_a_root_may_have_spaces_and_quotes_in_its_name(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the team's data"), prefix="spaced_")
     for number in (1, 2):
