@@ -39,15 +39,20 @@ def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions("cell")
     )
-    points = materialize(cells).select(array_to_vector(F.col("middle")).alias("features"), "weight")
+    centres = _centres(cells, segments)
+    distances = F.array(*(sum((feature - at) ** 2 for feature, at in zip(features, centre)) for centre in centres))
+    return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
+    cells, count = materialize_counted(cells)
+    if count <= segments:
+        return [cell.middle for cell in cells.collect()]
+    points = cells.select(array_to_vector(F.col("middle")).alias("features"), "weight")
     learner = KMeans(k=segments, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 10)
     starts = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(_STARTS))
-    model = min(concurrently(buyers.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
-
-    distances = F.array(
-        *(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in model.clusterCenters())
-    )
-    return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    model = min(concurrently(cells.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _standardized(buyers: DataFrame) -> list[Column]:

@@ -136,3 +136,17 @@ def test_product_lines_are_inferred_without_the_test_labels(spark, data_root):
     assert bag(infer_product_lines(relabelled).select("product_key", "predicted_line")) == bag(
         result.select("product_key", "predicted_line")
     )
+
+
+@pytest.mark.parametrize("days", [[], [19000101], [20240930], [20230101, 20230101, 20240301]], ids=str)
+def test_models_cope_with_next_to_no_history(spark, tmp_path, days):
+    folder = write_extracts(
+        tmp_path,
+        crm_sales_details=[("SO1", "P1", number % 2, day, 0, 0, 1, 1, 1) for number, day in enumerate(days)],
+        crm_prd_info=[(1, "AB-CD-P1", None, None, None, None, None)],
+    )
+    assert queries.customer_segments(spark, folder).where("segment BETWEEN 0 AND 4").count() == min(len(days), 2)
+    assert all(0 <= row.churn_probability <= 1 for row in queries.customer_churn(spark, folder).collect())
+    forecast = queries.sales_forecast(spark, folder).where("forecast_lines BETWEEN 0 AND 2")
+    assert forecast.count() == (92 if days else 0)
+    assert queries.product_line_inference(spark, folder).first().predicted_line == "Mountain"
