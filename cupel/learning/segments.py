@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.session import concurrently
-from cupel.sources.scratch import materialize, materialize_counted
+from cupel.sources.scratch import materialize_counted
 
 MEASURES = ("recency_days", "order_count", "total_sales")
 # The width of a grid cell in standard deviations: far finer than any segment.

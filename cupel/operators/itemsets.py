@@ -1,24 +1,26 @@
-"""Exact frequent pairs and sets of items, by joins alone.
+"""Exact frequent pairs and sets of items.
 
-MLlib's FP-growth holds every frequent item in one process and each basket in one array, so it
-breaks on a large catalog or a catch-all order number. Here a basket is never more than rows.
+MLlib's FP-growth holds every frequent item in one process and every basket in one array, so it
+breaks on a large catalog or a catch-all order number. Here only baskets of a checked size become
+arrays. Oversized ones stay rows, and are mostly looked into rather than paired up.
 
 Sets grow one item at a time. Two frequent sets that share all but their last item, their *stem*,
-and lie in the same basket, make one occurrence of the next larger set. Items and sets that are
-too rare are dropped before they are extended.
+and lie in the same basket, make one occurrence of the next larger set. Sets that are too rare are
+dropped before they are extended.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import attach
 from cupel.operators.relational import drop_null_keys, union_all
 from cupel.operators.skew import balanced_join
 from cupel.operators.versions import top_per_group
-from cupel.session import concurrently
+from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize, materialize_counted
 
 # No task pairs an item with more than about this many others of the same basket.
@@ -29,107 +31,121 @@ _PAIR = ["stem", "item", "partner"]
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets prepared for mining sets that lie in at least ``min_support`` of them."""
+    """Baskets prepared for mining.
+
+    ``ordinary`` has a row per basket and stem, with its sorted ``items``. ``oversized``, if there
+    are any, has a row per basket, stem and ``item``, with the basket's ``size``.
+    """
 
-    min_support: int
     count: int
-    members: DataFrame
-    supports: DataFrame
+    ordinary: DataFrame
     oversized: DataFrame | None
     block_size: int
 
     @classmethod
-    def of(cls, frame: DataFrame, basket: str, item: str, min_support: int, block_size: int = BLOCK_SIZE) -> Baskets:
-        """Collect the distinct non-null items of each non-null basket."""
+    def of(cls, frame: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE) -> Baskets:
+        """Gather the distinct non-null items of each non-null basket."""
         rows = drop_null_keys(frame, [basket, item]).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        members = materialize(rows.distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        supports = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-        (count, largest), supports = concurrently(
-            frame.sparkSession, sizes.agg(F.count("*"), F.max("size")).first, lambda: materialize(supports)
-        )
-        oversized = materialize(sizes.where(F.col("size") > block_size)) if count and largest > block_size else None
-        frequent = balanced_join(members, supports.select("item"), "item", "left_semi")
-        no_stem = F.array().cast(f"array<{members.schema['item'].dataType.simpleString()}>")
-        return cls(min_support, count, frequent.withColumn("stem", no_stem), supports, oversized, block_size)
-
-    def frequent_pairs(self) -> DataFrame:
-        """Each frequent pair as ``item``, a greater ``partner``, and its ``support``."""
-        return self._frequent(self._occurrences(self.members)).drop("stem")
-
-    def frequent_sets(self) -> DataFrame:
+        seen = Observation()
+        row_counts = rows.groupBy("basket").count().observe(seen, F.count("*").alias("baskets"))
+        large, any_large = materialize_counted(row_counts.where(F.col("count") > block_size))
+
+        no_stem = F.array().cast(f"array<{dict(rows.dtypes)['item']}>")
+        oversized = None
+        if any_large:
+            members = materialize(balanced_join(rows, large, "basket", "left_semi").distinct())
+            sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
+            oversized = materialize(attach(members, [(sizes, "basket")]).withColumn("stem", no_stem))
+            rows = balanced_join(rows, large, "basket", "left_anti")
+        ordinary = materialize(rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
+        return cls(seen.get["baskets"], ordinary.withColumn("stem", no_stem), oversized, block_size)
+
+    def item_supports(self) -> DataFrame:
+        """Each ``item`` with its ``support``, the number of baskets that hold it."""
+        items = self.ordinary.select(F.explode("items").alias("item"))
+        if self.oversized is not None:
+            items = items.union(self.oversized.select("item"))
+        return items.groupBy("item").agg(F.count("*").alias("support"))
+
+    def frequent_pairs(self, min_support: int) -> DataFrame:
+        """Each pair in at least ``min_support`` baskets as ``item``, a greater ``partner``, and its ``support``."""
+        return _frequent(self._occurrences(min_support), min_support).drop("stem")
+
+    def frequent_sets(self, min_support: int) -> DataFrame:
         """Each frequent set of two or more as sorted ``items``, its ``support``, and ``is_maximal``."""
-        members, levels = self.members, []
+        baskets, levels = self, []
         while True:
-            occurrences = self._occurrences(members)
-            frequent, found = materialize_counted(self._frequent(occurrences))
+            occurrences = baskets._occurrences(min_support)
+            frequent, found = materialize_counted(_frequent(occurrences, min_support))
             levels.append(frequent.select(F.concat("stem", F.array("item", "partner")).alias("items"), "support"))
-            # A set of n + 1 items needs n + 1 frequent subsets of n.
+            # A set of n items needs n frequent subsets that are one item smaller.
             if found < len(levels) + 2:
-                break
-            extendable = balanced_join(occurrences, frequent.select(*_PAIR), _PAIR, "left_semi")
-            members = materialize(extendable.selectExpr("basket", "partner item", "array_append(stem, item) stem"))
-        sets = union_all(levels)
-        contained = sets.select("items", F.explode("items").alias("item")).select(
-            F.array_remove("items", F.col("item")).alias("items")
-        )
-        return (
-            union_all([sets, contained])
-            .groupBy("items")
-            .agg(F.max("support").alias("support"), (F.count("*") == 1).alias("is_maximal"))
-            .where("support IS NOT NULL")
-        )
-
-    def _frequent(self, occurrences: DataFrame) -> DataFrame:
-        counts = occurrences.groupBy(*_PAIR).agg(F.count("*").alias("support"))
-        return counts.where(F.col("support") >= self.min_support)
-
-    def _occurrences(self, members: DataFrame) -> DataFrame:
-        """Rows of basket, stem, item and partner; complete for every pair that can be frequent.
-
-        Oversized baskets are mostly looked into rather than paired up. Call the ``min_support - 1``
-        largest baskets of an item its tail. The smallest basket that a frequent pair shares is in
-        the tail of neither item, so pairing outside the tails finds every frequent pair. Its
-        remaining occurrences are then found by probing the two tails.
-        """
+                return _with_maximality(union_all(levels))
+            baskets = baskets._extended(balanced_join(occurrences, frequent.select(*_PAIR), _PAIR, "left_semi"))
+
+    def _occurrences(self, min_support: int) -> DataFrame:
+        """Rows of basket, stem, item and partner; complete for every pair that can be frequent."""
+        items = self.ordinary.selectExpr("*", "posexplode(items) AS (position, item)")
+        listed = items.selectExpr("basket", "stem", "item", "explode(slice(items, position + 2, size(items))) partner")
         if self.oversized is None:
-            return _paired(members, members, ["basket", "stem"])
+            return listed
+        return union_all([listed, self._oversized_occurrences(listed, min_support)])
+
+    def _oversized_occurrences(self, elsewhere: DataFrame, min_support: int) -> DataFrame:
+        """The occurrences in oversized baskets, given those ``elsewhere``.
 
-        sized = balanced_join(members, self.oversized, "basket", "left", right_may_be_hot=False)
-        ordinary = sized.where("size IS NULL")
-        large = materialize(sized.where("size IS NOT NULL"))
+        Call the ``min_support - 1`` largest oversized baskets of an item its tail. The smallest
+        basket that a frequent pair shares is in the tail of neither item, so pairing outside the
+        tails turns up every frequent pair. Its other occurrences are found by probing the two tails.
+        """
         largest_first = [F.desc("size"), "basket"]
-        tails = materialize(top_per_group(large, ["stem", "item"], largest_first, self.min_support - 1, "rank"))
-        heads = materialize(large.join(tails, ["basket", "stem", "item"], "left_anti"))
-
-        blocks = F.ceil(F.col("size") / self.block_size)
-        in_every_block = heads.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        in_own_block = heads.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-        listed = materialize(
-            _paired(ordinary, ordinary, ["basket", "stem"]).union(
-                _paired(in_every_block, in_own_block, ["basket", "stem", "block"])
-            )
-        )
-        candidates = listed.select(*_PAIR).distinct()
-        return union_all(
-            [
-                listed,
-                _probed(candidates, tails, "item", large, "partner"),
-                _probed(candidates, tails, "partner", heads, "item"),
-            ]
-        )
-
-
-def _paired(items: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    others = partners.select(*keys, F.col("item").alias("partner"))
-    return items.join(others, keys).where("item < partner").select("basket", *_PAIR)
+        tails = materialize(top_per_group(self.oversized, ["stem", "item"], largest_first, min_support - 1, "rank"))
+        heads = materialize(self.oversized.join(tails, ["basket", "stem", "item"], "left_anti"))
+        paired = _paired_in_blocks(heads, self.block_size)
+        candidates = materialize(elsewhere.select(*_PAIR).union(paired.select(*_PAIR)).distinct())
+        in_tail_of_item = _probed(candidates, tails, "item", self.oversized, "partner")
+        only_in_tail_of_partner = _probed(candidates, tails, "partner", heads, "item")
+        return union_all([paired, in_tail_of_item, only_in_tail_of_partner])
+
+    def _extended(self, occurrences: DataFrame) -> Baskets:
+        """The baskets of the next level, in which each occurrence's item has joined its stem."""
+        grown = occurrences.withColumns({"stem": F.array_append("stem", F.col("item")), "item": F.col("partner")})
+        oversized = None
+        if self.oversized is not None:
+            grown = materialize(grown.drop("partner"))
+            grown, oversized = grown.where("size IS NULL"), grown.where("size IS NOT NULL")
+        ordinary = grown.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        return replace(self, ordinary=materialize(ordinary.where("size(items) > 1")), oversized=oversized)
+
+
+def _frequent(occurrences: DataFrame, min_support: int) -> DataFrame:
+    return occurrences.groupBy(*_PAIR).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+
+
+def _paired_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """The pairs within each basket, with each block of partners in a task of its own."""
+    keys = ["basket", "stem", "block"]
+    blocks = F.ceil(F.col("size") / block_size)
+    items = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partners = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).selectExpr(*keys, "item AS partner")
+    spread = items.repartition(shuffle_partitions(members.sparkSession), *keys)
+    return spread.join(partners, keys).where("item < partner").drop("block")
 
 
 def _probed(candidates: DataFrame, tails: DataFrame, one: str, members: DataFrame, other: str) -> DataFrame:
     """Occurrences of candidate pairs in the tail of ``one`` side, where ``members`` hold the ``other``."""
-
-    def as_side(frame: DataFrame, side: str) -> DataFrame:
-        return frame.select("basket", "stem", F.col("item").alias(side))
-
-    places = balanced_join(candidates, as_side(tails, one), ["stem", one], right_may_be_hot=False)
-    return balanced_join(places, as_side(members, other), ["basket", "stem", other], "left_semi")
+    tail = tails.selectExpr("basket", "size", "stem", f"item AS {one}")
+    places = balanced_join(candidates, tail, ["stem", one], right_may_be_hot=False)
+    held = members.selectExpr("basket", "stem", f"item AS {other}")
+    return balanced_join(places, held, held.columns, "left_semi")
+
+
+def _with_maximality(sets: DataFrame) -> DataFrame:
+    """Mark the sets that no set with one more item contains."""
+    contained = sets.selectExpr("items", "explode(items) AS item").selectExpr("array_remove(items, item) AS items")
+    return (
+        union_all([sets, contained])
+        .groupBy("items")
+        .agg(F.max("support").alias("support"), (F.count("*") == 1).alias("is_maximal"))
+        .where("support IS NOT NULL")
+    )

@@ -36,6 +36,14 @@ def lookup_keys(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]
     return enrich(fact, lookups).drop(*(natural for _, natural in lookups))
 
 
+def narrowed_to(lookup: DataFrame, base: DataFrame, key: str) -> DataFrame:
+    """A lookup that serves a much smaller ``base`` equally well, found by scanning rather than shuffling it."""
+    if fits_broadcast(lookup):
+        return lookup
+    wanted = materialize(base.select(key).distinct())
+    return materialize(lookup.join(wanted, key, "left_semi")) if fits_broadcast(wanted) else lookup
+
+
 def flag_orphans(
     child: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str, child_keys: DataFrame | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ _LEAST_SAMPLED_ROWS = 20
 # A hot key is cut into pieces of this share of an average partition, so that hashing spreads them evenly.
 _PIECE_SHARE = 1 / 8
 
+# A frame that is joined several times on one key is sampled once.
+_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDictionary()
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's size limit for a broadcast join."""
@@ -35,6 +39,13 @@ def hot_keys(frame: DataFrame, key: Column) -> dict[Any, int]:
     Each maps to the number of pieces to cut it into. At most twice as many keys as there are
     partitions can be that large. The sample only steers where rows go, never which rows come out.
     """
+    known = _sampled.setdefault(frame, {})
+    if str(key) not in known:
+        known[str(key)] = _sample_hot_keys(frame, key)
+    return known[str(key)]
+
+
+def _sample_hot_keys(frame: DataFrame, key: Column) -> dict[Any, int]:
     partitions = shuffle_partitions(frame.sparkSession)
     counts = (
         frame.select(key.alias("key"))

@@ -52,7 +52,8 @@ def refresh_warehouse(
     """Rebuild bronze, silver, the quality summary and gold, and return the audit of every table.
 
     Malformed lines are quarantined and impossible dates become null, unless ``strict`` makes them
-    errors. An error is audited and raised, and the previously published star stays in place.
+    errors. An error is audited and raised, and the previously published star stays in place,
+    unless ``recreate`` has emptied it along with all other tables.
     """
     as_of = as_of or datetime.now()
     if recreate:

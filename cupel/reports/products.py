@@ -18,6 +18,7 @@ from cupel.operators.skew import balanced_join
 from cupel.operators.versions import as_of_join
 from cupel.plans.gold import Star, ordered_by
 from cupel.schemas import PRODUCTS, SALES, Layer
+from cupel.session import concurrently
 from cupel.sources.scratch import materialize
 
 # A product is in the first class whose share of all sales the products before it have not reached.
@@ -155,9 +156,13 @@ def product_daily_trend(lines: DataFrame, today: date) -> DataFrame:
 
 def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence both ways and lift."""
-    baskets = Baskets.of(lines, "order_number", "product_number", min_orders)
-    pairs = materialize(baskets.frequent_pairs().toDF("product_a", "product_b", "pair_orders"))
-    supports = [(baskets.supports.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}") for side in "ab"]
+    baskets = Baskets.of(lines, "order_number", "product_number")
+    pairs, orders = concurrently(
+        lines.sparkSession,
+        lambda: materialize(baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")),
+        lambda: materialize(baskets.item_supports().where(F.col("support") >= min_orders)),
+    )
+    supports = [(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}") for side in "ab"]
     together, orders_a, orders_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
     return attach(pairs, supports).withColumns(
         {
@@ -170,7 +175,7 @@ def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def frequent_product_sets(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """All sets of two or more products that at least ``min_orders`` orders contain, as candidates for bundles."""
-    sets = Baskets.of(lines, "order_number", "product_number", min_orders).frequent_sets()
+    sets = Baskets.of(lines, "order_number", "product_number").frequent_sets(min_orders)
     return sets.select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.measures import total
 from cupel.functions.rules import any_of
 from cupel.incremental.merge import bucket_of, stage_replacement
+from cupel.operators.joins import lookup_keys, narrowed_to
 from cupel.operators.relational import union_all
 from cupel.plans import bronze, gold
 from cupel.plans.silver import CUSTOMER_TIES, Cleaning, clean_sales, customer_changes
@@ -123,10 +124,15 @@ def store_dimensions(warehouse: Warehouse, silver: Layer) -> None:
 
 def append_facts(sink: WarehouseSink, sales: DataFrame) -> StreamingQuery:
     """Clean order lines, attach the keys of the stored dimensions, and append them to the fact."""
-    customers, products = sink.warehouse.read(LIVE_DIM_CUSTOMERS), sink.warehouse.read(LIVE_DIM_PRODUCTS)
+    customers = sink.warehouse.read(LIVE_DIM_CUSTOMERS).select("customer_key", "customer_id")
+    products = sink.warehouse.read(LIVE_DIM_PRODUCTS).select("product_key", "product_number")
 
     def stage(lines: DataFrame) -> list[Change]:
-        return [sink.warehouse.stage(LIVE_FACT, gold.Star(customers, products, lines).facts()).appended()]
+        dimensions = [
+            (narrowed_to(customers, lines, "customer_id"), "customer_id", "customer_key"),
+            (narrowed_to(products, lines, "product_number"), "product_number", "product_key"),
+        ]
+        return [sink.warehouse.stage(LIVE_FACT, lookup_keys(lines, dimensions)).appended()]
 
     return sink.start("fact_sales", gold.order_lines(clean_sales(sales).result()), stage)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import enrich, orphan_keys, orphans
+from cupel.operators.joins import enrich, narrowed_to, orphan_keys, orphans
 from cupel.operators.skew import balanced_join, hot_keys
 from tests.support import bag, frame, largest_share, physical_plan
 
@@ -74,6 +74,12 @@ def test_enriching_keeps_misses_and_multiplies_repeats(spark):
     assert bag(enrich(base, [(lookup, "key")])) == bag([(1, "a", 1), (1, "a", 1), (2, "b", None), (3, None, None)])
 
 
+def test_a_large_lookup_is_narrowed_to_the_keys_of_a_small_batch(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    batch = frame(spark, "key bigint", [(3,), (3,), (None,), (-1,)])
+    assert bag(narrowed_to(keyed(spark, ROWS, "id div 2", "value"), batch, "key")) == bag([(3, 0, 6), (3, 1, 7)])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_null_keys_are_orphans_and_hide_none(spark, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

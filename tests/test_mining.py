@@ -29,10 +29,10 @@ def test_frequent_sets_are_exact_whichever_baskets_count_as_oversized(spark, blo
     frequent = {subset: support for subset, support in supports.items() if support >= 4}
 
     rows = frame(spark, "number int, product string", [*lines, *lines[:9], (None, "a"), (1, None)])
-    mined = Baskets.of(rows, "number", "product", min_support=4, block_size=block_size)
+    mined = Baskets.of(rows, "number", "product", block_size)
     assert max(map(len, frequent)) > 3
-    assert bag(mined.frequent_pairs()) == bag((*pair, support) for pair, support in frequent.items() if len(pair) == 2)
-    assert bag(mined.frequent_sets()) == bag(
+    assert bag(mined.frequent_pairs(4)) == bag((*pair, support) for pair, support in frequent.items() if len(pair) == 2)
+    assert bag(mined.frequent_sets(4)) == bag(
         (subset, support, not any(set(subset) < set(other) for other in frequent))
         for subset, support in frequent.items()
     )
@@ -41,10 +41,15 @@ def test_frequent_sets_are_exact_whichever_baskets_count_as_oversized(spark, blo
 def test_catch_all_baskets_are_never_paired_up(spark):
     """Listing the pairs of the two large baskets would take ten billion rows."""
     lines = spark.range(100_000).selectExpr("explode(array(-1, -2, id div 2)) AS number", "id AS product")
-    pairs = Baskets.of(lines, "number", "product", min_support=3).frequent_pairs()
+    pairs = Baskets.of(lines, "number", "product").frequent_pairs(3)
     assert bag(pairs.groupBy("support", F.expr("partner - item")).count()) == bag([(3, 1, 50_000)])
 
 
+def test_no_baskets_give_no_sets(spark):
+    baskets = Baskets.of(spark.range(5).selectExpr("nullif(id, id) AS number", "id"), "number", "id")
+    assert baskets.count == 0 and baskets.frequent_sets(1).collect() == []
+
+
 def test_components_of_chains_stars_and_random_edges(spark):
     chance = random.Random(6)
     edges = [(node, node + 1) for node in range(400)] + [(2**40, node) for node in range(1_000, 1_300)] + [(-5, -5)]
