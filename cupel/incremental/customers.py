@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.merge import bucket_of, stage_replacement
+from cupel.incremental.merge import bucket_of, stage_partitioned, stage_replacement
 from cupel.operators.ordering import surrogate_key
 from cupel.plans.silver import clean_customers
 from cupel.schemas import CUSTOMERS, Table
@@ -24,7 +24,7 @@ _LAST_KEY = "customer_keys:last"
 def store_customers(warehouse: Warehouse, extract: DataFrame) -> None:
     """Replace the stored customers by a cleaned full extract."""
     customers = clean_customers(extract).result().withColumn("bucket", bucket_of(warehouse, MERGED_CUSTOMERS, "cst_id"))
-    warehouse.full_refresh(MERGED_CUSTOMERS, customers.hint("rebalance", "bucket"))
+    warehouse.commit(stage_partitioned(warehouse, MERGED_CUSTOMERS, customers))
 
 
 def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from cupel.schemas import Table
 from cupel.sources.warehouse import Change, Warehouse
 
 
+def stage_partitioned(warehouse: Warehouse, table: Table, rows: DataFrame) -> Change:
+    """Write few files per partition. Unlike repartitioning, rebalancing splits a large one over many tasks."""
+    return warehouse.stage(table, rows.hint("rebalance", table.partition_by))
+
+
 def stage_replacement(
     warehouse: Warehouse, table: Table, key: str, incoming: DataFrame, replaced: DataFrame | None = None
 ) -> Change:
@@ -21,7 +26,7 @@ def stage_replacement(
     partition = table.partition_by
     incoming = incoming.select(*table.columns)
     if not warehouse.holds(table):
-        return warehouse.stage(table, incoming.hint("rebalance", partition))
+        return stage_partitioned(warehouse, table, incoming)
 
     stored = warehouse.read(table)
     keys = (incoming if replaced is None else replaced).select(key).distinct()
@@ -31,8 +36,7 @@ def stage_replacement(
     if None in touched:
         in_touched |= F.isnull(partition)
     kept = balanced_join(stored.where(in_touched), keys, key, "left_anti")
-    rewritten = kept.unionByName(incoming).hint("rebalance", partition)
-    return warehouse.stage(table, rewritten).replacing_partitions(touched)
+    return stage_partitioned(warehouse, table, kept.unionByName(incoming)).replacing_partitions(touched)
 
 
 def bucket_of(warehouse: Warehouse, table: Table, key: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
-from cupel.incremental.merge import stage_replacement
+from cupel.incremental.merge import stage_partitioned, stage_replacement
 from cupel.operators.joins import flag_orphans
 from cupel.plans.silver import clean_sales
 from cupel.schemas import SALES, Table
@@ -29,7 +29,7 @@ PARKED_SALES = Table("silver.parked_sales", SALES.cleaned_types)
 
 def store_sales(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:
     """Replace the stored sales by a cleaned full extract, labelled ``origin`` and divided by order month."""
-    warehouse.full_refresh(MONTHLY_SALES, _monthly(extract, origin).hint("rebalance", "order_month"))
+    warehouse.commit(stage_partitioned(warehouse, MONTHLY_SALES, _monthly(extract, origin)))
 
 
 def restate_orders(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:

@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
 Each lies in a ``sql`` folder beside its query and may use any other by name, like a view.
+A line ``-- Raw tables: prefix_*`` makes the statements with that prefix stand in for the raw tables.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+_RAW_TABLES_FROM = re.compile(r"^-- Raw tables: (\w+)\*$", re.MULTILINE)
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -20,6 +23,9 @@ def definitions() -> dict[str, str]:
 def statement(name: str) -> str:
     """One self-contained statement over the raw tables, with everything that it uses written in."""
     texts = definitions()
+    if source := _RAW_TABLES_FROM.search(texts[name]):
+        stand_ins = {view.removeprefix(source[1]): view for view in texts if view.startswith(source[1])}
+        texts = texts | {table: f"SELECT * FROM {view}" for table, view in stand_ins.items()}
     uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:
