@@ -4,121 +4,210 @@ from __future__ import annotations
 
 import argparse
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from cupel.incremental import layer
 from cupel.plans import bronze, gold, publish, refresh, silver
 from cupel.plans.audit import LOAD_AUDIT
-from cupel.quality import suite, summary
+from cupel.quality import star_checks, suite, summary
 from cupel.quality.checks import CHECKS
 from cupel.quality.kinds import EMPTY
 from cupel.reports import customers, products, sales
-from cupel.schemas import SALES
+from cupel.schemas import CUSTOMERS, PRODUCTS, SALES, Layer
 from cupel.session import build_session
 from cupel.sources.archive import Delivery
+from cupel.sources.extracts import read_extracts
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming.jobs import JOBS
+from cupel.streaming.sink import WarehouseSink
+from cupel.streaming.source import watch_folder
+
+
+@dataclass(frozen=True)
+class Run:
+    """One invocation: its warehouse and options, and the inputs that follow from them."""
+
+    warehouse: Warehouse
+    options: Namespace
+    as_of: datetime
+
+    @property
+    def today(self) -> date:
+        return self.as_of.date()
+
+    @property
+    def delivery(self) -> Delivery:
+        return Delivery.from_folder(self.warehouse.spark, self.options.source)
+
+    @property
+    def silver(self) -> Layer:
+        return layer.merged_silver(self.warehouse) if self.options.merged else silver.read_silver(self.warehouse)
+
+    @property
+    def lines(self) -> DataFrame:
+        return gold.order_lines(self.silver[SALES])
+
+    @property
+    def star(self) -> gold.Star:
+        return publish.read_gold(self.warehouse)
+
+
+REPORTS: dict[str, Callable[[Run], DataFrame]] = {
+    "audit": lambda run: run.warehouse.read(LOAD_AUDIT).orderBy("started_at", ascending=False),
+    "quarantine": lambda run: run.warehouse.read(bronze.QUARANTINED_LINES),
+    "row-counts": lambda run: summary.row_count_summary(run.silver),
+    "quality": lambda run: summary.quality_summary(run.silver, run.as_of),
+    "integrity": lambda run: star_checks.gold_integrity(run.star),
+    "kpis": lambda run: sales.business_kpis(run.star, run.today),
+    "monthly-trend": lambda run: sales.monthly_sales_trend(run.lines, run.today),
+    "shipping": lambda run: sales.shipping_performance(run.lines, run.star.customers, run.today),
+    "backlog": lambda run: sales.open_line_backlog(run.lines, run.today),
+    "customers": lambda run: customers.customer_report(run.star, run.today),
+    "rfm": lambda run: customers.customer_rfm(run.lines, run.today),
+    "cohorts": lambda run: customers.cohort_retention(run.lines, run.today),
+    "purchase-gaps": lambda run: customers.repeat_purchase_gaps(run.lines, run.today),
+    "demographics": lambda run: customers.sales_by_demographics(run.star),
+    "top-customers": lambda run: customers.top_customers_by_country(run.lines, run.star.customers, run.today),
+    "products": lambda run: products.product_report(run.star, run.today),
+    "margins": lambda run: products.sales_margin_as_of(run.silver),
+    "categories": lambda run: products.category_rollup(run.star),
+    "year-over-year": lambda run: products.product_year_over_year(run.lines, run.today),
+    "daily-trend": lambda run: products.product_daily_trend(run.lines, run.today),
+    "abc": lambda run: products.product_abc(run.lines),
+    "basket-pairs": lambda run: products.basket_pairs(run.lines),
+    "bundles": lambda run: products.frequent_product_sets(run.lines),
+}
+
+
+def _create(run: Run) -> DataFrame:
+    """Create missing namespaces and tables."""
+    refresh.create_tables(run.warehouse, run.options.recreate)
+    return summary.row_count_summary(silver.read_silver(run.warehouse))
+
+
+def _refresh(run: Run) -> DataFrame:
+    """Rebuild bronze, silver, the quality summary and gold from a delivery."""
+    strict, recreate = run.options.strict, run.options.recreate
+    return refresh.refresh_warehouse(run.warehouse, run.delivery, run.as_of, strict=strict, recreate=recreate)
+
+
+def _bronze(run: Run) -> DataFrame:
+    """Reload the bronze tables from a delivery."""
+    return bronze.load_bronze(run.warehouse, run.delivery, strict=run.options.strict)
+
+
+def _silver(run: Run) -> DataFrame:
+    """Reload the silver tables from bronze."""
+    raw, options = bronze.read_bronze(run.warehouse), run.options
+    return silver.load_silver(run.warehouse, raw, options.as_of, strict=options.strict, resume=options.resume)
+
+
+def _gold(run: Run) -> DataFrame:
+    """Build the star from silver and publish its views."""
+    return publish.publish_gold(run.warehouse, run.silver)
+
+
+def _merge(run: Run) -> DataFrame:
+    """Apply a Parquet extract of the three CRM tables to the merged silver tables."""
+    apply = layer.store_crm if run.options.full else layer.apply_crm_extract
+    apply(run.warehouse, read_extracts(run.warehouse.spark, run.options.folder), run.options.label)
+    return summary.row_count_summary(layer.merged_silver(run.warehouse), [CUSTOMERS, PRODUCTS, SALES])
+
 
+def _stream(run: Run) -> DataFrame:
+    """Start or resume a streaming job on the Parquet files that land in a folder."""
+    job = JOBS[run.options.job]
+    job.prepare(run.warehouse, run.silver)
+    rows = watch_folder(run.warehouse.spark, run.options.folder, job.source)
+    job.start(WarehouseSink(run.warehouse, run.options.interval), rows).awaitTermination()
+    return job.result(run.warehouse)
 
-def _lines(warehouse: Warehouse) -> DataFrame:
-    return gold.order_lines(warehouse.read(SALES.silver))
-
-
-REPORTS: dict[str, Callable[[Warehouse, date], DataFrame]] = {
-    "audit": lambda warehouse, today: warehouse.read(LOAD_AUDIT).orderBy("started_at", ascending=False),
-    "quarantine": lambda warehouse, today: warehouse.read(bronze.QUARANTINED_LINES),
-    "row-counts": lambda warehouse, today: summary.row_count_summary(silver.read_silver(warehouse)),
-    "quality": lambda warehouse, today: warehouse.read(summary.QUALITY_SUMMARY),
-    "kpis": lambda warehouse, today: sales.business_kpis(publish.read_gold(warehouse), today),
-    "monthly-trend": lambda warehouse, today: sales.monthly_sales_trend(_lines(warehouse), today),
-    "backlog": lambda warehouse, today: sales.open_line_backlog(_lines(warehouse), today),
-    "customers": lambda warehouse, today: customers.customer_report(publish.read_gold(warehouse), today),
-    "rfm": lambda warehouse, today: customers.customer_rfm(_lines(warehouse), today),
-    "cohorts": lambda warehouse, today: customers.cohort_retention(_lines(warehouse), today),
-    "demographics": lambda warehouse, today: customers.sales_by_demographics(publish.read_gold(warehouse)),
-    "products": lambda warehouse, today: products.product_report(publish.read_gold(warehouse), today),
-    "categories": lambda warehouse, today: products.category_rollup(publish.read_gold(warehouse)),
-    "abc": lambda warehouse, today: products.product_abc(_lines(warehouse)),
-    "basket-pairs": lambda warehouse, today: products.basket_pairs(_lines(warehouse)),
+
+def _check(run: Run) -> DataFrame:
+    """Run all checks on silver. Exits with 1 if one that must find nothing finds rows."""
+    return suite.run_checks(run.warehouse, run.silver, run.as_of)
+
+
+def _findings(run: Run) -> DataFrame:
+    """Run one check and list its rows."""
+    return CHECKS[run.options.check].findings(run.silver, run.as_of)
+
+
+def _report(run: Run) -> DataFrame:
+    """Compute a report."""
+    return REPORTS[run.options.name](run)
+
+
+def _sql(run: Run) -> DataFrame:
+    """Run Spark SQL on the bronze, silver, quality and gold namespaces."""
+    refresh.list_in_catalog(run.warehouse)
+    return run.warehouse.spark.sql(run.options.statement)
+
+
+_ARGUMENTS = {
+    "--warehouse": {"required": True, "help": "root folder of the warehouse, on shared storage"},
+    "--prefix": {"default": "", "help": "prefix of the warehouse's namespaces in the catalog"},
+    "--master": {"help": "Spark master, such as 'local[*]'; leave out under spark-submit"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
+    "--output": {"help": "new folder for the whole result as Parquet; otherwise its top is shown"},
+    "source": {"help": "folder that holds source_crm and source_erp"},
+    "folder": {"help": "folder of Parquet input"},
+    "label": {"help": "a name for the extract, kept with its rows"},
+    "job": {"choices": JOBS},
+    "check": {"choices": CHECKS, "metavar": "CHECK_ID"},
+    "name": {"choices": REPORTS},
+    "statement": {},
+    "--strict": {"action": "store_true", "help": "stop at malformed lines and impossible dates"},
+    "--recreate": {"action": "store_true", "help": "redefine and empty existing tables first"},
+    "--resume": {"action": "store_true", "help": "continue the last load where it stopped"},
+    "--full": {"action": "store_true", "help": "the extract is complete; start the merged tables afresh from it"},
+    "--merged": {"action": "store_true", "help": "take the merged CRM tables as silver"},
+    "--interval": {"help": "keep running at this pace, such as '1 minute'; otherwise stop when caught up"},
+}
+_COMMON = ("--warehouse", "--prefix", "--master", "--as-of", "--output")
+_COMMANDS = {
+    "create": (_create, "--recreate"),
+    "refresh": (_refresh, "source", "--strict", "--recreate"),
+    "bronze": (_bronze, "source", "--strict"),
+    "silver": (_silver, "--strict", "--resume"),
+    "gold": (_gold, "--merged"),
+    "merge": (_merge, "folder", "label", "--full"),
+    "stream": (_stream, "job", "folder", "--interval", "--merged"),
+    "check": (_check, "--merged"),
+    "findings": (_findings, "check", "--merged"),
+    "report": (_report, "name", "--merged"),
+    "sql": (_sql, "statement"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", required=True, help="root folder of the warehouse, on shared storage")
-    common.add_argument("--prefix", default="", help="prefix of the warehouse's namespaces in the catalog")
-    common.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
-    common.add_argument("--as-of", type=datetime.fromisoformat, help="the time to take as now")
-    common.add_argument("--output", help="new folder for the whole result as Parquet; otherwise its top is shown")
-
     parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
-        return commands.add_parser(name, help=purpose, description=purpose, parents=[common])
-
-    create = command("create", "create missing namespaces and tables")
-    everything = command("refresh", "rebuild bronze, silver, the quality summary and gold from a delivery")
-    load_bronze = command("bronze", "reload the bronze tables from a delivery")
-    load_silver = command("silver", "reload the silver tables from bronze")
-    command("gold", "build the star from silver and publish its views")
-    command("check", "run all checks on silver; exit with 1 if one that must find nothing finds rows")
-    command("findings", "run one check and list its rows").add_argument("check", choices=CHECKS, metavar="CHECK_ID")
-    command("report", "compute a report").add_argument("name", choices=REPORTS)
-    command("sql", "run Spark SQL on the bronze, silver and gold namespaces").add_argument("statement")
-
-    for loading in (everything, load_bronze):
-        loading.add_argument("source", help="folder that holds source_crm and source_erp")
-    for loading in (everything, load_bronze, load_silver):
-        loading.add_argument("--strict", action="store_true", help="stop at malformed lines and impossible dates")
-    for defining in (create, everything):
-        defining.add_argument("--recreate", action="store_true", help="redefine and empty existing tables first")
-    load_silver.add_argument("--resume", action="store_true", help="continue the last load where it stopped")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (action, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for argument in (*arguments, *_COMMON):
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    as_of = options.as_of or datetime.now()
-    match options.command:
-        case "create":
-            refresh.create_tables(warehouse, options.recreate)
-            return summary.row_count_summary(silver.read_silver(warehouse))
-        case "refresh":
-            delivery = Delivery.from_folder(warehouse.spark, options.source)
-            return refresh.refresh_warehouse(
-                warehouse, delivery, as_of, strict=options.strict, recreate=options.recreate
-            )
-        case "bronze":
-            delivery = Delivery.from_folder(warehouse.spark, options.source)
-            return bronze.load_bronze(warehouse, delivery, strict=options.strict)
-        case "silver":
-            raw = bronze.read_bronze(warehouse)
-            return silver.load_silver(warehouse, raw, options.as_of, strict=options.strict, resume=options.resume)
-        case "gold":
-            return publish.publish_gold(warehouse, silver.read_silver(warehouse))
-        case "check":
-            return suite.run_checks(warehouse, silver.read_silver(warehouse), as_of)
-        case "findings":
-            return CHECKS[options.check].findings(silver.read_silver(warehouse), as_of)
-        case "report":
-            return REPORTS[options.name](warehouse, as_of.date())
-        case _:
-            refresh.list_in_catalog(warehouse)
-            return warehouse.spark.sql(options.statement)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)
 
-    result = _run(Warehouse(build_session(options.master), options.warehouse, options.prefix), options)
+    warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
+    result = options.action(Run(warehouse, options, options.as_of or datetime.now()))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(60, truncate=40)
-    if options.command == "check":
+    if options.action is _check:
         return int(not result.where(f"expectation = '{EMPTY}' AND NOT passed").isEmpty())
     return 0

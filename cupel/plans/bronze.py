@@ -46,7 +46,7 @@ class MalformedFeedError(ValueError):
 
 def read_bronze(warehouse: Warehouse) -> Layer:
     """The stored bronze tables."""
-    return Layer(lambda feed: warehouse.read(feed.bronze))
+    return Layer(lambda feed: warehouse.require(feed.bronze))
 
 
 def load_bronze(

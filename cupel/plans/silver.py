@@ -163,7 +163,7 @@ def derive_silver(bronze: Layer, as_of: datetime) -> Layer:
 
 def read_silver(warehouse: Warehouse) -> Layer:
     """The stored silver tables, without their load stamp."""
-    return Layer(lambda feed: warehouse.read(feed.silver).drop(LOAD_STAMP))
+    return Layer(lambda feed: warehouse.require(feed.silver).drop(LOAD_STAMP))
 
 
 def load_silver(

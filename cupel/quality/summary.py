@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from cupel.functions.measures import total
 from cupel.operators.joins import orphan_keys
 from cupel.operators.relational import union_all
 from cupel.quality.checks import CHECKS, unlisted_categories
-from cupel.schemas import FEEDS, Layer, Table
+from cupel.schemas import FEEDS, Feed, Layer, Table
 
 QUALITY_SUMMARY = Table("quality.summary", {"quality_check": "string", "issue_count": "bigint"})
 
@@ -29,11 +30,11 @@ _BROKEN_RULES = {
 _UNLISTED_CATEGORIES = "Missing Product Categories"
 
 
-def row_count_summary(silver: Layer) -> DataFrame:
+def row_count_summary(silver: Layer, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The ``row_count`` of each silver table."""
     return union_all(
         silver[feed].select(F.lit(feed.silver.name).alias("table_name"), F.count("*").alias("row_count"))
-        for feed in FEEDS
+        for feed in feeds
     )
 
 

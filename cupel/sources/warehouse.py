@@ -90,6 +90,12 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("basePath", self.root.path("data"))
         return reader.parquet(*map(self.root.path, folders)).select(*table.columns)
 
+    def require(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a table that was never created is an error rather than empty."""
+        if not self.holds(table):
+            raise LookupError(f"{table.name} has not been loaded in {self.root.location}")
+        return self.read(table)
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been created or written."""
         return table.name in self._latest()["tables"]

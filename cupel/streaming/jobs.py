@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from cupel.operators.relational import union_all
 from cupel.plans import bronze, gold
 from cupel.plans.silver import CUSTOMER_TIES, Cleaning, clean_sales, customer_changes
 from cupel.quality.checks import CHECKS
-from cupel.schemas import CUSTOMERS, SALES, Layer, Table
+from cupel.schemas import CUSTOMERS, FEED_LINES, SALES, Layer, Table
 from cupel.session import concurrently
 from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Change, Warehouse
@@ -107,13 +109,13 @@ def append_distinct_sales(sink: WarehouseSink, sales: DataFrame) -> StreamingQue
     def stage(batch: DataFrame) -> list[Change]:
         return [sink.warehouse.stage(LIVE_SALES, batch).appended()]
 
-    return sink.start("distinct_sales", clean_sales(first_copies).result(), stage, mode="update", large_state=True)
+    return sink.start("sales_dedup", clean_sales(first_copies).result(), stage, mode="update", large_state=True)
 
 
 def store_dimensions(warehouse: Warehouse, silver: Layer) -> None:
-    """Fix the dimensions that the streamed fact refers to. Do this once, before the fact's first batch."""
+    """Fix the dimensions that the streamed fact refers to. Once the fact has begun they stay as they are."""
     if warehouse.holds(LIVE_FACT):
-        raise RuntimeError(f"New surrogate keys would not fit the rows already in {LIVE_FACT.name}")
+        return
     changes = concurrently(
         warehouse.spark,
         lambda: warehouse.stage(LIVE_DIM_CUSTOMERS, gold.dim_customers(silver)),
@@ -124,6 +126,8 @@ def store_dimensions(warehouse: Warehouse, silver: Layer) -> None:
 
 def append_facts(sink: WarehouseSink, sales: DataFrame) -> StreamingQuery:
     """Clean order lines, attach the keys of the stored dimensions, and append them to the fact."""
+    if not sink.warehouse.holds(LIVE_DIM_CUSTOMERS):
+        raise LookupError("Store the dimensions before streaming the fact")
     customers = sink.warehouse.read(LIVE_DIM_CUSTOMERS).select("customer_key", "customer_id")
     products = sink.warehouse.read(LIVE_DIM_PRODUCTS).select("product_key", "product_number")
 
@@ -178,4 +182,32 @@ def monitor_sales_quality(sink: WarehouseSink, sales: DataFrame, today: date | N
             F.count_if(any_of(map(F.col, broken))).alias("failing_lines"),
         )
     )
-    return sink.start("sales_quality", counts, lambda months: [sink.warehouse.stage(SALES_QUALITY, months)], "complete")
+
+    def stage(months: DataFrame) -> list[Change]:
+        return [sink.warehouse.stage(SALES_QUALITY, months)]
+
+    return sink.start("quality_monitor", counts, stage, mode="complete")
+
+
+@dataclass(frozen=True)
+class Job:
+    """A streaming job: the rows that it takes, how to start it, and how to read what it maintains."""
+
+    source: Table
+    start: Callable[[WarehouseSink, DataFrame], StreamingQuery]
+    result: Callable[[Warehouse], DataFrame]
+    prepare: Callable[[Warehouse, Layer], None] = lambda warehouse, silver: None
+
+
+def _rows_of(table: Table) -> Callable[[Warehouse], DataFrame]:
+    return lambda warehouse: warehouse.read(table).drop("bucket")
+
+
+JOBS = {
+    "feed_ingest": Job(FEED_LINES, ingest_feed_lines, ingest_report),
+    "latest_customers": Job(CUSTOMERS.bronze, keep_customers_current, _rows_of(LIVE_CUSTOMERS)),
+    "sales_dedup": Job(SALES.bronze, append_distinct_sales, _rows_of(LIVE_SALES)),
+    "fact_sales": Job(SALES.bronze, append_facts, _rows_of(LIVE_FACT), prepare=store_dimensions),
+    "daily_sales": Job(SALES.bronze, maintain_daily_sales, _rows_of(DAILY_SALES)),
+    "quality_monitor": Job(SALES.bronze, monitor_sales_quality, _rows_of(SALES_QUALITY)),
+}

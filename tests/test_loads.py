@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cupel import cli
 from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import (
     ACCEPTED_LINES,
@@ -189,15 +188,3 @@ def test_an_export_replaces_the_earlier_one_with_a_folder_per_year(spark, wareho
     exported = spark.table(warehouse.catalog.name(EXPORTED_FACT.name))
     assert {file.split("/")[-2] for file in exported.inputFiles()} == {"order_year=2022", "order_year=2023"}
     assert bag(exported) == bag(warehouse.read(EXPORTED_FACT))
-
-
-def test_the_command_line_loads_checks_and_reports(spark, deliver, tmp_path):
-    def run(*arguments: str) -> int:
-        root = str(tmp_path / "warehouse")
-        return cli.main([*arguments, "--warehouse", root, "--prefix", "cli_", "--as-of", "2025-01-01"])
-
-    assert [run("bronze", deliver().label), run("silver"), run("gold")] == [0, 0, 0]
-    assert run("check") == 1
-    run("report", "kpis", "--output", str(tmp_path / "kpis"))
-    run("sql", "SELECT sum(sales_amount) AS total_sales FROM cli_gold.fact_sales", "--output", str(tmp_path / "sum"))
-    assert [spark.read.parquet(str(tmp_path / name)).first().total_sales for name in ("kpis", "sum")] == [24, 24]

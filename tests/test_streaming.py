@@ -17,24 +17,6 @@ from cupel.streaming.source import replay, watch_folder
 from tests.support import TABLES, bag, read_table, stated, write_table
 
 
-def stored(table):
-    return lambda warehouse: warehouse.read(table).drop("bucket")
-
-
-JOBS = {
-    "stream_feed_ingest": ("feed_lines", jobs.ingest_feed_lines, jobs.ingest_report),
-    "stream_latest_customers": ("crm_cust_info", jobs.keep_customers_current, stored(jobs.LIVE_CUSTOMERS)),
-    "stream_sales_dedup": ("crm_sales_details", jobs.append_distinct_sales, stored(jobs.LIVE_SALES)),
-    "stream_fact_sales": ("crm_sales_details", jobs.append_facts, stored(jobs.LIVE_FACT)),
-    "stream_daily_sales": ("crm_sales_details", jobs.maintain_daily_sales, stored(jobs.DAILY_SALES)),
-    "stream_quality_monitor": (
-        "crm_sales_details",
-        partial(jobs.monitor_sales_quality, today=TODAY),
-        stored(jobs.SALES_QUALITY),
-    ),
-}
-
-
 class CrashingWarehouse(Warehouse):
     """Dies at the first batch, either just before or just after committing it."""
 
@@ -49,23 +31,24 @@ class CrashingWarehouse(Warehouse):
             raise InterruptedError("crashed")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", jobs.JOBS)
 def test_crashes_lose_and_repeat_nothing(spark, warehouse, extracts, tmp_path, name):
-    source, start, result = JOBS[name]
+    job = jobs.JOBS[name]
+    source = job.source.name.partition(".")[2]
+    start = partial(job.start, today=TODAY) if name == "quality_monitor" else job.start
     rows = read_table(extracts, source)
     random.Random(9).shuffle(rows)
     write_table(tmp_path / "first.parquet", source, rows[::2])
-    write_table(tmp_path / "second.parquet", source, rows if start is jobs.append_distinct_sales else rows[1::2])
-    stream = watch_folder(spark, str(tmp_path), TABLES[source], files_per_batch=1)
-    if start is jobs.append_facts:
-        jobs.store_dimensions(warehouse, silver_layer(spark, extracts))
+    write_table(tmp_path / "second.parquet", source, rows if name == "sales_dedup" else rows[1::2])
+    stream = watch_folder(spark, str(tmp_path), job.source, files_per_batch=1)
+    job.prepare(warehouse, silver_layer(spark, extracts))
 
     for after_commit in (True, False):
         with pytest.raises(StreamingQueryException, match="crashed"):
             start(WarehouseSink(CrashingWarehouse(warehouse, after_commit), partitions=2), stream).awaitTermination()
     start(WarehouseSink(warehouse.reopened(), partitions=2), stream).awaitTermination()
 
-    assert bag(result(warehouse)) == bag(stated(extracts, name))
+    assert bag(job.result(warehouse)) == bag(stated(extracts, f"stream_{name}"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
