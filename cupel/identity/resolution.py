@@ -1,4 +1,4 @@
-"""Entity resolution: one master record per person, from all CRM and ERP records.
+"""Entity resolution: one master record per person, from the CRM's customers and the ERP's records.
 
 1. Business keys are normalized, which recovers ERP records that an exact join misses.
 2. Customers with nearly the same name and a common birth date or key become candidate pairs.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.cleanse import UNKNOWN, decode_closed, prefer_source
+from cupel.functions.cleanse import UNKNOWN, decode_closed
 from cupel.functions.measures import or_zero
 from cupel.identity.links import MAX_NAME_EDITS, namesakes
 from cupel.identity.matching import MatchModel, count_patterns, learn_match_model
@@ -57,7 +57,7 @@ def resolve_customers(silver: Layer, threshold: float = 0.9) -> Resolution:
     ERP records that belong to no customer become masters of their own, without a ``master_id``.
     ERP records without any usable key describe nobody in particular and are left out.
     """
-    erp = materialize(_erp_records(silver))
+    erp = materialize(_erp_profiles(silver))
     people, population = materialize_counted(_people(silver, erp))
     pairs, strangers = concurrently(
         people.sparkSession,
@@ -75,22 +75,27 @@ def resolve_customers(silver: Layer, threshold: float = 0.9) -> Resolution:
     return Resolution(_masters(members, erp), members.select("customer_id", "master_id"), pairs, model)
 
 
-def _erp_records(silver: Layer) -> DataFrame:
+def _erp_profiles(silver: Layer) -> DataFrame:
+    """One row per normalized ERP key, settled by majority, so that no later join can multiply rows."""
     spelled_out = {**GENDERS, **{label: label for label in GENDERS.values()}}
-    return (
-        union_all([silver[DEMOGRAPHICS], silver[LOCATIONS]])
-        .select(
-            normalized_key(F.col("cid")).alias("key"),
-            F.when(F.col("bdate") >= EARLIEST_BIRTH, F.col("bdate")).alias("birthdate"),
-            decode_closed(F.regexp_replace("gen", r"\s", ""), spelled_out).alias("erp_gender"),
-            F.col("cntry").alias("country"),
-        )
-        .where("key IS NOT NULL")
+    records = union_all([silver[DEMOGRAPHICS], silver[LOCATIONS]]).select(
+        normalized_key(F.col("cid")).alias("key"),
+        F.when(F.col("bdate") >= EARLIEST_BIRTH, F.col("bdate")).alias("birthdate"),
+        decode_closed(F.regexp_replace("gen", r"\s", ""), spelled_out).alias("erp_gender"),
+        F.col("cntry").alias("country"),
+    )
+    settled = settle(materialize(records).where("key IS NOT NULL"), "key")
+    return settled.select(
+        "key",
+        "birthdate",
+        *(F.nullif(name, F.lit(UNKNOWN)).alias(name) for name in ("erp_gender", "country")),
+        # The decoded gender is never null, so its votes count all records.
+        F.col("erp_gender_votes").alias("erp_records"),
     )
 
 
 def _people(silver: Layer, erp: DataFrame) -> DataFrame:
-    """One row per CRM customer, with the birth date and country that the ERP holds for their key."""
+    """One row per CRM customer, with what the ERP holds for their key."""
     customers = silver[CUSTOMERS].select(
         F.col("cst_id").alias("customer_id"),
         normalized_key(F.col("cst_key")).alias("key"),
@@ -100,8 +105,7 @@ def _people(silver: Layer, erp: DataFrame) -> DataFrame:
         F.nullif("cst_marital_status", F.lit(UNKNOWN)).alias("marital_status"),
         F.col("cst_create_date").alias("create_date"),
     )
-    settled = settle(erp.drop("erp_gender"), "key").select("key", "birthdate", "country")
-    return balanced_join(customers, settled, "key", "left", right_may_be_hot=False)
+    return balanced_join(customers, erp, "key", "left", right_may_be_hot=False)
 
 
 def _record() -> Column:
@@ -113,7 +117,7 @@ def _record() -> Column:
         "gender",
         F.lower("first_name").alias("first_name"),
         F.lower("last_name").alias("last_name"),
-        F.lower(F.nullif("country", F.lit(UNKNOWN))).alias("country"),
+        F.lower("country").alias("country"),
     )
 
 
@@ -161,27 +165,28 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
 
 def _masters(members: DataFrame, erp: DataFrame) -> DataFrame:
-    """CRM fields come from the newest record that has them, ERP fields by majority."""
+    """Each field of a master comes from the newest of its customers that has a value."""
 
     def newest(name: str) -> Column:
         return F.max_by(name, F.when(F.isnotnull(name), F.struct("create_date", "customer_id"))).alias(name)
 
-    crm_fields = ("key", "first_name", "last_name", "gender", "marital_status")
-    from_crm = members.groupBy(F.struct("master_id", F.lit(None).cast("string").alias("key")).alias("master")).agg(
-        *map(newest, crm_fields), F.count("*").alias("crm_ids")
+    fields = ("key", "first_name", "last_name", "gender", "erp_gender", "marital_status", "birthdate", "country")
+    keys = members.select("master_id", "key", "erp_records").distinct()
+    customers = (
+        members.groupBy("master_id")
+        .agg(*map(newest, fields), F.count("*").alias("crm_ids"))
+        .join(keys.groupBy("master_id").agg(F.sum("erp_records").alias("erp_records")), "master_id")
     )
-    owned = balanced_join(erp, members.select("key", "master_id").distinct(), "key", "left")
-    master = F.struct("master_id", F.when(F.isnull("master_id"), F.col("key")).alias("key"))
-    from_erp = settle(owned.select(master.alias("master"), "birthdate", "erp_gender", "country"), "master")
-    return from_crm.join(from_erp, "master", "full").select(
-        "master.master_id",
-        F.coalesce("key", "master.key").alias("customer_number"),
+    unclaimed = erp.join(members.select("key").distinct(), "key", "left_anti")
+    return union_all([customers, unclaimed]).select(
+        "master_id",
+        F.col("key").alias("customer_number"),
         "first_name",
         "last_name",
-        prefer_source(F.col("gender"), F.col("erp_gender")).alias("gender"),
+        F.coalesce("gender", "erp_gender", F.lit(UNKNOWN)).alias("gender"),
         F.coalesce("marital_status", F.lit(UNKNOWN)).alias("marital_status"),
         "birthdate",
         "country",
         or_zero("crm_ids").alias("crm_ids"),
-        or_zero("erp_gender_votes").alias("erp_records"),
+        or_zero("erp_records").alias("erp_records"),
     )

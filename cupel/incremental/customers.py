@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.incremental.merge import bucket_of, stage_partitioned, stage_replacement
@@ -19,11 +19,17 @@ CUSTOMER_KEYS = Table(
     "gold_store.customer_keys", {"customer_id": "bigint", "stable_key": "bigint", "first_load": "int"}, incremental=True
 )
 _LAST_KEY = "customer_keys:last"
+_RUN_BITS = 12
+
+
+def customer_bucket(warehouse: Warehouse, table: Table) -> Column:
+    """The bucket of a ``cst_id``. Runs of consecutive ids stay together, so new customers touch few buckets."""
+    return bucket_of(warehouse, table, F.shiftright("cst_id", _RUN_BITS))
 
 
 def store_customers(warehouse: Warehouse, extract: DataFrame) -> None:
     """Replace the stored customers by a cleaned full extract."""
-    customers = clean_customers(extract).result().withColumn("bucket", bucket_of(warehouse, MERGED_CUSTOMERS, "cst_id"))
+    customers = clean_customers(extract).result().withColumn("bucket", customer_bucket(warehouse, MERGED_CUSTOMERS))
     warehouse.commit(stage_partitioned(warehouse, MERGED_CUSTOMERS, customers))
 
 
@@ -50,7 +56,7 @@ def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     decided = materialize(incoming.join(stored, "cst_id", "left").withColumn("outcome", outcome).drop("stored"))
 
     changed = decided.where(F.col("outcome").isin("inserted", "updated"))
-    changed = changed.withColumn("bucket", bucket_of(warehouse, MERGED_CUSTOMERS, "cst_id"))
+    changed = changed.withColumn("bucket", customer_bucket(warehouse, MERGED_CUSTOMERS))
     warehouse.commit(stage_replacement(warehouse, MERGED_CUSTOMERS, "cst_id", changed))
     return decided.select("cst_id", "outcome")
 

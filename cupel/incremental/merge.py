@@ -39,7 +39,7 @@ def stage_replacement(
     return stage_partitioned(warehouse, table, kept.unionByName(incoming)).replacing_partitions(touched)
 
 
-def bucket_of(warehouse: Warehouse, table: Table, key: str) -> Column:
+def bucket_of(warehouse: Warehouse, table: Table, key: Column) -> Column:
     """The hash bucket of a key, for tables that have no natural partitions.
 
     A table gets one bucket per core of the cluster that first writes it, and keeps that number.

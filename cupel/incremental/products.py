@@ -69,4 +69,5 @@ def _labelled(extract: DataFrame, origin: str) -> DataFrame:
 
 
 def _closed(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    return close_product_histories(versions).withColumn("bucket", bucket_of(warehouse, PRODUCT_HISTORY, "history"))
+    bucket = bucket_of(warehouse, PRODUCT_HISTORY, F.col("history"))
+    return close_product_histories(versions).withColumn("bucket", bucket)

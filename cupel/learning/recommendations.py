@@ -28,7 +28,9 @@ _CONTEXT = 5
 _MIN_MEETINGS = 2
 # Buyers added to every product's own, which damps the affinities of rarely bought ones.
 _PRIOR_BUYERS = 5
+# How dense the model is on average, and in what steps the level that achieves this is sought.
 _AFFINITIES_PER_PURCHASE = 5
+_LEVELS_PER_DOUBLING = 8
 # How much personal affinity counts against general popularity.
 _AFFINITY_WEIGHT = 3.5
 # The purchases of a catch-all account are handled in pieces of about this many.
@@ -105,7 +107,7 @@ def _strong(affinities: DataFrame) -> DataFrame:
     Affinities shrink as a catalog grows, so the one level for all products is not a constant. It
     is the highest at which the average purchase still has a few.
     """
-    level = F.floor(F.log2("affinity") * 8)
+    level = F.floor(F.log2("affinity") * _LEVELS_PER_DOUBLING)
     weights = affinities.groupBy(level.alias("level")).agg(F.round(F.sum("own_share"), 9)).collect()
     lowest, per_purchase = 0, 0.0
     for lowest, weight in sorted(weights, reverse=True):

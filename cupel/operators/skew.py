@@ -77,7 +77,7 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equally named columns, with ``how`` one of inner, left, left_semi and left_anti.
 
-    A right side within the broadcast limit is left to the planner. Otherwise the rows of hot keys
+    A right side within the session's size limit is broadcast. Otherwise the rows of hot keys
     are spread over many tasks, and only their partners are copied.
 
     ``condition`` further restricts which rows match. ``left_keys`` is a cheaper frame in which to
@@ -88,7 +88,7 @@ def balanced_join(
     added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
     columns = [*left.columns, *added]
     if fits_broadcast(right):
-        return _join(left, right, keys, how, condition).select(*columns)
+        return _join(left, F.broadcast(right), keys, how, condition).select(*columns)
 
     right = drop_null_keys(right, keys)
     typed = [F.col(name).cast(left.schema[name].dataType) for name in keys]

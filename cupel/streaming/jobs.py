@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.measures import total
 from cupel.functions.rules import any_of
-from cupel.incremental.merge import bucket_of, stage_replacement
+from cupel.incremental.customers import customer_bucket
+from cupel.incremental.merge import stage_replacement
 from cupel.operators.joins import lookup_keys, narrowed_to
 from cupel.operators.relational import union_all
 from cupel.plans import bronze, gold
@@ -93,7 +94,7 @@ def keep_customers_current(sink: WarehouseSink, records: DataFrame) -> Streaming
         .select("cst_id", "record.*", "records_seen")
     )
     cleaned = Cleaning(CUSTOMERS, latest, customer_changes()).result("records_seen")
-    cleaned = cleaned.withColumn("bucket", bucket_of(sink.warehouse, LIVE_CUSTOMERS, "cst_id"))
+    cleaned = cleaned.withColumn("bucket", customer_bucket(sink.warehouse, LIVE_CUSTOMERS))
 
     def stage(changed: DataFrame) -> list[Change]:
         return [stage_replacement(sink.warehouse, LIVE_CUSTOMERS, "cst_id", materialize(changed))]

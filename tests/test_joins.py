@@ -63,7 +63,7 @@ def test_a_further_condition_leaves_one_row_per_miss(spark, like_a_cluster, skew
     assert digest(joined) == digest(plain)
 
 
-def test_a_small_side_is_left_to_the_planner(spark, skewed):
+def test_a_small_side_is_broadcast_without_salting(spark, skewed):
     plan = physical_plan(balanced_join(skewed, frame(spark, "key bigint, name string", [(7, "a")]), "key", "left"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
