@@ -23,6 +23,11 @@ def silver_layer(spark: SparkSession, data_dir: str) -> Layer:
     return silver.derive_silver(read_extracts(spark, data_dir), AS_OF)
 
 
+def both_layers(spark: SparkSession, data_dir: str) -> tuple[Layer, Layer]:
+    """The raw and the cleaned extracts."""
+    return read_extracts(spark, data_dir), silver_layer(spark, data_dir)
+
+
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order lines under their business names."""
     return gold.order_lines(silver_layer(spark, data_dir)[SALES])
@@ -46,7 +51,9 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     stored = []
     for delivery in restore_deliveries(archive, delivery_dates(archive), scratch_path(spark)).values():
-        bronze.load_bronze(warehouse, delivery, on_error="report")
+        # A malformed feed is reported in the audit. Any other error says nothing about the delivery.
+        with suppress(bronze.MalformedFeedError):
+            bronze.load_bronze(warehouse, delivery)
         stored += [_stored_rows(warehouse, feed.bronze, batch=delivery.label) for feed in FEEDS]
     return _audit_with_sizes(warehouse, stored, "batch").select(
         F.col("batch").cast("date").alias("delivery_date"),

@@ -18,7 +18,7 @@ from cupel.schemas import Feed, Layer
 EMPTY, ADVISORY, REVIEW = "empty", "advisory", "review"
 
 # Given today's date, the condition under which a row breaks a rule.
-Violation = Callable[[date], Column]
+Violation = Callable[[date | Column], Column]
 
 
 @dataclass(frozen=True)

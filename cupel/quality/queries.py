@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.cleanse import timestamp_to_date
-from cupel.operators.ordering import number_within
-from cupel.operators.relational import union_all
 from cupel.operators.sampling import stratified_sample
 from cupel.plans import gold, publish
-from cupel.plans.queries import silver_layer
-from cupel.plans.silver import derive_silver
-from cupel.quality import gate, profiling, reconciliation, star_checks, suite, summary
+from cupel.plans.queries import both_layers, silver_layer
+from cupel.quality import gate, listings, profiling, reconciliation, star_checks, suite, summary
 from cupel.quality.checks import CHECKS, checks_of
-from cupel.quality.kinds import Rule, Unique, ValueList, violations
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
+from cupel.quality.kinds import Rule, violations
+from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from cupel.session import concurrently
 from cupel.sources.extracts import AS_OF, read_extracts, read_line_archive
 from cupel.sources.scratch import materialize
@@ -26,25 +20,6 @@ from cupel.sources.warehouse import Warehouse
 REVIEW_SAMPLE_SIZE = 200
 
 
-def before_and_after(check: Callable[[Layer], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a check finds in the raw and in the cleaned extracts, told apart by ``layer``.
-
-    Raw timestamps are cut to days, so that both layers are judged and shown alike.
-    """
-    extracts = read_extracts(spark, data_dir)
-
-    def in_days(feed: Feed) -> DataFrame:
-        moments = (name for name, kind in feed.bronze.types.items() if kind == "timestamp_ntz")
-        return extracts[feed].withColumns({name: timestamp_to_date(F.col(name)) for name in moments})
-
-    layers = {"bronze": Layer(in_days), "silver": derive_silver(extracts, AS_OF)}
-    return union_all(check(layer).select(F.lit(name).alias("layer"), "*") for name, layer in layers.items())
-
-
-def _broken_rules(feed: Feed, spark: SparkSession, data_dir: str) -> DataFrame:
-    return before_and_after(lambda layer: violations(layer, checks_of(Rule, feed), AS_OF), spark, data_dir)
-
-
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 49 checks on silver, keep their findings, and report the outcome of each."""
     silver = silver_layer(spark, data_dir)
@@ -68,25 +43,22 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_customer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records without id, with padded names or with unaccepted codes, before and after cleaning."""
-    checked = {"1.3": "cst_firstname", "1.4": "cst_lastname", "1.6": "cst_marital_status", "1.8": "cst_gndr"}
-    value = F.coalesce(*(F.when(F.col("check_id") == check_id, F.col(name)) for check_id, name in checked.items()))
-    found = _broken_rules(CUSTOMERS, spark, data_dir)
-    return found.select("layer", "check_id", "cst_id", "cst_key", value.alias("checked_value"))
+    return listings.broken_customer_rules(*both_layers(spark, data_dir), AS_OF)
 
 
 def dq_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions with a missing id or start, a bad cost or line or reversed dates, before and after cleaning."""
-    return _broken_rules(PRODUCTS, spark, data_dir).drop("prd_nm", "cat_id")
+    return listings.broken_rules(PRODUCTS, *both_layers(spark, data_dir), AS_OF).drop("prd_nm", "cat_id")
 
 
 def dq_demographics_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics with a future or implausible birth date or an unaccepted gender, before and after cleaning."""
-    return _broken_rules(DEMOGRAPHICS, spark, data_dir)
+    return listings.broken_rules(DEMOGRAPHICS, *both_layers(spark, data_dir), AS_OF)
 
 
 def dq_location_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations with a hyphenated id, a blank country or a country code, before and after cleaning."""
-    return _broken_rules(LOCATIONS, spark, data_dir)
+    return listings.broken_rules(LOCATIONS, *both_layers(spark, data_dir), AS_OF)
 
 
 def dq_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,34 +74,17 @@ def dq_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of the five standardized columns, each list numbered in ascending order."""
-    silver = silver_layer(spark, data_dir)
-    values = []
-    for feed in FEEDS:
-        if entries := [f"'{check.id}', '{check.column}', {check.column}" for check in checks_of(ValueList, feed)]:
-            values.append(silver[feed].selectExpr(f"stack({len(entries)}, {', '.join(entries)})"))
-    listed = union_all(values).toDF("check_id", "column_name", "column_value").distinct()
-    return number_within(listed, "check_id", ["column_value"], "sort_position")
+    return listings.value_lists(silver_layer(spark, data_dir))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids and business keys in the five silver master tables."""
-    silver = silver_layer(spark, data_dir)
-    return union_all(
-        check.findings(silver, AS_OF).select(
-            F.lit(check.id).alias("check_id"), F.col(check.keys[0]).cast("string").alias("key_value"), "duplicate_count"
-        )
-        for check in checks_of(Unique)
-        if len(check.keys) == 1
-    )
+    return listings.repeated_keys(silver_layer(spark, data_dir), AS_OF)
 
 
 def dq_erp_customer_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP demographics and locations that belong to no CRM customer."""
-    silver = silver_layer(spark, data_dir)
-    return union_all(
-        CHECKS[check_id].findings(silver, AS_OF).select(F.lit(check_id).alias("check_id"), "*")
-        for check_id in ("4.1", "5.1")
-    )
+    return listings.erp_orphans(silver_layer(spark, data_dir), AS_OF)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +96,8 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and amounts per year in bronze, silver and gold, side by side."""
-    silver = silver_layer(spark, data_dir)
-    star = gold.build_star(silver, numbered=False)
-    return reconciliation.layer_reconciliation(read_extracts(spark, data_dir), silver, star)
+    bronze, silver = both_layers(spark, data_dir)
+    return reconciliation.layer_reconciliation(bronze, silver, gold.build_star(silver, numbered=False))
 
 
 def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

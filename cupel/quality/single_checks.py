@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.queries import silver_layer
+from cupel.plans.queries import both_layers, silver_layer
 from cupel.quality.checks import CHECKS
-from cupel.quality.queries import before_and_after
+from cupel.quality.listings import before_and_after
 from cupel.sources.extracts import AS_OF
 
 
@@ -19,7 +19,7 @@ def _in_silver(check_id: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_both_layers(check_id: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return before_and_after(lambda layer: CHECKS[check_id].findings(layer, AS_OF), spark, data_dir)
+    return before_and_after(lambda layer: CHECKS[check_id].findings(layer, AS_OF), *both_layers(spark, data_dir))
 
 
 def dq_customer_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,14 +130,15 @@ class Warehouse:
     def stage(self, table: Table, frame: DataFrame) -> Change:
         """Write rows in the table's declared column order and types, without showing them yet."""
         written = Observation()
-        too_long = any_of([F.lit(False), *(F.length(name) > width for name, width in table.widths.items())])
-        rows = frame.selectExpr(*_casts(table.types)).observe(
-            written, F.count("*").alias("rows"), F.count_if(too_long).alias("too_long")
-        )
+        counters = [F.count("*").alias("rows")]
+        if table.widths:
+            too_long = any_of(F.length(name) > width for name, width in table.widths.items())
+            counters.append(F.count_if(too_long).alias("too_long"))
+        rows = frame.selectExpr(*_casts(table.types)).observe(written, *counters)
         batch = _new_batch_folder()
         rows.write.parquet(self.root.path(f"{batch}/table={table.name}"), partitionBy=table.partition_by)
         counts = written.get
-        if counts["too_long"]:
+        if counts.get("too_long"):
             raise TableDefinitionError(f"{counts['too_long']} rows hold text that is too long for {table.name}")
         return self._staged(table, batch, counts["rows"])
 

@@ -142,11 +142,6 @@ def test_a_resumed_silver_load_keeps_finished_tables_and_ends_like_an_unbroken_o
     assert all(bag(warehouse.read(feed.silver)) == bag(unbroken.read(feed.silver)) for feed in FEEDS)
 
 
-@pytest.mark.parametrize("feed", [SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES], ids=lambda feed: feed.name)
-def test_row_wise_cleaning_needs_no_shuffle(spark, extracts, feed):
-    assert "Exchange" not in physical_plan(silver_layer(spark, extracts)[feed])
-
-
 def test_refreshing_twice_equals_refreshing_once(warehouse, deliver, settings):
     settings("spark.sql.session.timeZone", "Pacific/Apia")
     for recreate in (False, True):

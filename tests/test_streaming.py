@@ -62,3 +62,12 @@ def test_a_single_file_is_replayed_in_several_batches(spark, warehouse, extracts
     stream = replay(spark, f"{extracts}/crm_cust_info.parquet", TABLES["crm_cust_info"])
     WarehouseSink(warehouse).start("counting", stream, count).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == len(read_table(extracts, "crm_cust_info"))
+
+
+def test_the_monitor_judges_dates_by_the_day_of_arrival(spark, warehouse, tmp_path):
+    lines = [("SO1", "P1", 1, day, 0, 0, 1, 1, 1) for day in (20250102, 99991231)]
+    write_table(tmp_path / "lines.parquet", "crm_sales_details", lines)
+    stream = watch_folder(spark, str(tmp_path), TABLES["crm_sales_details"])
+    jobs.monitor_sales_quality(WarehouseSink(warehouse, partitions=1), stream).awaitTermination()
+    months = warehouse.read(jobs.SALES_QUALITY).collect()
+    assert {month.order_month.year: month.bad_date_range for month in months} == {2025: 0, 9999: 1}
