@@ -37,7 +37,7 @@ def infer_product_lines(products: DataFrame) -> DataFrame:
     else:
         examples = training.withColumn("label", F.array_position(labels, F.col("product_line")) - 1)
         # Without standardization, a term of one product gets no more say than its single row deserves.
-        learner = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=40, tol=1e-4)
+        learner = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
         predicted = learner.fit(examples).transform(rows)
     line = F.get(labels, F.col("prediction").cast("int")).alias("predicted_line")
     return predicted.select("product_key", "product_number", "product_line", "row_role", line)

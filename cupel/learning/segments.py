@@ -16,7 +16,7 @@ MEASURES = ("recency_days", "order_count", "total_sales")
 # The width of a grid cell in standard deviations: far finer than any segment.
 _CELL_WIDTH = 0.1
 # A single start may spend a segment on an outlier such as a catch-all account.
-_STARTS = 4
+_STARTS = 3
 
 
 def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
@@ -49,7 +49,7 @@ def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
     if count <= segments:
         return [cell.middle for cell in cells.collect()]
     points = cells.select(array_to_vector(F.col("middle")).alias("features"), "weight")
-    learner = KMeans(k=segments, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 10)
+    learner = KMeans(k=segments, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 4)
     starts = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(_STARTS))
     model = min(concurrently(cells.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
     return [centre.tolist() for centre in model.clusterCenters()]

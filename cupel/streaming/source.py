@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.schemas import Table
 from cupel.sources.scratch import scratch_path
 
+_LEAST_ROWS_PER_FILE = 25_000
+
 
 def watch_folder(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema."""
@@ -19,11 +21,14 @@ def replay(spark: SparkSession, path: str, table: Table, batches: int = 3) -> Da
     """Stream an existing extract in about so many batches, to backfill a streaming job from it.
 
     A file is the least that a batch can take, so an extract of too few files is first copied,
-    unchanged and without a shuffle, into more.
+    unchanged and without a shuffle, into enough files to keep the cores busy in every batch.
     """
     extract = spark.read.schema(table.schema).parquet(path)
     if len(extract.inputFiles()) < batches:
         path = scratch_path(spark)
-        extract.write.option("maxRecordsPerFile", math.ceil(extract.count() / batches)).parquet(path)
+        batch_rows = extract.count() / batches
+        files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // _LEAST_ROWS_PER_FILE))
+        extract.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(path)
         extract = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table, max(1, len(extract.inputFiles()) // batches))
+    files = len(extract.inputFiles())
+    return watch_folder(spark, path, table, math.ceil(files / batches) if files >= 2 * batches else 1)
