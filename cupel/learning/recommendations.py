@@ -8,11 +8,13 @@ step compares every customer with every product, or every purchase of a customer
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.measures import total
 from cupel.operators.joins import attach
 from cupel.operators.ordering import surrogate_key
 from cupel.operators.relational import union_all
@@ -29,12 +31,14 @@ _MIN_MEETINGS = 2
 # Buyers added to every product's own, which damps the affinities of rarely bought ones.
 _PRIOR_BUYERS = 5
 # How dense the model is on average, and in what steps the level that achieves this is sought.
-_AFFINITIES_PER_PURCHASE = 5
+_AFFINITIES_PER_PURCHASE = 6
 _LEVELS_PER_DOUBLING = 8
 # How much personal affinity counts against general popularity.
 _AFFINITY_WEIGHT = 3.5
 # The purchases of a catch-all account are handled in pieces of about this many.
 _PIECE = 1_000
+# The unit in which affinities are added up.
+_POINT = 1e-15
 
 
 def product_recommendations(lines: DataFrame, last_day: date, count: int = 10) -> DataFrame:
@@ -57,26 +61,32 @@ def product_recommendations(lines: DataFrame, last_day: date, count: int = 10) -
     purchases = attach(firsts, [(names, "product_number"), (customers, "customer_id")])
     purchases = materialize(purchases.drop("product_number"))
 
-    suggested = attach(purchases, [(_affinities(purchases, products), "place")]).selectExpr(
-        "customer_id", "other AS place", "share", "affinity / owned AS affinity"
-    )
     leading_places = _leading_places(customers, count)
-    popular = attach(leading_places, [(products.select("place", "share", F.lit(0.0).alias("affinity")), "place")])
-    owned = purchases.select("customer_id", "place", F.lit(True).alias("is_owned"))
-    scores = (
-        union_all([suggested, popular, owned])
-        .groupBy("customer_id", "place")
-        .agg(
-            F.round(F.max("share") + _AFFINITY_WEIGHT * F.sum("affinity"), 12).alias("score"),
-            F.max("is_owned").alias("is_owned"),
-        )
-        .where("is_owned IS NULL")
-    )
+    scores = _scores(purchases, products, leading_places)
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), "place"], count, "recommendation_rank")
     named = balanced_join(best, names, "place", left_keys=leading_places, right_may_be_hot=False)
     return named.select("customer_id", "recommendation_rank", "product_number", "score")
 
 
+def _scores(purchases: DataFrame, products: DataFrame, leading_places: DataFrame) -> DataFrame:
+    """Each customer's ``score`` for the unbought products that are popular enough or have an affinity."""
+    # Whole numbers add up to the same in any order, which keeps the ranking repeatable.
+    points = (F.col("affinity") / F.col("owned") / _POINT).cast("bigint").alias("points")
+    suggested = attach(purchases, [(_affinities(purchases, products), "place")])
+    candidates = [
+        suggested.select("customer_id", F.col("other").alias("place"), "share", points),
+        attach(leading_places, [(products.select("place", "share"), "place")]),
+        purchases.select("customer_id", "place", F.lit(True).alias("is_owned")),
+    ]
+    score = F.max("share") + total("points") * (_AFFINITY_WEIGHT * _POINT)
+    return (
+        union_all(candidates)
+        .groupBy("customer_id", "place")
+        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
+    )
+
+
 def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """How far an ``other`` product's part of the purchases near a product exceeds its overall ``share``."""
     shuffled = F.xxhash64("customer_id", "place")
@@ -105,15 +115,16 @@ def _strong(affinities: DataFrame) -> DataFrame:
     """Set the weak affinities, which are mostly noise, to zero.
 
     Affinities shrink as a catalog grows, so the one level for all products is not a constant. It
-    is the highest at which the average purchase still has a few.
+    is the lowest at which the average purchase has only a few.
     """
     level = F.floor(F.log2("affinity") * _LEVELS_PER_DOUBLING)
     weights = affinities.groupBy(level.alias("level")).agg(F.round(F.sum("own_share"), 9)).collect()
-    lowest, per_purchase = 0, 0.0
-    for lowest, weight in sorted(weights, reverse=True):
+    lowest, per_purchase = math.inf, 0.0
+    for candidate, weight in sorted(weights, reverse=True):
         per_purchase += weight
-        if per_purchase >= _AFFINITIES_PER_PURCHASE:
+        if per_purchase > _AFFINITIES_PER_PURCHASE:
             break
+        lowest = candidate
     return affinities.where(level >= lowest).select("place", "other", "share", "affinity")
 
 

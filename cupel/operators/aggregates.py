@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
@@ -13,6 +13,7 @@ from cupel.operators.relational import union_all
 from cupel.sources.scratch import materialize
 
 _MERGE_GROUPS = 256
+_MEDIAN_BAND_BITS = 16
 
 
 def merge_group() -> Column:
@@ -32,6 +33,30 @@ def fill_calendar(figures: DataFrame, period: str, step: str, last: date | None
     return union_all([figures, calendar]).groupBy(period).agg(*sums)
 
 
+def lower_median(frame: DataFrame, key: str, value: str) -> DataFrame:
+    """Per non-null key, the exact lower ``median`` of a non-null whole number, and the key's ``row_count``.
+
+    The median is first narrowed down to a band of 65,536 values and then found within it. For
+    32-bit values no task sorts more than that many counts of one key, however many rows it has.
+    """
+
+    def holding_median(counts: DataFrame, window: WindowSpec) -> DataFrame:
+        """Keep the row that the ``rank``-th value falls into, and make ``rank`` relative to it."""
+        rank = F.col("rank") - F.sum("count").over(window) + F.col("count")
+        return counts.withColumn("rank", rank).where("rank BETWEEN 1 AND count")
+
+    values = materialize(frame.groupBy(key, value).count()).withColumn("band", F.shiftright(value, _MEDIAN_BAND_BITS))
+    bands = (
+        values.groupBy(key, "band")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("row_count", F.sum("count").over(Window.partitionBy(key)))
+        .withColumn("rank", F.expr("(row_count + 1) div 2"))
+    )
+    band = holding_median(bands, Window.partitionBy(key).orderBy("band")).drop("count")
+    median = holding_median(values.join(band, [key, "band"]), Window.partitionBy(key, "band").orderBy(value))
+    return median.select(key, F.col(value).alias("median"), "row_count")
+
+
 def cube_with_distinct_counts(
     frame: DataFrame, dimensions: Sequence[str], distinct: Mapping[str, str], sums: Mapping[str, Column]
 ) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cupel.functions.measures import or_zero, total
 from cupel.functions.rules import rule_trimmed
-from cupel.operators.aggregates import merge_group
+from cupel.operators.aggregates import lower_median, merge_group
 from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join
 from cupel.session import local_frame
@@ -103,26 +103,14 @@ def dominant_keys(frame: DataFrame, columns: Sequence[str], share: float = 0.01)
 
 
 def price_outliers(sales: DataFrame, factor: int = 3, min_lines: int = 10) -> DataFrame:
-    """Order lines priced more than ``factor`` times above or below their product's exact lower median.
-
-    Medians come from a count per product and price, so a best seller weighs no more than its
-    number of different prices.
-    """
+    """Order lines priced more than ``factor`` times above or below their product's exact lower median."""
     priced = sales.where("sls_prd_key IS NOT NULL AND sls_price > 0")
-    product = Window.partitionBy("sls_prd_key")
-    price, median = F.col("sls_price"), F.col("median_price")
     medians = (
-        priced.groupBy("sls_prd_key", "sls_price")
-        .count()
-        .select(
-            "*",
-            F.sum("count").over(product.orderBy("sls_price")).alias("reached"),
-            F.sum("count").over(product).alias("lines"),
-        )
-        .where(F.col("lines") >= min_lines)
-        .where("2 * reached >= lines AND 2 * (reached - count) < lines")
-        .select("sls_prd_key", price.alias("median_price"))
+        lower_median(priced, "sls_prd_key", "sls_price")
+        .where(F.col("row_count") >= min_lines)
+        .select("sls_prd_key", F.col("median").alias("median_price"))
     )
+    price, median = F.col("sls_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
         balanced_join(priced, materialize(medians), "sls_prd_key", right_may_be_hot=False)

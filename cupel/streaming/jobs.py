@@ -127,10 +127,8 @@ def store_dimensions(warehouse: Warehouse, silver: Layer) -> None:
 
 def append_facts(sink: WarehouseSink, sales: DataFrame) -> StreamingQuery:
     """Clean order lines, attach the keys of the stored dimensions, and append them to the fact."""
-    if not sink.warehouse.holds(LIVE_DIM_CUSTOMERS):
-        raise LookupError("Store the dimensions before streaming the fact")
-    customers = sink.warehouse.read(LIVE_DIM_CUSTOMERS).select("customer_key", "customer_id")
-    products = sink.warehouse.read(LIVE_DIM_PRODUCTS).select("product_key", "product_number")
+    customers = sink.warehouse.require(LIVE_DIM_CUSTOMERS).select("customer_key", "customer_id")
+    products = sink.warehouse.require(LIVE_DIM_PRODUCTS).select("product_key", "product_number")
 
     def stage(lines: DataFrame) -> list[Change]:
         dimensions = [

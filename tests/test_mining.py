@@ -1,15 +1,16 @@
-"""Item sets, components, similar texts, cubes and samples, against brute force."""
+"""Item sets, components, similar texts, medians, cubes and samples, against brute force."""
 
 from __future__ import annotations
 
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators.aggregates import cube_with_distinct_counts
+from cupel.operators.aggregates import cube_with_distinct_counts, lower_median
 from cupel.operators.graph import connected_components
 from cupel.operators.itemsets import Baskets
 from cupel.operators.sampling import stratified_sample
@@ -82,6 +83,15 @@ def test_no_similar_pair_is_missed(spark, small_block):
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
 
 
+def test_lower_medians_are_exact_across_bands(spark):
+    chance = random.Random(11)
+    pool = [-(2**31), -1, 0, 5, 5, 65_535, 65_536, 65_537, 2**31, 2**40]
+    groups = {key: chance.choices(pool, k=key % 12 + 1) for key in range(120)}
+    rows = frame(spark, "key int, value bigint", [(key, value) for key, values in groups.items() for value in values])
+    expected = [(key, statistics.median_low(values), len(values)) for key, values in groups.items()]
+    assert bag(lower_median(rows, "key", "value")) == bag(expected)
+
+
 def test_the_reduced_cube_equals_a_plain_cube(spark):
     chance = random.Random(8)
     pools = ([None, "a", "b"], [None, "x"], [None, *range(150)], [None, *"pqrs"], [None, 1, 5])
