@@ -48,9 +48,15 @@ class Folder:
         if self.exists(relative) or not self._system.rename(draft, self._to_path(self.path(relative))):
             raise FileExistsError(self.path(relative))
 
-    def make_temporary(self) -> str:
-        """Make a new, uniquely named subfolder that goes away when the Spark application ends."""
-        name = f"cupel-{uuid.uuid4().hex}"
-        self.make(name)
-        self._system.deleteOnExit(self._to_path(self.path(name)))
-        return self.path(name)
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``. It goes away when closed, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/cupel-{uuid.uuid4().hex}")
+        self.make()
+        self._system.deleteOnExit(self._to_path(self.location))
+
+    def close(self) -> None:
+        self._system.delete(self._to_path(self.location), True)
+        self._system.cancelDeleteOnExit(self._to_path(self.location))

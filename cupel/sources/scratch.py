@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.sources.files import Folder
+from cupel.sources.files import TemporaryFolder
 
-_roots: dict[tuple[str, str], str] = {}
+_roots: dict[tuple[str, str], TemporaryFolder] = {}
 _roots_lock = Lock()
+_scope: ContextVar[TemporaryFolder] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,13 +30,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
-    shared = _shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    with _roots_lock:
-        if owner not in _roots:
-            _roots[owner] = Folder(spark, shared).make_temporary()
-    return f"{_roots[owner]}/{uuid.uuid4().hex}"
+    """An unused path in shared storage. It lasts to the end of the current :func:`scratch_scope` or application."""
+    folder = _scope.get(None)
+    if folder is None:
+        shared = _shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        with _roots_lock:
+            if owner not in _roots:
+                _roots[owner] = TemporaryFolder(spark, shared)
+        folder = _roots[owner]
+    return folder.path(uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread uses within the block, for applications that run on and on."""
+    with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.sources.scratch import scratch_scope
 from cupel.sources.warehouse import Change, Warehouse
 
 # State that grows with the data has to live on disk rather than on the executors' heaps.
@@ -55,7 +56,8 @@ class WarehouseSink:
         def apply(batch: DataFrame, batch_id: int) -> None:
             applied = self.warehouse.mark(mark, -1)
             if batch_id > applied:
-                self.warehouse.commit(*stage(batch), marks={mark: batch_id})
+                with scratch_scope(self.warehouse.spark):
+                    self.warehouse.commit(*stage(batch), marks={mark: batch_id})
             elif batch_id == applied:
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()

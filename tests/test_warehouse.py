@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.schemas import Table
 from cupel.sources.catalog import publish_view
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, scratch_scope
 from cupel.sources.warehouse import TableDefinitionError, Warehouse
 from tests.support import bag, frame
 
@@ -123,3 +124,12 @@ def test_publishing_a_view_again_replaces_it(spark):
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()))
     assert all(file.startswith(shared.as_uri()) for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [Path(urlparse(file).path) for file in materialize(outside).inputFiles()]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert materialize(outside).count() == 3
