@@ -23,6 +23,8 @@ _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 20
 # A hot key is cut into pieces of this share of an average partition, so that hashing spreads them evenly.
 _PIECE_SHARE = 1 / 8
+# Up to this stored size per partition the right side is hashed, which spares sorting the left.
+_HASH_TABLE_BYTES = 4 << 20
 
 # A frame that is joined several times on one key is sampled once.
 _sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDictionary()
@@ -101,13 +103,17 @@ def balanced_join(
         lambda: hot_keys(left if left_keys is None else left_keys, key),
         lambda: hot_keys(right, key) if split_right else {},
     )
-    if not hot_left and not hot_right:
-        return _join(left, right, keys, how, condition).select(*columns)
-
-    left, right = _salted(left, right, key, hot_left, hot_right)
-    joined = _join(left, right, [*keys, "_left_salt", "_right_salt"], how, condition)
+    fits_hash_tables = estimated_bytes(right) <= _HASH_TABLE_BYTES * shuffle_partitions(right.sparkSession)
+    if hot_left:
+        left, right = _split(left, right, key, hot_left, "_left")
+        keys.append("_left_salt")
+    if hot_right:
+        right, left = _split(right.withColumn("_met", F.lit(True)), left, key, hot_right, "_right")
+        keys.append("_right_salt")
+    joined = _join(left, right.hint("shuffle_hash") if fits_hash_tables else right, keys, how, condition)
     if how == "left" and hot_right:
-        joined = joined.where("_met OR _right_pieces = 1")
+        # A key that is hot on the right has partners, so an empty piece of it is no missing match.
+        joined = joined.where("_met OR _right_pieces IS NULL")
     return joined.select(*columns)
 
 
@@ -119,29 +125,22 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, conditio
     return left.join(right.withColumnsRenamed(renamed), [*matches, condition], how)
 
 
-def _salted(
-    left: DataFrame, right: DataFrame, key: Column, hot_left: Mapping[Any, int], hot_right: Mapping[Any, int]
+def _split(
+    rows: DataFrame, partners: DataFrame, key: Column, hot: Mapping[Any, int], side: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Lay each hot key out as a grid in which every piece of one side meets every piece of the other."""
-    pieces = local_frame(
-        left.sparkSession,
-        [
-            {"_hot_key": value, "_left_pieces": hot_left.get(value, 1), "_right_pieces": hot_right.get(value, 1)}
-            for value in {*hot_left, *hot_right}
-        ],
-        f"_hot_key {left.select(key).dtypes[0][1]}, _left_pieces int, _right_pieces int",
-    )
+    """Salt the ``rows`` of hot keys into pieces, and copy their ``partners`` to every piece.
+
+    The salt is the partition that a row comes from. That parts even identical rows, and unlike a
+    random number it is the same when a lost task is run again.
+    """
+    schema = f"_hot_key {rows.select(key).dtypes[0][1]}, {side}_pieces int"
+    listed = [{"_hot_key": value, f"{side}_pieces": count} for value, count in hot.items()]
+    hot_frame = F.broadcast(local_frame(rows.sparkSession, listed, schema))
+    pieces = F.coalesce(f"{side}_pieces", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(hot_frame, key.eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn(f"{side}_salt", salt).drop("_hot_key")
 
-    def salted(frame: DataFrame, side: str, other: str) -> DataFrame:
-        # The salt is the partition that a row comes from. That parts even identical rows, and
-        # unlike a random number it is the same when a lost task is run again.
-        return (
-            frame.join(F.broadcast(pieces), key.eqNullSafe(F.col("_hot_key")), "left")
-            .fillna(1, ["_left_pieces", "_right_pieces"])
-            .withColumn(f"_{side}_salt", F.spark_partition_id() % F.col(f"_{side}_pieces"))
-            .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1)))
-            .drop("_hot_key", "_left_pieces")
-        )
-
-    partners = salted(right, "right", "left").drop("_right_pieces").withColumn("_met", F.lit(True))
-    return salted(left, "left", "right"), partners
+    own_piece, every_piece = F.spark_partition_id() % pieces, F.explode(F.sequence(F.lit(0), pieces - 1))
+    return salted(rows, own_piece).drop(f"{side}_pieces"), salted(partners, every_piece)

@@ -21,6 +21,14 @@ def digest(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(F.hash(F.to_json(F.struct(*sorted(rows.columns)))))).first())
 
 
+@pytest.fixture(params=["ShuffledHashJoin", "SortMergeJoin"])
+def algorithm(request, monkeypatch) -> str:
+    """Runs a test with a right side that fits into hash tables, and with one that does not."""
+    if request.param == "SortMergeJoin":
+        monkeypatch.setattr("cupel.operators.skew._HASH_TABLE_BYTES", 0)
+    return request.param
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows have key 7 and a third have no key."""
@@ -33,16 +41,16 @@ def test_hot_keys_are_found_with_null(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
-def test_hot_left_keys_are_spread(spark, like_a_cluster, skewed, how, keys):
+def test_hot_left_keys_are_spread(spark, like_a_cluster, algorithm, skewed, how, keys):
     right = keyed(spark, 3_000, "id div 2", "attribute").select(*keys, "attribute")
     joined = balanced_join(skewed, right, keys, how)
-    assert "_left_salt" in physical_plan(joined)
+    assert "_left_salt" in physical_plan(joined) and algorithm in physical_plan(joined)
     assert digest(joined) == digest(skewed.join(right, keys, how))
     assert largest_share(joined) < 0.35
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_right_keys_are_spread_without_inventing_misses(spark, like_a_cluster, skewed, how):
+def test_hot_right_keys_are_spread_without_inventing_misses(spark, like_a_cluster, algorithm, skewed, how):
     left = keyed(spark, 100, "nullif(id div 2, 0)", "attribute").drop("part")
     joined = balanced_join(left, skewed, "key", how)
     assert digest(joined) == digest(left.join(skewed, "key", how))
