@@ -90,19 +90,28 @@ def as_of_join(
         )
     )
     keys = [key]
-    long_histories = periods.where("_is_long AND _until IS NULL").select(key, _span(F.col(start)).alias("_last_span"))
-    if not long_histories.isEmpty():
+    if not periods.where("_is_long").isEmpty():
+        events, periods = _in_spans(events, periods, key, day, start)
         keys.append("_span")
-        covered = F.sequence(_span(F.col(start)), _span(F.coalesce(F.date_sub("_until", 1), F.col(start))))
-        periods = periods.withColumn("_span", F.explode(F.when(F.col("_is_long"), covered).otherwise(F.lit([0]))))
-        own_span = F.when(F.col("_last_span").isNull(), 0).otherwise(F.least(_span(F.col(day)), F.col("_last_span")))
-        events = balanced_join(events, long_histories, key, "left", right_may_be_hot=False)
-        events = events.withColumn("_span", own_span)
 
     applies = (F.col(start) <= F.col(day)) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
     matched = balanced_join(events, periods.drop("_is_long"), keys, "left", condition=applies)
-    return matched.drop("_until", "_span", "_last_span")
+    return matched.drop("_until", "_span")
 
 
-def _span(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / _VERSIONS_PER_SPAN)
+def _in_spans(events: DataFrame, periods: DataFrame, key: str, day: str, start: str) -> tuple[DataFrame, DataFrame]:
+    """Add a further join key, ``_span``: for a long history the stretch of days, otherwise 0.
+
+    A period is repeated for each span that it touches. The open one ends with the span in which
+    it starts, and later events are assigned to that span.
+    """
+
+    def span(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / _VERSIONS_PER_SPAN)
+
+    covered = F.sequence(span(start), span(F.coalesce(F.date_sub("_until", 1), start)))
+    spans = F.explode(F.when(F.col("_is_long"), covered).otherwise(F.lit([0])))
+    last_spans = periods.where("_is_long AND _until IS NULL").select(key, span(start).alias("_span"))
+    own_span = F.when(F.isnull("_span"), 0).otherwise(F.least(span(day), "_span"))
+    events = balanced_join(events, materialize(last_spans), key, "left", right_may_be_hot=False)
+    return events.withColumn("_span", own_span), periods.withColumn("_span", spans)

@@ -97,7 +97,18 @@ SALES_NAMES = {
 
 # The orders in which dimension rows are numbered. Only identical rows tie in them.
 _CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
-_PRODUCT_ORDER = tuple(dict.fromkeys(("start_date", "product_number", *PRODUCT_NAMES.values())))
+_PRODUCT_ORDER = (
+    "start_date",
+    "product_number",
+    "product_id",
+    "product_name",
+    "category_id",
+    "category",
+    "subcategory",
+    "maintenance",
+    "cost",
+    "product_line",
+)
 
 
 def customer_rows(silver: Layer) -> DataFrame:

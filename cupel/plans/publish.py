@@ -39,7 +39,7 @@ EXPORTED_FACT = Table(
     {"sales_key": "bigint", **gold.FACT_COLUMNS, "order_year": "int"},
     partition_by="order_year",
 )
-_EXPORT_ORDER = tuple(dict.fromkeys(("order_date", *gold.FACT_COLUMNS)))
+_EXPORT_ORDER = ("order_date", *(name for name in gold.FACT_COLUMNS if name != "order_date"))
 
 
 def publish_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:

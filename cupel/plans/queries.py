@@ -165,11 +165,10 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, then join it through its public names as a reporting tool would."""
     warehouse = Warehouse.temporary(spark)
     publish.publish_gold(warehouse, silver_layer(spark, data_dir))
-    return publish.read_gold(warehouse).facts(
-        *("order_number", "order_date", "sales_amount", "quantity"),
-        *("customer_key", "customer_number", "country", "gender", "marital_status"),
-        *("product_key", "product_name", "category", "subcategory", "product_line"),
-    )
+    line = ["order_number", "order_date", "sales_amount", "quantity"]
+    customer = ["customer_key", "customer_number", "country", "gender", "marital_status"]
+    product = ["product_key", "product_name", "category", "subcategory", "product_line"]
+    return publish.read_gold(warehouse).facts(*line, *customer, *product)
 
 
 def fact_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:

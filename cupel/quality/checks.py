@@ -54,11 +54,11 @@ def _not_after(early: str, *later: str) -> Violation:
     return lambda today: rules.any_of(rules.rule_ordered(col(early), col(name)) for name in later)
 
 
-def _sales_dates_in_range(today: date) -> Column:
+def _sales_date_out_of_range(today: date) -> Column:
     return rules.any_of(rules.rule_bounds(col(name), EARLIEST_SALE, today) for name in SALES_DATES)
 
 
-def _amount_adds_up(today: date) -> Column:
+def _amount_is_wrong(today: date) -> Column:
     return rules.rule_amount(col("sls_sales"), col("sls_quantity"), col("sls_price"))
 
 
@@ -102,9 +102,9 @@ _DECLARED = (
     Exists("3.1", "sales_product_exists", SALES, "sls_prd_key", PRODUCTS, "prd_key"),
     Exists("3.2", "sales_customer_exists", SALES, "sls_cust_id", CUSTOMERS, "cst_id"),
     Rule("3.3", "sales_keys_present", SALES, _present(*SALES_KEYS)),
-    Rule("3.4", "sales_date_range", SALES, _sales_dates_in_range),
+    Rule("3.4", "sales_date_range", SALES, _sales_date_out_of_range),
     Rule("3.5", "sales_date_order", SALES, _not_after("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
-    Rule("3.6", "sales_amount", SALES, _amount_adds_up, shows=_amount_with_expectation),
+    Rule("3.6", "sales_amount", SALES, _amount_is_wrong, shows=_amount_with_expectation),
     Rule("3.7", "sales_quantity", SALES, _at_least("sls_quantity", 1)),
     Rule("3.8", "sales_price", SALES, _at_least("sls_price", 1)),
     Unique("3.9", "sales_line_unique", SALES, SALES_KEYS, expectation=ADVISORY),

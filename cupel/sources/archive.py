@@ -13,9 +13,6 @@ from cupel.schemas import FEEDS, Feed
 from cupel.sources.feeds import WHOLE_LINES, feed_paths, rejection_reason, typed_fields, with_fields
 from cupel.sources.files import Folder
 
-# Keeps restored files small enough to be spread over tasks even where they cannot be split.
-_LINES_PER_FILE = 1_000_000
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -72,13 +69,13 @@ def restore_deliveries(archive: DataFrame, days: Sequence[date], target_dir: str
         lines.select("delivery_date", "feed", "line_text")
         .write.partitionBy("delivery_date", "feed")
         .options(**WHOLE_LINES, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .option("maxRecordsPerFile", _LINES_PER_FILE)
         .csv(target_dir)
     )
     target = Folder(archive.sparkSession, target_dir)
     written = set(target.glob("delivery_date=*/feed=*"))
 
     def paths(day: date, feed: Feed) -> list[str]:
-        return [target.path(folder) for folder in written & {f"delivery_date={day}/feed={feed.name}"}]
+        folder = f"delivery_date={day}/feed={feed.name}"
+        return [target.path(folder)] if folder in written else []
 
     return {day: Delivery(str(day), {feed: paths(day, feed) for feed in FEEDS}) for day in days}
