@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.merge import bucket_of, stage_partitioned, stage_replacement
+from cupel.incremental.merge import bucket_of, stage_replacement
 from cupel.operators.ordering import surrogate_key
+from cupel.operators.skew import gathered
 from cupel.plans.silver import clean_customers
 from cupel.schemas import CUSTOMERS, Table
 from cupel.sources.scratch import materialize
@@ -30,7 +31,7 @@ def customer_bucket(warehouse: Warehouse, table: Table) -> Column:
 def store_customers(warehouse: Warehouse, extract: DataFrame) -> None:
     """Replace the stored customers by a cleaned full extract."""
     customers = clean_customers(extract).result().withColumn("bucket", customer_bucket(warehouse, MERGED_CUSTOMERS))
-    warehouse.commit(stage_partitioned(warehouse, MERGED_CUSTOMERS, customers))
+    warehouse.full_refresh(MERGED_CUSTOMERS, gathered(customers, "bucket"))
 
 
 def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:

@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import balanced_join
+from cupel.operators.skew import balanced_join, gathered
 from cupel.schemas import Table
 from cupel.sources.warehouse import Change, Warehouse
 
 
-def stage_partitioned(warehouse: Warehouse, table: Table, rows: DataFrame) -> Change:
-    """Write few files per partition. Unlike repartitioning, rebalancing splits a large one over many tasks."""
-    return warehouse.stage(table, rows.hint("rebalance", table.partition_by))
-
-
 def stage_replacement(
     warehouse: Warehouse, table: Table, key: str, incoming: DataFrame, replaced: DataFrame | None = None
 ) -> Change:
@@ -26,7 +21,7 @@ def stage_replacement(
     partition = table.partition_by
     incoming = incoming.select(*table.columns)
     if not warehouse.holds(table):
-        return stage_partitioned(warehouse, table, incoming)
+        return warehouse.stage(table, gathered(incoming, partition, like=incoming))
 
     stored = warehouse.read(table)
     keys = (incoming if replaced is None else replaced).select(key).distinct()
@@ -35,8 +30,10 @@ def stage_replacement(
     in_touched = F.col(partition).isin([value for value in touched if value is not None])
     if None in touched:
         in_touched |= F.isnull(partition)
-    kept = balanced_join(stored.where(in_touched), keys, key, "left_anti")
-    return stage_partitioned(warehouse, table, kept.unionByName(incoming)).replacing_partitions(touched)
+    affected = stored.where(in_touched)
+    kept = balanced_join(affected, keys, key, "left_anti")
+    rewritten = gathered(kept.union(incoming), partition, like=affected.union(incoming))
+    return warehouse.stage(table, rewritten).replacing_partitions(touched)
 
 
 def bucket_of(warehouse: Warehouse, table: Table, key: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.merge import bucket_of, stage_partitioned, stage_replacement
-from cupel.operators.skew import balanced_join
+from cupel.incremental.merge import bucket_of, stage_replacement
+from cupel.operators.skew import balanced_join, gathered
 from cupel.plans.silver import Cleaning, close_product_histories, product_changes
 from cupel.schemas import PRODUCTS, Table
 from cupel.session import concurrently
@@ -32,7 +32,7 @@ QUARANTINED_VERSIONS = Table(
 def store_product_history(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:
     """Replace the stored history by a full raw extract, labelled ``origin``."""
     closed = _closed(warehouse, _labelled(extract, origin))
-    warehouse.commit(stage_partitioned(warehouse, PRODUCT_HISTORY, closed))
+    warehouse.full_refresh(PRODUCT_HISTORY, gathered(closed, "bucket", like=closed))
 
 
 def merge_product_versions(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:

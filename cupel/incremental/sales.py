@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
-from cupel.incremental.merge import stage_partitioned, stage_replacement
+from cupel.incremental.merge import stage_replacement
 from cupel.operators.joins import flag_orphans
+from cupel.operators.skew import gathered
 from cupel.plans.silver import clean_sales
 from cupel.schemas import SALES, Table
 from cupel.session import concurrently
@@ -29,7 +30,8 @@ PARKED_SALES = Table("silver.parked_sales", SALES.cleaned_types)
 
 def store_sales(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:
     """Replace the stored sales by a cleaned full extract, labelled ``origin`` and divided by order month."""
-    warehouse.commit(stage_partitioned(warehouse, MONTHLY_SALES, _monthly(extract, origin)))
+    lines = _monthly(extract, origin)
+    warehouse.full_refresh(MONTHLY_SALES, gathered(lines, "order_month", like=lines))
 
 
 def restate_orders(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:

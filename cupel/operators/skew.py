@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold much of either side.
+"""Joins and writes that stay balanced when a few keys hold many of the rows.
 
 Adaptive execution splits an oversized partition only on the preserved side of an outer join, and
 only when neither side is aggregated on the join key. Catch-all accounts and stand-in ids do not
@@ -23,6 +23,7 @@ _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 20
 # A hot key is cut into pieces of this share of an average partition, so that hashing spreads them evenly.
 _PIECE_SHARE = 1 / 8
+_FILE_SHARE = 1 / 3
 # Up to this stored size per partition the right side is hashed, which spares sorting the left.
 _HASH_TABLE_BYTES = 4 << 20
 
@@ -117,6 +118,20 @@ def balanced_join(
     return joined.select(*columns)
 
 
+def gathered(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together for writing, without leaving a large key to one task.
+
+    Adaptive execution cuts up keys of many bytes. Keys that are hot in ``like``, a cheap frame
+    with much the same keys, are salted as well, since repeated rows compress too well to show.
+    """
+    hot = {} if like is None or fits_broadcast(like) else hot_keys(like, F.col(key))
+    if not hot:
+        return rows.hint("rebalance", key)
+    # Each piece becomes a file, so pieces are larger than for a join.
+    files = {value: math.ceil(pieces * _PIECE_SHARE / _FILE_SHARE) for value, pieces in hot.items()}
+    return _salted(rows, F.col(key), files, "_salt").hint("rebalance", key, "_salt").drop("_salt")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return left.join(right, keys, how)
@@ -128,19 +143,22 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, conditio
 def _split(
     rows: DataFrame, partners: DataFrame, key: Column, hot: Mapping[Any, int], side: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Salt the ``rows`` of hot keys into pieces, and copy their ``partners`` to every piece.
+    """Salt the ``rows`` of hot keys into pieces, and copy their ``partners`` to every piece."""
+    salt, pieces = f"{side}_salt", f"{side}_pieces"
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(pieces, F.lit(1)) - 1))
+    return _salted(rows, key, hot, salt), _with_pieces(partners, key, hot, pieces).withColumn(salt, every_piece)
+
+
+def _salted(rows: DataFrame, key: Column, hot: Mapping[Any, int], name: str) -> DataFrame:
+    """Add the number of each row's piece, which follows from the partition that the row comes from.
 
-    The salt is the partition that a row comes from. That parts even identical rows, and unlike a
-    random number it is the same when a lost task is run again.
+    That parts even identical rows, and unlike a random number it is the same when a lost task is run again.
     """
-    schema = f"_hot_key {rows.select(key).dtypes[0][1]}, {side}_pieces int"
-    listed = [{"_hot_key": value, f"{side}_pieces": count} for value, count in hot.items()]
-    hot_frame = F.broadcast(local_frame(rows.sparkSession, listed, schema))
-    pieces = F.coalesce(f"{side}_pieces", F.lit(1))
+    return _with_pieces(rows, key, hot, name).withColumn(name, F.spark_partition_id() % F.coalesce(name, F.lit(1)))
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(hot_frame, key.eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn(f"{side}_salt", salt).drop("_hot_key")
 
-    own_piece, every_piece = F.spark_partition_id() % pieces, F.explode(F.sequence(F.lit(0), pieces - 1))
-    return salted(rows, own_piece).drop(f"{side}_pieces"), salted(partners, every_piece)
+def _with_pieces(rows: DataFrame, key: Column, hot: Mapping[Any, int], name: str) -> DataFrame:
+    """Add the number of pieces of each row's key, or null if that is not hot."""
+    listed = [{"_hot_key": value, name: pieces} for value, pieces in hot.items()]
+    lookup = local_frame(rows.sparkSession, listed, f"_hot_key {rows.select(key).dtypes[0][1]}, {name} int")
+    return rows.join(F.broadcast(lookup), key.eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")

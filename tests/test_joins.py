@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import enrich, narrowed_to, orphan_keys, orphans
-from cupel.operators.skew import balanced_join, hot_keys
+from cupel.operators.skew import balanced_join, gathered, hot_keys
 from tests.support import bag, frame, largest_share, physical_plan
 
 ROWS = 60_000
@@ -76,6 +76,13 @@ def test_a_small_side_is_broadcast_without_salting(spark, skewed):
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
 
+def test_gathering_splits_only_the_hot_keys(like_a_cluster, skewed):
+    rows = gathered(skewed, "key", like=skewed)
+    places = rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert {row.key for row in places.where("count > 1").collect()} == {7, None}
+    assert digest(rows) == digest(skewed) and largest_share(rows) < 0.3
+
+
 def test_enriching_keeps_misses_and_multiplies_repeats(spark):
     base = frame(spark, "id int, key string", [(1, "a"), (2, "b"), (3, None)])
     lookup = frame(spark, "key string, value int", [("a", 1), ("a", 1), (None, 2), ("B", 3)])
