@@ -31,13 +31,22 @@ WITH compared AS (
     UNION ALL
     SELECT 'erp_loc_a101', unnest([('cid', cid, new_cid), ('cntry', cntry, new_cntry)])
     FROM repaired_locations
+),
+declared(table_name, column_name) AS (
+    SELECT 'crm_cust_info', unnest(['cst_firstname', 'cst_lastname', 'cst_marital_status', 'cst_gndr'])
+    UNION ALL SELECT 'crm_prd_info', unnest(['prd_cost', 'prd_line', 'prd_end_dt'])
+    UNION ALL
+    SELECT 'crm_sales_details', unnest(['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_price'])
+    UNION ALL SELECT 'erp_cust_az12', unnest(['cid', 'bdate', 'gen'])
+    UNION ALL SELECT 'erp_loc_a101', unnest(['cid', 'cntry'])
 )
 SELECT
-    table_name,
-    pair[1] AS column_name,
+    declared.table_name,
+    column_name,
     count(pair[3]) FILTER (pair[2] IS NULL) AS filled,
     count(pair[2]) FILTER (pair[3] IS NULL) AS nulled,
-    count(*) FILTER (pair[2] <> pair[3]) AS changed,
-    count(*) FILTER (pair[2] IS NOT DISTINCT FROM pair[3]) AS unchanged
-FROM compared
+    count(pair[1]) FILTER (pair[2] <> pair[3]) AS changed,
+    count(pair[1]) FILTER (pair[2] IS NOT DISTINCT FROM pair[3]) AS unchanged
+FROM declared
+LEFT JOIN compared ON compared.table_name = declared.table_name AND pair[1] = column_name
 GROUP BY ALL

@@ -12,17 +12,26 @@ WITH cells AS (
     UNION ALL SELECT 'erp_px_cat_g1v2', *
     FROM (SELECT COLUMNS(*)::TEXT FROM erp_px_cat_g1v2) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
+declared(table_name, column_name, column_type) AS (
+    SELECT 'crm_cust_info', column_name, column_type FROM (DESCRIBE crm_cust_info)
+    UNION ALL SELECT 'crm_prd_info', column_name, column_type FROM (DESCRIBE crm_prd_info)
+    UNION ALL SELECT 'crm_sales_details', column_name, column_type FROM (DESCRIBE crm_sales_details)
+    UNION ALL SELECT 'erp_cust_az12', column_name, column_type FROM (DESCRIBE erp_cust_az12)
+    UNION ALL SELECT 'erp_loc_a101', column_name, column_type FROM (DESCRIBE erp_loc_a101)
+    UNION ALL SELECT 'erp_px_cat_g1v2', column_name, column_type FROM (DESCRIBE erp_px_cat_g1v2)
+),
 counted AS (
     SELECT
         *,
         count(cell) OVER (PARTITION BY table_name, column_name, cell) AS equals,
-        NOT regexp_matches(column_name, '(_id|date|_dt|_cost|_sales|_quantity|_price)$') AS is_text
-    FROM cells
+        column_type = 'VARCHAR' AS is_text
+    FROM declared
+    LEFT JOIN (SELECT *, 1 AS one FROM cells) USING (table_name, column_name)
 )
 SELECT
     table_name, column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(one) AS row_count,
+    count(one) - count(cell) AS null_count,
     count(DISTINCT cell) AS distinct_count,
     max(equals) AS top_count,
     if(is_text, count(*) FILTER (trim(cell, ' ') = ''), NULL) AS blank_count,
