@@ -27,8 +27,18 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a Hadoop glob pattern, sorted."""
+        return sorted(self.sizes(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches a Hadoop glob pattern, by relative path."""
         found = self._system.globStatus(self._to_path(self.path(pattern))) or []
-        return sorted(status.getPath().toString().removeprefix(self.path("")) for status in found)
+        return {status.getPath().toString().removeprefix(self.path("")): status.getLen() for status in found}
+
+    def rename(self, relative: str, new: str) -> None:
+        """Give a file another name. An existing file is never replaced."""
+        source, target = self._to_path(self.path(relative)), self._to_path(self.path(new))
+        if self.exists(new) or not self._system.rename(source, target):
+            raise FileExistsError(self.path(new))
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._to_path(self.path(relative)))
@@ -39,14 +49,13 @@ class Folder:
 
     def write_new_text(self, relative: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self.path(f"{relative}.{uuid.uuid4().hex}.draft"))
-        stream = self._system.create(draft, False)
+        draft = f"{relative}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._to_path(self.path(draft)), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(relative) or not self._system.rename(draft, self._to_path(self.path(relative))):
-            raise FileExistsError(self.path(relative))
+        self.rename(draft, relative)
 
 
 class TemporaryFolder(Folder):
