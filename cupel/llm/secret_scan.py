@@ -49,7 +49,7 @@ CORE_RULES = (
 
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", group=1),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", group=1),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", group=1),
     SecretRule("bearer", r"(?i)authorization: *bearer +([\w.~+/=-]{16,})", group=1),

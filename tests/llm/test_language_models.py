@@ -66,7 +66,8 @@ def test_without_training_every_byte_costs_eight_bits(spark):
 
 
 def test_held_out_prose_costs_far_less_than_its_shuffled_letters(spark, corpus):
-    texts = list(dict.fromkeys(text for _, text, lang, *_ in corpus.documents[:200] if lang == "en" and len(text) > 999))
+    english = (text for _, text, lang, *_ in corpus.documents[:200] if lang == "en")
+    texts = [text for text in dict.fromkeys(english) if len(text) > 999]
     shuffled = ["".join(random.Random(0).sample(text, len(text))) for text in texts[:10]]
     scores = context_tree_scores(documents(spark, shuffled + texts), F.col("doc_id") >= 20).orderBy("doc_id").collect()
     costs = [row.bits_per_byte for row in scores]

@@ -54,7 +54,7 @@ def test_the_binomial_tail_is_exact(spark):
 
 
 def test_no_stratum_exceeds_the_allowed_false_rejection(spark):
-    """Good ratios are uniform from 0 to 1, so a cutoff's true risk is known. Bad ones pull it down as far as allowed."""
+    """Good ratios are uniform from 0 to 1, so a cutoff's true risk is known. Bad ones pull the cutoff down."""
     rows = spark.range(100 * 2000).select(
         F.col("id").alias("doc_id"),
         (F.col("id") % 100).cast("string").alias("stratum"),

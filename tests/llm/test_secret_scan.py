@@ -23,7 +23,8 @@ CORE = {
 
 
 def test_core_spans_equal_those_of_a_full_scan(spark, corpus, tmp_path):
-    parts = ["PassWord", "passwd", "ſecret", "token", "API_key", "apikey", "AKIA", "X7" * 4, "0f" * 6, *"==:'\"  é😀\n"]
+    parts = ["PassWord", "passwd", "ſecret", "token", "API_key", "apikey", "AKIA", "X7" * 4, "0f" * 6]
+    parts += [*"==:'\"  é😀\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(1500)] + [f"{prose(0, 300_000)} secret: 'at-the-end'"]
     rows = corpus.documents + [(3000 + number, text, None, None, None) for number, text in enumerate(texts)]
