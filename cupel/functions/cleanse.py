@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.text import is_blank, is_one_of
+from cupel.functions.text import folded, is_blank
 
 UNKNOWN = "n/a"
 
@@ -21,7 +21,8 @@ def trim_text(text: Column) -> Column:
 
 
 def _label(code: Column, labels: Mapping[str, str], otherwise: Column) -> Column:
-    return F.coalesce(*(F.when(is_one_of(code, [known]), label) for known, label in labels.items()), otherwise)
+    lookup = F.create_map(*(F.lit(text) for known, label in labels.items() for text in (known.upper(), label)))
+    return F.coalesce(lookup[folded(code)], otherwise)
 
 
 def decode_closed(code: Column, labels: Mapping[str, str], default: str = UNKNOWN) -> Column:
@@ -88,9 +89,11 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
     """
     year = F.call_function("div", number, F.lit(10_000))
     month = F.call_function("div", number, F.lit(100)) % 100
-    # There is no try_make_date; adding no days with try_add turns its error into null instead. That
-    # is several times faster than parsing text, and short enough to be copied into many filters.
-    parsed = F.when(_has_eight_digits(number), F.try_add(F.make_date(year, month, number % 100), F.lit(0)))
+    day = number % 100
+    is_in_month = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    # Conditions are tested in order, so make_date never meets an impossible date and never raises.
+    has_month = _has_eight_digits(number) & month.between(1, 12)
+    parsed = F.when(has_month, F.when(is_in_month, F.make_date(year, month, day)))
     if strict:
         complaint = F.raise_error(F.format_string("Impossible date %d", number))
         return F.coalesce(parsed, F.when(_has_eight_digits(number), complaint))

@@ -5,7 +5,6 @@ Only the space character (U+0020) counts as padding. Tabs and no-break spaces ar
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,6 +16,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def folded(text: Column) -> Column:
+    """The text as codes and labels are compared: in upper case, without trailing spaces."""
+    return F.upper(F.rtrim(text))
+
+
 def is_one_of(text: Column, values: Iterable[str]) -> Column:
     """Whether the text is in the list, ignoring case and trailing spaces. Null gives null."""
-    return text.rlike(rf"(?iu)\A(?:{'|'.join(map(re.escape, values))}) *\z")
+    return folded(text).isin([value.upper() for value in values])
