@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -28,6 +29,23 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def name_local_checkpoint_folder(spark: SparkSession) -> str:
+    """Give a session that runs on a single machine a checkpoint folder. Any other must be configured with one."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.gettempdir())
+    return context.getCheckpointDir()
+
+
+def configured_copy(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session like this one with some settings changed. The files that it opens are read under those."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

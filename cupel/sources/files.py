@@ -34,6 +34,10 @@ class Folder:
         found = self._system.globStatus(self._to_path(self.path(pattern))) or []
         return {status.getPath().toString().removeprefix(self.path("")): status.getLen() for status in found}
 
+    def total_size(self, relative: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._to_path(self.path(relative))).getLength()
+
     def rename(self, relative: str, new: str) -> None:
         """Give a file another name. An existing file is never replaced."""
         source, target = self._to_path(self.path(relative)), self._to_path(self.path(new))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -13,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.session import name_local_checkpoint_folder
 from cupel.sources.files import TemporaryFolder
 
 _roots: dict[tuple[str, str], TemporaryFolder] = {}
@@ -22,11 +22,7 @@ _scope: ContextVar[TemporaryFolder] = ContextVar("scratch_scope")
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return named or name_local_checkpoint_folder(spark)
 
 
 def scratch_path(spark: SparkSession) -> str:

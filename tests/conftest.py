@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cupel.session import build_session
 from cupel.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import TABLES, write_extracts
+from tests.support import TABLES, physical_plan, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -54,12 +54,28 @@ def settings(spark: SparkSession):
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of everything that is written as Parquet, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -89,6 +90,11 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below a local folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(urlparse(folder).path).rglob("*.parquet"))
+
+
 def edit_distance(left: str, right: str) -> int:
     row = list(range(len(right) + 1))
     for i, a in enumerate(left, start=1):
