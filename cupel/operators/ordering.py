@@ -6,6 +6,7 @@ starting from the total of the slices before it, which takes one small row per s
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -13,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero, total
+from cupel.operators.skew import balanced_join, fits_broadcast
 from cupel.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the position within the partition in its lower 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+POSITION_MASK = (1 << 33) - 1
+_SAMPLES_PER_SLICE = 60
 
 
 def surrogate_key(frame: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -31,13 +34,43 @@ def surrogate_key(frame: DataFrame, order: Sequence[Column | str], name: str, fi
 
 
 def number_within(frame: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each non-null group from 1, in a new last column.
-
-    Groups may be of any size, but their number must be small and fixed, as one row for each is broadcast.
-    """
+    """Number the rows of each non-null group from 1, in a new last column. Groups may be of any size."""
     numbered = surrogate_key(frame, [group, *order], name)
-    starts = F.broadcast(numbered.groupBy(group).agg(F.min(name).alias("_start")))
-    return numbered.join(starts, group).select(*frame.columns, (F.col(name) - F.col("_start") + 1).alias(name))
+    starts = numbered.groupBy(group).agg(F.min(name).alias("_start"))
+    starts = starts if fits_broadcast(starts) else materialize(starts)
+    placed = balanced_join(numbered, starts, group, right_may_be_hot=False)
+    return placed.select(*frame.columns, (F.col(name) - F.col("_start") + 1).alias(name))
+
+
+def slice_boundaries(frame: DataFrame, key: Column, slices: int) -> list[str]:
+    """Sorted values of a non-null text key that cut the rows into about equal slices. A very frequent one repeats."""
+    wanted = slices * _SAMPLES_PER_SLICE
+    drawn = frame.sample(min(1.0, wanted / max(frame.count(), 1)), seed=0).select(key)
+    sample = sorted(value for (value,) in drawn.collect())
+    return sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+
+
+def slice_of(key: Column, boundaries: Sequence[str]) -> Column:
+    """How many of the sorted boundaries are not above the key, by binary search."""
+    limits = F.from_json(F.lit(json.dumps(list(boundaries))), "array<string>")
+    strides = F.lit([1 << bit for bit in range(len(boundaries).bit_length(), -1, -1)])
+
+    def advanced(found: Column, stride: Column) -> Column:
+        reach = found["count"] + stride
+        return F.when(F.get(limits, reach - 1) <= found["key"], found.withField("count", reach)).otherwise(found)
+
+    return F.aggregate(strides, F.struct(key.alias("key"), F.lit(0).alias("count")), advanced)["count"]
+
+
+def number_in_slices(
+    frame: DataFrame, order: Sequence[Column | str], name: str, slice_number: Column, sizes: Sequence[int]
+) -> DataFrame:
+    """Like :func:`surrogate_key` without storing the rows, given the exact ``sizes`` of slices along ``order``."""
+    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in accumulate(sizes, initial=0))})")
+    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
+    dealt = frame.withColumn("_slice", slice_number).repartitionById(len(sizes), "_slice")
+    ordered = dealt.sortWithinPartitions(*order)
+    return ordered.select((rows_before[F.col("_slice")] + position + 1).alias(name), *frame.columns)
 
 
 def running_total(frame: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
@@ -64,7 +97,7 @@ def _sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
         .select(
             *frame.columns,
             F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("_position"),
+            F.monotonically_increasing_id().bitwiseAND(POSITION_MASK).alias("_position"),
         )
     )
 

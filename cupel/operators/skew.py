@@ -150,11 +150,14 @@ def _split(
 
 
 def _salted(rows: DataFrame, key: Column, hot: Mapping[Any, int], name: str) -> DataFrame:
-    """Add the number of each row's piece, which follows from the partition that the row comes from.
+    """Add the number of each row's piece, which follows from its values and the partition that it comes from.
 
-    That parts even identical rows, and unlike a random number it is the same when a lost task is run again.
+    The values part the rows of one partition, and the partition parts identical rows. Unlike a
+    random number, the piece is the same when a lost task is run again.
     """
-    return _with_pieces(rows, key, hot, name).withColumn(name, F.spark_partition_id() % F.coalesce(name, F.lit(1)))
+    lot = F.hash(*(column for column, kind in rows.dtypes if "map<" not in kind)).cast("bigint")
+    piece = F.pmod(lot + F.spark_partition_id(), F.coalesce(name, F.lit(1)))
+    return _with_pieces(rows, key, hot, name).withColumn(name, piece.cast("int"))
 
 
 def _with_pieces(rows: DataFrame, key: Column, hot: Mapping[Any, int], name: str) -> DataFrame:

@@ -48,7 +48,7 @@ def with_next_start(frame: DataFrame, keys: Sequence[str], start: str, ties: Seq
     order = [start, *ties]
     same_day = Window.partitionBy(*keys, "_day", "_shard").orderBy(*order)
     marked = frame.withColumns(
-        {"_day": F.col(start).cast("date"), "_shard": F.spark_partition_id() % _SAME_DAY_SHARDS}
+        {"_day": F.col(start).cast("date"), "_shard": F.pmod(F.hash(F.spark_partition_id(), *order), _SAME_DAY_SHARDS)}
     ).withColumn("_settled", F.lead("_shard").over(same_day).isNotNull())
     history = Window.partitionBy(*keys, F.when(F.col("_settled"), F.hash("_day", "_shard"))).orderBy(*order)
     next_day = F.when(F.col("_settled"), F.col("_day")).otherwise(F.lead("_day").over(history))

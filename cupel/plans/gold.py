@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.cleanse import prefer_source
+from cupel.operators.fanout import Repeats
 from cupel.operators.joins import enrich
 from cupel.operators.ordering import surrogate_key
 from cupel.operators.relational import project_rename
@@ -158,10 +160,21 @@ class Star:
     products: DataFrame
     sales: DataFrame
 
+    @property
+    def links(self) -> tuple[str, str]:
+        """The columns by which the sales refer to customers and to products."""
+        is_natural = "customer_id" in self.sales.columns
+        return ("customer_id", "product_number") if is_natural else ("customer_key", "product_key")
+
+    def repeats(self) -> list[Repeats]:
+        """The customers and the products whose lines have several fact rows."""
+        sides = zip((self.customers, self.products), self.links)
+        return concurrently(self.sales.sparkSession, *(partial(Repeats.of, *side) for side in sides))
+
     def facts(self, *columns: str) -> DataFrame:
         """One row per fact row, with any columns of the fact or the dimensions; by default the fact's own."""
         columns = columns or tuple(FACT_COLUMNS)
-        sales, lookups = self.sales, []
+        sales, lookups = self.sales.select([name for name in self.sales.columns if name in (*columns, *self.links)]), []
         for dimension, natural, surrogate in (
             (self.customers, "customer_id", "customer_key"),
             (self.products, "product_number", "product_key"),

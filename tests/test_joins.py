@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.fanout import Repeats
 from cupel.operators.joins import enrich, narrowed_to, orphan_keys, orphans
 from cupel.operators.skew import balanced_join, gathered, hot_keys
 from tests.support import bag, frame, largest_share, physical_plan
@@ -57,6 +58,26 @@ def test_hot_right_keys_are_spread_without_inventing_misses(spark, like_a_cluste
     assert largest_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_hot_key_is_spread_although_it_arrives_in_one_partition(spark, like_a_cluster, settings, hot_side):
+    settings("spark.sql.shuffle.partitions", "32")
+    clustered = spark.range(0, ROWS, 1, 3).selectExpr(f"if(id < {ROWS // 3}, 7, id) AS key", "id AS line")
+    lookup = spark.range(ROWS).selectExpr("id AS key")
+    joined = balanced_join(*((clustered, lookup) if hot_side == "left" else (lookup, clustered)), "key")
+    assert joined.count() == ROWS and largest_share(joined) < 0.08
+
+
+def test_totals_are_multiplied_as_in_a_join_even_when_the_sieve_is_full(spark, like_a_cluster, monkeypatch, skewed):
+    dimension = spark.range(3_300).selectExpr("nullif(id % 3000, 0) AS key")
+    expected = bag(skewed.join(dimension, "key", "left").groupBy("part").sum("line"))
+    for words, most_groups in ((1 << 22, 200), (1, ROWS)):
+        monkeypatch.setattr("cupel.operators.sieve._WORDS", words)
+        repeats = Repeats.of(dimension, "key")
+        totals = repeats.marked(skewed).groupBy("part", repeats.marker).agg(F.sum("line").alias("total"))
+        assert totals.count() < most_groups
+        assert bag(repeats.multiplied(totals, ["total"]).groupBy("part").sum("total")) == expected
+
+
 def test_a_key_may_be_hot_on_both_sides(spark, like_a_cluster):
     left, right = (keyed(spark, 3_300, "if(id < 3200, 7, id)", name).drop("part") for name in ("a", "b"))
     joined = balanced_join(left, right, "key", "left")
