@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,10 +18,10 @@ from cupel.operators.versions import current_versions
 from cupel.plans.gold import ordered_by
 from cupel.sources.scratch import materialize
 
-# A year shows each season once. The half year that then occurs twice shows the current growth.
-_TRAINING_DAYS = 365 + 183
-# Season and trend can only be told apart once some months have occurred twice.
-_DAYS_FOR_SEASONS = 365 + 60
+# Every day counts, but less with age, so that a stray date long ago and the empty years after it sway nothing.
+_HALF_LIFE_DAYS = 120
+# The trend levels off over this many days into the past, which keeps it bounded for any date.
+_TREND_DAYS = 3 * 365
 
 
 def daily_demand(lines: DataFrame, products: DataFrame, last_day: date) -> DataFrame:
@@ -36,18 +36,18 @@ def daily_demand(lines: DataFrame, products: DataFrame, last_day: date) -> DataF
 
 
 def sales_forecast(demand: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Forecast each product line's demand for every day of a period from the days before it, beside the actual."""
+    """Forecast each product line's demand for every day of a period from all days before it, beside the actual."""
     demand = materialize(demand)
     past = demand.where(F.col("day") < first_day)
     product_lines, first_sale = past.agg(F.sort_array(F.collect_set("product_line")), F.min("day")).first()
-    start = max(first_sale or first_day, first_day - timedelta(days=_TRAINING_DAYS))
+    start = first_sale or first_day
 
     every_day = F.explode(F.sequence(F.lit(start), F.lit(last_day)))
     calendar = past.select("product_line").distinct().withColumn("day", every_day)
     observed = demand.where(F.col("product_line").isin(product_lines) & F.col("day").between(start, last_day))
     days = union_all([observed, calendar]).groupBy("product_line", "day").agg(total("lines").alias("lines"))
-    seasonal = (first_day - start).days >= _DAYS_FOR_SEASONS
-    days = materialize(days).withColumn("features", _features(product_lines, first_day, seasonal))
+    aged = materialize(days.withColumn("age", F.datediff(F.lit(first_day), "day")))
+    days = aged.withColumn("features", _features(product_lines))
 
     forecast = _fit(days.where(F.col("day") < first_day)) if product_lines else F.lit(0.0)
     return days.where(F.col("day") >= first_day).select(
@@ -58,17 +58,20 @@ def sales_forecast(demand: DataFrame, first_day: date, last_day: date) -> DataFr
     )
 
 
-def _features(product_lines: Sequence[str], first_day: date, seasonal: bool) -> Column:
+def _features(product_lines: Sequence[str]) -> Column:
     features = [F.col("product_line") == name for name in product_lines]
     features += [F.weekday("day") == weekday for weekday in range(7)]
-    if seasonal:
-        features += [F.month("day") == month for month in range(1, 13)]
-        features.append(F.datediff("day", F.lit(first_day)) / 365)
+    features += [F.month("day") == month for month in range(1, 13)]
+    features.append(F.tanh(F.col("age") / _TREND_DAYS))
     return F.array(*(feature.cast("double") for feature in features))
 
 
 def _fit(days: DataFrame) -> Column:
     """The expected number of lines as an expression over ``features``."""
-    examples = days.select(array_to_vector(F.col("features")).alias("features"), F.col("lines").alias("label"))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(examples)
+    examples = days.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("lines").alias("label"),
+        F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS).alias("weight"),
+    )
+    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4).fit(examples)
     return F.exp(linear_predictor(model.intercept, model.coefficients, F.col("features")))

@@ -1,139 +1,117 @@
-"""Product recommendations from what customers buy in succession.
+"""Product recommendations from groups of products that the same customers buy.
 
-A product's score for a customer is its share of all purchases, plus how much more likely it is
-near the products that the customer already has. That extra is zero for nearly all pairs, so the
-exact best products are among those with an extra and the most popular ones not yet bought. No
-step compares every customer with every product, or every purchase of a customer with every other.
+The groups are learned from all purchases by label propagation. A product's score is the chance
+that the customer's next purchase is in its group, times the product's share of that group. Within
+a group every customer therefore ranks products alike, by popularity, so the exact best ones are
+among the leaders of the customer's own groups and of the whole catalog. No step compares every
+customer with every product, or any purchase with another.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.measures import total
+from cupel.functions.measures import or_zero
 from cupel.operators.joins import attach
-from cupel.operators.ordering import surrogate_key
+from cupel.operators.ordering import number_within, surrogate_key
 from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join
 from cupel.operators.versions import top_per_group
 from cupel.plans.gold import ordered_by
-from cupel.session import concurrently, shuffle_partitions
+from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize, materialize_counted
 
-# A purchase is near the customer's next and previous five.
-_CONTEXT = 5
-# A single meeting of two products is taken for chance.
-_MIN_MEETINGS = 2
-# Buyers added to every product's own, which damps the affinities of rarely bought ones.
-_PRIOR_BUYERS = 5
-# How dense the model is on average, and in what steps the level that achieves this is sought.
-_AFFINITIES_PER_PURCHASE = 6
-_LEVELS_PER_DOUBLING = 8
-# How much personal affinity counts against general popularity.
-_AFFINITY_WEIGHT = 3.5
-# The purchases of a catch-all account are handled in pieces of about this many.
-_PIECE = 1_000
-# The unit in which affinities are added up.
-_POINT = 1e-15
-
-
-def product_recommendations(lines: DataFrame, last_day: date, count: int = 10) -> DataFrame:
+# Every customer is taken to have made this many further purchases, spread like everybody's.
+_PRIOR_PURCHASES = 8
+# A buyer's vote is divided into whole parts, which add up to the same in any order.
+_PARTS_PER_VOTE = 10**8
+# The list of the whole catalog, beside those of the groups.
+_CATALOG = -1
+_PLACES_PER_TASK = 1_000
+
+
+def product_recommendations(
+    lines: DataFrame, last_day: date, count: int = 10, groups: int = 64, passes: int = 4
+) -> DataFrame:
     """For each buyer up to ``last_day``, the ``count`` best-scoring products that they had not bought by then."""
-    firsts, purchase_count = materialize_counted(
-        ordered_by(lines, last_day)
-        .dropna(subset=["customer_id", "product_number"])
+    bought = ordered_by(lines, last_day).select("customer_id", "product_number").dropna().distinct()
+    purchases, purchase_count = materialize_counted(bought)
+    sold = purchases.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    products = surrogate_key(sold, [F.desc("buyers"), "product_number"], "place")
+    products = products.withColumn("group", (F.col("place") % groups).cast("int"))
+    for _ in range(passes):
+        products = materialize(_regrouped(purchases, products, groups, purchase_count))
+
+    tastes = materialize(_tastes(purchases, products))
+    in_group = or_zero(F.max("in_group") / F.max(F.get(_group_purchases(products, groups), "group")))
+    chance = (in_group + _PRIOR_PURCHASES / max(purchase_count, 1)) / (F.max("owned") + _PRIOR_PURCHASES)
+    scores = (
+        union_all([_candidates(tastes, products, count), purchases.withColumn("is_owned", F.lit(True))])
         .groupBy("customer_id", "product_number")
-        .agg(F.min("order_date").alias("day"))
-    )
-    # From here on a product is known by its place in the order of popularity.
-    sold = firsts.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    products, customers = concurrently(
-        lines.sparkSession,
-        lambda: surrogate_key(sold, [F.desc("buyers"), "product_number"], "place"),
-        lambda: materialize(firsts.groupBy("customer_id").agg(F.count("*").alias("owned"))),
-    )
-    products = products.withColumn("share", F.col("buyers") / max(purchase_count, 1))
-    names = products.select("place", "product_number")
-    purchases = attach(firsts, [(names, "product_number"), (customers, "customer_id")])
-    purchases = materialize(purchases.drop("product_number"))
-
-    leading_places = _leading_places(customers, count)
-    scores = _scores(purchases, products, leading_places)
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "place"], count, "recommendation_rank")
-    named = balanced_join(best, names, "place", left_keys=leading_places, right_may_be_hot=False)
-    return named.select("customer_id", "recommendation_rank", "product_number", "score")
-
-
-def _scores(purchases: DataFrame, products: DataFrame, leading_places: DataFrame) -> DataFrame:
-    """Each customer's ``score`` for the unbought products that are popular enough or have an affinity."""
-    # Whole numbers add up to the same in any order, which keeps the ranking repeatable.
-    points = (F.col("affinity") / F.col("owned") / _POINT).cast("bigint").alias("points")
-    suggested = attach(purchases, [(_affinities(purchases, products), "place")])
-    candidates = [
-        suggested.select("customer_id", F.col("other").alias("place"), "share", points),
-        attach(leading_places, [(products.select("place", "share"), "place")]),
-        purchases.select("customer_id", "place", F.lit(True).alias("is_owned")),
-    ]
-    score = F.max("share") + total("points") * (_AFFINITY_WEIGHT * _POINT)
-    return (
-        union_all(candidates)
-        .groupBy("customer_id", "place")
-        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg((F.max("buyers") * chance).alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
     )
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_number"], count, "recommendation_rank")
+    return best.select("customer_id", "recommendation_rank", "product_number", "score")
 
 
-def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """How far an ``other`` product's part of the purchases near a product exceeds its overall ``share``."""
-    shuffled = F.xxhash64("customer_id", "place")
-    piece = F.pmod(shuffled, F.ceil(F.col("owned") / _PIECE))
-    history = Window.partitionBy("customer_id", piece).orderBy("day", shuffled)
-    following = F.array(*(F.lead("place", step).over(history) for step in range(1, _CONTEXT + 1)))
-    pairs = (
-        purchases.select("place", following.alias("following"))
-        .select("place", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
-        .groupBy(F.least("place", "other").alias("a"), F.greatest("place", "other").alias("b"))
-        .count()
-        .where(F.col("count") >= _MIN_MEETINGS)
-    )
-    meetings = materialize(pairs).selectExpr("stack(2, a, b, b, a) AS (place, other)", "count")
-    lookups = [
-        (products.selectExpr("place", "buyers", "share AS own_share"), "place"),
-        (products.selectExpr("place AS other", "share"), "other"),
-    ]
-    affinity = F.col("count") / (2 * _CONTEXT * (F.col("buyers") + _PRIOR_BUYERS)) - F.col("share")
-    affinities = attach(meetings, lookups).withColumn("affinity", affinity).where("affinity > 0")
-    return materialize(_strong(affinities))
+def _group_purchases(products: DataFrame, groups: int) -> Column:
+    """The number of purchases in each group, as an array."""
+    sizes = dict(products.groupBy("group").sum("buyers").collect())
+    return F.expr(f"array({', '.join(f'{sizes.get(group, 0)}L' for group in range(groups))})")
+
+
+def _tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """How many products each customer has ``owned``, and their ``taste``: a map from group to those of it."""
+    grouped = attach(purchases, [(products.select("product_number", "group"), "product_number")])
+    taste = F.map_from_entries(F.collect_list(F.struct("group", "count")))
+    counts = grouped.groupBy("customer_id", "group").count()
+    return counts.groupBy("customer_id").agg(F.sum("count").alias("owned"), taste.alias("taste"))
 
 
-def _strong(affinities: DataFrame) -> DataFrame:
-    """Set the weak affinities, which are mostly noise, to zero.
+def _regrouped(purchases: DataFrame, products: DataFrame, groups: int, purchase_count: int) -> DataFrame:
+    """Move each product to the group in which its buyers' other purchases most exceed chance.
 
-    Affinities shrink as a catalog grows, so the one level for all products is not a constant. It
-    is the lowest at which the average purchase has only a few.
+    Every buyer has one vote, divided among their purchases, so a catch-all account sways nothing.
     """
-    level = F.floor(F.log2("affinity") * _LEVELS_PER_DOUBLING)
-    weights = affinities.groupBy(level.alias("level")).agg(F.round(F.sum("own_share"), 9)).collect()
-    lowest, per_purchase = math.inf, 0.0
-    for candidate, weight in sorted(weights, reverse=True):
-        per_purchase += weight
-        if per_purchase > _AFFINITIES_PER_PURCHASE:
-            break
-        lowest = candidate
-    return affinities.where(level >= lowest).select("place", "other", "share", "affinity")
-
-
-def _leading_places(customers: DataFrame, count: int) -> DataFrame:
-    """For each buyer, so many places from the top that ``count`` remain whatever they own."""
-    depth = F.col("owned") + count
-    places = F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))
-    return (
-        customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
-        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
-        .select("customer_id", F.explode(places).alias("place"))
+    lookups = [(products, "product_number"), (materialize(_tastes(purchases, products)), "customer_id")]
+    is_own = (F.col("other_group") == F.col("group")).cast("int")
+    part = F.expr(f"{_PARTS_PER_VOTE} div owned")
+    votes = (
+        attach(purchases, lookups)
+        .select(*products.columns, "owned", F.posexplode("taste").alias("entry", "other_group", "in_group"))
+        .groupBy(*products.columns, "other_group")
+        .agg(
+            F.sum((F.col("in_group") - is_own) * part).alias("votes"),
+            F.sum(F.when(F.col("entry") == 0, (F.col("owned") - 1) * part)).alias("cast"),
+        )
+    )
+    others = _group_purchases(products, groups)[F.col("other_group")] - is_own * F.col("buyers")
+    option = F.struct("other_group", "votes", (others / max(purchase_count, 1)).alias("chance"))
+
+    def by_excess(option: Column) -> Column:
+        return F.struct(option["votes"] - F.col("cast") * option["chance"], option["other_group"].alias("group"))
+
+    tallied = votes.groupBy(*products.columns).agg(F.collect_list(option).alias("options"), F.sum("cast").alias("cast"))
+    return tallied.withColumn("group", F.array_max(F.transform("options", by_excess))["group"]).select(products.columns)
+
+
+def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """From the top of each of a buyer's groups and of the catalog, enough products that ``count`` are new to them."""
+    in_groups = number_within(products, "group", ["place"], "rank").withColumn("list", F.col("group"))
+    lists = materialize(in_groups.union(products.withColumns({"rank": F.col("place"), "list": F.lit(_CATALOG)})))
+
+    own_lists = F.map_concat("taste", F.create_map(F.lit(_CATALOG), "owned"))
+    depth = F.col("in_list") + count
+    stretches = (
+        tastes.select("customer_id", "owned", F.explode(own_lists).alias("list", "in_list"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
+        .repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "list", "start")
     )
+    ranks = F.sequence("start", F.least(F.col("start") + _PLACES_PER_TASK - 1, depth))
+    in_group = F.when(F.col("list") != _CATALOG, F.col("in_list")).alias("in_group")
+    wanted = stretches.select("customer_id", "owned", "list", in_group, F.explode(ranks).alias("rank"))
+    return balanced_join(wanted, lists, ["list", "rank"], right_may_be_hot=False)

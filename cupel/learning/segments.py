@@ -1,62 +1,83 @@
-"""Customer segments by k-means on recency, order frequency and spending."""
+"""Customer segments by k-means on recency, order frequency and spending.
+
+MLlib draws its starting centres partition by partition, so its segments change with the layout of
+the input. Here the starts are chosen by hash, and each of Lloyd's steps is one aggregation over
+all buyers that advances every start at once.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.session import concurrently
-from cupel.sources.scratch import materialize_counted
+from cupel.operators.versions import top_per_group
+from cupel.sources.scratch import materialize, materialize_counted
 
 MEASURES = ("recency_days", "order_count", "total_sales")
-# The width of a grid cell in standard deviations: far finer than any segment.
-_CELL_WIDTH = 0.1
 # A single start may spend a segment on an outlier such as a catch-all account.
 _STARTS = 3
+# The search ends when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.02
+_MAX_STEPS = 100
+# Later digits of a mean reflect only the order in which partial sums were added.
+_DIGITS = 7
 
+Centres = list[Sequence[float]]
 
-def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
-    """Add a ``segment`` from 0 to buyers with the three measures, grouping by their standardized logarithms.
 
-    One pass counts the buyers in each cell of a fine grid, and k-means iterates over the weighted
-    cells. Their number depends on the spread of the measures, not on the number of buyers, and in
-    sorted order they give the same segments however the input is partitioned.
-    """
+def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
+    """Add a ``segment`` from 0 to buyers with the three measures, grouping by their standardized logarithms."""
     buyers, population = materialize_counted(buyers)
     if not population:
         return buyers.withColumn("segment", F.lit(0))
-    features = _standardized(buyers)
-    cells = (
-        buyers.groupBy(F.array(*(F.floor(feature / _CELL_WIDTH) for feature in features)).alias("cell"))
-        .agg(
-            F.array(*((F.min(feature) + F.max(feature)) / 2 for feature in features)).alias("middle"),
-            F.count("*").alias("weight"),
-        )
-        .repartition(1)
-        .sortWithinPartitions("cell")
-    )
-    centres = _centres(cells, segments)
-    distances = F.array(*(sum((feature - at) ** 2 for feature, at in zip(features, centre)) for centre in centres))
-    return buyers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-
-
-def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
-    cells, count = materialize_counted(cells)
-    if count <= segments:
-        return [cell.middle for cell in cells.collect()]
-    points = cells.select(array_to_vector(F.col("middle")).alias("features"), "weight")
-    learner = KMeans(k=segments, weightCol="weight", maxIter=100, tol=_CELL_WIDTH / 4)
-    starts = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(_STARTS))
-    model = min(concurrently(cells.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
-    return [centre.tolist() for centre in model.clusterCenters()]
-
-
-def _standardized(buyers: DataFrame) -> list[Column]:
+    located = materialize(buyers.withColumn("point", _standardized(buyers)))
+    points = located.select("point", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))).alias("start"))
+
+    runs = _first_centres(points, segments)
+    for _ in range(_MAX_STEPS):
+        before, (runs, costs) = runs, _lloyd_step(points, runs)
+        if max(max(map(math.dist, old, new)) for old, new in zip(before, runs)) <= _TOLERANCE:
+            break
+    best = _as_array(runs)[costs.index(min(costs))]
+    return located.select(*buyers.columns, _nearest(best)["segment"].alias("segment"))
+
+
+def _standardized(buyers: DataFrame) -> Column:
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    # Dropping the last digits hides the order in which partial sums were added.
     moments = buyers.agg(*(F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)).first()
-    return [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
+    return F.array(*((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)))
+
+
+def _first_centres(points: DataFrame, segments: int) -> list[Centres]:
+    """For each start, the distinct points with the smallest hashes."""
+    drawn = top_per_group(points.distinct(), ["start"], [F.xxhash64("start", "point")], segments, "rank").collect()
+    return [sorted(row.point for row in drawn if row.start == start) for start in range(_STARTS)]
+
+
+def _lloyd_step(points: DataFrame, runs: list[Centres]) -> tuple[list[Centres], list[float]]:
+    """Move each centre to the mean of its buyers. Also gives each start's squared distances before the move."""
+    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), _DIGITS) for axis in range(len(MEASURES))))
+    cost = F.round(F.avg("nearest.distance"), _DIGITS) * F.count("*")
+    assigned = points.withColumn("nearest", _nearest(_as_array(runs)[F.col("start")]))
+    moved, costs = [list(centres) for centres in runs], [0.0] * len(runs)
+    for start, segment, centre, part in sorted(assigned.groupBy("start", "nearest.segment").agg(mean, cost).collect()):
+        moved[start][segment] = centre
+        costs[start] += part
+    return moved, costs
+
+
+def _as_array(runs: list[Centres]) -> Column:
+    return F.from_json(F.lit(str(runs)), "array<array<array<double>>>")
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared ``distance`` from a ``point`` to the nearest centre, and that centre's ``segment``."""
+
+    def measured(centre: Column, segment: Column) -> Column:
+        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(MEASURES))]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), segment.alias("segment"))
+
+    return F.array_min(F.transform(centres, measured))

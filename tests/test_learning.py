@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cupel.learning import queries
 from cupel.learning.product_lines import infer_product_lines
+from cupel.learning.recommendations import product_recommendations
 from cupel.plans.queries import dim_products
-from tests.support import bag, read_table, stated, write_extracts
+from tests.support import bag, frame, read_table, stated, write_extracts
 
 JULY, OCTOBER, NEW_YEAR = date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1)
 
@@ -125,6 +127,25 @@ def test_later_lines_do_not_change_a_prediction(spark, extracts, tmp_path, query
     assert bag(query(spark, blind).drop(truth)) == bag(query(spark, extracts).drop(truth))
 
 
+def test_even_the_oldest_lines_count_in_the_forecast(spark, extracts, tmp_path):
+    lines = read_table(extracts, "crm_sales_details")
+    doubled = lines + [line for line in lines if 20210101 <= (line[3] or 0) <= 20211231]
+    folder = write_extracts(tmp_path, crm_sales_details=doubled, crm_prd_info=read_table(extracts, "crm_prd_info"))
+    before, after = (queries.sales_forecast(spark, source) for source in (extracts, folder))
+    assert bag(before.drop("forecast_lines")) == bag(after.drop("forecast_lines")) and not bag(before) & bag(after)
+
+
+def test_recommendations_come_from_the_buyers_own_group(spark):
+    """Every customer buys eight of the twelve products of one family, and a catch-all account buys all."""
+    chance = random.Random(3)
+    families = [[f"P{family}-{number}" for number in range(12)] for family in range(5)]
+    rows = [(buyer, product) for buyer in range(300) for product in chance.sample(families[buyer % 5], 8)]
+    rows += [(-1, product) for product in [*sum(families, []), *map(str, range(1_500))]]
+    lines = frame(spark, "customer_id bigint, product_number string", rows).withColumn("order_date", F.lit(JULY))
+    offers = product_recommendations(lines, JULY, count=4).collect()
+    assert len(offers) == 1_200 and all(offer.product_number in families[offer.customer_id % 5] for offer in offers)
+
+
 def test_product_lines_are_inferred_without_the_test_labels(spark, data_root):
     products = dim_products(spark, str(data_root / "sf0.01"))
     result = infer_product_lines(products)
