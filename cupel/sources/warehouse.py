@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from threading import RLock
-from typing import Any
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +30,8 @@ from cupel.sources.catalog import Catalog
 from cupel.sources.files import Folder
 from cupel.sources.scratch import scratch_path
 
+T = TypeVar("T")
+
 # How Spark names the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,8 +64,8 @@ class Change:
 class Warehouse:
     """The tables under one root folder.
 
-    Tables that are replaced whole also appear in Spark's catalog, in namespaces that start with
-    ``prefix``, so that several warehouses can share a catalog.
+    Tables also appear in Spark's catalog, unless their partitions change one by one. Namespaces start
+    with ``prefix``, so that several warehouses can share a catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -82,9 +84,28 @@ class Warehouse:
         """The same warehouse as a restarted application would find it, knowing only what is stored."""
         return Warehouse(self.spark, self.root.location, self.catalog.prefix)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows as of now. Later commits do not change the returned frame."""
-        folders = self._folders(table)
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._latest()["version"]
+
+    def at_one_commit(self, reads: Callable[[], T]) -> T:
+        """Open several tables as they were at one moment, trying again if a commit came in between."""
+        while True:
+            version, opened = self.version, reads()
+            if self.version == version:
+                return opened
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up the table now."""
+        stored = self._latest()["tables"].get(table.name)
+        if stored and stored["definition"] != _definition(table):
+            raise TableDefinitionError(f"{table.name} is stored as {stored['definition']}; recreate it to change that")
+        return stored["folders"] if stored else []
+
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows as of now, or those in the given ``folders``. Later commits do not change the frame."""
+        folders = self.folders(table) if folders is None else folders
         if not folders:
             return local_frame(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema).option("basePath", self.root.path("data"))
@@ -164,19 +185,20 @@ class Warehouse:
             for change in changes:
                 if change.keeps and not change.table.incremental:
                     raise TableDefinitionError(f"{change.table.name} can only be replaced whole")
-                before = contents.get(change.table, self._folders(change.table))
+                before = contents.get(change.table, self.folders(change.table))
                 contents[change.table] = [*(filter(change.keeps, before) if change.keeps else []), *change.folders]
+            moved = [table for table in contents if not self.holds(table) or contents[table] != self.folders(table)]
             self._save(contents, marks or {})
-            for table in contents:
+            for table in moved:
                 self._register(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the many small folders of an appended table as one. Appends may go on meanwhile."""
-        with self._lock:
-            merged, rows = set(self._folders(table)), self.read(table)
+    def compact(self, table: Table, folders: Sequence[str] | None = None) -> None:
+        """Rewrite the given folders of an appended table, by default all, as one. Appends may go on meanwhile."""
+        merged = set(self.folders(table) if folders is None else folders)
+        rows = self.read(table, sorted(merged))
         change = self.stage(table, rows.hint("rebalance", *filter(None, [table.partition_by])))
         with self._lock:
-            if merged <= set(self._folders(table)):
+            if merged <= set(self.folders(table)):
                 self.commit(replace(change, keeps=lambda folder: folder not in merged))
 
     def unused_folders(self) -> list[str]:
@@ -206,12 +228,6 @@ class Warehouse:
                 self._state = json.loads(self.root.read_text(_commit_file(version)))
             return self._state
 
-    def _folders(self, table: Table) -> list[str]:
-        stored = self._latest()["tables"].get(table.name)
-        if stored and stored["definition"] != _definition(table):
-            raise TableDefinitionError(f"{table.name} is stored as {stored['definition']}; recreate it to change that")
-        return stored["folders"] if stored else []
-
     def _save(self, contents: Mapping[Table, Sequence[str]], marks: Mapping[str, Any]) -> None:
         state = self._latest()
         changed = {
@@ -227,9 +243,13 @@ class Warehouse:
         self._state = state
 
     def _register(self, table: Table, redefine: bool = False) -> None:
-        if table.incremental:
+        if table.incremental and table.partition_by:
             return
-        if folders := self._folders(table):
+        folders = self.folders(table)
+        if len(folders) > 1 and not table.partition_by:
+            # A location may be a glob pattern.
+            location = f"data/{{{','.join(folder.split('/')[1] for folder in folders)}}}/table={table.name}"
+        elif folders:
             location = folders[0].rpartition("/")[0] if table.partition_by else folders[0]
         else:
             location = f"empty/{table.name}"

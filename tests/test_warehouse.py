@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupel.schemas import Table
+from cupel.sources import compaction
 from cupel.sources.catalog import publish_view
 from cupel.sources.scratch import materialize, scratch_scope
 from cupel.sources.warehouse import TableDefinitionError, Warehouse
@@ -94,6 +95,19 @@ def test_compacting_keeps_rows_that_are_appended_meanwhile(spark, warehouse, mon
     assert len(other.read(PARTS).inputFiles()) == 2
 
 
+def test_only_small_writes_are_compacted_and_sql_sees_every_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_WRITES", 3)
+    log = Table("test.log", {"id": "bigint"}, incremental=True)
+    large = warehouse.stage(log, spark.range(100_000))
+    warehouse.commit(large)
+    warehouse.stage(log, spark.range(7))
+    for number in range(1, 5):
+        warehouse.commit(warehouse.stage(log, spark.range(1)).appended())
+        compaction.compact_if_scattered(warehouse, log)
+        assert spark.table(warehouse.catalog.name(log.name)).count() == 100_000 + number
+    assert len(warehouse.folders(log)) == 3 and large.folders[0] in warehouse.folders(log)
+
+
 def test_the_newest_of_many_commits_is_found(warehouse):
     for number in range(40):
         warehouse.commit(marks={"number": number})
