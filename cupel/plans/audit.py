@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.schemas import Table
 from cupel.session import local_frame, started
+from cupel.sources.compaction import compact_if_scattered
 from cupel.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -115,12 +116,14 @@ def load_audit(
     steps: Sequence[Step],
     on_error: OnError = "raise",
     resume: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load tables in order until one fails, store what happened, and return the audit row of each.
 
     All tables are written side by side but committed one by one. So tables before a failure are
     ``loaded``, while the ``failed`` table and the ``skipped`` ones after it keep their old rows.
     With ``resume``, tables that an earlier attempt at the same batch committed are ``kept``.
+    Give a ``run_id`` if the steps store rows that refer to this run.
     """
     progress = _Progress(warehouse, f"load:{layer}", batch, resume)
     outcomes = {step: _Outcome("kept" if progress.has_loaded(step.table) else "skipped") for step in steps}
@@ -133,13 +136,14 @@ def load_audit(
     if failure:
         whole.fail(failure)
 
-    run = {"run_id": uuid.uuid4().hex, "layer": layer, "batch": batch, "attempt": progress.attempt}
+    run = {"run_id": run_id or uuid.uuid4().hex, "layer": layer, "batch": batch, "attempt": progress.attempt}
     rows = [
         {**run, "step": number, "table_name": step.table.name, **asdict(outcomes[step])}
         for number, step in enumerate(steps, start=1)
     ]
     audit = local_frame(warehouse.spark, [*rows, {**run, **asdict(whole)}], LOAD_AUDIT.schema)
     warehouse.commit(warehouse.stage(LOAD_AUDIT, audit.coalesce(1)).appended())
+    compact_if_scattered(warehouse, LOAD_AUDIT)
     if failure and on_error == "raise":
         raise failure
     return warehouse.read(LOAD_AUDIT).where((F.col("run_id") == run["run_id"]) & F.col("step").isNotNull())

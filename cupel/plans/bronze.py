@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.plans.audit import OnError, Staged, Step, load_audit, utc_now
 from cupel.schemas import FEEDS, Feed, Layer, Table
-from cupel.sources.archive import Delivery, is_skipped, of_known_feeds, parse_mixed_lines
-from cupel.sources.feeds import parse_lines, read_lines
+from cupel.sources.archive import ArchivedDelivery, Delivery, is_skipped, of_known_feeds, parse_mixed_lines
+from cupel.sources.compaction import compact_if_scattered
+from cupel.sources.feeds import numbered_in_file, parse_lines
 from cupel.sources.warehouse import Change, Warehouse
 
 # A log of the lines that loads from files have turned away.
 QUARANTINED_LINES = Table(
     "quarantine.feed_lines",
     {
+        "run_id": "string",
         "delivery": "string",
         "feed": "string",
         "file_path": "string",
+        "line_no": "bigint",
         "reason": "string",
         "line_text": "string",
         "rejected_at": "timestamp_ntz",
     },
     incremental=True,
 )
+# Empty lines are written here, and these two columns with every row, only so that lines can be counted.
+_LINE_PLACES = Table("quarantine.empty_lines", {"file_path": "string", "split_start": "bigint"})
 
 
 def _by_delivery(name: str, columns: dict[str, str]) -> Table:
@@ -51,7 +58,7 @@ def read_bronze(warehouse: Warehouse) -> Layer:
 
 def load_bronze(
     warehouse: Warehouse,
-    delivery: Delivery,
+    delivery: Delivery | ArchivedDelivery,
     *,
     strict: bool = True,
     on_error: OnError = "raise",
@@ -59,29 +66,42 @@ def load_bronze(
 ) -> DataFrame:
     """Replace the bronze tables by the feeds of one delivery, and return the audit of each table.
 
-    Malformed lines always go to quarantine. With ``strict`` they also fail their feed, which
-    stops the load there. Otherwise the feed's other lines are loaded.
+    Malformed lines always go to quarantine, with their file and line number. With ``strict`` they
+    also fail their feed, which stops the load there. Otherwise the feed's other lines are loaded.
     """
     warehouse.create(*(feed.bronze for feed in feeds if not warehouse.holds(feed.bronze)))
-    steps = [Step(feed.bronze, partial(_stage_feed, warehouse, delivery, feed, strict)) for feed in feeds]
-    return load_audit(warehouse, "bronze", delivery.label, steps, on_error)
-
-
-def _stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, strict: bool) -> Staged:
-    if feed not in delivery.paths:
-        raise FileNotFoundError(f"Delivery {delivery.label} lacks {feed.location}.csv")
-    lines = parse_lines(read_lines(warehouse.spark, delivery.paths[feed]), feed.bronze)
-    is_rejected = F.isnotnull("reason")
+    run_id = uuid.uuid4().hex
+    steps = [Step(feed.bronze, partial(_stage_feed, warehouse, delivery, feed, strict, run_id)) for feed in feeds]
+    audit = load_audit(warehouse, "bronze", delivery.label, steps, on_error, run_id=run_id)
+    compact_if_scattered(warehouse, QUARANTINED_LINES)
+    return audit
+
+
+def _stage_feed(
+    warehouse: Warehouse, delivery: Delivery | ArchivedDelivery, feed: Feed, strict: bool, run_id: str
+) -> Staged:
+    lines = parse_lines(delivery.lines(warehouse.spark, feed), feed.bronze)
+    lines = lines.withColumn("is_empty", F.col("line_text") == "")
+    is_rejected = F.isnotnull("reason") & ~F.col("is_empty")
     details = {
+        "run_id": F.lit(run_id),
         "delivery": F.lit(delivery.label),
         "feed": F.lit(feed.name),
-        "file_path": F.col("file_path"),
+        "line_no": F.col("line_no"),
         "line_text": F.col("line_text"),
         "rejected_at": F.lit(utc_now().isoformat()).cast("timestamp_ntz"),
     }
+    seen = Observation()
     routed = lines.withColumns({name: F.when(is_rejected, value) for name, value in details.items()})
-    target = F.when(is_rejected, QUARANTINED_LINES.name).otherwise(feed.bronze.name)
-    accepted, rejected = warehouse.stage_routed(routed, target, [feed.bronze, QUARANTINED_LINES])
+    routed = routed.observe(seen, F.count_if(is_rejected & (F.col("split_start") > 0)).alias("in_later_splits"))
+    target = F.when(F.col("is_empty"), _LINE_PLACES.name).when(is_rejected, QUARANTINED_LINES.name)
+    tables = [feed.bronze, QUARANTINED_LINES, _LINE_PLACES]
+    accepted, rejected, empty = warehouse.stage_routed(routed, target.otherwise(feed.bronze.name), tables)
+    if seen.get["in_later_splits"]:
+        places = warehouse.read(_LINE_PLACES, accepted.folders + rejected.folders + empty.folders)
+        with_places = replace(QUARANTINED_LINES, columns={**QUARANTINED_LINES.columns, **_LINE_PLACES.columns})
+        renumbered = numbered_in_file(warehouse.read(with_places, rejected.folders), places)
+        rejected = warehouse.stage(QUARANTINED_LINES, renumbered)
     objection = None
     if strict and rejected.rows:
         objection = MalformedFeedError(f"{feed.name} has {rejected.rows} malformed lines; see {QUARANTINED_LINES.name}")

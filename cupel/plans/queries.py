@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero
 from cupel.operators.relational import union_all
-from cupel.plans import bronze, gold, publish, refresh, silver
+from cupel.plans import bronze, gold, load_log, publish, refresh, silver
 from cupel.plans.audit import LOAD_AUDIT
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed, Layer, Table
-from cupel.sources.archive import Delivery, delivery_dates, restore_deliveries
+from cupel.sources.archive import ArchivedDelivery, Delivery, delivery_dates, restore_deliveries
 from cupel.sources.extracts import AS_OF, read_extracts, read_line_archive
 from cupel.sources.scratch import scratch_path
 from cupel.sources.warehouse import Warehouse
@@ -64,6 +64,18 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every archived delivery into bronze and silver, and report each load from the published logs."""
+    archive = read_line_archive(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.create(LOAD_AUDIT, bronze.QUARANTINED_LINES)
+    for day in delivery_dates(archive):
+        bronze.load_bronze(warehouse, ArchivedDelivery(archive, day), strict=False)
+        silver.load_silver(warehouse, bronze.read_bronze(warehouse), AS_OF, label=str(day))
+    volumes = load_log.load_volumes(spark, warehouse.catalog.prefix)
+    return volumes.select(F.substring_index("batch", " ", 1).cast("date").alias("delivery_date"), *volumes.columns[1:])
+
+
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every archived line, and list the malformed ones with their place and reason."""
     return bronze.load_archive(Warehouse.temporary(spark), read_line_archive(spark, data_dir))

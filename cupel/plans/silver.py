@@ -175,15 +175,17 @@ def load_silver(
     resume: bool = False,
     on_error: OnError = "raise",
     feeds: Sequence[Feed] = FEEDS,
+    label: str | None = None,
 ) -> DataFrame:
     """Replace the silver tables by the cleaned bronze tables, and return the audit of each table.
 
     All rows are stamped with ``as_of``, by default now. With ``strict`` an impossible sales date
     stops the load instead of becoming null. ``resume`` continues the last load under that load's
-    own time and leaves its finished tables alone.
+    own time and leaves its finished tables alone. The audit's batch is that time, behind any ``label``.
     """
     if resume and as_of is None and (batch := last_batch(warehouse, "silver")):
-        as_of = datetime.fromisoformat(batch)
+        label, _, stamp = batch.rpartition(" ")
+        as_of = datetime.fromisoformat(stamp)
     as_of = as_of or datetime.now()
 
     def stage(feed: Feed) -> Staged:
@@ -193,7 +195,7 @@ def load_silver(
 
     warehouse.create(*(feed.silver for feed in feeds if not warehouse.holds(feed.silver)))
     steps = [Step(feed.silver, partial(stage, feed)) for feed in feeds]
-    return load_audit(warehouse, "silver", as_of.isoformat(), steps, on_error, resume)
+    return load_audit(warehouse, "silver", " ".join(filter(None, [label, as_of.isoformat()])), steps, on_error, resume)
 
 
 def stamped(feed: Feed, raw: DataFrame, as_of: datetime) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.schemas import FEEDS, Feed
-from cupel.sources.feeds import WHOLE_LINES, feed_paths, rejection_reason, typed_fields, with_fields
+from cupel.sources.feeds import feed_paths, read_lines, rejection_reason, typed_fields, with_fields
 from cupel.sources.files import Folder
 
+# CSV options under which a whole line is one field: every special character is a line break,
+# which no line can contain.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\n", "escape": "\n", "comment": "\n"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -27,6 +31,29 @@ class Delivery:
         found = {feed: feed_paths(spark, source_dir, feed) for feed in FEEDS}
         return cls(str(source_dir), {feed: paths for feed, paths in found.items() if paths})
 
+    def lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The lines of one feed, as :func:`read_lines` gives them."""
+        if feed not in self.paths:
+            raise FileNotFoundError(f"Delivery {self.label} lacks {feed.location}.csv")
+        return read_lines(spark, self.paths[feed])
+
+
+@dataclass(frozen=True)
+class ArchivedDelivery:
+    """One delivery read straight from the archive, so that each line keeps its delivered file and number."""
+
+    archive: DataFrame
+    day: date
+
+    @property
+    def label(self) -> str:
+        return str(self.day)
+
+    def lines(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The lines of one feed, as if each file had been read in one part."""
+        wanted = (F.col("delivery_date") == self.day) & (F.col("feed") == feed.name) & (F.col("line_no") != 1)
+        return self.archive.where(wanted).selectExpr("file_path", "0L AS split_start", "line_no", "line_text")
+
 
 def is_skipped() -> Column:
     """Whether an archived line is a header or empty, and so holds no record."""
@@ -68,7 +95,7 @@ def restore_deliveries(archive: DataFrame, days: Sequence[date], target_dir: str
     (
         lines.select("delivery_date", "feed", "line_text")
         .write.partitionBy("delivery_date", "feed")
-        .options(**WHOLE_LINES, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(**_WHOLE_LINES, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(target_dir)
     )
     target = Folder(archive.sparkSession, target_dir)

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.measures import or_zero
+from cupel.operators.ordering import POSITION_MASK
 from cupel.schemas import Feed, Table
-from cupel.session import local_frame
+from cupel.session import configured_copy, estimated_bytes, local_frame
 from cupel.sources.files import Folder
 
-# CSV options under which a whole line is one field: every special character is a line break,
-# which no line can contain.
-WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\n", "escape": "\n", "comment": "\n"}
+_LEAST_SPLIT_BYTES = 4 << 20
 
 _INTEGER = r"[+-]?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -34,14 +34,45 @@ def feed_paths(spark: SparkSession, source_dir: str, feed: Feed) -> list[str]:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_path`` and ``line_text`` of every line in CSV files, except headers and empty lines."""
+    """Every line of CSV files but the first, whatever that holds, in one scan.
+
+    A line has its ``file_path`` and ``line_text``, the byte offset ``split_start`` of the part of the
+    file that its task reads, and its ``line_no`` within that part. Text files have no row index, so
+    each task is given a single part, and a line's number is its position in the task.
+    """
+    no_lines = local_frame(spark, [], "file_path string, split_start bigint, line_no bigint, line_text string")
     if not paths:
-        return local_frame(spark, [], "file_path string, line_text string")
-    lines = spark.read.schema("line_text string").options(**WHOLE_LINES).csv(list(paths))
-    # The CSV reader silently drops lines of only spaces and control characters. They are damage
-    # to be reported, so they are fetched as plain text.
-    dropped = spark.read.text(list(paths)).where((F.col("value") < "!") & F.col("value").rlike(r"\A[\x00-\x20]+\z"))
-    return lines.select("_metadata.file_path", "line_text").union(dropped.select("_metadata.file_path", "value"))
+        return no_lines
+    lines = _one_split_per_task(spark, paths).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        f"(monotonically_increasing_id() & {POSITION_MASK}) + 1 AS line_no",
+        "value",
+    )
+    # The union hands the scan back to the caller's session.
+    return no_lines.union(lines).where("split_start > 0 OR line_no > 1")
+
+
+def _one_split_per_task(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A text scan with splits of the usual size, in which opening a file costs as much as a whole task."""
+    reader = configured_copy(spark, {"spark.sql.files.maxPartitionNum": 2**31 - 1})
+    text = reader.read.text(list(paths))
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = estimated_bytes(text) // spark.sparkContext.defaultParallelism
+    split_bytes = min(settings.filesMaxPartitionBytes(), max(_LEAST_SPLIT_BYTES, per_core))
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reader.conf.set(key, split_bytes)
+    return text
+
+
+def numbered_in_file(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Turn the ``line_no`` of some lines into their number in the whole file, given the places of all lines."""
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    header = (F.col("split_start") > 0).cast("int")
+    splits = all_lines.groupBy("file_path", "split_start").count()
+    offsets = splits.withColumn("before", or_zero(F.sum("count").over(earlier)) + header)
+    placed = lines.join(offsets, ["file_path", "split_start"])
+    return placed.withColumn("line_no", F.col("line_no") + F.col("before")).select(lines.columns)
 
 
 def with_fields(lines: DataFrame, text: Column) -> DataFrame:
@@ -92,4 +123,5 @@ def read_feed(spark: SparkSession, paths: Sequence[str], table: Table, strict: b
     """
     complaint = F.format_string("Malformed line (%s) in %s: %s", "reason", "file_path", "line_text")
     is_sound = F.when(F.isnull("reason"), True).otherwise(F.raise_error(complaint) if strict else False)
-    return parse_lines(read_lines(spark, paths), table).where(is_sound).select(*table.columns)
+    lines = read_lines(spark, paths).where("line_text <> ''")
+    return parse_lines(lines, table).where(is_sound).select(*table.columns)
