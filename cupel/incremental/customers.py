@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.merge import bucket_of, stage_replacement
+from cupel.incremental.keyed import KeyedTable
 from cupel.operators.ordering import surrogate_key
-from cupel.operators.skew import gathered
 from cupel.plans.silver import clean_customers
 from cupel.schemas import CUSTOMERS, Table
 from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
-MERGED_CUSTOMERS = Table(
-    "silver.merged_customers", {**CUSTOMERS.cleaned_types, "bucket": "int"}, partition_by="bucket", incremental=True
-)
+MERGED_CUSTOMERS = KeyedTable("silver.merged_customers", CUSTOMERS.cleaned_types, "cst_id")
 CUSTOMER_KEYS = Table(
     "gold_store.customer_keys", {"customer_id": "bigint", "stable_key": "bigint", "first_load": "int"}, incremental=True
 )
 _LAST_KEY = "customer_keys:last"
-_RUN_BITS = 12
-
-
-def customer_bucket(warehouse: Warehouse, table: Table) -> Column:
-    """The bucket of a ``cst_id``. Runs of consecutive ids stay together, so new customers touch few buckets."""
-    return bucket_of(warehouse, table, F.shiftright("cst_id", _RUN_BITS))
 
 
 def store_customers(warehouse: Warehouse, extract: DataFrame) -> None:
     """Replace the stored customers by a cleaned full extract."""
-    customers = clean_customers(extract).result().withColumn("bucket", customer_bucket(warehouse, MERGED_CUSTOMERS))
-    warehouse.full_refresh(MERGED_CUSTOMERS, gathered(customers, "bucket"))
+    warehouse.commit(*MERGED_CUSTOMERS.stage_all(warehouse, clean_customers(extract).result()))
 
 
 def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
@@ -43,7 +33,7 @@ def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     incoming = clean_customers(extract).result()
     record = F.struct(*CUSTOMERS.cleaned_types)
     stored = (
-        warehouse.read(MERGED_CUSTOMERS)
+        MERGED_CUSTOMERS.read(warehouse)
         .join(extract.select("cst_id").distinct(), "cst_id", "left_semi")
         .select("cst_id", record.alias("stored"))
     )
@@ -57,8 +47,8 @@ def upsert_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     decided = materialize(incoming.join(stored, "cst_id", "left").withColumn("outcome", outcome).drop("stored"))
 
     changed = decided.where(F.col("outcome").isin("inserted", "updated"))
-    changed = changed.withColumn("bucket", customer_bucket(warehouse, MERGED_CUSTOMERS))
-    warehouse.commit(stage_replacement(warehouse, MERGED_CUSTOMERS, "cst_id", changed))
+    warehouse.commit(MERGED_CUSTOMERS.stage_upsert(warehouse, changed))
+    MERGED_CUSTOMERS.tidy(warehouse)
     return decided.select("cst_id", "outcome")
 
 

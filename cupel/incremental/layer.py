@@ -32,7 +32,7 @@ def apply_crm_extract(warehouse: Warehouse, extract: Layer, origin: str) -> None
 def merged_silver(warehouse: Warehouse) -> Layer:
     """The merged CRM tables, beside the ERP tables of the last full silver load."""
     merged = {
-        CUSTOMERS: warehouse.read(customers.MERGED_CUSTOMERS),
+        CUSTOMERS: customers.MERGED_CUSTOMERS.read(warehouse),
         PRODUCTS: products.read_product_history(warehouse),
         SALES: warehouse.read(sales.MONTHLY_SALES),
     }

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.merge import bucket_of, stage_replacement
-from cupel.operators.skew import balanced_join, gathered
+from cupel.incremental.keyed import KeyedTable
+from cupel.operators.skew import balanced_join
 from cupel.plans.silver import Cleaning, close_product_histories, product_changes
 from cupel.schemas import PRODUCTS, Table
 from cupel.session import concurrently
@@ -15,11 +15,10 @@ from cupel.sources.warehouse import Change, Warehouse
 
 # Versions are stored raw, since the order within a history depends on what cleaning removes.
 # `history` is a hash of the raw key: unlike the key it is never null, so it can be joined on.
-PRODUCT_HISTORY = Table(
+PRODUCT_HISTORY = KeyedTable(
     "silver.product_history",
-    {**PRODUCTS.bronze.types, "origin": "string", "history": "bigint", "valid_until": "date", "bucket": "int"},
-    partition_by="bucket",
-    incremental=True,
+    {**PRODUCTS.bronze.types, "origin": "string", "history": "bigint", "valid_until": "date"},
+    "history",
 )
 QUARANTINED_VERSIONS = Table(
     "quarantine.product_versions",
@@ -31,8 +30,7 @@ QUARANTINED_VERSIONS = Table(
 
 def store_product_history(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:
     """Replace the stored history by a full raw extract, labelled ``origin``."""
-    closed = _closed(warehouse, _labelled(extract, origin))
-    warehouse.full_refresh(PRODUCT_HISTORY, gathered(closed, "bucket", like=closed))
+    warehouse.commit(*PRODUCT_HISTORY.stage_all(warehouse, close_product_histories(_labelled(extract, origin))))
 
 
 def merge_product_versions(warehouse: Warehouse, extract: DataFrame, origin: str) -> None:
@@ -45,29 +43,25 @@ def merge_product_versions(warehouse: Warehouse, extract: DataFrame, origin: str
 
     def stage_history() -> Change:
         incoming = labelled.where("prd_id IS NOT NULL")
-        stored = warehouse.read(PRODUCT_HISTORY).select(*incoming.columns)
+        stored = PRODUCT_HISTORY.read(warehouse).select(*incoming.columns)
         ids = incoming.select("prd_id").distinct()
         superseded = balanced_join(stored, ids, "prd_id", "left_semi")
         histories = materialize(superseded.select("history").union(incoming.select("history")).distinct())
         staying = balanced_join(balanced_join(stored, histories, "history", "left_semi"), ids, "prd_id", "left_anti")
-        merged = materialize(_closed(warehouse, staying.unionByName(incoming)))
-        return stage_replacement(warehouse, PRODUCT_HISTORY, "history", merged, replaced=histories)
+        merged = close_product_histories(staying.unionByName(incoming))
+        return PRODUCT_HISTORY.stage_upsert(warehouse, merged, cleared=histories)
 
     def stage_quarantine() -> Change:
         return warehouse.stage(QUARANTINED_VERSIONS, labelled.where("prd_id IS NULL")).replacing_partitions([origin])
 
     warehouse.commit(*concurrently(warehouse.spark, stage_history, stage_quarantine))
+    PRODUCT_HISTORY.tidy(warehouse)
 
 
 def read_product_history(warehouse: Warehouse) -> DataFrame:
     """The stored history as cleaned product versions, each with its ``origin``."""
-    return Cleaning(PRODUCTS, warehouse.read(PRODUCT_HISTORY), product_changes()).result("origin")
+    return Cleaning(PRODUCTS, PRODUCT_HISTORY.read(warehouse), product_changes()).result("origin")
 
 
 def _labelled(extract: DataFrame, origin: str) -> DataFrame:
     return extract.withColumns({"origin": F.lit(origin), "history": F.xxhash64("prd_key")})
-
-
-def _closed(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    bucket = bucket_of(warehouse, PRODUCT_HISTORY, F.col("history"))
-    return close_product_histories(versions).withColumn("bucket", bucket)

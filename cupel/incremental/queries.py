@@ -5,22 +5,40 @@ Each stores the full extract in a temporary warehouse and then applies the later
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.incremental import customers, products, sales
+from cupel.incremental import customers, layer, products, sales, star
 from cupel.operators.ordering import surrogate_key
-from cupel.plans.silver import clean_customers, clean_sales
-from cupel.schemas import CUSTOMERS, PRODUCTS, SALES
-from cupel.sources.extracts import read_extracts, read_later_extract
+from cupel.plans.gold import FACT_COLUMNS
+from cupel.plans.silver import clean_customers, clean_sales, load_silver
+from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Layer
+from cupel.session import concurrently
+from cupel.sources.extracts import AS_OF, read_extracts, read_later_extract
 from cupel.sources.warehouse import Warehouse
 
 
+def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star after the later extract has been carried through silver into it, with its keys kept."""
+    warehouse, bronze = Warehouse.temporary(spark), read_extracts(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: load_silver(warehouse, bronze, AS_OF, feeds=[DEMOGRAPHICS, LOCATIONS, CATEGORIES]),
+        lambda: layer.store_crm(warehouse, bronze, origin="loaded"),
+    )
+    star.store_star(warehouse)
+    star.apply_increment(warehouse, Layer(partial(read_later_extract, spark, data_dir)), origin="next")
+    attributes = ("customer_id", "last_name", "country", "product_number", "category", "cost")
+    return star.read_star(warehouse).facts(*FACT_COLUMNS, *attributes)
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers after merging in the later extract, each with what the merge did to it."""
     warehouse = Warehouse.temporary(spark)
     customers.store_customers(warehouse, read_extracts(spark, data_dir)[CUSTOMERS])
     outcomes = customers.upsert_customers(warehouse, read_later_extract(spark, data_dir, CUSTOMERS))
-    merged = warehouse.read(customers.MERGED_CUSTOMERS).drop("bucket")
+    merged = customers.MERGED_CUSTOMERS.read(warehouse)
     return merged.join(outcomes, "cst_id", "left").fillna({"outcome": "unchanged"})
 
 

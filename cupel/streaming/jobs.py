@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.measures import total
 from cupel.functions.rules import any_of
-from cupel.incremental.customers import customer_bucket
-from cupel.incremental.merge import stage_replacement
+from cupel.incremental.keyed import KeyedTable
 from cupel.operators.joins import lookup_keys, narrowed_to
 from cupel.operators.relational import union_all
 from cupel.plans import bronze, gold
@@ -21,7 +20,6 @@ from cupel.plans.silver import CUSTOMER_TIES, Cleaning, clean_sales, customer_ch
 from cupel.quality.checks import CHECKS
 from cupel.schemas import CUSTOMERS, FEED_LINES, SALES, Layer, Table
 from cupel.session import concurrently
-from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Change, Warehouse
 from cupel.streaming.novelty import is_first_seen, with_batch_time
 from cupel.streaming.sink import WarehouseSink
@@ -36,12 +34,7 @@ _MONITORED = {
     "bad_price": "3.8",
 }
 
-LIVE_CUSTOMERS = Table(
-    "live.customers",
-    {**CUSTOMERS.cleaned_types, "records_seen": "bigint", "bucket": "int"},
-    partition_by="bucket",
-    incremental=True,
-)
+LIVE_CUSTOMERS = KeyedTable("live.customers", {**CUSTOMERS.cleaned_types, "records_seen": "bigint"}, "cst_id")
 LIVE_SALES = Table("live.distinct_sales", SALES.cleaned_types, incremental=True)
 LIVE_DIM_CUSTOMERS = Table("live.dim_customers", gold.CUSTOMER_COLUMNS)
 LIVE_DIM_PRODUCTS = Table("live.dim_products", gold.PRODUCT_COLUMNS)
@@ -94,12 +87,11 @@ def keep_customers_current(sink: WarehouseSink, records: DataFrame) -> Streaming
         .select("cst_id", "record.*", "records_seen")
     )
     cleaned = Cleaning(CUSTOMERS, latest, customer_changes()).result("records_seen")
-    cleaned = cleaned.withColumn("bucket", customer_bucket(sink.warehouse, LIVE_CUSTOMERS))
 
     def stage(changed: DataFrame) -> list[Change]:
-        return [stage_replacement(sink.warehouse, LIVE_CUSTOMERS, "cst_id", materialize(changed))]
+        return [LIVE_CUSTOMERS.stage_upsert(sink.warehouse, changed)]
 
-    return sink.start("latest_customers", cleaned, stage, mode="update", large_state=True)
+    return sink.start("latest_customers", cleaned, stage, mode="update", large_state=True, tidy=LIVE_CUSTOMERS.tidy)
 
 
 def append_distinct_sales(sink: WarehouseSink, sales: DataFrame) -> StreamingQuery:
@@ -199,12 +191,12 @@ class Job:
 
 
 def _rows_of(table: Table) -> Callable[[Warehouse], DataFrame]:
-    return lambda warehouse: warehouse.read(table).drop("bucket")
+    return lambda warehouse: warehouse.read(table)
 
 
 JOBS = {
     "feed_ingest": Job(FEED_LINES, ingest_feed_lines, ingest_report),
-    "latest_customers": Job(CUSTOMERS.bronze, keep_customers_current, _rows_of(LIVE_CUSTOMERS)),
+    "latest_customers": Job(CUSTOMERS.bronze, keep_customers_current, LIVE_CUSTOMERS.read),
     "sales_dedup": Job(SALES.bronze, append_distinct_sales, _rows_of(LIVE_SALES)),
     "fact_sales": Job(SALES.bronze, append_facts, _rows_of(LIVE_FACT), prepare=store_dimensions),
     "daily_sales": Job(SALES.bronze, maintain_daily_sales, _rows_of(DAILY_SALES)),

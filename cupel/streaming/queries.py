@@ -5,61 +5,58 @@ Each replays an extract in several batches into a temporary warehouse and return
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.queries import silver_layer
-from cupel.schemas import CUSTOMERS, FEED_LINES, SALES, Table
+from cupel.session import estimated_bytes, shuffle_partitions
 from cupel.sources.extracts import TODAY, extract_path
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming import jobs
+from cupel.streaming.jobs import JOBS
 from cupel.streaming.sink import WarehouseSink
 from cupel.streaming.source import replay
 
+# The whole input of a replay is known, so a small one need not open a state store per shuffle partition.
+_LEAST_BYTES_PER_STATE_PARTITION = 1 << 20
+
 
-def _replayed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return replay(spark, extract_path(data_dir, table), table)
+def _replayed(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    job, warehouse = JOBS[name], Warehouse.temporary(spark)
+    path = extract_path(data_dir, job.source)
+    size = estimated_bytes(spark.read.schema(job.source.schema).parquet(path))
+    partitions = min(shuffle_partitions(spark), math.ceil(size / _LEAST_BYTES_PER_STATE_PARTITION))
+    job.prepare(warehouse, silver_layer(spark, data_dir))
+    sink = WarehouseSink(warehouse, partitions=partitions)
+    job.start(sink, replay(spark, path, job.source), **options).awaitTermination()
+    return job.result(warehouse)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived CSV lines as a stream, and count where the lines of each delivery and feed went."""
-    warehouse = Warehouse.temporary(spark)
-    jobs.ingest_feed_lines(WarehouseSink(warehouse), _replayed(spark, data_dir, FEED_LINES)).awaitTermination()
-    return jobs.ingest_report(warehouse)
+    return _replayed(spark, data_dir, "feed_ingest")
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers as kept current from a stream of CRM records, with the number of records seen."""
-    warehouse = Warehouse.temporary(spark)
-    records = _replayed(spark, data_dir, CUSTOMERS.bronze)
-    jobs.keep_customers_current(WarehouseSink(warehouse), records).awaitTermination()
-    return warehouse.read(jobs.LIVE_CUSTOMERS).drop("bucket")
+    return _replayed(spark, data_dir, "latest_customers")
 
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order lines that remain when a stream drops those that the source sends again."""
-    warehouse = Warehouse.temporary(spark)
-    jobs.append_distinct_sales(WarehouseSink(warehouse), _replayed(spark, data_dir, SALES.bronze)).awaitTermination()
-    return warehouse.read(jobs.LIVE_SALES)
+    return _replayed(spark, data_dir, "sales_dedup")
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact as built batch by batch against stored dimensions."""
-    warehouse = Warehouse.temporary(spark)
-    jobs.store_dimensions(warehouse, silver_layer(spark, data_dir))
-    jobs.append_facts(WarehouseSink(warehouse), _replayed(spark, data_dir, SALES.bronze)).awaitTermination()
-    return warehouse.read(jobs.LIVE_FACT)
+    return _replayed(spark, data_dir, "fact_sales")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales totals as maintained from a stream, in which late lines correct past days."""
-    warehouse = Warehouse.temporary(spark)
-    jobs.maintain_daily_sales(WarehouseSink(warehouse), _replayed(spark, data_dir, SALES.bronze)).awaitTermination()
-    return warehouse.read(jobs.DAILY_SALES)
+    return _replayed(spark, data_dir, "daily_sales")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of sales rule violations per order month."""
-    warehouse = Warehouse.temporary(spark)
-    sales = _replayed(spark, data_dir, SALES.bronze)
-    jobs.monitor_sales_quality(WarehouseSink(warehouse), sales, TODAY).awaitTermination()
-    return warehouse.read(jobs.SALES_QUALITY)
+    return _replayed(spark, data_dir, "quality_monitor", today=TODAY)

@@ -10,6 +10,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.session import shuffle_partitions
+from cupel.sources.compaction import compact_if_scattered
 from cupel.sources.scratch import scratch_scope
 from cupel.sources.warehouse import Change, Warehouse
 
@@ -31,7 +33,7 @@ class WarehouseSink:
 
     Without an ``interval`` such as ``"1 minute"`` a job takes what has arrived and stops.
     ``partitions`` fixes, at a job's first start, into how many parts its state is divided; by
-    default one per core.
+    default the session's number of shuffle partitions.
     """
 
     warehouse: Warehouse
@@ -45,11 +47,13 @@ class WarehouseSink:
         stage: Callable[[DataFrame], Sequence[Change]],
         mode: str = "append",
         large_state: bool = False,
+        tidy: Callable[[Warehouse], None] = lambda warehouse: None,
     ) -> StreamingQuery:
         """Start or resume the named job, committing what ``stage`` writes for each batch.
 
         The batch number is stored in the same commit as the rows. So a batch that Spark delivers
-        again after a crash is recognized and not applied twice.
+        again after a crash is recognized and not applied twice. After each batch the job may ``tidy``
+        its tables, and those that have become scattered are compacted.
         """
         mark = f"stream:{name}"
 
@@ -57,7 +61,11 @@ class WarehouseSink:
             applied = self.warehouse.mark(mark, -1)
             if batch_id > applied:
                 with scratch_scope(self.warehouse.spark):
-                    self.warehouse.commit(*stage(batch), marks={mark: batch_id})
+                    changes = stage(batch)
+                    self.warehouse.commit(*changes, marks={mark: batch_id})
+                    tidy(self.warehouse)
+                    for change in changes:
+                        compact_if_scattered(self.warehouse, change.table)
             elif batch_id == applied:
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
@@ -71,7 +79,7 @@ class WarehouseSink:
         )
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         spark = stream.sparkSession
-        settings = {"spark.sql.shuffle.partitions": str(self.partitions or spark.sparkContext.defaultParallelism)}
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions or shuffle_partitions(spark))}
         with _starting, _configured(spark, settings | (_STATE_ON_DISK if large_state else {})):
             return writer.start()
 

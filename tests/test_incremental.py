@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime
 from functools import partial
 
 import pytest
 
-from cupel.incremental import customers, layer, products, sales
-from cupel.plans.gold import build_star
+from cupel.incremental import customers, layer, products, sales, star
+from cupel.incremental.keyed import KeyedTable
+from cupel.plans.gold import Star, build_star
 from cupel.plans.silver import clean_customers, clean_sales, load_silver
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Layer
+from cupel.sources import compaction
 from cupel.sources.extracts import AS_OF, read_extracts, read_later_extract
 from cupel.sources.warehouse import Warehouse
-from tests.support import bag, frame, stated
+from tests.support import bag, frame, rows_on_disk, stated
 
 
 def records(spark, *rows):
@@ -41,11 +44,11 @@ def test_an_upsert_ignores_stale_records_and_rewrites_nothing_the_second_time(sp
     )
     outcomes = dict(customers.upsert_customers(warehouse, extract).collect())
     assert outcomes == {1: "updated", 2: "stale", 3: "stale", 4: "unchanged", 5: "inserted"}
-    merged = warehouse.read(customers.MERGED_CUSTOMERS)
+    merged = customers.MERGED_CUSTOMERS.read(warehouse)
     assert dict(merged.select("cst_id", "cst_firstname").collect()) == {1: "b", 2: "a", 3: "a", 4: "a", 5: "b"}
 
     customers.upsert_customers(warehouse, extract)
-    assert set(warehouse.read(customers.MERGED_CUSTOMERS).inputFiles()) == set(merged.inputFiles())
+    assert set(customers.MERGED_CUSTOMERS.read(warehouse).inputFiles()) == set(merged.inputFiles())
 
 
 def test_keys_once_given_never_change(spark, warehouse):
@@ -118,3 +121,77 @@ def test_the_merged_tables_serve_as_a_silver_layer(spark, warehouse, extracts):
     for feed, name in statements.items():
         assert bag(silver[feed]) == bag(row[:-1] for row in stated(extracts, name))
     assert build_star(silver).facts().count() >= silver[SALES].count()
+
+
+def test_a_merge_of_scattered_keys_writes_only_their_rows(spark, warehouse):
+    everyone, scattered = range(5_000), range(0, 5_000, 100)
+    customers.store_customers(warehouse, records(spark, *((id_, "a", 2020) for id_ in everyone)))
+    products.store_product_history(warehouse, versions(spark, *((id_, f"P{id_}", 2020) for id_ in everyone)), "loaded")
+    stored = rows_on_disk(warehouse.root.location)
+    customers.upsert_customers(warehouse, records(spark, *((id_, "b", 2021) for id_ in scattered)))
+    assert rows_on_disk(warehouse.root.location) - stored == 50
+    products.merge_product_versions(warehouse, versions(spark, *((-id_, f"P{id_}", 2021) for id_ in scattered)), "next")
+    assert rows_on_disk(warehouse.root.location) - stored <= 50 + 3 * 50
+
+
+@pytest.mark.parametrize("base_rows", [10, 100_000])
+def test_a_scattered_log_is_tidied_without_changing_the_rows(spark, warehouse, monkeypatch, base_rows):
+    monkeypatch.setattr(compaction, "MAX_WRITES", 2)
+    table = KeyedTable("test.values", {"id": "bigint", "value": "bigint"}, "id")
+    warehouse.commit(*table.stage_all(warehouse, spark.range(base_rows).selectExpr("id", "id AS value")))
+    base_folders = warehouse.folders(table.base)
+    for number in range(1, 5):
+        rows = frame(spark, "id bigint, value bigint", [(0, -number)] * 2)
+        warehouse.commit(table.stage_upsert(warehouse, rows, cleared=spark.range(number, number + 1)))
+        table.tidy(warehouse)
+        assert len(warehouse.folders(table.log)) <= 2
+    assert bag(table.read(warehouse).where("id < 7")) == bag([(0, -4), (0, -4), (5, 5), (6, 6)])
+    assert (warehouse.folders(table.base) == base_folders) == (base_rows > 10)
+
+
+def keys_by_owner(stored: Star) -> dict[tuple, list[int]]:
+    keys = defaultdict(list)
+    for row in stored.customers.collect():
+        keys["customer", row.customer_id].append(row.customer_key)
+    for row in stored.products.collect():
+        keys["product", row.product_number].append(row.product_key)
+    return keys
+
+
+def contents(built: Star) -> list:
+    """The dimensions and the joined fact, without their surrogate keys."""
+    columns = [name for rows in (built.customers, built.products) for name in rows.columns[1:]]
+    line = ["order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price"]
+    facts = built.facts(*line, *columns).selectExpr("count(*)", "sum(hash(to_json(struct(*))))")
+    return [bag(built.customers.drop("customer_key")), bag(built.products.drop("product_key")), bag(facts)]
+
+
+def test_an_increment_equals_a_rebuild_keeps_its_keys_and_survives_a_stop(spark, warehouse, extracts, monkeypatch):
+    bronze, later = read_extracts(spark, extracts), Layer(partial(read_later_extract, spark, extracts))
+    load_silver(warehouse, bronze, AS_OF, feeds=[DEMOGRAPHICS, LOCATIONS, CATEGORIES])
+    layer.store_crm(warehouse, bronze, "loaded")
+    star.store_star(warehouse)
+    first = star.read_star(warehouse)
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(star.FACT, "stage_difference", stop)
+        star.apply_increment(warehouse, later, "next")
+    assert contents(star.read_star(warehouse)) == contents(first)
+
+    star.apply_increment(warehouse.reopened(), later, "next")
+    second = star.read_star(warehouse)
+    assert contents(first) != contents(second) == contents(build_star(layer.merged_silver(warehouse)))
+    before, after = keys_by_owner(first), keys_by_owner(second)
+    assert all(set(keys) == set(after[owner]) for owner, keys in before.items() if len(keys) == len(after[owner]))
+    owners = {(owner[0], key): owner for owner, keys in after.items() for key in keys}
+    assert len(owners) == sum(map(len, after.values())) and min(key for _, key in owners) > 0
+    assert all(owners.get((owner[0], key), owner) == owner for owner, keys in before.items() for key in keys)
+    ordinary = "length(order_number) > 5"
+    assert warehouse.read(star.FACT.log).where(ordinary).count() < 0.1 * second.sales.where(ordinary).count()
+
+    folders = [warehouse.folders(table.log) for table in star.TABLES]
+    star.apply_increment(warehouse, later, "next")
+    assert [warehouse.folders(table.log) for table in star.TABLES] == folders

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupel.plans.queries import silver_layer
+from cupel.sources import compaction
 from cupel.sources.extracts import TODAY
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import jobs
 from cupel.streaming.sink import WarehouseSink
 from cupel.streaming.source import replay, watch_folder
-from tests.support import TABLES, bag, read_table, stated, write_table
+from tests.support import TABLES, bag, read_table, rows_on_disk, stated, write_table
 
 
 class CrashingWarehouse(Warehouse):
@@ -71,3 +72,20 @@ def test_the_monitor_judges_dates_by_the_day_of_arrival(spark, warehouse, tmp_pa
     jobs.monitor_sales_quality(WarehouseSink(warehouse, partitions=1), stream).awaitTermination()
     months = warehouse.read(jobs.SALES_QUALITY).collect()
     assert {month.order_month.year: month.bad_date_range for month in months} == {2025: 0, 9999: 1}
+
+
+def test_a_customer_stream_writes_only_what_changed_and_compacts_itself(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_WRITES", 3)
+
+    def deliver(*batches: range) -> None:
+        for ids in batches:
+            records = [(id_, f"K{id_}", "Ann", "Lee", "M", "F", None) for id_ in ids]
+            write_table(tmp_path / f"{ids.start}.parquet", "crm_cust_info", records)
+        stream = watch_folder(spark, str(tmp_path), TABLES["crm_cust_info"], files_per_batch=1)
+        jobs.keep_customers_current(WarehouseSink(warehouse, partitions=1), stream).awaitTermination()
+
+    deliver(range(1_000), range(1, 1_000, 100), range(2, 1_000, 100))
+    assert rows_on_disk(warehouse.root.path("data")) == 1_020
+    deliver(range(3, 1_000, 100))
+    assert len(warehouse.folders(jobs.LIVE_CUSTOMERS.log)) <= 3
+    assert dict(jobs.LIVE_CUSTOMERS.read(warehouse).groupBy("records_seen").count().collect()) == {1: 970, 2: 30}
