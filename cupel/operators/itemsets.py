@@ -43,12 +43,25 @@ class Baskets:
     block_size: int
 
     @classmethod
-    def of(cls, frame: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE) -> Baskets:
-        """Gather the distinct non-null items of each non-null basket."""
+    def of(
+        cls, frame: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE, min_support: int = 1
+    ) -> Baskets:
+        """Gather the distinct non-null items of each non-null basket.
+
+        Items on fewer than ``min_support`` rows can be in no set of that support, and are left out.
+        """
         rows = drop_null_keys(frame, [basket, item]).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         seen = Observation()
-        row_counts = rows.groupBy("basket").count().observe(seen, F.count("*").alias("baskets"))
-        large, any_large = materialize_counted(row_counts.where(F.col("count") > block_size))
+        is_large = F.isnotnull("basket") & (F.col("count") > block_size)
+        is_rare = F.isnotnull("item") & (F.col("count") < min_support)
+        exceptions = materialize(
+            rows.groupingSets([["basket"], ["item"]], "basket", "item")
+            .count()
+            .observe(seen, F.count("basket").alias("baskets"), F.count_if(is_large).alias("large"))
+            .where(is_large | is_rare)
+        )
+        large, any_large = exceptions.where(is_large).select("basket"), seen.get["large"]
+        rows = balanced_join(rows, exceptions.where(is_rare).select("item"), "item", "left_anti")
 
         no_stem = F.array().cast(f"array<{dict(rows.dtypes)['item']}>")
         oversized = None
@@ -69,35 +82,35 @@ class Baskets:
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Each pair in at least ``min_support`` baskets as ``item``, a greater ``partner``, and its ``support``."""
-        return _frequent(self._occurrences(min_support), min_support).drop("stem")
+        occurrences = union_all([_pairs_in(self.ordinary), *self._oversized_occurrences(min_support)])
+        return _frequent(occurrences, min_support).drop("stem")
 
     def frequent_sets(self, min_support: int) -> DataFrame:
         """Each frequent set of two or more as sorted ``items``, its ``support``, and ``is_maximal``."""
         baskets, levels = self, []
         while True:
-            occurrences = baskets._occurrences(min_support)
+            in_oversized = [materialize(found) for found in baskets._oversized_occurrences(min_support)]
+            occurrences = union_all([_pairs_in(baskets.ordinary), *in_oversized])
             frequent, found = materialize_counted(_frequent(occurrences, min_support))
             levels.append(frequent.select(F.concat("stem", F.array("item", "partner")).alias("items"), "support"))
             # A set of n items needs n frequent subsets that are one item smaller.
             if found < len(levels) + 2:
                 return _with_maximality(union_all(levels))
-            baskets = baskets._extended(balanced_join(occurrences, frequent.select(*_PAIR), _PAIR, "left_semi"))
+            survivors = frequent.select(F.explode(F.array("item", "partner")).alias("item"))
+            promising = union_all([_pairs_in(_restricted(baskets.ordinary, survivors)), *in_oversized])
+            baskets = baskets._extended(balanced_join(promising, frequent.select(*_PAIR), _PAIR, "left_semi"))
 
-    def _occurrences(self, min_support: int) -> DataFrame:
-        """Rows of basket, stem, item and partner; complete for every pair that can be frequent."""
-        items = self.ordinary.selectExpr("*", "posexplode(items) AS (position, item)")
-        listed = items.selectExpr("basket", "stem", "item", "explode(slice(items, position + 2, size(items))) partner")
-        if self.oversized is None:
-            return listed
-        return union_all([listed, self._oversized_occurrences(listed, min_support)])
-
-    def _oversized_occurrences(self, elsewhere: DataFrame, min_support: int) -> DataFrame:
-        """The occurrences in oversized baskets, given those ``elsewhere``.
+    def _oversized_occurrences(self, min_support: int) -> list[DataFrame]:
+        """The occurrences in oversized baskets, if there are any; complete for every pair that can be frequent.
 
         Call the ``min_support - 1`` largest oversized baskets of an item its tail. The smallest
         basket that a frequent pair shares is in the tail of neither item, so pairing outside the
         tails turns up every frequent pair. Its other occurrences are found by probing the two tails.
+        Ordinary baskets propose only pairs of items that some oversized basket holds.
         """
+        if self.oversized is None:
+            return []
+        elsewhere = _pairs_in(_restricted(self.ordinary, self.oversized))
         largest_first = [F.desc("size"), "basket"]
         tails = materialize(top_per_group(self.oversized, ["stem", "item"], largest_first, min_support - 1, "rank"))
         heads = materialize(self.oversized.join(tails, ["basket", "stem", "item"], "left_anti"))
@@ -105,7 +118,7 @@ class Baskets:
         candidates = materialize(elsewhere.select(*_PAIR).union(paired.select(*_PAIR)).distinct())
         in_tail_of_item = _probed(candidates, tails, "item", self.oversized, "partner")
         only_in_tail_of_partner = _probed(candidates, tails, "partner", heads, "item")
-        return union_all([paired, in_tail_of_item, only_in_tail_of_partner])
+        return [union_all([paired, in_tail_of_item, only_in_tail_of_partner])]
 
     def _extended(self, occurrences: DataFrame) -> Baskets:
         """The baskets of the next level, in which each occurrence's item has joined its stem."""
@@ -118,6 +131,19 @@ class Baskets:
         return replace(self, ordinary=materialize(ordinary.where("size(items) > 1")), oversized=oversized)
 
 
+def _pairs_in(ordinary: DataFrame) -> DataFrame:
+    """Rows of basket, stem, item and a greater partner."""
+    items = ordinary.selectExpr("*", "posexplode(items) AS (position, item)")
+    return items.selectExpr("basket", "stem", "item", "explode(slice(items, position + 2, size(items))) partner")
+
+
+def _restricted(ordinary: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ordinary baskets with only those items that occur in ``wanted``."""
+    members = ordinary.select("basket", "stem", F.explode("items").alias("item"))
+    kept = balanced_join(members, materialize(wanted.select("item").distinct()), "item", "left_semi")
+    return kept.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def _frequent(occurrences: DataFrame, min_support: int) -> DataFrame:
     return occurrences.groupBy(*_PAIR).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
 

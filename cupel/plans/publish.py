@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.ordering import surrogate_key
+from cupel.operators.ordering import number_in_slices, slice_boundaries, slice_of, surrogate_key
 from cupel.plans import gold
 from cupel.plans.audit import Step, load_audit, utc_now
 from cupel.plans.gold import Star
 from cupel.schemas import SALES, Layer, Table
-from cupel.session import concurrently, started
+from cupel.session import concurrently, shuffle_partitions, started
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 _RELATIONS = {
@@ -101,15 +102,34 @@ def _define_views(warehouse: Warehouse, slot: str) -> None:
 
 def export_star(warehouse: Warehouse, star: Star) -> None:
     """Replace the export for frequent reporting: both dimensions, and a keyed fact in a folder per year."""
-
-    def keyed_fact() -> DataFrame:
-        # Numbering leaves the rows in date order, so each task writes to few years without another shuffle.
-        return surrogate_key(star.facts(), _EXPORT_ORDER, "sales_key").withColumn("order_year", F.year("order_date"))
-
     changes = concurrently(
         warehouse.spark,
         lambda: warehouse.stage(EXPORTED_CUSTOMERS, star.customers),
         lambda: warehouse.stage(EXPORTED_PRODUCTS, star.products),
-        lambda: warehouse.stage(EXPORTED_FACT, keyed_fact()),
+        # Numbering leaves the rows in date order, so each task writes to few years without another shuffle.
+        lambda: warehouse.stage(EXPORTED_FACT, _numbered_facts(star).withColumn("order_year", F.year("order_date"))),
     )
     warehouse.commit(*changes)
+
+
+def _numbered_facts(star: Star) -> DataFrame:
+    """The fact with its ``sales_key``, numbered on its way into the final write.
+
+    Slices are cut by date and order number, which the lines already have. So their sizes come from a
+    narrow count of the lines, and the dimensions are joined only once.
+    """
+    day = F.coalesce(F.col("order_date").cast("string"), F.lit("0000-00-00"))
+    place = F.concat_ws("", day, "order_number")
+    boundaries = slice_boundaries(star.sales, place, shuffle_partitions(star.sales.sparkSession))
+    if len(set(boundaries)) < len(boundaries):
+        # One date and order number fills more than a slice, and only the stored fact can be cut within it.
+        return surrogate_key(star.facts(), _EXPORT_ORDER, "sales_key")
+
+    customers, products = star.repeats()
+    marked = products.marked(customers.marked(star.sales))
+    slice_number = slice_of(place, boundaries)
+    lines = materialize(marked.groupBy(slice_number.alias("slice"), customers.marker, products.marker).count())
+    facts = products.multiplied(customers.multiplied(lines, ["count"]), ["count"])
+    counted = dict(facts.groupBy("slice").sum("count").collect())
+    sizes = [counted.get(number, 0) for number in range(len(boundaries) + 1)]
+    return number_in_slices(star.facts(), _EXPORT_ORDER, "sales_key", slice_number, sizes)

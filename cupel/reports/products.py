@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero, total
+from cupel.operators.fanout import Repeats
 from cupel.operators.itemsets import Baskets
 from cupel.operators.joins import attach
 from cupel.operators.ordering import running_total
@@ -72,10 +73,15 @@ def category_rollup(star: Star) -> DataFrame:
     depth = len(levels) - F.bit_count(F.grouping_id())
     parent = [F.when(F.col("depth") > position, F.col(level)) for position, level in enumerate(levels, start=1)]
     parent_sales = F.sum("total_sales").over(Window.partitionBy("depth", *parent))
+
+    customer, product = star.links
+    repeats = Repeats.of(star.customers, customer)
+    per_product = repeats.marked(star.sales).groupBy(product, repeats.marker)
+    sold = materialize(per_product.agg(*(figure.alias(name) for name, figure in figures.items())))
     return (
-        star.facts(*levels, "quantity", "sales_amount")
+        balanced_join(repeats.multiplied(sold, figures), star.products.select(product, *levels), product, "left")
         .groupBy(*levels)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(*(F.sum(name).alias(name) for name in figures))
         .rollup(*levels)
         .agg(depth.alias("depth"), *(total(name).alias(name) for name in figures))
         .select("depth", *levels, *figures)
@@ -156,7 +162,7 @@ def product_daily_trend(lines: DataFrame, today: date) -> DataFrame:
 
 def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence both ways and lift."""
-    baskets = Baskets.of(lines, "order_number", "product_number")
+    baskets = Baskets.of(lines, "order_number", "product_number", min_support=min_orders)
     pairs, orders = concurrently(
         lines.sparkSession,
         lambda: materialize(baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")),
@@ -175,7 +181,7 @@ def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def frequent_product_sets(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """All sets of two or more products that at least ``min_orders`` orders contain, as candidates for bundles."""
-    sets = Baskets.of(lines, "order_number", "product_number").frequent_sets(min_orders)
+    sets = Baskets.of(lines, "order_number", "product_number", min_support=min_orders).frequent_sets(min_orders)
     return sets.select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),

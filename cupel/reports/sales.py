@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
 from cupel.operators.aggregates import fill_calendar
+from cupel.operators.fanout import Repeats
 from cupel.operators.ordering import running_total
 from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join
 from cupel.plans.gold import Star, ordered_by
 from cupel.plans.silver import EARLIEST_SALE
 from cupel.reports.customers import customer_countries
+from cupel.sources.scratch import materialize
 
 _KPIS = (
     "total_sales",
@@ -31,28 +33,53 @@ _KPIS = (
 
 
 def business_kpis(star: Star, today: date) -> DataFrame:
-    """One row of headline figures: sales, units, orders, customers and products."""
+    """One row of headline figures: sales, units, orders, customers and products.
+
+    One scan reduces the lines to their distinct orders, customers and products, with the sums
+    riding on the products. Only those meet the dimensions.
+    """
+    customer, product = star.links
+    repeats = Repeats.of(star.customers, customer)
     believable = F.when(F.col("order_date").between(EARLIEST_SALE, today), F.col("order_date"))
-    facts = star.facts(
-        "order_number", "customer_id", "product_number", "order_date", "sales_amount", "quantity", "price"
+    sums = {
+        "total_sales": F.sum("sales_amount"),
+        "total_quantity": F.sum("quantity"),
+        "price_sum": F.sum(F.col("price").cast("double")),
+        "price_count": F.count("price"),
+    }
+    figures = {**sums, "first_order_date": F.min(believable), "last_order_date": F.max(believable)}
+    sets = [["order_number"], [customer], [product, repeats.marker]]
+    orders = Observation()
+    reduced = materialize(
+        repeats.marked(star.sales)
+        .groupingSets(sets, "order_number", customer, product, repeats.marker)
+        .agg(*(F.when(F.grouping(product) == 0, figure).alias(name) for name, figure in figures.items()))
+        .observe(orders, F.count("order_number").alias("count"))
+        .where("order_number IS NULL")
     )
+    sold = balanced_join(repeats.multiplied(reduced, sums), star.products.select(product), product, "left")
     parts = [
-        facts.agg(
-            total("sales_amount").alias("total_sales"),
-            total("quantity").alias("total_quantity"),
-            F.avg("price").alias("average_price"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_id").alias("buying_customers"),
-            F.count_distinct("product_number").alias("sold_products"),
-            F.min(believable).alias("first_order_date"),
-            F.max(believable).alias("last_order_date"),
+        sold.agg(
+            total("total_sales").alias("total_sales"),
+            total("total_quantity").alias("total_quantity"),
+            F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("average_price"),
+            F.lit(orders.get["count"]).cast("bigint").alias("order_count"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
         ),
-        star.customers.agg(F.count_distinct("customer_id").alias("customer_count")),
-        star.products.agg(F.count_distinct("product_number").alias("product_count")),
+        _reached(star.customers, "customer_id", reduced, customer).toDF("customer_count", "buying_customers"),
+        _reached(star.products, "product_number", reduced, product).toDF("product_count", "sold_products"),
     ]
     return union_all(parts).agg(*(F.max(name).alias(name) for name in _KPIS))
 
 
+def _reached(dimension: DataFrame, natural_key: str, sales: DataFrame, link: str) -> DataFrame:
+    """How many natural keys a dimension has, and to how many of them the sales refer."""
+    marked = dimension.join(sales.select(link, F.lit(True).alias("is_sold")).distinct(), link, "left")
+    keys = marked.where(F.isnotnull(natural_key)).groupBy(natural_key).agg(F.max("is_sold").alias("is_sold"))
+    return keys.agg(F.count("*"), F.count("is_sold"))
+
+
 def monthly_sales_trend(lines: DataFrame, today: date) -> DataFrame:
     """Orders, buyers, new buyers and sales of every month, with year-to-date sales and growth on the year."""
     dated = ordered_by(lines, today).withColumn("order_month", F.trunc("order_date", "month"))
