@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cupel.incremental import layer
-from cupel.plans import bronze, gold, publish, refresh, silver
+from cupel.incremental import layer, star
+from cupel.plans import bronze, gold, load_log, publish, refresh, silver
 from cupel.plans.audit import LOAD_AUDIT
-from cupel.quality import star_checks, suite, summary
+from cupel.quality import history, star_checks, suite, summary
 from cupel.quality.checks import CHECKS
 from cupel.quality.kinds import EMPTY
 from cupel.reports import customers, products, sales
@@ -40,6 +40,11 @@ class Run:
     def today(self) -> date:
         return self.as_of.date()
 
+    @property
+    def listed_session(self) -> SparkSession:
+        refresh.list_in_catalog(self.warehouse)
+        return self.warehouse.spark
+
     @property
     def delivery(self) -> Delivery:
         return Delivery.from_folder(self.warehouse.spark, self.options.source)
@@ -54,12 +59,15 @@ class Run:
 
     @property
     def star(self) -> gold.Star:
-        return publish.read_gold(self.warehouse)
+        follows_merges = self.options.merged and star.is_kept(self.warehouse)
+        return star.read_star(self.warehouse) if follows_merges else publish.read_gold(self.warehouse)
 
 
 REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "audit": lambda run: run.warehouse.read(LOAD_AUDIT).orderBy("started_at", ascending=False),
     "quarantine": lambda run: run.warehouse.read(bronze.QUARANTINED_LINES),
+    "loads": lambda run: load_log.load_volumes(run.listed_session, run.options.prefix),
+    "quality-history": lambda run: history.finding_changes(run.warehouse),
     "row-counts": lambda run: summary.row_count_summary(run.silver),
     "quality": lambda run: summary.quality_summary(run.silver, run.as_of),
     "integrity": lambda run: star_checks.gold_integrity(run.star),
@@ -119,6 +127,17 @@ def _merge(run: Run) -> DataFrame:
     return summary.row_count_summary(layer.merged_silver(run.warehouse), [CUSTOMERS, PRODUCTS, SALES])
 
 
+def _increment(run: Run) -> DataFrame:
+    """Like merge, and carry the extract on into a stored star that keeps its keys."""
+    extract = read_extracts(run.warehouse.spark, run.options.folder)
+    if run.options.full:
+        layer.store_crm(run.warehouse, extract, run.options.label)
+        star.store_star(run.warehouse)
+    else:
+        star.apply_increment(run.warehouse, extract, run.options.label)
+    return summary.row_count_summary(layer.merged_silver(run.warehouse), [CUSTOMERS, PRODUCTS, SALES])
+
+
 def _stream(run: Run) -> DataFrame:
     """Start or resume a streaming job on the Parquet files that land in a folder."""
     job = JOBS[run.options.job]
@@ -130,12 +149,12 @@ def _stream(run: Run) -> DataFrame:
 
 def _check(run: Run) -> DataFrame:
     """Run all checks on silver. Exits with 1 if one that must find nothing finds rows."""
-    return suite.run_checks(run.warehouse, run.silver, run.as_of)
+    return suite.run_checks(run.warehouse, run.silver if run.options.merged else None, run.as_of, run.options.keep)
 
 
 def _findings(run: Run) -> DataFrame:
-    """Run one check and list its rows."""
-    return CHECKS[run.options.check].findings(run.silver, run.as_of)
+    """List the rows that one check found in the last run, or in a kept one."""
+    return suite.stored_findings(run.warehouse, run.options.check, run.options.load)
 
 
 def _report(run: Run) -> DataFrame:
@@ -144,9 +163,8 @@ def _report(run: Run) -> DataFrame:
 
 
 def _sql(run: Run) -> DataFrame:
-    """Run Spark SQL on the bronze, silver, quality and gold namespaces."""
-    refresh.list_in_catalog(run.warehouse)
-    return run.warehouse.spark.sql(run.options.statement)
+    """Run Spark SQL on the layers, the findings, the load log and the quarantine."""
+    return run.listed_session.sql(run.options.statement)
 
 
 _ARGUMENTS = {
@@ -166,7 +184,9 @@ _ARGUMENTS = {
     "--recreate": {"action": "store_true", "help": "redefine and empty existing tables first"},
     "--resume": {"action": "store_true", "help": "continue the last load where it stopped"},
     "--full": {"action": "store_true", "help": "the extract is complete; start the merged tables afresh from it"},
-    "--merged": {"action": "store_true", "help": "take the merged CRM tables as silver"},
+    "--merged": {"action": "store_true", "help": "take the merged CRM tables as silver, and their star as gold"},
+    "--keep": {"action": "store_true", "help": "keep the findings under this run's time when later runs come"},
+    "--load": {"type": datetime.fromisoformat, "help": "the time of a kept run"},
     "--interval": {"help": "keep running at this pace, such as '1 minute'; otherwise stop when caught up"},
 }
 _COMMON = ("--warehouse", "--prefix", "--master", "--as-of", "--output")
@@ -177,9 +197,10 @@ _COMMANDS = {
     "silver": (_silver, "--strict", "--resume"),
     "gold": (_gold, "--merged"),
     "merge": (_merge, "folder", "label", "--full"),
+    "increment": (_increment, "folder", "label", "--full"),
     "stream": (_stream, "job", "folder", "--interval", "--merged"),
-    "check": (_check, "--merged"),
-    "findings": (_findings, "check", "--merged"),
+    "check": (_check, "--merged", "--keep"),
+    "findings": (_findings, "check", "--load"),
     "report": (_report, "name", "--merged"),
     "sql": (_sql, "statement"),
 }

@@ -1,45 +1,31 @@
-"""Exact-size random samples that depend on the rows alone, not on their order or partitioning."""
+"""Exact-size random samples that are the same on every run."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import balanced_join
 from cupel.operators.versions import top_per_group
-from cupel.sources.scratch import materialize
 
 
-def stratified_sample(frame: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(frame: DataFrame, stratum: str, place: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all of a smaller one, each row being equally likely.
 
-    Adds ``sample_no``, from 1 within the stratum, and ``stratum_rows``.
+    ``place`` is a column that tells even identical rows apart, such as their file and position in it.
+    It is replaced by ``sample_no``, from 1 within the stratum, and ``stratum_rows``. Strata must be
+    few and bounded in number, like years, as one row for each is broadcast.
 
-    Think of every row as waiting a random, exponentially distributed time; the first to arrive
-    are drawn. Times come from a hash of the row, so only fingerprints are shuffled. Identical
-    rows cannot be told apart, but need not be: of ``n`` copies the first arrives after a wait
-    with rate ``n``, the next after a further wait with rate ``n - 1``, and so on.
+    Each row gets a ticket from its hash, and the lowest tickets are drawn. Given the stratum's size,
+    tickets that are too high to have a chance of 1e-20 are dropped before anything is sorted.
     """
-    rows = frame.withColumn("_print", F.xxhash64(F.lit(seed), *frame.columns, *map(F.isnull, frame.columns)))
-    copies = rows.groupBy(stratum, "_print").agg(F.count("*").alias("_copies"))
-    contenders = top_per_group(copies, [stratum], [_wait(F.lit(0)), "_print"], size, "_rank")
-
-    earlier_copies = Window.partitionBy(stratum, "_print").orderBy("_copy")
-    arrivals = contenders.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)).cast("int") - 1))
-    ).withColumn("_arrival", F.sum(_wait(F.col("_copy"))).over(earlier_copies))
-    drawn = top_per_group(arrivals, [stratum], ["_arrival", "_print", "_copy"], size, "sample_no")
     sizes = frame.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("stratum_rows"))
-    tickets = materialize(
-        drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).select("_print", "sample_no", "stratum_rows")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *frame.columns), 11) / float(1 << 53)
+    contenders = (
+        frame.withColumn("_ticket", ticket)
+        .join(F.broadcast(sizes), F.col(stratum).eqNullSafe(F.col("_stratum")))
+        .where(F.col("_ticket") * F.col("stratum_rows") < size + 10 * math.sqrt(size) + 100)
     )
-
-    chosen = balanced_join(rows, tickets.select("_print"), "_print", "left_semi").dropDuplicates(["_print"])
-    others = [name for name in frame.columns if name != stratum]
-    return chosen.join(tickets, "_print").select(stratum, "sample_no", "stratum_rows", *others)
-
-
-def _wait(copy: Column) -> Column:
-    """The time between the arrival of ``copy`` copies of a row and that of the next."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_print", copy), 11) + 1) / float(1 << 53)
-    return -F.log(uniform) / (F.col("_copies") - copy)
+    drawn = top_per_group(contenders, [stratum], ["_ticket", place], size, "sample_no")
+    return drawn.select(stratum, "sample_no", "stratum_rows", *frame.drop(stratum, place).columns)

@@ -11,7 +11,7 @@ from cupel.plans.audit import LOAD_AUDIT, Step, load_audit
 from cupel.plans.bronze import QUARANTINED_LINES, load_bronze, read_bronze
 from cupel.plans.publish import GOLD_TABLES, is_published, publish_gold, read_gold
 from cupel.plans.silver import load_silver, read_silver
-from cupel.quality.suite import FINDINGS
+from cupel.quality.suite import FINDINGS, REVIEWS, kept_loads, kept_table
 from cupel.quality.summary import QUALITY_SUMMARY, quality_summary
 from cupel.schemas import FEEDS
 from cupel.session import concurrently
@@ -23,6 +23,7 @@ LAYER_TABLES = (
     *(feed.silver for feed in FEEDS),
     *GOLD_TABLES,
     *FINDINGS.values(),
+    *REVIEWS.values(),
     QUALITY_SUMMARY,
 )
 
@@ -34,8 +35,10 @@ def create_tables(warehouse: Warehouse, recreate: bool = False) -> None:
 
 
 def list_in_catalog(warehouse: Warehouse) -> None:
-    """Name the stored layers and the gold views in a catalog that lacks them, changing no table."""
-    stored = filter(warehouse.holds, LAYER_TABLES)
+    """Name the stored layers, logs, findings and gold views in a catalog that lacks them, changing no table."""
+    results = (*FINDINGS.values(), *REVIEWS.values())
+    kept = (kept_table(table, load) for load in kept_loads(warehouse) for table in results)
+    stored = filter(warehouse.holds, (*LAYER_TABLES, LOAD_AUDIT, QUARANTINED_LINES, *kept))
     warehouse.create(*(table for table in stored if not warehouse.catalog.lists(table.name)))
     if is_published(warehouse):
         read_gold(warehouse)
@@ -60,7 +63,7 @@ def refresh_warehouse(
         create_tables(warehouse, recreate=True)
     audits = [
         load_bronze(warehouse, delivery, strict=strict),
-        load_silver(warehouse, read_bronze(warehouse), as_of, strict=strict),
+        load_silver(warehouse, read_bronze(warehouse), as_of, strict=strict, label=delivery.label),
     ]
     silver = read_silver(warehouse)
     summarize = Step.writing(warehouse, QUALITY_SUMMARY, lambda: quality_summary(silver, as_of))

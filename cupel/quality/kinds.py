@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import flag_orphans, orphans
-from cupel.operators.relational import distinct_values, duplicate_keys
-from cupel.schemas import Feed, Layer
+from cupel.operators.relational import distinct_values, drop_null_keys, duplicate_keys, stamp_load_time
+from cupel.schemas import LOAD_STAMP, Feed, Layer
 
 # What a check's result should be: no rows; no rows unless the business accepts them; or rows to read.
 EMPTY, ADVISORY, REVIEW = "empty", "advisory", "review"
@@ -65,15 +65,17 @@ class Rule(RowCheck):
 
 @dataclass(frozen=True)
 class Exists(RowCheck):
-    """Rows whose key is null or missing from a parent table."""
+    """Rows whose key is null or missing from a parent table. Knowing the ``used_keys`` spares a scan."""
 
     key: str
     parent: Feed
     parent_key: str
+    used_keys: DataFrame | None = field(default=None, kw_only=True, compare=False)
 
     def flagged(self, rows: DataFrame, layer: Layer, as_of: datetime) -> tuple[DataFrame, Column]:
         flag = f"_no_{self.parent_key}"
-        return flag_orphans(rows, self.key, layer[self.parent], self.parent_key, flag, layer[self.feed]), F.col(flag)
+        keys = layer[self.feed] if self.used_keys is None else self.used_keys
+        return flag_orphans(rows, self.key, layer[self.parent], self.parent_key, flag, keys), F.col(flag)
 
     def findings(self, layer: Layer, as_of: datetime) -> DataFrame:
         return orphans(layer[self.feed], self.key, layer[self.parent], self.parent_key).select(*self.shown())
@@ -89,6 +91,11 @@ class Unique(Check):
     def findings(self, layer: Layer, as_of: datetime) -> DataFrame:
         return duplicate_keys(layer[self.feed], self.keys, self.skip_null)
 
+    def from_counts(self, counts: DataFrame) -> DataFrame:
+        """The same rows, given a ``count`` for at least all repeated keys."""
+        keyed = drop_null_keys(counts, self.keys) if self.skip_null else counts
+        return keyed.where("count > 1").withColumnRenamed("count", "duplicate_count")
+
 
 @dataclass(frozen=True)
 class ValueList(Check):
@@ -103,12 +110,12 @@ class ValueList(Check):
 
 @dataclass(frozen=True)
 class WholeTable(Check):
-    """Every row of the table."""
+    """Every row of the table, with the stamp of its load."""
 
     expectation: str = field(default=REVIEW, kw_only=True)
 
     def findings(self, layer: Layer, as_of: datetime) -> DataFrame:
-        return layer[self.feed]
+        return stamp_load_time(layer[self.feed], as_of, LOAD_STAMP)
 
 
 @dataclass(frozen=True)

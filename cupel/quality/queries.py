@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.sampling import stratified_sample
 from cupel.plans import gold, publish
+from cupel.plans.bronze import load_bronze, read_bronze
 from cupel.plans.queries import both_layers, silver_layer
-from cupel.quality import gate, listings, profiling, reconciliation, star_checks, suite, summary
+from cupel.plans.silver import clean_sales, load_silver
+from cupel.quality import gate, history, listings, profiling, reconciliation, star_checks, suite, summary
 from cupel.quality.checks import CHECKS, checks_of
 from cupel.quality.kinds import Rule, violations
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
-from cupel.session import concurrently
+from cupel.schemas import CATEGORIES, DEMOGRAPHICS, FEEDS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES
+from cupel.sources.archive import ArchivedDelivery, delivery_dates
 from cupel.sources.extracts import AS_OF, read_extracts, read_line_archive
-from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 REVIEW_SAMPLE_SIZE = 200
@@ -22,13 +25,19 @@ REVIEW_SAMPLE_SIZE = 200
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 49 checks on silver, keep their findings, and report the outcome of each."""
-    silver = silver_layer(spark, data_dir)
-    # Many checks read these two tables, and cleaning them takes a shuffle.
-    customers, products = concurrently(
-        spark, lambda: materialize(silver[CUSTOMERS]), lambda: materialize(silver[PRODUCTS])
-    )
-    silver = silver.replacing({CUSTOMERS: customers, PRODUCTS: products})
-    return suite.run_checks(Warehouse.temporary(spark), silver, AS_OF)
+    return suite.run_checks(Warehouse.temporary(spark), silver_layer(spark, data_dir), AS_OF)
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and check each archived delivery on the day after it, and count each check's new and gone findings."""
+    archive = read_line_archive(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    for day in delivery_dates(archive):
+        as_of = datetime.combine(day + timedelta(days=1), time.min)
+        load_bronze(warehouse, ArchivedDelivery(archive, day), strict=False)
+        load_silver(warehouse, read_bronze(warehouse), as_of, label=str(day))
+        suite.run_checks(warehouse, None, as_of, keep=True)
+    return history.finding_changes(warehouse).select(F.date_sub(F.to_date(LOAD_STAMP), 1).alias("delivery_date"), "*")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,8 @@ def dq_customer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions with a missing id or start, a bad cost or line or reversed dates, before and after cleaning."""
-    return listings.broken_rules(PRODUCTS, *both_layers(spark, data_dir), AS_OF).drop("prd_nm", "cat_id")
+    broken = listings.broken_rules(PRODUCTS, *both_layers(spark, data_dir), AS_OF)
+    return broken.drop(*history.UNCHECKED_PRODUCT_COLUMNS)
 
 
 def dq_demographics_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +107,8 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and amounts per year in bronze, silver and gold, side by side."""
     bronze, silver = both_layers(spark, data_dir)
-    return reconciliation.layer_reconciliation(bronze, silver, gold.build_star(silver, numbered=False))
+    star = gold.build_star(silver, numbered=False)
+    return reconciliation.layer_reconciliation(bronze[SALES], star.customers, star.products)
 
 
 def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +165,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of cleaned order lines per year, small enough to read by eye."""
-    sales = silver_layer(spark, data_dir)[SALES].withColumn("order_year", F.year("sls_order_dt"))
-    return stratified_sample(sales, "order_year", REVIEW_SAMPLE_SIZE)
+    raw = read_extracts(spark, data_dir)[SALES]
+    placed = raw.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    sales = clean_sales(placed).result("place").withColumn("order_year", F.year("sls_order_dt"))
+    return stratified_sample(sales, "order_year", "place", REVIEW_SAMPLE_SIZE)

@@ -7,40 +7,64 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.cleanse import parse_int_date
 from cupel.functions.measures import or_zero, total
 from cupel.functions.text import is_one_of
 from cupel.operators.relational import drop_null_keys, duplicate_keys, union_all
 from cupel.operators.skew import balanced_join
-from cupel.plans.gold import Star
-from cupel.plans.silver import SALES_DATES, Cleaning, clean
+from cupel.plans.gold import SALES_NAMES, Star
+from cupel.plans.silver import SALES_DATES, Cleaning, clean, clean_sales
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Layer
 from cupel.sources.archive import delivery_dates, is_skipped, of_known_feeds, parse_mixed_lines
+from cupel.sources.scratch import materialize
 
 # Cleaning gives these product columns another form in every row but repairs nothing in them.
 _RESHAPED = ("cat_id", "prd_key", "prd_start_dt")
-
-
-def layer_reconciliation(bronze: Layer, silver: Layer, star: Star) -> DataFrame:
-    """Per order year, the sales rows and amounts of each layer, and the fact rows without a dimension row."""
-
-    def yearly(sales: DataFrame, order_date: Column | str, **figures: Column) -> DataFrame:
-        years = sales.groupBy(F.year(order_date).alias("order_year"))
-        return years.agg(*(figure.alias(name) for name, figure in figures.items()))
-
-    raw_date = parse_int_date(F.col("sls_order_dt"))
-    raw = yearly(bronze[SALES], raw_date, bronze_rows=F.count("*"), bronze_amount=F.sum("sls_sales"))
-    cleaned = yearly(silver[SALES], "sls_order_dt", silver_amount=F.sum("sls_sales"))
-    modelled = yearly(
-        star.facts("order_date", "sales_amount", "customer_id", "product_number"),
-        "order_date",
-        gold_rows=F.count("*"),
-        gold_amount=F.sum("sales_amount"),
-        no_customer_rows=F.count_if(F.isnull("customer_id")),
-        no_product_rows=F.count_if(F.isnull("product_number")),
+_RECONCILED = (
+    "bronze_rows",
+    "bronze_amount",
+    "silver_amount",
+    "gold_rows",
+    "gold_amount",
+    "no_customer_rows",
+    "no_product_rows",
+)
+
+
+def layer_reconciliation(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order year, the sales rows and amounts of each layer, and the fact rows without a dimension row.
+
+    One scan sums the lines, raw and cleaned, per year and customer and per year and product. Either
+    sum keeps the other dimension's repeated keys apart, so that it can be multiplied as in the fact.
+    """
+    lines = clean_sales(raw_sales.withColumn("raw_amount", F.col("sls_sales"))).result("raw_amount")
+    lines = lines.withColumnsRenamed(SALES_NAMES).withColumn("order_year", F.year("order_date"))
+    by_customer, by_product = Star(customers, products, lines).repeats()
+    sets = [["order_year", "customer_id", by_product.marker], ["order_year", "product_number", by_customer.marker]]
+    sums = materialize(
+        by_product.marked(by_customer.marked(lines))
+        .groupingSets(sets, *sets[0], *sets[1][1:])
+        .agg(
+            (F.grouping("customer_id") == 0).alias("is_per_customer"),
+            F.count("*").alias("rows"),
+            F.sum("raw_amount").alias("raw_amount"),
+            F.sum("sales_amount").alias("amount"),
+        )
+    )
+    per_customer, per_product = sums.where("is_per_customer"), sums.where("NOT is_per_customer")
+    known_products = products.select("product_number", F.lit(True).alias("is_known"))
+    sold = by_customer.multiplied(per_product, ["rows", "amount"])
+    facts = balanced_join(sold, known_products, "product_number", "left")
+    bought = by_product.multiplied(per_customer, ["rows"])
+    unknown = balanced_join(bought, customers.select("customer_id"), "customer_id", "left_anti")
+    stacked = union_all(
+        part.selectExpr("order_year", *figures)
+        for part, *figures in (
+            (per_product, "rows bronze_rows", "raw_amount bronze_amount", "amount silver_amount"),
+            (facts, "rows gold_rows", "amount gold_amount", "if(is_known, 0, rows) no_product_rows"),
+            (unknown, "rows no_customer_rows"),
+        )
     )
-    stacked = union_all([raw, cleaned, modelled])
-    return stacked.groupBy("order_year").agg(*(total(name).alias(name) for name in stacked.columns[1:]))
+    return stacked.groupBy("order_year").agg(*(total(name).alias(name) for name in _RECONCILED))
 
 
 def cleansing_impact(bronze: Layer, as_of: datetime) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_categories
+SELECT * FROM silver_categories

@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_customers
+SELECT * FROM silver_customers

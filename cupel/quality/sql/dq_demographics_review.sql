@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_demographics
+SELECT * FROM silver_demographics

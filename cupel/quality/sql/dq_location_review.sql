@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_locations
+SELECT * FROM silver_locations

@@ -1 +1 @@
-SELECT * FROM dq_product_review WHERE prd_id IS NULL
+SELECT * EXCLUDE (dwh_create_date) FROM silver_products WHERE prd_id IS NULL

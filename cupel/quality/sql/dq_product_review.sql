@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_products
+SELECT * FROM silver_products

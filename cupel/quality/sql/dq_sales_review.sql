@@ -1 +1 @@
-SELECT * EXCLUDE (dwh_create_date) FROM silver_sales
+SELECT * FROM silver_sales

@@ -1,7 +1,14 @@
-"""Running all checks as one job and keeping what they find."""
+"""Running all checks as one job and keeping what they find.
+
+Each table is scanned twice. The first scan counts its rows by every key that a check asks about,
+which answers the checks for repeats and value lists and finds the missing references. The second
+evaluates all checks on single rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -9,69 +16,134 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero
-from cupel.operators.relational import union_all
+from cupel.operators.relational import stamp_load_time, union_all
 from cupel.quality.checks import CHECKS, checks_of
-from cupel.quality.kinds import REVIEW, Check, RowCheck, WholeTable, violations
-from cupel.schemas import FEEDS, Feed, Layer, Table
+from cupel.quality.kinds import REVIEW, Custom, Exists, RowCheck, Unique, ValueList, WholeTable, violations
+from cupel.schemas import FEEDS, LOAD_STAMP, Feed, Layer, Table
 from cupel.session import concurrently, local_frame
-from cupel.sources.catalog import publish_view
+from cupel.sources.scratch import materialize_observed
 from cupel.sources.warehouse import Change, Warehouse
 
-# Per silver table, every result row of every check on it, as a JSON object.
-FINDINGS = {feed: Table(f"quality.{feed.name}_findings", {"check_id": "string", "finding": "string"}) for feed in FEEDS}
+# Per silver table, the result rows of the last run's checks on it, each as a JSON object.
+_FINDING = {"check_id": "string", "finding": "string", LOAD_STAMP: "timestamp_ntz"}
+FINDINGS = {feed: Table(f"quality.{feed.name}_findings", _FINDING) for feed in FEEDS}
+# The result of each whole-table check: a second name for the very files that were checked.
+REVIEWS = {feed: Table(f"quality.{feed.name}_review", feed.silver.columns) for feed in FEEDS}
+
+_KEPT_LOADS = "quality:kept_loads"
 
 
-def run_checks(warehouse: Warehouse, silver: Layer, as_of: datetime) -> DataFrame:
+def run_checks(warehouse: Warehouse, silver: Layer | None, as_of: datetime, keep: bool = False) -> DataFrame:
     """Store the findings of all checks, and return each check's number of rows and whether it passed.
 
-    The row checks of a table share one pass over it. Checks that return a whole table are not
-    copied; each becomes a session view named after the check. Findings never stop the run.
+    Without ``silver`` the warehouse's own silver tables are checked; any other layer is stored first.
+    With ``keep`` the findings also stay available under ``as_of`` after later runs. They never stop the run.
     """
 
-    def stage(feed: Feed) -> Change:
-        return warehouse.stage(FINDINGS[feed], _findings(silver, feed, as_of))
+    def checked_table(feed: Feed) -> Change:
+        if silver is None:
+            warehouse.require(feed.silver)
+            return Change(REVIEWS[feed], tuple(warehouse.folders(feed.silver)), 0)
+        return warehouse.stage(REVIEWS[feed], stamp_load_time(silver[feed], as_of, LOAD_STAMP))
 
-    warehouse.commit(*concurrently(warehouse.spark, *(partial(stage, feed) for feed in FEEDS)))
+    def for_all_feeds(action: Callable) -> dict:
+        return dict(zip(FEEDS, concurrently(warehouse.spark, *(partial(action, feed) for feed in FEEDS))))
 
-    results = [warehouse.read(table).select("check_id") for table in FINDINGS.values()]
-    for check in checks_of(WholeTable):
-        view = publish_view(check.findings(silver, as_of), warehouse.catalog.name(check.name))
-        results.append(view.select(F.lit(check.id).alias("check_id")))
-    declared = local_frame(
-        warehouse.spark,
-        [{"check_id": check.id, "expectation": check.expectation} for check in CHECKS.values()],
-        "check_id string, expectation string",
-    )
-    return (
-        declared.join(F.broadcast(union_all(results).groupBy("check_id").count()), "check_id", "left")
-        .select("check_id", "expectation", or_zero("count").alias("result_rows"))
-        .withColumn("passed", F.when(F.col("expectation") != REVIEW, F.col("result_rows") == 0))
-    )
+    reviews = for_all_feeds(checked_table)
+    stored = Layer(lambda feed: warehouse.read(REVIEWS[feed], reviews[feed].folders).drop(LOAD_STAMP))
+    checked = for_all_feeds(partial(_stage_findings, warehouse, stored, as_of))
+    changes, marks = [*reviews.values(), *(change for change, _ in checked.values())], {}
+    if keep:
+        changes += [replace(change, table=kept_table(change.table, as_of)) for change in changes]
+        marks[_KEPT_LOADS] = sorted({*warehouse.mark(_KEPT_LOADS, []), as_of.isoformat()})
+    warehouse.commit(*changes, marks=marks)
+    return _outcomes(warehouse, {feed: rows for feed, (_, rows) in checked.items()})
+
+
+def kept_loads(warehouse: Warehouse) -> list[datetime]:
+    """The times of the loads whose findings are kept, oldest first."""
+    return [datetime.fromisoformat(stamp) for stamp in warehouse.mark(_KEPT_LOADS, [])]
+
+
+def kept_table(table: Table, load: datetime | None) -> Table:
+    """One of the ``FINDINGS`` or ``REVIEWS`` tables as it was kept for a load, or without one the last run's."""
+    if load is None:
+        return table
+    return replace(table, name=f"quality_history.{table.name.partition('.')[2]}_{load:%Y%m%d_%H%M%S_%f}")
 
 
-def stored_findings(warehouse: Warehouse, check_id: str) -> DataFrame:
-    """What the last run of the suite found for one check, one JSON object per row."""
+def stored_findings(warehouse: Warehouse, check_id: str, load: datetime | None = None) -> DataFrame:
+    """The rows that one check found in the last run or a kept ``load``, with their load stamp."""
     check = CHECKS[check_id]
     if isinstance(check, WholeTable):
-        return warehouse.spark.table(warehouse.catalog.name(check.name)).select(_as_json("*").alias("finding"))
-    return warehouse.read(FINDINGS[check.feed]).where(F.col("check_id") == check_id).select("finding")
+        return warehouse.require(kept_table(REVIEWS[check.feed], load))
+    no_rows = Layer(lambda feed: local_frame(warehouse.spark, [], feed.silver.schema).drop(LOAD_STAMP))
+    row = F.from_json("finding", check.findings(no_rows, datetime.now()).schema)
+    found = warehouse.require(kept_table(FINDINGS[check.feed], load)).where(F.col("check_id") == check_id)
+    return found.select(row.alias("row"), LOAD_STAMP).select("row.*", LOAD_STAMP)
 
 
-def _findings(silver: Layer, feed: Feed, as_of: datetime) -> DataFrame:
-    separate = (
-        check.findings(silver, as_of).select(F.lit(check.id).alias("check_id"), _as_json("*").alias("finding"))
-        for check in checks_of(Check, feed)
-        if not isinstance(check, RowCheck | WholeTable)
-    )
-    return union_all([_row_findings(silver, feed, as_of), *separate])
+def as_json(*columns: Column | str) -> Column:
+    """The columns as one JSON object, with nulls spelled out."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def _row_findings(silver: Layer, feed: Feed, as_of: datetime) -> DataFrame:
-    checks = checks_of(RowCheck, feed)
-    abridged = (F.when(F.col("check_id") == check.id, _as_json(*check.shown())) for check in checks if check.shows)
-    finding = F.coalesce(*abridged, _as_json(*feed.cleaned_types))
-    return violations(silver, checks, as_of).select("check_id", finding.alias("finding"))
+def _stage_findings(warehouse: Warehouse, silver: Layer, as_of: datetime, feed: Feed) -> tuple[Change, int]:
+    """The findings on one table, and its number of rows."""
+    counted, table_rows = _count_by_keys(silver[feed], feed)
+    results = {
+        **{check.id: check.from_counts(counted(*check.keys)) for check in checks_of(Unique, feed)},
+        **{check.id: counted(check.column).drop("count") for check in checks_of(ValueList, feed)},
+        **{check.id: check.findings(silver, as_of) for check in checks_of(Custom, feed)},
+    }
+    findings = [rows.select(F.lit(check_id), as_json("*")) for check_id, rows in results.items()]
 
+    row_checks = [
+        replace(check, used_keys=counted(check.key)) if isinstance(check, Exists) else check
+        for check in checks_of(RowCheck, feed)
+    ]
+    abridged = (F.when(F.col("check_id") == check.id, as_json(*check.shown())) for check in row_checks if check.shows)
+    finding = F.coalesce(*abridged, as_json(*feed.cleaned_types))
+    findings.append(violations(silver, row_checks, as_of).select("check_id", finding))
+    stacked = union_all(rows.toDF("check_id", "finding") for rows in findings)
+    return warehouse.stage(FINDINGS[feed], stamp_load_time(stacked, as_of, LOAD_STAMP)), table_rows
 
-def _as_json(*columns: Column | str) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+def _count_by_keys(rows: DataFrame, feed: Feed) -> tuple[Callable[..., DataFrame], int]:
+    """A function from key columns to their values with a ``count``, and the number of all rows.
+
+    Of keys that are only checked for repeats, only the repeated values are stored.
+    """
+    listed = [(), *((check.column,) for check in checks_of(ValueList, feed))]
+    listed += [(check.key,) for check in checks_of(Exists, feed)]
+    sets = list(dict.fromkeys([*listed, *(check.keys for check in checks_of(Unique, feed))]))
+    columns = list(dict.fromkeys(name for keys in sets for name in keys))
+
+    def number(keys: tuple[str, ...]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+
+    counts, table_rows = materialize_observed(
+        rows.groupingSets([list(keys) for keys in sets], *columns)
+        .agg(F.grouping_id().alias("key_set"), F.count("*").alias("count"))
+        .where((F.col("count") > 1) | F.col("key_set").isin([number(keys) for keys in listed])),
+        or_zero(F.max("count")),
+    )
+    return lambda *keys: counts.where(F.col("key_set") == number(keys)).select(*keys, "count"), table_rows
+
+
+def _outcomes(warehouse: Warehouse, table_rows: dict[Feed, int]) -> DataFrame:
+    declared = [
+        {
+            "check_id": check.id,
+            "expectation": check.expectation,
+            "known_rows": table_rows[check.feed] if isinstance(check, WholeTable) else 0,
+        }
+        for check in CHECKS.values()
+    ]
+    found = union_all(warehouse.read(table).select("check_id") for table in FINDINGS.values())
+    return (
+        local_frame(warehouse.spark, declared, "check_id string, expectation string, known_rows bigint")
+        .join(F.broadcast(found.groupBy("check_id").count()), "check_id", "left")
+        .select("check_id", "expectation", F.coalesce("count", "known_rows").alias("result_rows"))
+        .withColumn("passed", F.when(F.col("expectation") != REVIEW, F.col("result_rows") == 0))
+    )

@@ -49,6 +49,11 @@ def test_layers_are_loaded_checked_and_reported(shell, tmp_path):
     assert [row.sls_prd_key for row in shell.rows("findings", "3.1")] == ["P9"]
     assert shell.rows("report", "kpis")[0].total_sales == 24
     assert shell.rows("sql", f"SELECT sum(sales_amount) AS total FROM {shell.prefix}gold.fact_sales")[0].total == 24
+    assert sum(row.rows_written for row in shell.rows("report", "loads") if "bronze" in row.table_name) == 4
+
+    shell.status("increment", write_extracts(tmp_path / "full", crm_sales_details=[line("SO1", 5)]), "monday", "--full")
+    shell.status("increment", write_extracts(tmp_path / "later", crm_sales_details=[line("SO2", 8)]), "tuesday")
+    assert shell.rows("report", "kpis", "--merged")[0].total_sales == 13
 
 
 def test_merged_extracts_feed_the_reports(shell, tmp_path):

@@ -19,6 +19,7 @@ from cupel.plans.bronze import (
     read_bronze,
 )
 from cupel.plans.gold import build_star
+from cupel.plans.load_log import load_volumes
 from cupel.plans.publish import EXPORTED_FACT, export_star, publish_gold, read_gold
 from cupel.plans.queries import silver_layer
 from cupel.plans.refresh import list_in_catalog, refresh_warehouse
@@ -77,6 +78,36 @@ def test_files_are_read_by_position_whatever_their_header_and_line_ends(spark, s
     assert bag(read_feed(spark, [str(tmp_path)], LOCATIONS.bronze)) == bag(expected)
 
 
+@pytest.mark.parametrize("first_line", ["", " ", "\ufeff", "\ufeffCID,CNTRY", "K0,FR"])
+def test_the_first_line_is_skipped_whatever_it_holds(spark, settings, tmp_path, first_line):
+    """These settings would put all files into one task."""
+    settings("spark.sql.files.openCostInBytes", "1")
+    settings("spark.sql.files.minPartitionNum", "1")
+    settings("spark.sql.files.maxPartitionNum", "1")
+    text = f"{first_line}\nK1,US\nK2,DE\n".encode()
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_bytes(text)
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(text))
+    rows = read_feed(spark, [str(tmp_path)], LOCATIONS.bronze)
+    assert physical_plan(rows).count("FileScan") == 1 and "Exchange" not in physical_plan(rows)
+    assert bag(rows) == bag([("K1", "US"), ("K2", "DE")] * 6)
+
+
+@pytest.mark.parametrize("split_bytes", ["128MB", "100"])
+def test_another_session_can_trace_each_reject_to_its_file_and_line(spark, settings, warehouse, deliver, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    texts = ["x" * 250 if number % 13 == 0 else "" if number % 5 == 0 else f"K{number},US" for number in range(2, 90)]
+    deliveries = [deliver({LOCATIONS: texts}), deliver({LOCATIONS: texts[:12]})]
+    for delivery in deliveries:
+        load_bronze(warehouse, delivery, strict=False, feeds=[LOCATIONS])
+    other, files = spark.newSession(), [delivery.paths[LOCATIONS][0] for delivery in deliveries]
+    rejects = other.sql(f"SELECT file_path, line_no FROM {warehouse.catalog.prefix}quarantine.feed_lines")
+    assert bag(rejects) == bag([*((files[0], number) for number in range(13, 90, 13)), (files[1], 13)])
+    assert bag(load_volumes(other, warehouse.catalog.prefix).drop("batch", "table_name")) == bag(
+        [(72, 66, 6, None, files[0], 13, "field_count"), (10, 9, 1, -57, files[1], 13, "field_count")]
+    )
+
+
 def test_a_strict_read_fails_even_when_no_column_is_used(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("cid,bdate,gen\nK1,2023-02-30,M\n")
     with pytest.raises(PySparkException, match="bad_date"):
@@ -154,6 +185,7 @@ def test_refreshing_twice_equals_refreshing_once(warehouse, deliver, settings):
     list_in_catalog(with_empty_catalog)
     assert warehouse.spark.table("relisted_silver.crm_sales_details").first()[LOAD_STAMP] == datetime(2025, 1, 1)
     assert warehouse.spark.table("relisted_gold.fact_sales").count() == len(STAR)
+    assert warehouse.spark.table("relisted_audit.loads").where("step IS NOT NULL").count() == 32
 
 
 def test_the_gold_views_never_mix_two_runs(spark, warehouse, extracts):
@@ -183,3 +215,11 @@ def test_an_export_replaces_the_earlier_one_with_a_folder_per_year(spark, wareho
     exported = spark.table(warehouse.catalog.name(EXPORTED_FACT.name))
     assert {file.split("/")[-2] for file in exported.inputFiles()} == {"order_year=2022", "order_year=2023"}
     assert bag(exported) == bag(warehouse.read(EXPORTED_FACT))
+
+
+def test_an_export_is_numbered_although_one_order_holds_most_lines(spark, warehouse, extracts):
+    silver = silver_layer(spark, extracts)
+    sales = silver[SALES].withColumns({"sls_ord_num": F.lit("SO1"), "sls_order_dt": F.lit(date(2024, 1, 1))})
+    export_star(warehouse, build_star(silver.replacing({SALES: sales})))
+    keys = sorted(row.sales_key for row in warehouse.read(EXPORTED_FACT).select("sales_key").collect())
+    assert len(keys) >= sales.count() and keys == list(range(1, len(keys) + 1))

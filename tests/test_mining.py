@@ -15,14 +15,15 @@ from cupel.operators.graph import connected_components
 from cupel.operators.itemsets import Baskets
 from cupel.operators.sampling import stratified_sample
 from cupel.operators.similarity import similar_rows
-from tests.support import bag, edit_distance, frame
+from cupel.sources.scratch import scratch_path, scratch_scope
+from tests.support import bag, edit_distance, frame, rows_on_disk
 
 
 @pytest.mark.parametrize("block_size", [3, 256])
 def test_frequent_sets_are_exact_whichever_baskets_count_as_oversized(spark, block_size):
     chance = random.Random(5)
     baskets = {number: chance.sample("abcdefghijkl", chance.choice([1, 2, 3, 4, 6])) for number in range(40)}
-    baskets |= {96: "abcde", 97: "abcdek", 98: "abcdefl", 99: "abcdefghijkl"}
+    baskets |= {96: "abcde", 97: "abcdek", 98: "abcdefl", 99: "abcdefghijkl", 100: "ay", 101: "z"}
     lines = [(number, item) for number, items in baskets.items() for item in items]
     supports = Counter(
         subset for items in baskets.values() for size in range(2, 8) for subset in combinations(sorted(items), size)
@@ -30,8 +31,8 @@ def test_frequent_sets_are_exact_whichever_baskets_count_as_oversized(spark, blo
     frequent = {subset: support for subset, support in supports.items() if support >= 4}
 
     rows = frame(spark, "number int, product string", [*lines, *lines[:9], (None, "a"), (1, None)])
-    mined = Baskets.of(rows, "number", "product", block_size)
-    assert max(map(len, frequent)) > 3
+    mined = Baskets.of(rows, "number", "product", block_size, min_support=4)
+    assert max(map(len, frequent)) > 3 and mined.count == len(baskets)
     assert bag(mined.frequent_pairs(4)) == bag((*pair, support) for pair, support in frequent.items() if len(pair) == 2)
     assert bag(mined.frequent_sets(4)) == bag(
         (subset, support, not any(set(subset) < set(other) for other in frequent))
@@ -46,6 +47,15 @@ def test_catch_all_baskets_are_never_paired_up(spark):
     assert bag(pairs.groupBy("support", F.expr("partner - item")).count()) == bag([(3, 1, 50_000)])
 
 
+def test_one_oversized_basket_adds_work_only_for_its_own_items(spark):
+    """The ordinary baskets hold 380,000 distinct pairs."""
+    ordinary = spark.range(40_000).selectExpr("id div 20 AS number", "id AS product")
+    baskets = Baskets.of(ordinary.union(spark.range(300).selectExpr("-1", "id")), "number", "product")
+    with scratch_scope(spark):
+        assert baskets.frequent_pairs(2).count() == 15 * 190
+        assert rows_on_disk(scratch_path(spark).rpartition("/")[0]) < 4_000
+
+
 def test_no_baskets_give_no_sets(spark):
     baskets = Baskets.of(spark.range(5).selectExpr("nullif(id, id) AS number", "id"), "number", "id")
     assert baskets.count == 0 and baskets.frequent_sets(1).collect() == []
@@ -104,17 +114,17 @@ def test_the_reduced_cube_equals_a_plain_cube(spark):
 
 def test_samples_are_exact_in_size_and_independent_of_layout(spark):
     rows = [(1, number, None) for number in range(500)] + [(None, 5, None), (None, None, 5), (None, None, 5)]
-    population = frame(spark, "year int, a int, b int", rows)
-    sample = stratified_sample(population, "year", 20).collect()
-    assert bag(sample) == bag(stratified_sample(population.repartition(5), "year", 20))
+    population = frame(spark, "place int, year int, a int, b int", [(place, *row) for place, row in enumerate(rows)])
+    sample = stratified_sample(population, "year", "place", 20).collect()
+    assert bag(sample) == bag(stratified_sample(population.repartition(5), "year", "place", 20))
     assert sorted(row.sample_no for row in sample if row.year) == list(range(1, 21))
     assert {(row.year, row.stratum_rows) for row in sample} == {(1, 500), (None, 3)}
     assert bag(rows[-3:]) <= bag((row.year, row.a, row.b) for row in sample) <= bag(rows)
 
 
 def test_each_copy_of_a_row_is_as_likely_as_any_other_row(spark):
-    population = spark.range(60_000).selectExpr("id % 100 AS stratum", "if(id % 3 = 0, -1, id) AS value")
-    sample = stratified_sample(population, "stratum", 50)
+    population = spark.range(60_000).selectExpr("id % 100 AS stratum", "if(id % 3 = 0, -1, id) AS value", "id")
+    sample = stratified_sample(population, "stratum", "id", 50)
     copies = [row[1] for row in sample.groupBy("stratum").agg(F.count_if(F.col("value") < 0)).collect()]
     assert sum(copies) / 5_000 == pytest.approx(1 / 3, abs=0.025)
     assert 4 <= min(copies) and max(copies) <= 30

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import pytest
 
 from cupel.plans import queries as layers
+from cupel.plans.silver import load_silver
 from cupel.quality import queries as quality
 from cupel.quality import single_checks
+from cupel.quality.suite import run_checks
 from cupel.reports import queries as reports
 from cupel.schemas import CATEGORIES, DEMOGRAPHICS, LOCATIONS, SALES
+from cupel.sources.extracts import AS_OF, read_extracts
 from tests.support import bag, physical_plan, stated
 
 
@@ -19,10 +23,10 @@ def unabridged_plans(settings):
     settings("spark.sql.maxMetadataStringLength", "10000")
 
 
-def sales_scans(result) -> list[set[str]]:
+def sales_scans(result, written_plans: Sequence[str] = ()) -> list[set[str]]:
     """The columns that each scan of the sales table reads."""
-    schemas = re.findall(r"ReadSchema: struct<(sls_.*)>", physical_plan(result))
-    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+    schemas = re.findall(r"ReadSchema: struct<(sls_.*)>", "\n".join([physical_plan(result), *written_plans]))
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas if "key_set" not in schema]
 
 
 @pytest.mark.parametrize("feed", [SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES], ids=lambda feed: feed.name)
@@ -39,10 +43,36 @@ def test_a_rule_on_an_unchanged_column_reaches_the_scan(spark, extracts):
 
 
 @pytest.mark.parametrize(
-    "query", [quality.dq_sales_rules, quality.column_profile, reports.sales_by_demographics, reports.business_kpis]
+    "query",
+    [
+        quality.dq_sales_rules,
+        quality.column_profile,
+        quality.layer_reconciliation,
+        reports.sales_by_demographics,
+        reports.business_kpis,
+        reports.category_rollup,
+    ],
 )
-def test_many_figures_share_one_scan(spark, extracts, query):
-    assert len(sales_scans(query(spark, extracts))) == 1
+def test_many_figures_share_one_scan(spark, extracts, written_plans, query):
+    assert len(sales_scans(query(spark, extracts), written_plans)) == 1
+
+
+@pytest.mark.parametrize("query", [quality.layer_reconciliation, reports.business_kpis, reports.category_rollup])
+def test_lines_are_summed_before_they_meet_a_large_dimension(spark, extracts, like_a_cluster, written_plans, query):
+    plans = [physical_plan(query(spark, extracts)), *written_plans]
+    (over_lines,) = (plan for plan in plans if "ReadSchema: struct<sls_" in plan)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", over_lines) and "partial_sum" in over_lines
+
+
+def test_the_checks_scan_stored_sales_twice(spark, warehouse, extracts, written_plans):
+    load_silver(warehouse, read_extracts(spark, extracts), AS_OF)
+    written_plans.clear()
+    assert len(sales_scans(run_checks(warehouse, None, AS_OF), written_plans)) == 2
+
+
+def test_the_export_writes_the_fact_once(spark, extracts, written_plans):
+    layers.fact_sales_export(spark, extracts)
+    assert sum("shipping_date" in plan for plan in written_plans) == 1
 
 
 def test_a_year_of_the_export_is_read_from_its_own_folder(spark, extracts):

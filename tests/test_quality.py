@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from cupel import sql
 from cupel.plans.gold import Star
 from cupel.plans.queries import silver_layer
+from cupel.plans.silver import load_silver
 from cupel.quality import queries
 from cupel.quality.checks import CHECKS
 from cupel.quality.gate import QUARANTINED_SALES, SOUND_SALES, gate_sales
@@ -19,10 +20,11 @@ from cupel.quality.star_checks import gold_integrity
 from cupel.quality.suite import run_checks, stored_findings
 from cupel.reports import estimates
 from cupel.reports.queries import approx_active_customers, approx_amount_quantiles
-from cupel.schemas import SALES
-from cupel.sources.extracts import AS_OF, TODAY
+from cupel.schemas import FEEDS, LOAD_STAMP, SALES
+from cupel.sources.extracts import AS_OF, TODAY, read_extracts
 from cupel.sources.scratch import materialize
-from tests.support import bag, frame, read_table, stated, write_extracts
+from cupel.sources.warehouse import Warehouse
+from tests.support import bag, database, frame, read_table, stated, write_extracts
 
 
 def test_sound_data_passes_every_check(spark, tmp_path):
@@ -39,13 +41,54 @@ def test_sound_data_passes_every_check(spark, tmp_path):
     assert bag(outcomes) == {("empty", 0, True): 32, ("advisory", 0, True): 6, ("review", 1, None): 11}
 
 
-def test_the_suite_keeps_the_rows_that_each_check_returns(spark, warehouse, extracts):
-    silver = silver_layer(spark, extracts)
-    run_checks(warehouse, silver, AS_OF)
-    for check_id in ("1.9", "2.9", "3.1", "3.6", "4.6", "5.4", "6.5"):
-        direct = [json.dumps(row.asDict(), default=str) for row in CHECKS[check_id].findings(silver, AS_OF).collect()]
-        stored = [json.dumps(json.loads(row.finding)) for row in stored_findings(warehouse, check_id).collect()]
-        assert direct and Counter(stored) == Counter(direct)
+def test_a_new_session_reads_the_rows_of_every_check_as_they_were(spark, warehouse, extracts, tmp_path):
+    load_silver(warehouse, read_extracts(spark, extracts), AS_OF)
+    sizes = dict(run_checks(warehouse, None, AS_OF).select("check_id", "result_rows").collect())
+    checked_files = warehouse.read(SALES.silver).inputFiles()
+    load_silver(warehouse, read_extracts(spark, write_extracts(tmp_path)), datetime(2025, 2, 1))
+
+    later, silver = Warehouse(spark.newSession(), warehouse.root.location), silver_layer(spark, extracts)
+    found = {check_id: stored_findings(later, check_id).collect() for check_id in CHECKS}
+    assert {check_id: len(rows) for check_id, rows in found.items()} == sizes
+    assert {row[LOAD_STAMP] for rows in found.values() for row in rows} == {AS_OF}
+    assert stored_findings(later, "3.10").inputFiles() == checked_files
+    for check_id in ("1.9", "2.9", "3.1", "3.6", "4.4", "4.6", "5.4", "6.5"):
+        direct = bag(CHECKS[check_id].findings(silver, AS_OF).drop(LOAD_STAMP))
+        assert direct and bag(row[:-1] for row in found[check_id]) == direct
+
+
+def findings_of_delivery(folder: str, day: date) -> dict[str, Counter]:
+    """Each check's rows for one archived delivery, as SQL states them with the next day as today."""
+    connection = database(folder)
+    archive = f"SELECT * FROM '{folder}/feed_lines.parquet' WHERE delivery_date = '{day}'"
+    connection.execute(f"CREATE OR REPLACE VIEW feed_lines AS {archive}")
+    for feed in FEEDS:
+        connection.execute(f"DROP VIEW {feed.name}")
+        connection.execute(f"CREATE TABLE {feed.name} AS {sql.statement(f'delivered_{feed.name}')}")
+
+    def rows(name: str, condition: str = "true") -> Counter:
+        statement = sql.statement(name).replace("2025-01-01", str(day + timedelta(days=1)))
+        columns = f"COLUMNS(lambda name: name NOT IN ('{LOAD_STAMP}', 'sort_position'))"
+        return Counter(connection.execute(f"SELECT {columns} FROM ({statement}) WHERE {condition}").fetchall())
+
+    alone = ["2.8", "2.9", "3.1", "3.2", "3.6", "3.9", "6.3", "1.10", "2.10", "3.10", "4.7", "5.7", "6.5"]
+    found = defaultdict(Counter, {check_id: rows(f"dq_{CHECKS[check_id].name}") for check_id in alone})
+    lists = [rows(f"dq_{name}_rules", "layer = 'silver'") for name in "customer product demographics location".split()]
+    lists += map(rows, "dq_sales_rules dq_category_rules dq_value_lists dq_duplicate_keys".split())
+    for row, count in sum(lists, rows("dq_erp_customer_exists")).items():
+        found[row[row[0] == "silver"]][row] = count
+    return found
+
+
+def test_the_history_counts_new_and_gone_findings_of_each_delivery(spark, extracts):
+    expected, before = [], defaultdict(Counter)
+    for day in sorted({line[2] for line in read_table(extracts, "feed_lines")}):
+        found, stamp = findings_of_delivery(extracts, day), datetime(day.year, day.month, day.day) + timedelta(days=1)
+        for check_id in CHECKS:
+            now, then = found[check_id], before[check_id]
+            expected.append((day, check_id, stamp, now.total(), (now - then).total(), (then - now).total()))
+        before = found
+    assert bag(queries.quality_history(spark, extracts)) == bag(expected)
 
 
 def test_the_gate_puts_each_line_in_exactly_one_table(spark, warehouse, extracts):
@@ -57,7 +100,7 @@ def test_the_gate_puts_each_line_in_exactly_one_table(spark, warehouse, extracts
 
 
 def test_the_review_sample_draws_real_lines_from_every_year(spark, extracts):
-    lines = stated(extracts, "dq_sales_review")
+    lines = stated(extracts, "silver_sales", f"* EXCLUDE ({LOAD_STAMP})")
     sizes = Counter(line[3] and line[3].year for line in lines)
     sample = queries.review_sample(spark, extracts).collect()
     assert bag(row[:3] for row in sample) == bag(
@@ -141,6 +184,8 @@ def test_a_damaged_star_fails_its_integrity_check(spark):
         (queries.cleansing_impact, 17),
         (queries.column_profile, 32),
         (queries.approx_hot_keys, 0),
+        (queries.quality_history, 0),
+        (queries.layer_reconciliation, 0),
     ],
 )
 def test_empty_tables_are_reported_with_zeros(spark, tmp_path, query, rows):
