@@ -1,91 +1,85 @@
 """Learning, without labels, how likely it is that two records describe one person.
 
-This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969). A pair of records
-is reduced to a pattern: for each field, a level of agreement or null. Each level multiplies the
-odds of a match by how much more common it is among matches than among strangers. Pairs are
-counted per pattern on the cluster, and only those few counts are iterated over here.
+This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969), with their weights by
+frequency. Each field of a pair has a level of agreement, or null. It multiplies the odds of a match
+by how common that level is among matches, over the chance that a stranger would agree as well with
+these very values. So a rare name keeps its force however many people there are.
+
+Pairs are counted per pattern on the cluster, and only those few counts are iterated over here.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The level of each field, followed by the pair's rounded rarity.
 Pattern = tuple[int | None, ...]
-LevelShares = list[dict[int, float]]
 
 DIFFERENT = 0
-# The first guess at how often a field differs between two records of one person.
-_INITIAL_ERROR_RATE = 0.02
+# The first guess at how often a field differs between two records of one person, and how many matches it is worth.
+_GUESSED_ERROR_RATE = 0.02
+_GUESSED_MATCHES = 10
 _ITERATIONS = 50
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds of any pair being a match, and what each level of each field adds to them."""
+    """The log odds of any pair being a match, and for each field the log share of each level among matches."""
 
     prior: float
     weights: Mapping[str, Mapping[int, float]]
 
-    def probability(self) -> Column:
-        """The probability of a match, over one column of agreement levels per field."""
-        log_odds = F.lit(self.prior)
+    def odds(self) -> Column:
+        """The odds of a match, over one column of levels per field and the pair's ``rarity``."""
+        log_odds = F.col("rarity") + self.prior
         for field, levels in self.weights.items():
             known = (F.when(F.col(field) == level, weight) for level, weight in levels.items())
             log_odds += F.coalesce(*known, F.lit(0))
-        return 1 / (1 + F.exp(-log_odds))
+        return F.exp(log_odds)
 
     def probability_of(self, pattern: Pattern) -> float:
         """The probability of a match for one pattern."""
-        log_odds = self.prior + sum(levels.get(level, 0) for levels, level in zip(self.weights.values(), pattern))
-        return 1 / (1 + math.exp(-log_odds))
+        weights = (levels.get(level, 0) for levels, level in zip(self.weights.values(), pattern))
+        return 1 / (1 + math.exp(-self.prior - pattern[-1] - sum(weights)))
+
+
+def compared(pairs: DataFrame, fields: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Add the level of each field and the pair's ``rarity``, given each field's level and a stranger's chance of it."""
+    surprises = (F.when(level.isNotNull(), -F.log(chance)).otherwise(0) for level, chance in fields.values())
+    return pairs.withColumns({name: level for name, (level, _) in fields.items()} | {"rarity": sum(surprises)})
 
 
-def count_patterns(pairs: DataFrame, fields: Sequence[str]) -> dict[Pattern, int]:
-    """How many pairs show each pattern of agreement."""
-    return {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*fields).count().collect()}
+def count_patterns(pairs: DataFrame, levels: Mapping[str, int]) -> dict[Pattern, int]:
+    """How many compared pairs show each pattern."""
+    return {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*levels, F.round("rarity")).count().collect()}
 
 
-def learn_match_model(
-    levels: Mapping[str, int], candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], records: int
-) -> MatchModel:
+def learn_match_model(levels: Mapping[str, int], candidates: Mapping[Pattern, int], all_pairs: float) -> MatchModel:
     """Fit the model by expectation maximization, given each field's number of levels.
 
-    ``strangers`` are the patterns of random pairs. ``candidates`` are those of the pairs worth a
-    look, and are taken to include all matches among the ``records``.
+    ``candidates`` are the patterns of the pairs worth a look, and are taken to include all matches among ``all_pairs``.
     """
-    all_pairs = max(records * (records - 1) / 2, 1)
-    among_strangers = _level_shares(levels, strangers)
-    among_matches = [_first_guess(count) for count in levels.values()]
+    expected: dict[Pattern, float] = {}
     matches = sum(candidates.values()) / 2
     for _ in range(_ITERATIONS):
-        weights = {
-            field: {level: math.log(matched[level] / random[level]) for level in matched}
-            for field, matched, random in zip(levels, among_matches, among_strangers)
-        }
+        weights = {field: _log_shares(expected, place, count) for place, (field, count) in enumerate(levels.items())}
         model = MatchModel(math.log((matches + 0.5) / (max(all_pairs - matches, 0) + 0.5)), weights)
         expected = {pattern: count * model.probability_of(pattern) for pattern, count in candidates.items()}
-        matches, among_matches = math.fsum(expected.values()), _level_shares(levels, expected)
+        matches = math.fsum(expected.values())
     return model
 
 
-def _first_guess(level_count: int) -> dict[int, float]:
-    agreeing = (1 - _INITIAL_ERROR_RATE) / (level_count - 1)
-    return {level: _INITIAL_ERROR_RATE if level == DIFFERENT else agreeing for level in range(level_count)}
-
-
-def _level_shares(levels: Mapping[str, int], patterns: Mapping[Pattern, float]) -> LevelShares:
-    """For each field, the smoothed share of each level among the pairs in which it is known."""
-    shares = []
-    for position, count in enumerate(levels.values()):
-        seen = Counter(dict.fromkeys(range(count), 0.5))
-        for pattern, pairs in sorted(patterns.items(), key=repr):
-            if pattern[position] is not None:
-                seen[pattern[position]] += pairs
-        shares.append({level: pairs / seen.total() for level, pairs in seen.items()})
-    return shares
+def _log_shares(matches: Mapping[Pattern, float], place: int, level_count: int) -> dict[int, float]:
+    """The share of each level of one field among the matches in which it is known, leaning on the first guess."""
+    seen = Counter(dict.fromkeys(range(level_count), _GUESSED_MATCHES * (1 - _GUESSED_ERROR_RATE) / (level_count - 1)))
+    seen[DIFFERENT] = _GUESSED_MATCHES * _GUESSED_ERROR_RATE
+    for pattern, pairs in sorted(matches.items(), key=repr):
+        if pattern[place] is not None:
+            seen[pattern[place]] += pairs
+    return {level: math.log(pairs / seen.total()) for level, pairs in seen.items()}

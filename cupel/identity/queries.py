@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.identity import history, links, resolution, survivorship
 from cupel.plans.queries import silver_layer
 from cupel.schemas import CUSTOMERS
-from cupel.sources.extracts import read_extracts
+from cupel.sources.extracts import TODAY, read_extracts
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def customer_survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per person, merged from the CRM and ERP records that a learned model matches."""
-    return resolution.resolve_customers(silver_layer(spark, data_dir)).masters
+    return resolution.resolve_customers(read_extracts(spark, data_dir), TODAY).masters

@@ -1,185 +1,194 @@
-"""Entity resolution: one master record per person, from the CRM's customers and the ERP's records.
+"""Entity resolution: one master record per person, from all records of the CRM and the ERP.
 
-1. Business keys are normalized, which recovers ERP records that an exact join misses.
-2. Customers with nearly the same name and a common birth date or key become candidate pairs.
+1. Records are gathered into profiles. An ERP profile with a customer's current key is that customer's.
+2. CRM profiles with nearly the same name and a common birth date or key become candidate pairs.
    A shared key alone is not enough, as the CRM also hands one key to different people.
-3. A model learned from those pairs decides which are one person. The more customers there are,
-   the more namesakes meet by chance, and the more agreement it asks for.
-4. Matches are closed transitively, and each group's records are settled into one.
+3. Each remaining ERP profile is paired with the customers who once had its key, or have one a slip away.
+4. A model is learned for either kind of pair, and decides which are one person.
+5. Matches are closed transitively, and each group's records are settled into one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.cleanse import UNKNOWN, decode_closed
-from cupel.functions.measures import or_zero
+from cupel.functions.cleanse import UNKNOWN
+from cupel.identity import profiles
 from cupel.identity.links import MAX_NAME_EDITS, namesakes
-from cupel.identity.matching import MatchModel, count_patterns, learn_match_model
-from cupel.identity.survivorship import settle
+from cupel.identity.matching import DIFFERENT, compared, count_patterns, learn_match_model
+from cupel.identity.profiles import CRM_FIELDS, ERP_FIELDS, is_crm
 from cupel.operators.graph import connected_components
 from cupel.operators.joins import attach
 from cupel.operators.relational import union_all
+from cupel.operators.similarity import deletion_variants
 from cupel.operators.skew import balanced_join
-from cupel.plans.silver import EARLIEST_BIRTH, ERP_ID_PREFIX, GENDERS
-from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Layer
+from cupel.schemas import Layer
 from cupel.session import concurrently
 from cupel.sources.scratch import materialize, materialize_counted
 
-# The compared fields, with their number of levels. Level 0 is disagreement.
-_LEVELS = {"first_name": 2, "last_name": 2, "identity": 3, "gender": 2, "country": 2}
-# Random pairs are drawn as neighbours within hash groups of about this size.
-_STRANGER_GROUP = 64
+# The compared fields of either kind of pair, with their number of levels.
+_CRM_LEVELS = {"first_name": 3, "last_name": 3, "identity": 3, "gender": 2, "country": 2}
+_ERP_LEVELS = {"key": 3, "birthdate": 2, "gender": 2, "country": 2}
+_NEAR, _EQUAL = 1, 2
+_COMPARED = ("key", "first_name", "last_name", "birthdate", "gender", "country")
 
 
 @dataclass(frozen=True)
 class Resolution:
-    """The master records, the master of each CRM id, the scored candidate pairs, and the model behind them."""
+    """The ``masters``, every source record with its ``master_id``, and the scored pairs of profiles."""
 
     masters: DataFrame
     crosswalk: DataFrame
     pairs: DataFrame
-    model: MatchModel
 
 
-def normalized_key(key: Column) -> Column:
-    """A business key in upper case, without separators, padding or ERP prefixes; null if nothing is left."""
-    bare = F.regexp_replace(F.upper(F.regexp_replace(key, r"[^\p{L}\p{N}]", "")), f"^(?:{ERP_ID_PREFIX})+", "")
-    return F.nullif(bare, F.lit(""))
+def resolve_customers(bronze: Layer, today: date, threshold: float = 0.9) -> Resolution:
+    """Merge the profiles whose match probability reaches ``threshold``.
 
-
-def resolve_customers(silver: Layer, threshold: float = 0.9) -> Resolution:
-    """Merge customers whose match probability reaches ``threshold``, together with their ERP records.
-
-    ERP records that belong to no customer become masters of their own, without a ``master_id``.
-    ERP records without any usable key describe nobody in particular and are left out.
+    Every raw record belongs to exactly one master, be it superseded or without an id or key.
     """
-    erp = materialize(_erp_profiles(silver))
-    people, population = materialize_counted(_people(silver, erp))
-    pairs, strangers = concurrently(
-        people.sparkSession,
-        lambda: materialize(_compared(_with_records(_candidates(people), people))),
-        lambda: count_patterns(_compared(_strangers(people, population)), list(_LEVELS)),
-    )
-    model = learn_match_model(_LEVELS, count_patterns(pairs, list(_LEVELS)), strangers, population)
-    pairs = pairs.withColumn("match_probability", model.probability())
-
-    matches = pairs.where(F.col("match_probability") >= threshold).select("customer_id_a", "customer_id_b")
-    groups = connected_components(matches).select(F.col("node").alias("customer_id"), "component")
+    records = profiles.source_records(bronze, today)
+    erp = materialize(profiles.erp_profiles(records))
+    people, population = materialize_counted(profiles.crm_profiles(records, erp))
+    claimed = people.select(F.col("erp_profile").alias("profile")).distinct()
+    strays, stray_count = materialize_counted(erp.where("key IS NOT NULL").join(claimed, "profile", "left_anti"))
+    described = _described(people, strays, population)
+    keys = records.where(is_crm()).select("profile", "key").dropna().distinct()
+
+    def crm_pairs() -> DataFrame:
+        pairs = compared(_with_sides(_namesake_pairs(people, keys), described), _crm_fields())
+        scored = _with_odds(pairs, _CRM_LEVELS, population * (population - 1) / 2)
+        return scored.selectExpr("profile_a", "profile_b", "odds / (1 + odds) AS match_probability")
+
+    def erp_pairs() -> DataFrame:
+        pairs = compared(_with_sides(_key_pairs(strays, keys, population), described), _erp_fields())
+        return _likeliest_owners(_with_odds(pairs, _ERP_LEVELS, stray_count * population))
+
+    pairs = union_all(concurrently(records.sparkSession, crm_pairs, erp_pairs))
+    by_key = people.where("erp_profile IS NOT NULL").groupBy("erp_profile").agg(F.min("profile").alias("holder"))
+    groups = connected_components(pairs.where(F.col("match_probability") >= threshold).select("profile_a", "profile_b"))
+    holders = records.select("profile").distinct().join(by_key, F.col("profile") == F.col("erp_profile"), "left")
+    node = F.coalesce("holder", "profile")
     members = materialize(
-        people.join(groups, "customer_id", "left").withColumn("master_id", F.coalesce("component", "customer_id"))
-    )
-    return Resolution(_masters(members, erp), members.select("customer_id", "master_id"), pairs, model)
-
-
-def _erp_profiles(silver: Layer) -> DataFrame:
-    """One row per normalized ERP key, settled by majority, so that no later join can multiply rows."""
-    spelled_out = {**GENDERS, **{label: label for label in GENDERS.values()}}
-    records = union_all([silver[DEMOGRAPHICS], silver[LOCATIONS]]).select(
-        normalized_key(F.col("cid")).alias("key"),
-        F.when(F.col("bdate") >= EARLIEST_BIRTH, F.col("bdate")).alias("birthdate"),
-        decode_closed(F.regexp_replace("gen", r"\s", ""), spelled_out).alias("erp_gender"),
-        F.col("cntry").alias("country"),
-    )
-    settled = settle(materialize(records).where("key IS NOT NULL"), "key")
-    return settled.select(
-        "key",
-        "birthdate",
-        *(F.nullif(name, F.lit(UNKNOWN)).alias(name) for name in ("erp_gender", "country")),
-        # The decoded gender is never null, so its votes count all records.
-        F.col("erp_gender_votes").alias("erp_records"),
+        holders.join(groups, node == F.col("node"), "left").select(
+            "profile", F.coalesce("component", node).alias("master_id")
+        )
     )
+    crosswalk = attach(records, [(members, "profile")])
+    return Resolution(_masters(crosswalk, attach(union_all([people, erp]), [(members, "profile")])), crosswalk, pairs)
 
 
-def _people(silver: Layer, erp: DataFrame) -> DataFrame:
-    """One row per CRM customer, with what the ERP holds for their key."""
-    customers = silver[CUSTOMERS].select(
-        F.col("cst_id").alias("customer_id"),
-        normalized_key(F.col("cst_key")).alias("key"),
-        F.nullif("cst_firstname", F.lit("")).alias("first_name"),
-        F.nullif("cst_lastname", F.lit("")).alias("last_name"),
-        F.nullif("cst_gndr", F.lit(UNKNOWN)).alias("gender"),
-        F.nullif("cst_marital_status", F.lit(UNKNOWN)).alias("marital_status"),
-        F.col("cst_create_date").alias("create_date"),
-    )
-    return balanced_join(customers, erp, "key", "left", right_may_be_hot=False)
+def _described(people: DataFrame, strays: DataFrame, population: int) -> DataFrame:
+    """Each profile's ``fields``: by name, the value as it is compared and the ``share`` of profiles that have it."""
+    both = union_all([people, strays]).withColumn("gender", F.coalesce("gender", "erp_gender"))
+    texts = both.select("profile", *(F.lower(F.col(name).cast("string")).alias(name) for name in _COMPARED))
+    values = texts.unpivot("profile", list(_COMPARED), "field", "value").dropna()
+    shares = materialize(values.groupBy("field", "value").agg((F.count("*") / (population + 1)).alias("share")))
+    entry = F.struct("field", F.struct("value", F.least("share", F.lit(0.99)).alias("share")))
+    shared = balanced_join(values, shares, ["field", "value"], right_may_be_hot=False)
+    return materialize(shared.groupBy("profile").agg(F.map_from_entries(F.collect_list(entry)).alias("fields")))
 
 
-def _record() -> Column:
-    """The fields of a person in the form in which they are compared."""
-    return F.struct(
-        "customer_id",
-        "key",
-        "birthdate",
-        "gender",
-        F.lower("first_name").alias("first_name"),
-        F.lower("last_name").alias("last_name"),
-        F.lower("country").alias("country"),
-    )
+def _with_sides(candidates: DataFrame, described: DataFrame) -> DataFrame:
+    ends = [(described.toDF(f"profile_{end}", end), f"profile_{end}") for end in "ab"]
+    return attach(materialize(candidates), ends)
 
 
-def _candidates(people: DataFrame) -> DataFrame:
-    """Namesakes that share a birth date or a key."""
-    traits = F.array(F.col("birthdate").cast("string"), F.col("key"))
-    named = people.select("customer_id", F.explode(traits), F.lower("first_name"), F.lower("last_name"))
-    return namesakes(named.toDF("customer_id", "trait", "first_name", "last_name"))
+def _namesake_pairs(people: DataFrame, keys: DataFrame) -> DataFrame:
+    """Namesakes that share a birth date or any key. Those alike in all else are paired only with the first of them."""
+    traits = union_all([keys.toDF("profile", "trait"), people.selectExpr("profile", "string(birthdate) AS trait")])
+    alike = ["trait", "first_name", "last_name", "gender", "country"]
+    lowered = people.select("profile", *(F.lower(name).alias(name) for name in alike[1:]))
+    named = attach(traits, [(lowered, "profile")]).dropna(subset=alike[:3])
+    named = materialize(named.withColumn("likeness", F.to_json(F.struct(*alike))))
+    hubs = materialize(named.groupBy("likeness", *alike[:3]).agg(F.min("profile").alias("customer_id")))
+    twins = attach(named, [(hubs.select("likeness", "customer_id"), "likeness")]).select("customer_id", "profile")
+    pairs = namesakes(hubs).drop("name_distance").union(twins).toDF("profile_a", "profile_b")
+    return pairs.where("profile_a < profile_b").distinct()
 
 
-def _with_records(candidates: DataFrame, people: DataFrame) -> DataFrame:
-    records = people.select("customer_id", _record())
-    ends = [(records.toDF(f"customer_id_{end}", end), f"customer_id_{end}") for end in "ab"]
-    return attach(materialize(candidates), ends)
+def _key_pairs(strays: DataFrame, keys: DataFrame, population: int) -> DataFrame:
+    """ERP profiles (a) and the customers (b) whose past or present key is equal, or equal after deleting a character.
 
+    Keys are handed out in dense runs, so a stranger's key is near just as many customers. It is
+    equal only as often as the CRM is seen to hand out one key twice.
+    """
 
-def _strangers(people: DataFrame, population: int) -> DataFrame:
-    """About one pseudo-random pair per person."""
-    lot = F.xxhash64("customer_id")
-    group = Window.partitionBy(F.pmod(lot, F.lit(population // _STRANGER_GROUP + 1))).orderBy(lot)
-    return people.select(_record().alias("a"), F.lead(_record()).over(group).alias("b")).where("b IS NOT NULL")
+    def variants(rows: DataFrame, end: str) -> DataFrame:
+        variant = F.explode(deletion_variants(F.col("key"), 1))
+        return rows.select("profile", "key", variant).toDF(f"profile_{end}", f"key_{end}", "variant")
 
+    holders = keys.groupBy("key").count()
+    reuse = holders.agg((F.count_if(F.col("count") > 1) + 1) / (F.count("*") + 1)).first()[0]
+    met = balanced_join(variants(keys, "b"), materialize(variants(strays, "a")), "variant", right_may_be_hot=False)
+    level = F.max(F.when(F.col("key_a") == F.col("key_b"), _EQUAL).otherwise(_NEAR))
+    pairs = materialize(met.groupBy("profile_a", "profile_b").agg(level.alias("key_level")))
+    chance = F.count("*") / max(population, 1) * F.when(F.col("key_level") == _EQUAL, reuse).otherwise(1)
+    chances = pairs.groupBy("profile_a", "key_level").agg(chance.alias("key_chance"))
+    return pairs.join(chances, ["profile_a", "key_level"])
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    """The level of agreement in each field between the records ``a`` and ``b``."""
 
-    def equal(field: str) -> Column:
-        return (F.col(f"a.{field}") == F.col(f"b.{field}")).cast("int")
+def _agreement(field: str, tolerant: bool = False) -> tuple[Column, Column]:
+    """A field's level between the sides ``a`` and ``b``, and the chance of that level for a stranger."""
+    a, b = F.col("a")[field], F.col("b")[field]
+    level = F.when(a["value"] == b["value"], _EQUAL if tolerant else _NEAR)
+    if tolerant:
+        level = level.when(F.levenshtein(a["value"], b["value"]) <= MAX_NAME_EDITS, _NEAR)
+    level = level.when(a["value"] != b["value"], DIFFERENT)
+    share = F.greatest(a["share"], b["share"])
+    return level, F.when(level == DIFFERENT, 1 - share).otherwise(share)
 
-    def close(field: str) -> Column:
-        return (F.levenshtein(f"a.{field}", f"b.{field}") <= MAX_NAME_EDITS).cast("int")
 
+def _crm_fields() -> dict[str, tuple[Column, Column]]:
     # Two customers with one key get their birth date and country from the same ERP records, so
     # that agreement is no further evidence.
-    same_key = equal("key") == 1
-    return pairs.select(
-        F.col("a.customer_id").alias("customer_id_a"),
-        F.col("b.customer_id").alias("customer_id_b"),
-        close("first_name").alias("first_name"),
-        close("last_name").alias("last_name"),
-        F.when(same_key, 2).otherwise(equal("birthdate")).alias("identity"),
-        equal("gender").alias("gender"),
-        F.when(same_key, None).otherwise(equal("country")).alias("country"),
-    )
+    key, key_chance = _agreement("key")
+    born, birth_chance = _agreement("birthdate")
+    country, country_chance = _agreement("country")
+    same_key = key > DIFFERENT
+    return {
+        "first_name": _agreement("first_name", tolerant=True),
+        "last_name": _agreement("last_name", tolerant=True),
+        "identity": (F.when(same_key, _EQUAL).otherwise(born), F.when(same_key, key_chance).otherwise(birth_chance)),
+        "gender": _agreement("gender"),
+        "country": (F.when(same_key, None).otherwise(country), country_chance),
+    }
+
 
+def _erp_fields() -> dict[str, tuple[Column, Column]]:
+    return {field: _agreement(field) for field in _ERP_LEVELS} | {"key": (F.col("key_level"), F.col("key_chance"))}
 
-def _masters(members: DataFrame, erp: DataFrame) -> DataFrame:
-    """Each field of a master comes from the newest of its customers that has a value."""
 
-    def newest(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.struct("create_date", "customer_id"))).alias(name)
+def _with_odds(pairs: DataFrame, levels: Mapping[str, int], all_pairs: float) -> DataFrame:
+    pairs = materialize(pairs.drop("a", "b"))
+    return pairs.withColumn("odds", learn_match_model(levels, count_patterns(pairs, levels), all_pairs).odds())
 
-    fields = ("key", "first_name", "last_name", "gender", "erp_gender", "marital_status", "birthdate", "country")
-    keys = members.select("master_id", "key", "erp_records").distinct()
-    customers = (
-        members.groupBy("master_id")
-        .agg(*map(newest, fields), F.count("*").alias("crm_ids"))
-        .join(keys.groupBy("master_id").agg(F.sum("erp_records").alias("erp_records")), "master_id")
+
+def _likeliest_owners(pairs: DataFrame) -> DataFrame:
+    """An ERP profile has at most one owner, so its candidates compete, and it never joins two customers."""
+    return pairs.groupBy("profile_a").agg(
+        F.max_by("profile_b", F.struct("odds", "profile_b")).alias("profile_b"),
+        (F.max("odds") / (1 + F.sum("odds"))).alias("match_probability"),
     )
-    unclaimed = erp.join(members.select("key").distinct(), "key", "left_anti")
-    return union_all([customers, unclaimed]).select(
+
+
+def _masters(crosswalk: DataFrame, members: DataFrame) -> DataFrame:
+    """Each field of a master comes from the newest of its profiles that has a value."""
+    counts = crosswalk.groupBy("master_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.count_if(F.isnotnull("customer_id") & (F.col("record_id") == F.col("profile"))).alias("crm_ids"),
+        F.count_if(is_crm()).alias("crm_records"),
+        F.count_if(~is_crm()).alias("erp_records"),
+    )
+    fields = members.groupBy("master_id").agg(*(profiles.newest(name, "profile") for name in CRM_FIELDS + ERP_FIELDS))
+    return counts.join(fields, "master_id", "left").select(
         "master_id",
+        "customer_id",
         F.col("key").alias("customer_number"),
         "first_name",
         "last_name",
@@ -187,6 +196,7 @@ def _masters(members: DataFrame, erp: DataFrame) -> DataFrame:
         F.coalesce("marital_status", F.lit(UNKNOWN)).alias("marital_status"),
         "birthdate",
         "country",
-        or_zero("crm_ids").alias("crm_ids"),
-        or_zero("erp_records").alias("erp_records"),
+        "crm_ids",
+        "crm_records",
+        "erp_records",
     )

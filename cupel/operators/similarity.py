@@ -40,7 +40,7 @@ def similar_rows(
 def _similar_in_large_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
     """Match the distinct texts, then put back the keys that bear them."""
     texts = materialize(rows.groupBy("block_id", "block", "text").count())
-    variants = texts.select("block_id", "text", F.explode(_deletions(F.col("text"), max_edits)).alias("variant"))
+    variants = texts.select("block_id", "text", F.explode(deletion_variants(F.col("text"), max_edits)).alias("variant"))
     signed = variants.select("block_id", F.xxhash64("variant").alias("signature"), "text")
     # The planner does not see that variants multiply the rows, and might broadcast them.
     met = signed.withColumnRenamed("text", "text_a").join(
@@ -63,7 +63,7 @@ def _within(pairs: DataFrame, max_edits: int) -> DataFrame:
     return measured.where("distance >= 0")
 
 
-def _deletions(text: Column, count: int) -> Column:
+def deletion_variants(text: Column, count: int) -> Column:
     """All distinct texts that remain after deleting up to ``count`` characters."""
 
     def without_one(variant: Column) -> Column:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
+
 from cupel.identity.matching import learn_match_model
 from cupel.identity.queries import customer_duplicate_candidates, customer_entity_resolution
 from cupel.identity.resolution import resolve_customers
-from cupel.plans.queries import silver_layer
-from tests.support import bag, edit_distance, stated, write_extracts
+from cupel.sources.extracts import TODAY, read_extracts
+from tests.support import bag, edit_distance, read_table, stated, write_extracts
 
 
 def test_duplicate_candidates_equal_a_comparison_of_all_pairs(spark, extracts):
@@ -56,27 +59,50 @@ def test_planted_duplicates_are_merged_and_strangers_are_not(spark, tmp_path):
         add(5_000 + id_, f"k{id_} ", first + "x", last, born, erp_key="")
     for id_, (first, _, born) in enumerate(people[80:120], start=80):
         add(5_000 + id_, f"K{id_}", first, "Somebody-Else", born, erp_key="")
-    countries.append(("X-1", "Japan"))
+    for id_, (first, last, born) in enumerate(people[120:150], start=120):
+        add(None, f"K{id_}", first, last, born, erp_key="")
+    for id_, (first, last, born) in enumerate(people[150:190], start=150):
+        add(id_, f"FORMER-{id_}-{id_}", first, last, born, date(2019, 1, 1))
+    for id_, (_, _, born) in enumerate(people[190:230], start=190):
+        births.append((f"NASK{id_}Q", born, None))
+    for id_ in range(230, 330):
+        births.append((f"NASK{id_}Z", date(1930, 1, 1) + timedelta(id_), "F"))
+    countries += [("X-1", "Japan"), (None, "Peru"), (None, "Peru")]
 
     folder = write_extracts(tmp_path, crm_cust_info=crm, erp_cust_az12=births, erp_loc_a101=countries)
-    resolution = resolve_customers(silver_layer(spark, folder))
-    absorbed = dict(resolution.crosswalk.where("customer_id <> master_id").collect())
-    assert absorbed == {5_000 + id_: id_ for id_ in range(80)}
+    resolution = resolve_customers(read_extracts(spark, folder), TODAY)
     masters = {row.master_id: row for row in resolution.masters.collect()}
-    merged = masters[0]
+    owners = [(row, masters[row.master_id].customer_id) for row in resolution.crosswalk.collect()]
+
+    # Precision and recall are both 1, for second ids, records without an id, former keys and mistyped keys.
+    absorbed = {row.customer_id: owner for row, owner in owners if row.customer_id not in (None, owner)}
+    assert absorbed == {5_000 + id_: id_ for id_ in range(80)}
+    nameless = {row.key: owner for row, owner in owners if row.source == "crm_cust_info" and row.customer_id is None}
+    assert nameless == {f"K{id_}": id_ for id_ in range(120, 150)}
+    strays = {row.key: owner for row, owner in owners if not (row.key or "")[1:].isdigit() and owner is not None}
+    assert strays == {f"FORMER{id_}{id_}" if id_ < 190 else f"K{id_}Q": id_ for id_ in range(150, 230)}
+
+    (merged,) = (master for master in masters.values() if master.customer_id == 0)
     assert (merged.last_name, merged.birthdate) == (people[0][1][1:], people[0][2])
     assert (merged.crm_ids, merged.erp_records) == (2, 4)
-    assert (masters[None].customer_number, masters[None].country, masters[None].crm_ids) == ("X1", "Japan", 0)
+    abroad = [(row.customer_number, row.country) for row in masters.values() if row.country and not row.crm_records]
+    assert bag(abroad) == bag([("X1", "Japan"), (None, "Peru"), (None, "Peru")])
 
 
-def test_every_customer_belongs_to_exactly_one_master(spark, extracts):
-    masters = customer_entity_resolution(spark, extracts).where("master_id IS NOT NULL").collect()
-    assert len({master.master_id for master in masters}) == len(masters)
+def test_every_record_belongs_to_exactly_one_master(spark, extracts):
+    masters = customer_entity_resolution(spark, extracts).collect()
+    assert len({master.master_id for master in masters} - {None}) == len(masters)
     assert sum(master.crm_ids for master in masters) == len(stated(extracts, "silver_customers"))
+    crm, *erp = (len(read_table(extracts, name)) for name in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+    assert sum(master.crm_records for master in masters) == crm
+    assert sum(master.erp_records for master in masters) == sum(erp)
 
 
-def test_the_same_agreement_proves_less_among_more_people():
-    levels = {"name": 2, "birthdate": 2}
-    strangers = {(0, 0): 989_901, (1, 0): 9_999, (0, 1): 99, (1, 1): 1}
-    few, many = (learn_match_model(levels, {(1, 1): 100}, strangers, records) for records in (1_000, 10_000_000))
-    assert few.probability_of((1, 1)) > 0.99 > 0.01 > many.probability_of((1, 1))
+@pytest.mark.parametrize("people", [30_000, 30_000_000])
+def test_a_rare_name_keeps_its_force_among_more_people_and_a_common_one_does_not(people):
+    """Both kinds of pairs share one of 20,000 birth dates. The rare name has five bearers, the common one 1%."""
+    rare, common = (1, 1, round(math.log(20_000 * people / 5))), (1, 1, round(math.log(20_000 * 100)))
+    candidates = {rare: people // 100, common: people // 100}
+    model = learn_match_model({"name": 2, "birthdate": 2}, candidates, people**2 / 2)
+    assert model.probability_of(rare) > 0.98
+    assert (model.probability_of(common) < 0.01) == (people > 1_000_000)
