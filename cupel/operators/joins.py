@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import balanced_join, fits_broadcast
+from cupel.operators.skew import balanced_join, fits_broadcast, join_key, sample_hot_keys
 from cupel.sources.scratch import materialize
 
 
@@ -16,6 +16,7 @@ def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFra
 
     Rows without a match stay and get nulls. Several matches multiply the row.
     """
+    _sample_once(base, lookups)
     enriched = base
     for lookup, key in lookups:
         enriched = balanced_join(enriched, lookup, key, "left", left_keys=base)
@@ -24,12 +25,18 @@ def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFra
 
 def attach(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Like :func:`enrich` for lookups with few rows per key, such as aggregates. Rows without a match drop out."""
+    _sample_once(base, lookups)
     attached = base
     for lookup, key in lookups:
         attached = balanced_join(attached, lookup, key, left_keys=base, right_may_be_hot=False)
     return attached
 
 
+def _sample_once(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> None:
+    keys = [join_key(base, [key]) for lookup, key in lookups if len(lookups) > 1 and not fits_broadcast(lookup)]
+    sample_hot_keys(base, keys)
+
+
 def lookup_keys(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Swap natural keys for surrogate keys, given ``(dimension, natural key, surrogate key)`` triples."""
     lookups = [(dimension.select(natural, surrogate), natural) for dimension, natural, surrogate in dimensions]

@@ -42,30 +42,39 @@ def hot_keys(frame: DataFrame, key: Column) -> dict[Any, int]:
     Each maps to the number of pieces to cut it into. At most twice as many keys as there are
     partitions can be that large. The sample only steers where rows go, never which rows come out.
     """
-    known = _sampled.setdefault(frame, {})
-    if str(key) not in known:
-        known[str(key)] = _sample_hot_keys(frame, key)
-    return known[str(key)]
+    sample_hot_keys(frame, [key])
+    return _sampled[frame][str(key)]
 
 
-def _sample_hot_keys(frame: DataFrame, key: Column) -> dict[Any, int]:
+def sample_hot_keys(frame: DataFrame, keys: Sequence[Column]) -> None:
+    """Find the :func:`hot_keys` for several keys of a frame in one pass, and remember them."""
+    known = _sampled.setdefault(frame, {})
+    wanted = {f"key_{number}": key for number, key in enumerate(keys) if str(key) not in known}
+    if not wanted:
+        return
     partitions = shuffle_partitions(frame.sparkSession)
+    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in wanted))
     counts = (
-        frame.select(key.alias("key"))
+        frame.select(*(key.alias(name) for name, key in wanted.items()))
         .sample(_SAMPLE_FRACTION, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(2 * partitions + 1)
+        .groupingSets([[], *([name] for name in wanted)], *wanted)
+        .agg(F.count("*").alias("rows"), grouped_by.alias("grouped_by"))
+        .orderBy(F.desc("rows"))
+        .take(2 * partitions * len(wanted) + 1)
     )
-    if not counts:
-        return {}
-    average = counts[0].rows / partitions
-    return {
-        row.key: math.ceil(row.rows / (average * _PIECE_SHARE))
-        for row in counts[1:]
-        if row.rows >= max(average / 2, _LEAST_SAMPLED_ROWS)
-    }
+    average = counts[0].rows / partitions if counts else 0
+    for name, key in wanted.items():
+        known[str(key)] = {
+            row[name]: math.ceil(row.rows / (average * _PIECE_SHARE))
+            for row in counts
+            if row.grouped_by == name and row.rows >= max(average / 2, _LEAST_SAMPLED_ROWS)
+        }
+
+
+def join_key(left: DataFrame, names: Sequence[str]) -> Column:
+    """The one value by which the rows of a join on the named columns are counted and salted."""
+    typed = [F.col(name).cast(left.schema[name].dataType) for name in names]
+    return typed[0] if len(names) == 1 else F.xxhash64(*typed)
 
 
 def balanced_join(
@@ -94,8 +103,7 @@ def balanced_join(
         return _join(left, F.broadcast(right), keys, how, condition).select(*columns)
 
     right = drop_null_keys(right, keys)
-    typed = [F.col(name).cast(left.schema[name].dataType) for name in keys]
-    key = typed[0] if len(keys) == 1 else F.xxhash64(*typed)
+    key = join_key(left, keys)
     # A left row meets the pieces of a split right key in separate tasks, so none of them could
     # tell that it has no match at all. That is only safe where having the key means matching.
     split_right = right_may_be_hot and (how == "inner" or (how == "left" and len(keys) == 1 and condition is None))
