@@ -69,7 +69,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
     """All rows and columns, with the spans of :func:`find_contamination` cut out of ``text``.
 
     A span goes with the punctuation and spacing after it. The rest stays as it was written, and
-    a null text stays null.
+    a null text stays null. Words that a cut brings together are not searched again.
     """
     _, hits = _scan(docs, benchmark, window_words, MAX_BROADCAST_HASHES)
     spans = materialize(_per_document(hits).select("doc", "spans"))
