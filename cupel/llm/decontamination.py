@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cupel.llm.corpus import WHOLE_DOCUMENT, document_key, without_documents, word_positions
 from cupel.llm.text import let, plain_words, window_hash, window_text
 from cupel.operators.skew import balanced_join
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, materialize_counted
 
 WINDOW_WORDS = 10
 # About 100 MB as a hash table.
@@ -81,10 +82,11 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_hashes: int) -> tuple[DataFrame, DataFrame]:
     """The ``n_words`` of each row, and the verified hits with ``position``, ``length`` and ``item_ids``."""
-    windows = materialize(_benchmark_windows(benchmark, window_words))
-    per_length = dict(windows.groupBy("length").count().collect())
-    lengths = sorted(per_length) or [window_words]
-    parts = max(1, math.ceil(sum(per_length.values()) / max_hashes))
+    items = materialize(benchmark.select("item_id", plain_words(F.col("text")).alias("words"))).where("size(words) > 0")
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+    lengths = items.agg(F.sort_array(F.collect_set("length"))).first()[0] or [window_words]
+    windows, window_count = materialize_counted(_benchmark_windows(items, lengths))
+    parts = max(1, math.ceil(window_count / max_hashes))
     hashes = windows.select("hash").distinct()
     scans = [materialize(_probe(docs, hashes.where(F.pmod("hash", parts) == part), lengths)) for part in range(parts)]
 
@@ -94,24 +96,29 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_hashes:
     return scans[0].where(is_whole).select("doc", "n_words"), hits
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` with its ``length``, its ``hash`` and the ``item_ids`` that contain it."""
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    return (
-        items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
-        .groupBy(_window().alias("window"), "length", _hash(range(1, window_words + 1)).alias("hash"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+def _benchmark_windows(items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Each distinct ``window`` with its ``hash`` and the ``item_ids`` that contain it."""
+    positions = items.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
+    windows = _with_hashes(positions, lengths).groupBy(_window().alias("window"), _hash(lengths).alias("hash"))
+    return windows.agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _window() -> Column:
-    return window_text(F.col("words"), F.col("position"), F.col("length"))
+def _with_hashes(positions: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Add a hash for each of the ascending lengths. Each builds on the one before, so a word is hashed only once."""
+    so_far = []
+    for shorter, length in pairwise([0, *lengths]):
+        further_words = window_hash(F.col("words"), F.col("position") + shorter, length - shorter)
+        positions = positions.withColumn(f"hash_{length}", F.xxhash64(*so_far, further_words))
+        so_far = [f"hash_{length}"]
+    return positions
 
 
 def _hash(lengths: Sequence[int]) -> Column:
-    words, position = F.col("words"), F.col("position")
-    return F.coalesce(*(F.when(F.col("length") == length, window_hash(words, position, length)) for length in lengths))
+    return F.coalesce(*(F.when(F.col("length") == length, F.col(f"hash_{length}")) for length in lengths))
+
+
+def _window() -> Column:
+    return window_text(F.col("words"), F.col("position"), F.col("length"))
 
 
 def _probe(docs: DataFrame, hashes: DataFrame, lengths: Sequence[int]) -> DataFrame:
