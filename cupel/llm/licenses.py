@@ -107,9 +107,10 @@ def _with_neighbours(diagonals: DataFrame, max_shift: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, gram_words: int) -> DataFrame:
-    """Spell out the span of each candidate from its k-grams, and keep those that are close to their template."""
+    """Spell out each span with enough votes from its k-grams, and keep those that are close to their template."""
     counted = F.when(F.col("min_similarity") >= 1, F.col("votes")).otherwise(F.col("merged_votes"))
-    spans = candidates.withColumn("votes", F.sort_array(counted)).withColumns(
+    elected = candidates.where(F.size(counted) * gram_words / F.length("letters") >= F.col("min_similarity"))
+    spans = elected.withColumn("votes", F.sort_array(counted)).withColumns(
         {"start": F.array_min("votes.position"), "end": F.array_max("votes.position") + gram_words}
     )
 
