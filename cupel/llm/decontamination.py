@@ -126,7 +126,7 @@ def _probe(docs: DataFrame, hashes: DataFrame, lengths: Sequence[int]) -> DataFr
     fits = F.col("position").between(0, F.size("words") - F.col("length"))
     is_whole = (F.col("position") == WHOLE_DOCUMENT) & (F.col("length") == lengths[0])
     return (
-        word_positions(docs)
+        _with_hashes(word_positions(docs), lengths)
         .withColumn("length", F.explode(F.lit(list(lengths))))
         .join(F.broadcast(hashes), F.when(fits, _hash(lengths)) == F.col("hash"), "left")
         .where(is_whole | F.isnotnull("hash"))

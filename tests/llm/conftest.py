@@ -26,6 +26,7 @@ def corpus(data_root, tmp_path_factory) -> Corpus:
     tables["documents"] += odd_documents()
     tables["pages"] += odd_pages()
     tables["benchmark"] += [(100, None), (101, "?!"), (102, "Two, words"), (9, "two words"), (None, prose(6, 12))]
+    tables["benchmark"] += [(200 + length, prose(1, length)) for length in range(1, 10)]
     tables["labels"] += [(None, 1, 0), (1000, None, None), (2000, 1, 0), (2000, 0, 0), (5000, 1, 1)]
     return Corpus(write_tables(tmp_path_factory.mktemp("corpus"), **tables), **tables)
 
