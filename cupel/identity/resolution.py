@@ -3,7 +3,8 @@
 1. Records are gathered into profiles. An ERP profile with a customer's current key is that customer's.
 2. CRM profiles with nearly the same name and a common birth date or key become candidate pairs.
    A shared key alone is not enough, as the CRM also hands one key to different people.
-3. Each remaining ERP profile is paired with the customers who once had its key, or have one a slip away.
+3. Each remaining ERP profile is paired with the customers who once had its key, whose id it spells,
+   or who have a key one slip away.
 4. A model is learned for either kind of pair, and decides which are one person.
 5. Matches are closed transitively, and each group's records are settled into one.
 """
@@ -33,9 +34,9 @@ from cupel.sources.scratch import materialize, materialize_counted
 
 # The compared fields of either kind of pair, with their number of levels.
 _CRM_LEVELS = {"first_name": 3, "last_name": 3, "identity": 3, "gender": 2, "country": 2}
-_ERP_LEVELS = {"key": 3, "birthdate": 2, "gender": 2, "country": 2}
+_ERP_LEVELS = {"key": 3, "vacancy": 2, "birthdate": 2, "gender": 2, "country": 2}
 _NEAR, _EQUAL = 1, 2
-_COMPARED = ("key", "first_name", "last_name", "birthdate", "gender", "country")
+_COMPARED = ("key", "first_name", "last_name", "birthdate", "gender", "country", "vacancy")
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,15 @@ def resolve_customers(bronze: Layer, today: date, threshold: float = 0.9) -> Res
     records = profiles.source_records(bronze, today)
     erp = materialize(profiles.erp_profiles(records))
     people, population = materialize_counted(profiles.crm_profiles(records, erp))
-    claimed = people.select(F.col("erp_profile").alias("profile")).distinct()
-    strays, stray_count = materialize_counted(erp.where("key IS NOT NULL").join(claimed, "profile", "left_anti"))
-    described = _described(people, strays, population)
+    claims = people.where("erp_profile IS NOT NULL").groupBy("erp_profile")
+    by_key = materialize(claims.agg(F.min("profile").alias("holder"), F.count("*").alias("claimants")))
+    is_claimed = F.col("profile") == F.col("erp_profile")
+    strays, stray_count = materialize_counted(erp.where("key IS NOT NULL").join(by_key, is_claimed, "left_anti"))
+    # A customer with no ERP profile all to themselves is the likelier owner of a stray one.
+    sole_holders = people.join(by_key.where("claimants = 1").select("holder"), F.expr("profile = holder"), "left")
+    described = _described(sole_holders.withColumn("vacancy", F.isnull("holder")), strays, population)
     keys = records.where(is_crm()).select("profile", "key").dropna().distinct()
+    ids = records.where("record_id = profile").select("profile", "customer_id")
 
     def crm_pairs() -> DataFrame:
         pairs = compared(_with_sides(_namesake_pairs(people, keys), described), _crm_fields())
@@ -66,13 +72,13 @@ def resolve_customers(bronze: Layer, today: date, threshold: float = 0.9) -> Res
         return scored.selectExpr("profile_a", "profile_b", "odds / (1 + odds) AS match_probability")
 
     def erp_pairs() -> DataFrame:
-        pairs = compared(_with_sides(_key_pairs(strays, keys, population), described), _erp_fields())
+        pairs = compared(_with_sides(_key_pairs(strays, keys, ids, population), described), _erp_fields())
         return _likeliest_owners(_with_odds(pairs, _ERP_LEVELS, stray_count * population))
 
     pairs = union_all(concurrently(records.sparkSession, crm_pairs, erp_pairs))
     by_key = people.where("erp_profile IS NOT NULL").groupBy("erp_profile").agg(F.min("profile").alias("holder"))
     groups = connected_components(pairs.where(F.col("match_probability") >= threshold).select("profile_a", "profile_b"))
-    holders = records.select("profile").distinct().join(by_key, F.col("profile") == F.col("erp_profile"), "left")
+    holders = records.select("profile").distinct().join(by_key, is_claimed, "left")
     node = F.coalesce("holder", "profile")
     members = materialize(
         holders.join(groups, node == F.col("node"), "left").select(
@@ -112,11 +118,12 @@ def _namesake_pairs(people: DataFrame, keys: DataFrame) -> DataFrame:
     return pairs.where("profile_a < profile_b").distinct()
 
 
-def _key_pairs(strays: DataFrame, keys: DataFrame, population: int) -> DataFrame:
+def _key_pairs(strays: DataFrame, keys: DataFrame, ids: DataFrame, population: int) -> DataFrame:
     """ERP profiles (a) and the customers (b) whose past or present key is equal, or equal after deleting a character.
 
-    Keys are handed out in dense runs, so a stranger's key is near just as many customers. It is
-    equal only as often as the CRM is seen to hand out one key twice.
+    Where most keys spell their customer's id behind a prefix, such a key counts as equal too. Keys
+    are handed out in dense runs, so a stranger's key is near just as many customers. It is equal
+    only as often as the CRM is seen to hand out one key twice.
     """
 
     def variants(rows: DataFrame, end: str) -> DataFrame:
@@ -126,8 +133,12 @@ def _key_pairs(strays: DataFrame, keys: DataFrame, population: int) -> DataFrame
     holders = keys.groupBy("key").count()
     reuse = holders.agg((F.count_if(F.col("count") > 1) + 1) / (F.count("*") + 1)).first()[0]
     met = balanced_join(variants(keys, "b"), materialize(variants(strays, "a")), "variant", right_may_be_hot=False)
-    level = F.max(F.when(F.col("key_a") == F.col("key_b"), _EQUAL).otherwise(_NEAR))
-    pairs = materialize(met.groupBy("profile_a", "profile_b").agg(level.alias("key_level")))
+    found = [met.withColumn("level", F.when(F.col("key_a") == F.col("key_b"), _EQUAL).otherwise(_NEAR))]
+    spells_id = F.regexp_extract("key", r"\A[A-Z]*([0-9]+)\z", 1).try_cast("bigint") == F.col("customer_id")
+    if keys.join(ids, "profile").agg(2 * F.count_if(spells_id) > F.count("*")).first()[0]:
+        spelled = strays.selectExpr("profile AS profile_a", "key").join(ids.toDF("profile_b", "customer_id"), spells_id)
+        found.append(spelled.withColumn("level", F.lit(_EQUAL)))
+    pairs = materialize(union_all(found).groupBy("profile_a", "profile_b").agg(F.max("level").alias("key_level")))
     chance = F.count("*") / max(population, 1) * F.when(F.col("key_level") == _EQUAL, reuse).otherwise(1)
     chances = pairs.groupBy("profile_a", "key_level").agg(chance.alias("key_chance"))
     return pairs.join(chances, ["profile_a", "key_level"])
@@ -161,7 +172,12 @@ def _crm_fields() -> dict[str, tuple[Column, Column]]:
 
 
 def _erp_fields() -> dict[str, tuple[Column, Column]]:
-    return {field: _agreement(field) for field in _ERP_LEVELS} | {"key": (F.col("key_level"), F.col("key_chance"))}
+    vacancy = F.col("b")["vacancy"]
+    return {
+        "key": (F.col("key_level"), F.col("key_chance")),
+        "vacancy": (vacancy["value"].cast("boolean").cast("int"), vacancy["share"]),
+        **{field: _agreement(field) for field in ("birthdate", "gender", "country")},
+    }
 
 
 def _with_odds(pairs: DataFrame, levels: Mapping[str, int], all_pairs: float) -> DataFrame:

@@ -67,6 +67,8 @@ def test_planted_duplicates_are_merged_and_strangers_are_not(spark, tmp_path):
         births.append((f"NASK{id_}Q", born, None))
     for id_ in range(230, 330):
         births.append((f"NASK{id_}Z", date(1930, 1, 1) + timedelta(id_), "F"))
+    for id_ in range(6_000, 6_020):
+        add(id_, None, names[id_ % 150], "Keyless", date(1940, 1, 1) + timedelta(id_), erp_key=f"CU00{id_}")
     countries += [("X-1", "Japan"), (None, "Peru"), (None, "Peru")]
 
     folder = write_extracts(tmp_path, crm_cust_info=crm, erp_cust_az12=births, erp_loc_a101=countries)
@@ -74,13 +76,15 @@ def test_planted_duplicates_are_merged_and_strangers_are_not(spark, tmp_path):
     masters = {row.master_id: row for row in resolution.masters.collect()}
     owners = [(row, masters[row.master_id].customer_id) for row in resolution.crosswalk.collect()]
 
-    # Precision and recall are both 1, for second ids, records without an id, former keys and mistyped keys.
+    # Precision and recall are both 1, for second ids, records without an id, and former, mistyped or lost keys.
     absorbed = {row.customer_id: owner for row, owner in owners if row.customer_id not in (None, owner)}
     assert absorbed == {5_000 + id_: id_ for id_ in range(80)}
     nameless = {row.key: owner for row, owner in owners if row.source == "crm_cust_info" and row.customer_id is None}
     assert nameless == {f"K{id_}": id_ for id_ in range(120, 150)}
-    strays = {row.key: owner for row, owner in owners if not (row.key or "")[1:].isdigit() and owner is not None}
-    assert strays == {f"FORMER{id_}{id_}" if id_ < 190 else f"K{id_}Q": id_ for id_ in range(150, 230)}
+    placed = {row.key: owner for row, owner in owners if row.source != "crm_cust_info" and owner is not None}
+    strays = {key: owner for key, owner in placed.items() if not key[1:].isdigit()}
+    keyless = {f"CU00{id_}": id_ for id_ in range(6_000, 6_020)}
+    assert strays == keyless | {f"FORMER{id_}{id_}" if id_ < 190 else f"K{id_}Q": id_ for id_ in range(150, 230)}
 
     (merged,) = (master for master in masters.values() if master.customer_id == 0)
     assert (merged.last_name, merged.birthdate) == (people[0][1][1:], people[0][2])
