@@ -7,6 +7,7 @@ all buyers that advances every start at once.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ from cupel.sources.scratch import materialize, materialize_counted
 MEASURES = ("recency_days", "order_count", "total_sales")
 # A single start may spend a segment on an outlier such as a catch-all account.
 _STARTS = 3
-# The search ends when no centre moves by more than this many standard deviations.
+# The search ends when no centre of the best start moves by more than this many standard deviations.
 _TOLERANCE = 0.02
 _MAX_STEPS = 100
 # Later digits of a mean reflect only the order in which partial sums were added.
@@ -39,10 +40,11 @@ def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     runs = _first_centres(points, segments)
     for _ in range(_MAX_STEPS):
         before, (runs, costs) = runs, _lloyd_step(points, runs)
-        if max(max(map(math.dist, old, new)) for old, new in zip(before, runs)) <= _TOLERANCE:
+        best = costs.index(min(costs))
+        if max(map(math.dist, before[best], runs[best])) <= _TOLERANCE:
             break
-    best = _as_array(runs)[costs.index(min(costs))]
-    return located.select(*buyers.columns, _nearest(best)["segment"].alias("segment"))
+    nearest = _nearest(f"runs[{best}]", len(runs[0]))
+    return _with_runs(located, runs).select(*buyers.columns, nearest["segment"].alias("segment"))
 
 
 def _standardized(buyers: DataFrame) -> Column:
@@ -61,7 +63,7 @@ def _lloyd_step(points: DataFrame, runs: list[Centres]) -> tuple[list[Centres],
     """Move each centre to the mean of its buyers. Also gives each start's squared distances before the move."""
     mean = F.array(*(F.round(F.avg(F.col("point")[axis]), _DIGITS) for axis in range(len(MEASURES))))
     cost = F.round(F.avg("nearest.distance"), _DIGITS) * F.count("*")
-    assigned = points.withColumn("nearest", _nearest(_as_array(runs)[F.col("start")]))
+    assigned = _with_runs(points, runs).withColumn("nearest", _nearest("runs[start]", len(runs[0])))
     moved, costs = [list(centres) for centres in runs], [0.0] * len(runs)
     for start, segment, centre, part in sorted(assigned.groupBy("start", "nearest.segment").agg(mean, cost).collect()):
         moved[start][segment] = centre
@@ -69,15 +71,16 @@ def _lloyd_step(points: DataFrame, runs: list[Centres]) -> tuple[list[Centres],
     return moved, costs
 
 
-def _as_array(runs: list[Centres]) -> Column:
-    return F.from_json(F.lit(str(runs)), "array<array<array<double>>>")
+def _with_runs(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """As one array the centres are data rather than code, so every step reuses the first step's generated code."""
+    return points.withColumn("runs", F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>"))
 
 
-def _nearest(centres: Column) -> Column:
-    """The squared ``distance`` from a ``point`` to the nearest centre, and that centre's ``segment``."""
+def _nearest(centres: str, count: int) -> Column:
+    """The squared ``distance`` from a ``point`` to the nearest of the centres, and that centre's ``segment``."""
 
-    def measured(centre: Column, segment: Column) -> Column:
-        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(MEASURES))]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), segment.alias("segment"))
+    def measured(segment: int) -> str:
+        squares = (f"pow(point[{axis}] - {centres}[{segment}][{axis}], 2)" for axis in range(len(MEASURES)))
+        return f"struct({' + '.join(squares)} AS distance, {segment} AS segment)"
 
-    return F.array_min(F.transform(centres, measured))
+    return F.expr(f"array_min(array({', '.join(map(measured, range(count)))}))")
