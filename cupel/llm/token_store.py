@@ -10,6 +10,7 @@ stream of all ids each shard begins. ``shards`` is written last, so a store that
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -116,9 +117,11 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     loaded.no_truncation()
     loaded.no_padding()
     # Each Python worker unpacks a broadcast once, so its copy of the memo serves all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, memo = shared.value
         written = 0
         for batch in text_slices(batches, _SLICE_BYTES):

@@ -7,19 +7,20 @@ the library has to encode each only once. Other tokenizers are given whole texts
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cupel.llm.batches import lists, text_bytes
 
-# About 100 MB of remembered pieces in each Python worker.
-_MEMO_PIECES = 600_000
-_MEMO_PIECE_CHARS = 32
+# Frequent pieces turn up early, so a memo that has reached this size simply stops growing.
+_MEMO_BYTES = 64 << 20
+_ENCODED = pa.schema({"piece": pa.large_string(), "ids": pa.list_(pa.int32())})
 
-_ID_BYTES = 4
+# Such pieces keep their ids when they are put on lines of one text, which spares most calls.
+_SINGLE_WORD = r"^ ?[\pL\pN\pP]+$"
+_WORDS_PER_CALL = 256
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -33,17 +34,20 @@ _BEGINS_VISIBLE = _byte_set(_VISIBLE_ASCII + bytes(range(0xC3, 0xE1)) + bytes(ra
 _IS_LETTER = _byte_set(bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)))
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int, memo: dict[str, bytes]) -> pa.ListArray:
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int, memo: list[pa.RecordBatch]) -> pa.ListArray:
     """The ids of each non-null text, followed by ``end_id``. ``memo`` keeps the ids of pieces between calls."""
-    data, text_offsets = text_bytes(texts)
-    is_cut = _cuts(data) if _may_be_cut(tokenizer) else np.zeros(len(data) + 1, bool)
-    is_cut[text_offsets] = True
-    piece_offsets = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(piece_offsets) - 1, pa.py_buffer(piece_offsets), pa.py_buffer(data))
-
-    coded = pieces.dictionary_encode()
-    ids = _piece_ids(tokenizer, coded.dictionary.to_numpy(zero_copy_only=False).tolist(), memo).take(coded.indices)
-    id_offsets = ids.offsets.to_numpy()[np.searchsorted(piece_offsets, text_offsets)]
+    if _may_be_cut(tokenizer):
+        data, text_offsets = text_bytes(texts)
+        is_cut = _cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        coded = pieces.dictionary_encode()
+        ids = _piece_ids(tokenizer, coded.dictionary, memo).take(coded.indices)
+        id_offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+    else:
+        ids = _one_by_one(tokenizer, texts)
+        id_offsets = ids.offsets.to_numpy()
     return lists(id_offsets + np.arange(len(id_offsets)), np.insert(ids.values.to_numpy(), id_offsets[1:], end_id))
 
 
@@ -80,15 +84,35 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _piece_ids(tokenizer: Tokenizer, pieces: list[str], memo: dict[str, bytes]) -> pa.ListArray:
-    if len(memo) > _MEMO_PIECES:
-        memo.clear()
-    packed = list(map(memo.get, pieces))
-    new = [index for index, ids in enumerate(packed) if ids is None]
-    for index in new:
-        piece = pieces[index]
-        packed[index] = array("i", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(piece) <= _MEMO_PIECE_CHARS:
-            memo[piece] = packed[index]
-    data, offsets = text_bytes(pa.array(packed, pa.large_binary()))
-    return lists(offsets // _ID_BYTES, data.view(np.int32))
+def _piece_ids(tokenizer: Tokenizer, pieces: pa.Array, memo: list[pa.RecordBatch]) -> pa.ListArray:
+    """The ids of distinct pieces, from the memo as far as it has them."""
+    remembered = pa.Table.from_batches(memo, _ENCODED)
+    known = remembered.filter(pc.is_in(remembered["piece"], pieces))
+    new = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"])))
+    is_word = pc.match_substring_regex(new, _SINGLE_WORD)
+    words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+    fresh = [
+        pa.record_batch([part, encode(tokenizer, part)], _ENCODED)
+        for part, encode in ((words, _line_by_line), (others, _one_by_one))
+        if len(part)
+    ]
+    if remembered.nbytes < _MEMO_BYTES:
+        memo += fresh
+    encoded = pa.Table.from_batches([*known.to_batches(), *fresh], _ENCODED)
+    return encoded["ids"].combine_chunks().take(pc.index_in(pieces, encoded["piece"]))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, text) for text in texts.to_numpy(zero_copy_only=False)], pa.list_(pa.int32()))
+
+
+def _line_by_line(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    (line_feed,) = _ids(tokenizer, "\n")
+    calls = np.array_split(words.to_numpy(zero_copy_only=False), -(-len(words) // _WORDS_PER_CALL))
+    ids = np.concatenate([np.array(_ids(tokenizer, "\n".join(lines) + "\n"), np.int32) for lines in calls])
+    ends = np.flatnonzero(ids == line_feed)
+    return lists(np.concatenate(([0], ends - np.arange(len(ends)))), np.delete(ids, ends))

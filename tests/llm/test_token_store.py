@@ -29,7 +29,7 @@ def encoded(tokenizer: Tokenizer, text: str | None) -> list[int]:
 def test_cutting_texts_into_pieces_changes_no_id(vocabulary):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
     parts = [*"   \n\n\n\t\r..,,''-1aZsé語😀\u00a0\u2003\u3000\u0085\x1c\x00", "the", "'ll", "<|endoftext|>"]
-    chance, memo = random.Random(0), {}
+    chance, memo = random.Random(0), []
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
     for batch in (pa.array(texts), pa.array(texts, pa.large_string()).slice(5, 900), pa.array(["", ""])):
         expected = [encoded(tokenizer, text) for text in batch.to_pylist()]
