@@ -34,6 +34,8 @@ def text_slices(
     """Cut batches so that each holds at most ``max_bytes`` of ``text``, or a single longer text."""
     for batch in batches:
         yield from slices(batch, text_bytes(batch["text"])[1], max_bytes, max_rows)
+        # Workers are reused, and Arrow would otherwise hold on to the most that any of their tasks needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_windows(data: np.ndarray, length: int) -> np.ndarray:

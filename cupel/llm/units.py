@@ -24,7 +24,8 @@ from cupel.sources.scratch import materialize
 
 MAX_BROADCAST_UNITS = 1 << 18
 
-_SLICE_BYTES = 4 << 20
+# A slice takes about thirty times its size in working memory.
+_SLICE_BYTES = 2 << 20
 _BANDS_PER_DOUBLING = 8
 
 
@@ -43,11 +44,11 @@ def count_units(docs: DataFrame, units: Units, training: Column) -> DataFrame:
     """Each ``unit`` of the documents with its ``occurrences`` in all, and its ``count`` where ``training`` is true."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for trains in (True, False):
-                for part in text_slices([batch.filter(pc.equal(batch["trains"], trains))], _SLICE_BYTES):
-                    unit, counts = pc.value_counts(units.cut(part["text"])[0]).flatten()
-                    yield pa.record_batch({"unit": unit, "occurrences": counts, "count": counts.to_numpy() * trains})
+        for batch in text_slices(batches, _SLICE_BYTES):
+            for trains in batch["trains"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["trains"], trains))
+                unit, counts = pc.value_counts(units.cut(texts)[0]).flatten()
+                yield pa.record_batch({"unit": unit, "occurrences": counts, "count": counts.to_numpy() * trains})
 
     texts = docs.select(or_empty("text").alias("text"), F.coalesce(training, F.lit(False)).alias("trains"))
     partial = texts.mapInArrow(tally, f"unit {units.sql_type}, occurrences bigint, count bigint")
