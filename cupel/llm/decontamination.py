@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.corpus import WHOLE_DOCUMENT, document_key, without_documents, word_positions
-from cupel.llm.text import let, plain_words, window_hash, window_text
+from cupel.llm.text import PLAIN_CHARACTERS, PLAIN_WORD, let, plain_words, window_hash, window_text
 from cupel.operators.skew import balanced_join
 from cupel.sources.scratch import materialize, materialize_counted
 
@@ -26,9 +26,8 @@ WINDOW_WORDS = 10
 # About 100 MB as a hash table.
 MAX_BROADCAST_HASHES = 2_000_000
 
-# A plain word before lower-casing, with all that follows it up to the next word.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD_AND_GAP = f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"
+# The punctuation and spacing between two words.
+_GAP = f"[^{PLAIN_CHARACTERS}]*"
 
 
 def find_contamination(
@@ -164,5 +163,5 @@ def _without_spans(text: Column, spans: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(pieces))
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start)))
 
-    before_first_word = F.regexp_extract(text, rf"\A[{_SEPARATORS}]*", 0)
-    return F.concat_ws("", before_first_word, let(F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), 0), kept))
+    before_first_word = F.regexp_extract(text, rf"\A{_GAP}", 0)
+    return F.concat_ws("", before_first_word, let(F.regexp_extract_all(text, F.lit(PLAIN_WORD + _GAP), 0), kept))

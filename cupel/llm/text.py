@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Digits, small ASCII letters and all characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and all characters beyond ASCII. Java matches named classes faster than lists of ranges.
+PLAIN_CHARACTERS = r"\p{Alnum}\P{ASCII}"
+PLAIN_WORD = f"[{PLAIN_CHARACTERS}]+"
 
 
 def or_empty(text: Column | str) -> Column:
