@@ -73,11 +73,14 @@ def train_url_classifier(
     with any other verdict, null included, are ignored. Examples of one verdict give that verdict to
     every url, and no examples allow all.
     """
+    rated = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
+    lot = F.shiftrightunsigned(F.xxhash64("host", "path"), 11) / float(1 << 53)
     examples = materialize(
-        labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-        .select(*_host_and_path(), (F.col("verdict") == BLOCK).cast("double").alias("label"))
+        rated.select(*_host_and_path(), (F.col("verdict") == BLOCK).cast("double").alias("label"))
+        # Thinning first keeps a large table out of the shuffle.
+        .where(lot * rated.count() < 2 * max_examples)
         .distinct()
-        .orderBy(F.xxhash64("host", "path"), "label")
+        .orderBy(lot, "label")
         .limit(max_examples)
     )
     block_share = examples.agg(F.avg("label")).first()[0] or 0.0
