@@ -28,7 +28,9 @@ def document_key(*further_columns: str) -> Column:
 
     The id alone would not do, as it may be null or repeated. Structs with null fields still join.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *further_columns)
+    # Like a stored key's, the hash is nullable. A cast between the two would cost joins a second shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"), *further_columns)
 
 
 def distinct_rows(docs: DataFrame, key: Column) -> DataFrame:
