@@ -19,6 +19,8 @@ from cupel.operators.relational import drop_null_keys
 from cupel.session import broadcast_limit, concurrently, estimated_bytes, local_frame, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
+# Of a small table a greater share is sampled, so that its hot keys show as well.
+_LEAST_SAMPLED_BYTES = 256 << 10
 # Fewer sampled rows than this say too little about a key, and stand for too few rows to matter.
 _LEAST_SAMPLED_ROWS = 20
 # A hot key is cut into pieces of this share of an average partition, so that hashing spreads them evenly.
@@ -56,7 +58,7 @@ def sample_hot_keys(frame: DataFrame, keys: Sequence[Column]) -> None:
     grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in wanted))
     counts = (
         frame.select(*(key.alias(name) for name, key in wanted.items()))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(min(1.0, max(_SAMPLE_FRACTION, _LEAST_SAMPLED_BYTES / max(1, estimated_bytes(frame)))), seed=0)
         .groupingSets([[], *([name] for name in wanted)], *wanted)
         .agg(F.count("*").alias("rows"), grouped_by.alias("grouped_by"))
         .orderBy(F.desc("rows"))
