@@ -43,7 +43,7 @@ def test_planted_cases_go_and_clean_documents_arrive_as_tokens(spark, tmp_path):
     [
         (corpus_pipeline.filter_quality, [1000, 1001, 1002, 1003, 1004, 1005, 1008, None]),
         (corpus_pipeline.deduplicate, [1001, 1002, 2000, 2000, None, None]),
-        (corpus_pipeline.decontaminate, [1004, 2**63 - 1]),
+        (corpus_pipeline.decontaminate, [1004, 1009, 2**63 - 1]),
     ],
 )
 def test_filters_keep_the_other_odd_rows_whole(spark, corpus, stage, lost_ids):
