@@ -38,10 +38,10 @@ def distinct_rows(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("doc"), F.struct("*").alias("row")).dropDuplicates(["doc"])
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame, *further_key_columns: str) -> DataFrame:
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose key is not in the ``doc`` column of ``unwanted``."""
     keys = unwanted.select("doc")
-    return docs.join(keys, document_key(*further_key_columns) == keys["doc"], "left_anti")
+    return docs.join(keys, document_key() == keys["doc"], "left_anti")
 
 
 def word_positions(docs: DataFrame) -> DataFrame:

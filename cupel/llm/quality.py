@@ -19,9 +19,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.corpus import document_key, without_documents
+from cupel.llm.corpus import document_key
 from cupel.llm.quality_signals import with_signals
 from cupel.llm.text import or_empty
+from cupel.operators.sieve import with_suspects
 from cupel.operators.skew import balanced_join
 from cupel.sources.scratch import materialize, materialize_observed
 
@@ -88,25 +89,25 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = DE
     equal ids are each judged by their own text. Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure(docs, policy))
-    cutoffs = materialize(calibrate(measured, labels, policy).select("stratum", "cutoffs"))
-    failures = (F.when(rule.fails(F.col("cutoffs")[rule.name]), rule.name) for rule in policy.rules)
-    return (
-        balanced_join(measured, cutoffs, "stratum", "left", right_may_be_hot=False)
-        .withColumns({"doc_id": F.col("doc.doc_id"), "failed_rules": F.array_compact(F.array(*failures))})
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    )
+    verdicts = _judged(measured, calibrate(measured, labels, policy), policy, strata=measured)
+    return verdicts.withColumn("doc_id", F.col("doc.doc_id"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, labels, policy).where(~F.col("kept")).select("doc")
-    return without_documents(docs, materialize(rejected), policy.stratum)
+    """The rows, with all their columns, that :func:`judge_quality` keeps.
+
+    A first scan measures just the labelled texts. The second judges each row where it is read, so no text is shuffled.
+    """
+    rated_ids = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    marked = with_suspects(docs.select("doc_id", "text", policy.stratum), rated_ids, "doc_id", "rated_id")
+    certified = calibrate(measure(marked.where("rated_id IS NOT NULL"), policy), labels, policy)
+    rows = measure(docs, policy, F.struct("*").alias("row"))
+    return _judged(rows, certified, policy, strata=docs.select(_stratum(policy))).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+def measure(docs: DataFrame, policy: QualityPolicy = DEFAULT_POLICY, *carried: Column) -> DataFrame:
     """Each row's key ``doc``, its ``stratum``, its signals, and ``base_failed``: too short, or too repetitive."""
-    stratum = or_empty(F.col(policy.stratum).cast("string"))
-    signals = with_signals(docs, document_key(policy.stratum).alias("doc"), stratum.alias("stratum"))
+    signals = with_signals(docs, document_key().alias("doc"), _stratum(policy), *carried)
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return signals.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
@@ -146,6 +147,21 @@ def binomial_lower_tail(successes: Column, trials: Column, chance: float) -> Col
     return F.when(successes < trials * chance, tail).otherwise(1.0)
 
 
+def _stratum(policy: QualityPolicy) -> Column:
+    return or_empty(F.col(policy.stratum).cast("string")).alias("stratum")
+
+
+def _judged(measured: DataFrame, certified: DataFrame, policy: QualityPolicy, strata: DataFrame) -> DataFrame:
+    """Add ``failed_rules`` and ``kept``. ``strata`` is a cheap frame with the ``stratum`` of every row."""
+    cutoffs = materialize(certified.select("stratum", "cutoffs"))
+    failures = (F.when(rule.fails(F.col("cutoffs")[rule.name]), rule.name) for rule in policy.rules)
+    return (
+        balanced_join(measured, cutoffs, "stratum", "left", left_keys=strata, right_may_be_hot=False)
+        .withColumn("failed_rules", F.array_compact(F.array(*failures)))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    )
+
+
 def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts that pass the base rules, with ``is_good``.
 
