@@ -8,23 +8,28 @@ trie self-join of :mod:`cupel.llm.hamming`, and linked ones form a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from cupel.llm.batches import text_slices
 from cupel.llm.corpus import distinct_rows, document_key
 from cupel.llm.hamming import BITS, spanning_links
-from cupel.llm.text import let, lower_ascii, spaced_words, window_starts, window_text
+from cupel.llm.text import or_empty
 from cupel.operators.graph import connected_components
 from cupel.operators.skew import balanced_join
 from cupel.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+# The seed of Spark's own ``xxhash64``, so that SQL can reproduce the hash of any shingle.
+HASH_SEED = 42
 
+_SLICE_BYTES = 8 << 20
 # As many hashes as 16-bit counters can take.
 _HASHES_AT_ONCE = (1 << 16) - 1
 
@@ -35,21 +40,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     Shingles are runs of words between white space, with A-Z lower-cased, and repeats count. A text
     of fewer words is one shingle. Null and a text without words give 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
 
-    def shingle_hashes(words: Column) -> Column:
-        is_short = F.size(words).between(1, shingle_words)
-        starts = F.when(is_short, F.lit([0])).otherwise(window_starts(words, shingle_words))
-        return F.transform(starts, lambda start: F.xxhash64(window_text(words, start, shingle_words)))
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, bounds = batch["hashes"].values.to_numpy(), batch["hashes"].offsets.to_pylist()
-            bits = [_majority(hashes[first:last]) for first, last in pairwise(bounds)]
+    def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            bits = [_majority(_shingle_hashes(text.as_py(), shingle_words)) for text in batch["text"]]
             yield pa.record_batch({"doc": batch["doc"], "fingerprint": pa.array(bits, pa.int64())})
 
-    hashes = let(spaced_words(lower_ascii(F.col("text"))), shingle_hashes)
-    hashed = docs.select(document_key().alias("doc"), hashes.alias("hashes"))
-    return hashed.mapInArrow(vote, f"doc {hashed.dtypes[0][1]}, fingerprint bigint")
+    texts = docs.select(document_key().alias("doc"), or_empty("text").cast("binary").alias("text"))
+    return texts.mapInArrow(fingerprinted, f"doc {texts.dtypes[0][1]}, fingerprint bigint")
 
 
 def near_duplicate_groups(
@@ -78,6 +78,14 @@ def drop_near_duplicates(
     return distinct_rows(docs, document_key()).join(keepers, "doc").select("row.*")
 
 
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """Unlike those of strings, the ``lower`` and ``split`` of bytes know only A-Z and ASCII white space."""
+    words = text.lower().split()
+    shifted = [islice(words, step, None) for step in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*shifted, strict=False))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
 def _majority(hashes: np.ndarray) -> int:
     ones = np.zeros(BITS, np.int64)
     for first in range(0, len(hashes), _HASHES_AT_ONCE):

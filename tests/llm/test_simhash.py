@@ -6,11 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cupel.llm import queries
 from cupel.llm.hamming import spanning_links
-from cupel.llm.simhash import drop_near_duplicates
+from cupel.llm.simhash import drop_near_duplicates, fingerprints
 from tests.llm.support import documents, lower, prose, spaced, with_clashing_columns
 from tests.support import bag, frame
 
@@ -52,6 +53,12 @@ def test_documents_get_their_fingerprint_and_the_smallest_id_in_reach(spark, cor
     assert bag(queries.simhash_groups(spark, corpus.folder)) == bag(expected)
 
 
+def test_a_text_of_one_shingle_has_the_hash_that_sql_gives_it(spark):
+    texts = {" One\tTWO\x0b\nthree ": "one two three", "Ä\x1cB\u00a0C\x85 😀": "Ä\x1cb\u00a0c\x85 😀", "a": "a"}
+    expected = documents(spark, texts.values()).select("doc_id", F.xxhash64("text"))
+    assert bag(fingerprints(documents(spark, texts), 3).select("doc.doc_id", "fingerprint")) == bag(expected)
+
+
 @pytest.mark.parametrize(("distance", "max_pair_keys"), [(0, 5000), (1, 5000), (4, 5000), (4, 150), (9, 5000)])
 def test_the_trie_join_connects_what_all_pairs_would(spark, distance, max_pair_keys):
     chance = random.Random(distance)
