@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.text import SPACED_WORD, let, or_empty, spaced_words, window_hash, window_starts, window_text
 
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 5
 
+_START_BITS = 31
+
 
 def with_signals(docs: DataFrame, *kept_columns: Column | str) -> DataFrame:
     """The ``kept_columns`` and these counts of each whole text, all 0 for null.
@@ -24,43 +29,62 @@ def with_signals(docs: DataFrame, *kept_columns: Column | str) -> DataFrame:
     """
     text = or_empty("text")
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         stutters = F.filter(words, lambda word, position: word == F.get(words, position + 1))
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_symbols": F.regexp_count(marks, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            "n_capitals": F.regexp_count(marks, F.lit("[A-Z]")),
+            "n_digits": F.regexp_count(marks, F.lit("[0-9]")),
             "n_stutters": F.size(stutters),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in signals.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    parts = F.struct(
+        spaced_words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD)).alias("lines"),
+        F.regexp_replace(text, f"[^{SYMBOLS}{ascii_uppercase}{digits}]+", "").alias("marks"),
+    )
     # A generator keeps the optimizer from copying the whole expression into each later use of a count.
-    return docs.select(*kept_columns, F.inline(F.zip_with(F.array(spaced_words(text)), F.array(worded_lines), counts)))
+    return docs.select(*kept_columns, F.inline(F.transform(F.array(parts), counts)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which distinct hashes prove. Only the others have their windows sorted."""
-    starts = window_starts(words, REPEAT_WORDS)
-    hashes = F.transform(starts, lambda start: window_hash(words, start, REPEAT_WORDS))
+    """A window can recur only if its hash does, so only those windows are spelled out and compared."""
 
-    def placed(start: Column) -> Column:
-        return F.struct(window_text(words, start, REPEAT_WORDS).alias("text"), start.alias("start"))
+    def keyed(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(window_text(words, start, REPEAT_WORDS).alias("text"), start.alias("start"))
 
     def covered(repeats: Column) -> Column:
         added = F.transform(repeats, lambda start, rank: F.least(start - F.get(repeats, rank - 1), F.lit(REPEAT_WORDS)))
         return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
 
-    exact = let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(exact)
+    def count(hashes: Column) -> Column:
+        suspects = _twins(F.transform(hashes, keyed), lambda key: F.shiftright(key, _START_BITS))
+        repeats = _twins(F.transform(suspects, spelled_out), lambda window: window["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats["start"]), covered))
+
+    starts = window_starts(words, REPEAT_WORDS)
+    return let(F.transform(starts, lambda start: window_hash(words, start, REPEAT_WORDS)), count)
+
+
+def _twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share their ``leading_part``, by which they sort first, with another."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return leading_part(value).isin(*(leading_part(F.get(ordered, rank + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), with_twin)
