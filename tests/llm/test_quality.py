@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cupel.llm import queries
 from cupel.llm.corpus import SCHEMAS
 from cupel.llm.quality import QualityPolicy, QualityRule, binomial_lower_tail, calibrate, drop_low_quality
-from tests.llm.support import prose, spaced, with_clashing_columns, write_tables
+from cupel.llm.quality_signals import with_signals
+from tests.llm.support import documents, prose, spaced, with_clashing_columns, write_tables
 from tests.support import bag, frame, read_table
 
 
@@ -35,6 +36,17 @@ def test_signals_are_counted_over_whole_texts(spark, corpus, tmp_path):
     assert all(row.kept == (not row.base_failed and not row.failed_rules) for row in judged)
 
 
+def test_windows_with_equal_hashes_repeat_only_if_their_words_do(spark, monkeypatch):
+    monkeypatch.setattr("cupel.llm.quality_signals.window_hash", lambda *_: F.lit(-1).cast("bigint"))
+    docs = documents(spark, [prose(0, 30), "a b c d e x y a b c d e", "a b c d e", None])
+    assert bag(with_signals(docs, "doc_id").select("doc_id", "n_repeat_words")) == bag(enumerate([0, 10, 0, 0]))
+
+
+def test_only_ascii_characters_count_as_symbols_capitals_and_digits(spark):
+    signals = with_signals(documents(spark, ["AZ Ä az 0-9 ٣ 5\n#*$%&|<> && ^[]\\ 😀"]))
+    assert bag(signals.select("n_symbols", "n_capitals", "n_digits")) == bag([(10, 2, 3)])
+
+
 def test_held_out_good_documents_stay_and_bad_ones_go(spark, data_root, tmp_path):
     labels = read_table(data_root / "sf0.1", "labels")
     quality = {doc_id: good for doc_id, good, _ in labels}
