@@ -27,12 +27,14 @@ class SecretRule:
     """A secret is the ``group`` of a match of ``pattern``, if that has at least ``min_length`` characters.
 
     Patterns are Python's, with ``re.ASCII``. Matches are leftmost and do not overlap, even dropped ones.
+    The span is that of the secret alone, or with ``whole_match`` that of the entire match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned credentials, access key ids and long hex strings.
@@ -83,8 +85,9 @@ def search_secrets(index: DataFrame, rules: Sequence[SecretRule] = RULES) -> Dat
         found = []
         for number in candidate_for:
             rule = rules[number]
-            places = (match.span(rule.group) for match in patterns[number].finditer(text))
-            found += [(rule.kind, start, end) for start, end in places if end - start >= rule.min_length]
+            for match in patterns[number].finditer(text):
+                if match.end(rule.group) - match.start(rule.group) >= rule.min_length:
+                    found.append((rule.kind, *match.span(0 if rule.whole_match else rule.group)))
         return sorted(found, key=lambda span: span[1])
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -31,7 +31,7 @@ def test_core_spans_equal_those_of_a_full_scan(spark, corpus, tmp_path):
     expected = []
     for doc_id, text, *_ in rows:
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in CORE.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -44,6 +44,12 @@ def test_core_spans_equal_those_of_a_full_scan(spark, corpus, tmp_path):
     assert bag(found) == bag(expected) and "Exchange" not in physical_plan(found)
 
 
+def test_an_assignment_is_reported_whole_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, "é Token = 'abcdef'", None, None, None), (2, "password = abcde", None, None, None)]
+    found = queries.secret_findings(spark, write_tables(tmp_path, documents=rows))
+    assert bag(found.select("doc_id", "n_assign", "spans")) == bag([(1, 1, "assign:2:17"), (2, 0, "")])
+
+
 def satisfies(text: str, query) -> bool:
     if isinstance(query, bytes):
         return query in text.encode().lower()
