@@ -9,16 +9,18 @@ customer with every product, or any purchase with another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero
+from cupel.learning.voting import regrouped
 from cupel.operators.joins import attach
 from cupel.operators.ordering import number_within, surrogate_key
 from cupel.operators.relational import union_all
-from cupel.operators.skew import balanced_join
+from cupel.operators.skew import balanced_join, in_bounded_tasks, tasks_for
 from cupel.operators.versions import top_per_group
 from cupel.plans.gold import ordered_by
 from cupel.session import shuffle_partitions
@@ -26,92 +28,140 @@ from cupel.sources.scratch import materialize, materialize_counted
 
 # Every customer is taken to have made this many further purchases, spread like everybody's.
 _PRIOR_PURCHASES = 8
-# A buyer's vote is divided into whole parts, which add up to the same in any order.
-_PARTS_PER_VOTE = 10**8
 # The list of the whole catalog, beside those of the groups.
 _CATALOG = -1
 _PLACES_PER_TASK = 1_000
+# An ordinary buyer has at most this many products, which make one row. A large account takes several rows.
+_PLACES_PER_ROW = 256
 
 
 def product_recommendations(
     lines: DataFrame, last_day: date, count: int = 10, groups: int = 64, passes: int = 4
 ) -> DataFrame:
     """For each buyer up to ``last_day``, the ``count`` best-scoring products that they had not bought by then."""
-    bought = ordered_by(lines, last_day).select("customer_id", "product_number").dropna().distinct()
-    purchases, purchase_count = materialize_counted(bought)
-    sold = purchases.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    products = surrogate_key(sold, [F.desc("buyers"), "product_number"], "place")
-    products = products.withColumn("group", (F.col("place") % groups).cast("int"))
-    for _ in range(passes):
-        products = materialize(_regrouped(purchases, products, groups, purchase_count))
-
-    tastes = materialize(_tastes(purchases, products))
-    in_group = or_zero(F.max("in_group") / F.max(F.get(_group_purchases(products, groups), "group")))
-    chance = (in_group + _PRIOR_PURCHASES / max(purchase_count, 1)) / (F.max("owned") + _PRIOR_PURCHASES)
-    scores = (
-        union_all([_candidates(tastes, products, count), purchases.withColumn("is_owned", F.lit(True))])
-        .groupBy("customer_id", "product_number")
-        .agg((F.max("buyers") * chance).alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
+    bought = ordered_by(lines, last_day).select("customer_id", "product_number").dropna()
+    purchases, purchase_count = materialize_counted(in_bounded_tasks(bought, ["customer_id"], _distinct))
+    sold, product_count = materialize_counted(purchases.groupBy("product_number").agg(F.count("*").alias("buyers")))
+    catalog = surrogate_key(sold, [F.desc("buyers"), "product_number"], "place")
+    names, tasks = catalog.drop("buyers"), tasks_for(lines.sparkSession, purchase_count)
+    holdings = materialize(_holdings(purchases, names, tasks))
+    ordinary, large = (
+        holdings.where(kind).select("customer_id", F.explode("places").alias("place"))
+        for kind in ("NOT is_large", "is_large")
     )
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_number"], count, "recommendation_rank")
+
+    products = catalog.select("place", "buyers", (F.col("place") % groups).cast("int").alias("group"))
+    tastes, sizes = _tastes(ordinary, large, products, tasks), _group_sizes(products, groups)
+    for _ in range(passes):
+        products = materialize(regrouped(attach(holdings, [(tastes, "customer_id")]), products, product_count, sizes))
+        tastes, sizes = _tastes(ordinary, large, products, tasks), _group_sizes(products, groups)
+
+    lists = _lists(materialize(attach(products, [(names, "place")])))
+    offers = [_ordinary_offers(holdings, tastes, lists, count), _large_offers(large, tastes, lists, count)]
+    scores = (rows.select("customer_id", "product_number", _score(sizes).alias("score")) for rows in offers)
+    order = [F.desc("score"), "product_number"]
+    best = union_all(top_per_group(rows, ["customer_id"], order, count, "recommendation_rank") for rows in scores)
     return best.select("customer_id", "recommendation_rank", "product_number", "score")
 
 
-def _group_purchases(products: DataFrame, groups: int) -> Column:
-    """The number of purchases in each group, as an array."""
-    sizes = dict(products.groupBy("group").sum("buyers").collect())
-    return F.expr(f"array({', '.join(f'{sizes.get(group, 0)}L' for group in range(groups))})")
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _holdings(purchases: DataFrame, names: DataFrame, tasks: int) -> DataFrame:
+    """The ``places`` of each customer's products in the catalog, in several rows if the account ``is_large``."""
+    large = materialize(purchases.groupBy("customer_id").count().where(F.col("count") > _PLACES_PER_ROW))
+    placed = attach(purchases, [(names, "product_number")]).drop("product_number")
+    sized = balanced_join(placed, large, "customer_id", "left", left_keys=purchases, right_may_be_hot=False)
+    piece = F.pmod(F.xxhash64("place"), F.ceil(F.col("count") / _PLACES_PER_ROW))
+    return (
+        sized.select("customer_id", piece.alias("piece"), "place")
+        .repartition(tasks, "customer_id", "piece")
+        .groupBy("customer_id", "piece")
+        .agg(F.collect_list("place").alias("places"))
+        .select("customer_id", F.isnotnull("piece").alias("is_large"), "places")
+    )
 
 
-def _tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """How many products each customer has ``owned``, and their ``taste``: a map from group to those of it."""
-    grouped = attach(purchases, [(products.select("product_number", "group"), "product_number")])
-    taste = F.map_from_entries(F.collect_list(F.struct("group", "count")))
-    counts = grouped.groupBy("customer_id", "group").count()
-    return counts.groupBy("customer_id").agg(F.sum("count").alias("owned"), taste.alias("taste"))
+def _group_sizes(products: DataFrame, groups: int) -> list[int]:
+    """The number of purchases in each group."""
+    sizes = dict(products.groupBy("group").sum("buyers").collect())
+    return [sizes.get(group, 0) for group in range(groups)]
 
 
-def _regrouped(purchases: DataFrame, products: DataFrame, groups: int, purchase_count: int) -> DataFrame:
-    """Move each product to the group in which its buyers' other purchases most exceed chance.
+def _tastes(ordinary: DataFrame, large: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """How many products each customer has ``owned``, and their ``taste``: a map from group to those of it.
 
-    Every buyer has one vote, divided among their purchases, so a catch-all account sways nothing.
+    An ordinary buyer's purchases are counted in one task, and those of a large account where they lie.
     """
-    lookups = [(products, "product_number"), (materialize(_tastes(purchases, products)), "customer_id")]
-    is_own = (F.col("other_group") == F.col("group")).cast("int")
-    part = F.expr(f"{_PARTS_PER_VOTE} div owned")
-    votes = (
-        attach(purchases, lookups)
-        .select(*products.columns, "owned", F.posexplode("taste").alias("entry", "other_group", "in_group"))
-        .groupBy(*products.columns, "other_group")
-        .agg(
-            F.sum((F.col("in_group") - is_own) * part).alias("votes"),
-            F.sum(F.when(F.col("entry") == 0, (F.col("owned") - 1) * part)).alias("cast"),
-        )
-    )
-    others = _group_purchases(products, groups)[F.col("other_group")] - is_own * F.col("buyers")
-    option = F.struct("other_group", "votes", (others / max(purchase_count, 1)).alias("chance"))
 
-    def by_excess(option: Column) -> Column:
-        return F.struct(option["votes"] - F.col("cast") * option["chance"], option["other_group"].alias("group"))
+    def grouped(purchases: DataFrame) -> DataFrame:
+        return attach(purchases, [(products.select("place", "group"), "place")]).drop("place")
+
+    def counted(purchases: DataFrame) -> DataFrame:
+        taste = F.map_from_entries(F.sort_array(F.collect_list(F.struct("group", "count"))))
+        counts = purchases.groupBy("customer_id", "group").count()
+        return counts.groupBy("customer_id").agg(F.sum("count").alias("owned"), taste.alias("taste"))
 
-    tallied = votes.groupBy(*products.columns).agg(F.collect_list(option).alias("options"), F.sum("cast").alias("cast"))
-    return tallied.withColumn("group", F.array_max(F.transform("options", by_excess))["group"]).select(products.columns)
+    return materialize(counted(grouped(ordinary).repartition(tasks, "customer_id")).union(counted(grouped(large))))
 
 
-def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """From the top of each of a buyer's groups and of the catalog, enough products that ``count`` are new to them."""
+def _lists(products: DataFrame) -> DataFrame:
+    """Each product with its ``rank`` by popularity, in the ``list`` of its group and in that of the catalog."""
     in_groups = number_within(products, "group", ["place"], "rank").withColumn("list", F.col("group"))
-    lists = materialize(in_groups.union(products.withColumns({"rank": F.col("place"), "list": F.lit(_CATALOG)})))
+    return materialize(in_groups.union(products.withColumns({"rank": F.col("place"), "list": F.lit(_CATALOG)})))
+
 
-    own_lists = F.map_concat("taste", F.create_map(F.lit(_CATALOG), "owned"))
+def _own_lists() -> Column:
+    """A row for each of a buyer's groups and for the catalog, with their number of purchases in that list."""
+    return F.explode(F.map_concat("taste", F.create_map(F.lit(_CATALOG), "owned"))).alias("list", "in_list")
+
+
+def _score(sizes: Sequence[int]) -> Column:
+    """The score of a product for a customer who has ``owned`` so many products, ``in_group`` of them in its group."""
+    group_size = F.get(F.expr(f"array({', '.join(f'{size}L' for size in sizes)})"), "group")
+    liking = or_zero(F.col("in_group") / group_size) + _PRIOR_PURCHASES / max(sum(sizes), 1)
+    return F.col("buyers") * (liking / (F.col("owned") + _PRIOR_PURCHASES))
+
+
+def _ordinary_offers(holdings: DataFrame, tastes: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """From the top of each of an ordinary buyer's lists, at least ``count`` new products if there are that many.
+
+    None of these buyers reaches below a fixed rank, however large the catalog. So the leaders are
+    broadcast, and the offers never leave the buyer's task.
+    """
+    offer_count = tastes.agg(F.sum(2 * F.col("owned") + (F.size("taste") + 1) * count)).first()[0] or 0
+    buyers = attach(holdings.where("NOT is_large"), [(tastes, "customer_id")])
+    leaders = lists.where(F.col("rank") <= _PLACES_PER_ROW + count)
+    return (
+        buyers.repartition(tasks_for(tastes.sparkSession, offer_count), "customer_id")
+        .select("*", _own_lists())
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("in_list") + count)))
+        .join(F.broadcast(leaders), ["list", "rank"])
+        .where(~F.array_contains("places", F.col("place")))
+        .withColumn("in_group", F.try_element_at("taste", "group"))
+        # The best products of the buyer's own groups come from the lists of those.
+        .where((F.col("list") != _CATALOG) | F.isnull("in_group"))
+    )
+
+
+def _large_offers(purchases: DataFrame, tastes: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The same for large accounts, whose lists may run through the whole catalog and are spread over many tasks."""
     depth = F.col("in_list") + count
     stretches = (
-        tastes.select("customer_id", "owned", F.explode(own_lists).alias("list", "in_list"))
+        tastes.where(F.col("owned") > _PLACES_PER_ROW)
+        .select("customer_id", "owned", _own_lists())
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
         .repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "list", "start")
     )
     ranks = F.sequence("start", F.least(F.col("start") + _PLACES_PER_TASK - 1, depth))
     in_group = F.when(F.col("list") != _CATALOG, F.col("in_list")).alias("in_group")
     wanted = stretches.select("customer_id", "owned", "list", in_group, F.explode(ranks).alias("rank"))
-    return balanced_join(wanted, lists, ["list", "rank"], right_may_be_hot=False)
+    candidates = balanced_join(wanted, lists, ["list", "rank"], right_may_be_hot=False)
+    columns = ("product_number", "buyers", "group", "in_group", "owned", "is_owned")
+    return (
+        union_all([candidates, purchases.withColumn("is_owned", F.lit(True))])
+        .groupBy("customer_id", "place")
+        .agg(*(F.max(name).alias(name) for name in columns))
+        .where("is_owned IS NULL")
+    )

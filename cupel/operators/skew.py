@@ -1,4 +1,4 @@
-"""Joins and writes that stay balanced when a few keys hold many of the rows.
+"""Joins, groupings and writes that stay balanced when a few keys hold many of the rows.
 
 Adaptive execution splits an oversized partition only on the preserved side of an outer join, and
 only when neither side is aggregated on the join key. Catch-all accounts and stand-in ids do not
@@ -8,11 +8,11 @@ keep to those cases, so large joins are salted here explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.relational import drop_null_keys
@@ -28,9 +28,12 @@ _PIECE_SHARE = 1 / 8
 _FILE_SHARE = 1 / 3
 # Up to this stored size per partition the right side is hashed, which spares sorting the left.
 _HASH_TABLE_BYTES = 4 << 20
+# A task that may hold all of its rows in memory gets about this many.
+ROWS_PER_TASK = 500_000
 
 # A frame that is joined several times on one key is sampled once.
 _sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDictionary()
+_estimated_rows: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -56,15 +59,17 @@ def sample_hot_keys(frame: DataFrame, keys: Sequence[Column]) -> None:
         return
     partitions = shuffle_partitions(frame.sparkSession)
     grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in wanted))
+    fraction = min(1.0, max(_SAMPLE_FRACTION, _LEAST_SAMPLED_BYTES / max(1, estimated_bytes(frame))))
     counts = (
         frame.select(*(key.alias(name) for name, key in wanted.items()))
-        .sample(min(1.0, max(_SAMPLE_FRACTION, _LEAST_SAMPLED_BYTES / max(1, estimated_bytes(frame)))), seed=0)
+        .sample(fraction, seed=0)
         .groupingSets([[], *([name] for name in wanted)], *wanted)
         .agg(F.count("*").alias("rows"), grouped_by.alias("grouped_by"))
         .orderBy(F.desc("rows"))
         .take(2 * partitions * len(wanted) + 1)
     )
     average = counts[0].rows / partitions if counts else 0
+    _estimated_rows[frame] = average * partitions / fraction
     for name, key in wanted.items():
         known[str(key)] = {
             row[name]: math.ceil(row.rows / (average * _PIECE_SHARE))
@@ -128,6 +133,28 @@ def balanced_join(
     return joined.select(*columns)
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """Among how many tasks to divide rows, so that more input makes more tasks rather than larger ones."""
+    needed = math.ceil(row_count / ROWS_PER_TASK)
+    return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarize(rows)``, for a grouping by at least ``keys`` that has nearly as many groups as rows.
+
+    Spark groups each file split before the shuffle. Here that would save little and hold the whole split
+    in memory, so the rows are dealt out by key first. Only those of hot keys, which do shrink, are
+    grouped where they lie. ``rows`` is read up to three times, so it should be stored or cheap.
+    """
+    key = F.xxhash64(*keys)
+    hot = list(hot_keys(rows, key))
+    if _estimated_rows[rows] <= ROWS_PER_TASK:
+        return summarize(rows)
+    tasks = tasks_for(rows.sparkSession, _estimated_rows[rows])
+    ordinary = summarize(rows.where(~key.isin(hot)).repartition(tasks, *keys))
+    return ordinary.union(summarize(rows.where(key.isin(hot)))) if hot else ordinary
+
+
 def gathered(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key together for writing, without leaving a large key to one task.
 
