@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.relational import union_all
 from cupel.operators.skew import balanced_join, fits_broadcast, join_key, sample_hot_keys
-from cupel.sources.scratch import materialize
+from cupel.session import broadcast_limit, estimated_bytes
+from cupel.sources.scratch import materialize, materialize_counted, materialize_observed
+
+# The most used keys are counted in this share of the rows, but in no more than so many broadcast limits of them.
+_USAGE_SHARE, _USAGE_LIMITS = 0.1, 4
+# Guesses at the stored size of a lookup's rows per key, tried in turn.
+_BYTES_PER_KEY = (24, 96)
+# Part of a lookup is worth a further scan if it serves this share of the rows.
+_LEAST_SERVED = 0.2
 
 
 def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -23,6 +33,50 @@ def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFra
     return enriched
 
 
+def enrich_in_place(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Like :func:`enrich` for a large ``base`` that is cheap to scan, such as a fact, and two or three lookups.
+
+    Of a lookup that is too large to broadcast, the most used rows that fit the session's limit still are.
+    Only the rows that need one of the others are shuffled for it. Each such lookup doubles the scans of ``base``.
+    """
+    limit, size = broadcast_limit(base.sparkSession), estimated_bytes(base)
+    is_divided = [0 < limit < estimated_bytes(lookup) < size for lookup, _ in lookups]
+    if not any(is_divided):
+        return enrich(base, lookups)
+    keys = base.select(*dict.fromkeys(key for _, key in lookups))
+    sample, sampled = materialize_counted(keys.sample(min(_USAGE_SHARE, _USAGE_LIMITS * limit / size), seed=0))
+    _sample_once(sample, lookups)
+    heads = [_most_used(*lookup, sample, sampled) if divided else None for lookup, divided in zip(lookups, is_divided)]
+
+    parts = []
+    for served in product(*((False,) if head is None else (True, False) for head in heads)):
+        rows, sources = base, []
+        for (lookup, key), head, is_served in zip(lookups, heads, served):
+            if head is not None:
+                rows = rows.join(F.broadcast(head.select(key)), key, "left_semi" if is_served else "left_anti")
+            sources.append((head if is_served else lookup, key))
+        # What is broadcast comes last, so that its columns pass through no shuffle.
+        for lookup, key in sorted(sources, key=lambda source: fits_broadcast(source[0])):
+            rows = balanced_join(rows, lookup, key, "left", left_keys=sample)
+        parts.append(rows)
+    added = (name for lookup, key in lookups for name in lookup.columns if name != key)
+    return union_all(parts).select(*base.columns, *added)
+
+
+def _most_used(lookup: DataFrame, key: str, sample: DataFrame, sampled: int) -> DataFrame | None:
+    """All rows of the keys that are most frequent in the sample, if they fit a broadcast and are worth one."""
+    uses = sample.groupBy(key).agg(F.count("*").alias("_uses")).orderBy(F.desc("_uses"), key)
+    for size in _BYTES_PER_KEY:
+        wanted = uses.limit(broadcast_limit(lookup.sparkSession) // size)
+        # A key's first use in the sample is why it is listed. Only further ones say how often it is used elsewhere.
+        head, served = materialize_observed(lookup.join(F.broadcast(wanted), key), F.sum(F.col("_uses") - 1))
+        if not served or served < _LEAST_SERVED * sampled:
+            break
+        if fits_broadcast(head):
+            return head.drop("_uses")
+    return None
+
+
 def attach(base: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Like :func:`enrich` for lookups with few rows per key, such as aggregates. Rows without a match drop out."""
     _sample_once(base, lookups)

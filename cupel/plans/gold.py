@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.cleanse import prefer_source
 from cupel.operators.fanout import Repeats
-from cupel.operators.joins import enrich
+from cupel.operators.joins import enrich, enrich_in_place
 from cupel.operators.ordering import surrogate_key
 from cupel.operators.relational import project_rename
 from cupel.operators.versions import current_versions
@@ -187,7 +187,7 @@ class Star:
                 lookups.append((dimension.selectExpr(f"{natural} AS {link}", *wanted), link))
             elif attributes := [name for name in wanted if name != surrogate]:
                 lookups.append((dimension.select(surrogate, *attributes), surrogate))
-        return enrich(sales, lookups).select(*columns)
+        return enrich_in_place(sales, lookups).select(*columns)
 
 
 def build_star(silver: Layer, numbered: bool = True) -> Star:

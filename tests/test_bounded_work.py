@@ -58,3 +58,34 @@ def test_recommendations_equal_those_of_spelling_out_every_vote_and_score(spark,
     found = recommendations.product_recommendations(lines, TODAY, count=3, groups=4, passes=1)
     assert bag(found) == bag(expected)
     assert not any("explode(taste" in plan for plan in written_plans)
+
+
+def test_most_lines_meet_dimensions_beyond_the_broadcast_limit_without_a_shuffle(spark, settings):
+    def link(step: int, name: str) -> str:
+        return f"CASE WHEN id % 101 = {step} THEN NULL WHEN id % {step} = 0 THEN id % 9000 ELSE id % 50 END AS {name}"
+
+    def dimension(key: str, attribute: str) -> DataFrame:
+        return materialize(spark.range(0, 8010, 1, 1).selectExpr(f"id % 8000 {key}", f"xxhash64(id) {attribute}"))
+
+    customers, products = dimension("customer_key", "country"), dimension("product_key", "cost")
+    links = [link(7, "customer_key"), link(11, "product_key")]
+    lines = materialize(spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS price", *links))
+    columns = ["price", "customer_key", "country", "product_key", "cost"]
+    expected = bag(lines.join(customers, "customer_key", "left").join(products, "product_key", "left").select(columns))
+    settings("spark.sql.autoBroadcastJoinThreshold", "20k")
+    facts = Star(customers, products, lines).facts(*columns)
+    assert bag(facts) == expected
+    assert shuffled_rows(facts, "price") < 0.3 * 40_000
+
+
+def shuffled_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with this column went into a shuffle when the frame was collected."""
+    rows, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return rows
