@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.relational import union_all
+from cupel.operators.sieve import sifted
 from cupel.schemas import Table
 from cupel.sources import compaction
 from cupel.sources.scratch import materialize
@@ -31,12 +32,13 @@ class KeyedTable:
         self.log = Table(f"{name}_log", {**columns, "batch": "bigint", "is_removal": "boolean"}, incremental=True)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current rows. The base is only filtered, as long as the log's keys fit into a broadcast."""
+        """The current rows. Of the base, at most the rows that the log may replace are shuffled."""
         base, log = warehouse.at_one_commit(lambda: (warehouse.read(self.base), warehouse.read(self.log)))
         newest = log.groupBy(self.key).agg(F.max("batch").alias("batch"))
         changed = log.join(newest, [self.key, "batch"], "left_semi").where("is_removal IS NULL")
-        unchanged = base.join(newest.select(self.key), self.key, "left_anti")
-        return union_all([unchanged, changed]).select(*self.base.columns)
+        suspects, others = sifted(base, log.select(self.key), self.key)
+        unchanged = suspects.join(newest.select(self.key), self.key, "left_anti")
+        return union_all([others, unchanged, changed]).select(*self.base.columns)
 
     def stage_all(self, warehouse: Warehouse, rows: DataFrame) -> list[Change]:
         """Stage ``rows`` in place of the whole table."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.sieve import sifted
 from cupel.operators.skew import balanced_join, gathered
 from cupel.schemas import Table
 from cupel.sources.warehouse import Change, Warehouse
@@ -25,12 +26,13 @@ def stage_replacement(
 
     stored = warehouse.read(table)
     keys = (incoming if replaced is None else replaced).select(key).distinct()
-    losing = balanced_join(stored.select(key, partition), keys, key, "left_semi")
+    losing = balanced_join(sifted(stored.select(key, partition), keys, key)[0], keys, key, "left_semi")
     touched = [row[0] for row in losing.select(partition).union(incoming.select(partition)).distinct().collect()]
     in_touched = F.col(partition).isin([value for value in touched if value is not None])
     if None in touched:
         in_touched |= F.isnull(partition)
     affected = stored.where(in_touched)
-    kept = balanced_join(affected, keys, key, "left_anti")
+    suspects, others = sifted(affected, keys, key)
+    kept = others.union(balanced_join(suspects, keys, key, "left_anti"))
     rewritten = gathered(kept.union(incoming), partition, like=affected.union(incoming))
     return warehouse.stage(table, rewritten).replacing_partitions(touched)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from cupel.incremental import layer, products
 from cupel.incremental.keyed import KeyedTable
-from cupel.operators.joins import enrich
+from cupel.operators.joins import enrich_in_place
 from cupel.operators.ordering import number_within, surrogate_key
 from cupel.operators.relational import union_all
-from cupel.operators.skew import balanced_join
+from cupel.operators.sieve import with_suspects
+from cupel.operators.skew import balanced_join, fits_broadcast
 from cupel.plans import gold
 from cupel.plans.silver import product_changes
 from cupel.schemas import CUSTOMERS, PRODUCTS, SALES, Feed, Layer, Table
@@ -161,6 +162,8 @@ def _touched(warehouse: Warehouse, extract: Layer) -> DataFrame:
 
 def _having_any(rows: DataFrame, units: Mapping[str, DataFrame]) -> DataFrame:
     """In one scan, the rows of which at least one natural key is among that key's units."""
+    if not all(map(fits_broadcast, units.values())):
+        rows = materialize(_suspects(rows, units))
     marked = rows
     for key, wanted in units.items():
         hashed = marked.withColumn(f"_{key}", F.xxhash64(key))
@@ -170,10 +173,18 @@ def _having_any(rows: DataFrame, units: Mapping[str, DataFrame]) -> DataFrame:
     return marked.where(F.coalesce(*(f"_has_{key}" for key in units))).select(rows.columns)
 
 
+def _suspects(rows: DataFrame, units: Mapping[str, DataFrame]) -> DataFrame:
+    """Without shuffling them, the rows that :func:`_having_any` wants and a few more."""
+    marked = rows
+    for key, wanted in units.items():
+        marked = with_suspects(marked.withColumn("unit", F.xxhash64(key)), wanted, "unit", f"_{key}")
+    return marked.where(F.coalesce(*(f"_{key}" for key in units)).isNotNull()).select(rows.columns)
+
+
 def _facts(star: gold.Star) -> DataFrame:
     """The fact rows of order lines, which keep the lines' natural keys so that they can be matched again."""
     lookups = [
         (star.customers.select("customer_id", "customer_key"), "customer_id"),
         (star.products.select("product_number", "product_key"), "product_number"),
     ]
-    return enrich(star.sales, lookups).withColumn("line", F.unhex(F.sha1(F.to_json(F.struct(*_LINE_KEYS)))))
+    return enrich_in_place(star.sales, lookups).withColumn("line", F.unhex(F.sha1(F.to_json(F.struct(*_LINE_KEYS)))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.skew import fits_broadcast
+
 # A sieve has at most this many words of 64 bits, which bounds its broadcast at about 100 MB.
 _WORDS = 1 << 22
 _BITS_PER_KEY = 2
@@ -16,10 +18,28 @@ def with_suspects(rows: DataFrame, keys: DataFrame, key: str, name: str) -> Data
     The keys are broadcast as a Bloom filter of bounded size. Rows grouped by the new column collapse,
     except for the suspects, which an exact join can then settle. Too many keys only add suspects.
     """
-    words = keys.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
-    is_suspect = F.col("_bits").bitwiseAND(_bits(key)) == _bits(key)
-    probed = rows.join(F.broadcast(words), _word(key) == F.col("_word"), "left")
-    return probed.select(*rows.columns, F.when(is_suspect, F.col(key)).alias(name))
+    probed = rows.join(_sieve(keys, key), _word(key) == F.col("_word"), "left")
+    return probed.select(*rows.columns, F.when(_has_bits(key), F.col(key)).alias(name))
+
+
+def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a join with ``keys`` has to look at, and the others, which surely have no match.
+
+    Only the former need be shuffled. Keys that can be broadcast cause no shuffle, so then no row is set aside.
+    """
+    if fits_broadcast(keys):
+        return rows, rows.limit(0)
+    sieve = _sieve(keys.select(F.col(key).cast(rows.schema[key].dataType)), key)
+    is_suspect = (_word(key) == F.col("_word")) & _has_bits(key)
+    return rows.join(sieve, is_suspect, "left_semi"), rows.join(sieve, is_suspect, "left_anti")
+
+
+def _sieve(keys: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(keys.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits")))
+
+
+def _has_bits(key: str) -> Column:
+    return F.col("_bits").bitwiseAND(_bits(key)) == _bits(key)
 
 
 def _word(key: str) -> Column:

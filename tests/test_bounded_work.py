@@ -89,3 +89,13 @@ def shuffled_rows(collected: DataFrame, column: str) -> int:
             rows += node.metrics().apply("shuffleRecordsWritten").value()
         nodes += [node.children().apply(number) for number in range(node.children().size())]
     return rows
+
+
+def test_a_log_beyond_the_broadcast_limit_does_not_shuffle_the_base(spark, warehouse, like_a_cluster):
+    table = KeyedTable("test.values", {"id": "bigint", "value": "bigint"}, "id")
+    warehouse.commit(*table.stage_all(warehouse, spark.range(5000).selectExpr("id", "id AS value")))
+    changed = spark.range(50).selectExpr("id", "-1 AS value")
+    warehouse.commit(table.stage_upsert(warehouse, changed, cleared=spark.range(50, 100)))
+    rows = table.read(warehouse)
+    assert bag(rows) == bag([(id_, -1) for id_ in range(50)] + [(id_, id_) for id_ in range(100, 5000)])
+    assert shuffled_rows(rows, "value") < 500
