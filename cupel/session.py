@@ -46,6 +46,16 @@ def configured_copy(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSe
     return copy
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The same rows in a :func:`configured_copy` of their session, which leaves the caller's session as it is."""
+    spark, name = frame.sparkSession, f"cupel_{uuid.uuid4().hex}"
+    frame.createTempView(name)
+    try:
+        return configured_copy(spark, settings).table(name)
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.rules import any_of
 from cupel.schemas import Table
-from cupel.session import local_frame
+from cupel.session import local_frame, with_settings
 from cupel.sources.catalog import Catalog
 from cupel.sources.files import Folder
 from cupel.sources.scratch import scratch_path
@@ -34,6 +34,9 @@ T = TypeVar("T")
 
 # How Spark names the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# By default a task sorts all of its rows by folder before it writes one. With this it writes them as they
+# come, and sorts only what remains once that many files are open.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 _commit_locks: defaultdict[str, RLock] = defaultdict(RLock)
 
@@ -170,7 +173,7 @@ class Warehouse:
         """
         written = Observation()
         types = {name: kind for table in tables for name, kind in table.types.items()}
-        rows = frame.withColumn("table", target).selectExpr("table", *_casts(types))
+        rows = with_settings(frame.withColumn("table", target).selectExpr("table", *_casts(types)), _UNSORTED_WRITES)
         counters = (F.count_if(F.col("table") == table.name).alias(table.name) for table in tables)
         batch = _new_batch_folder()
         levels = ["table", *filter(None, [tables[0].partition_by])]

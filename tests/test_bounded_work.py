@@ -99,3 +99,23 @@ def test_a_log_beyond_the_broadcast_limit_does_not_shuffle_the_base(spark, wareh
     rows = table.read(warehouse)
     assert bag(rows) == bag([(id_, -1) for id_ in range(50)] + [(id_, id_) for id_ in range(100, 5000)])
     assert shuffled_rows(rows, "value") < 500
+
+
+def watching_lines(spark, warehouse) -> DataFrame:
+    """One task's order lines, whose quantity is the number of files that the warehouse had when they were made."""
+    root = Path(urlparse(warehouse.root.location).path)
+
+    def lines(_):
+        for _ in range(40):
+            files = len(list(root.rglob("*.parquet")))
+            yield pa.record_batch({"sls_ord_num": ["x" * 2000] * 500, "sls_quantity": pa.array([files] * 500, "int32")})
+
+    made = spark.range(0, 1, 1, 1).mapInArrow(lines, "sls_ord_num string, sls_quantity int")
+    missing = {name: F.lit(None).cast(kind) for name, kind in SALES.cleaned_types.items() if name not in made.columns}
+    return made.withColumns(missing | {"sls_cust_id": F.length("sls_ord_num").cast("bigint")})
+
+
+def test_the_gate_writes_lines_before_it_has_read_them_all(spark, warehouse, tmp_path):
+    silver = silver_layer(spark, write_extracts(tmp_path)).replacing({SALES: watching_lines(spark, warehouse)})
+    gate.gate_sales(warehouse, silver, AS_OF)
+    assert bag(warehouse.read(gate.QUARANTINED_SALES).selectExpr("count(*)", "max(sls_quantity)")) == bag([(20_000, 1)])
