@@ -11,9 +11,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from cupel.identity.links import MAX_NAME_EDITS, namesakes
 from cupel.identity.matching import DIFFERENT, compared, count_patterns, learn_match_model
 from cupel.identity.profiles import CRM_FIELDS, ERP_FIELDS, is_crm
 from cupel.operators.graph import connected_components
-from cupel.operators.joins import attach
-from cupel.operators.relational import union_all
+from cupel.operators.joins import attach, enrich
+from cupel.operators.relational import duplicate_keys, union_all
+from cupel.operators.sieve import sifted
 from cupel.operators.similarity import deletion_variants
 from cupel.operators.skew import balanced_join
 from cupel.schemas import Layer
@@ -37,6 +39,7 @@ _CRM_LEVELS = {"first_name": 3, "last_name": 3, "identity": 3, "gender": 2, "cou
 _ERP_LEVELS = {"key": 3, "vacancy": 2, "birthdate": 2, "gender": 2, "country": 2}
 _NEAR, _EQUAL = 1, 2
 _COMPARED = ("key", "first_name", "last_name", "birthdate", "gender", "country", "vacancy")
+_ERP_COMPARED = ("birthdate", "gender", "country")
 
 
 @dataclass(frozen=True)
@@ -62,18 +65,23 @@ def resolve_customers(bronze: Layer, today: date, threshold: float = 0.9) -> Res
     strays, stray_count = materialize_counted(erp.where("key IS NOT NULL").join(by_key, is_claimed, "left_anti"))
     # A customer with no ERP profile all to themselves is the likelier owner of a stray one.
     sole_holders = people.join(by_key.where("claimants = 1").select("holder"), F.expr("profile = holder"), "left")
-    described = _described(sole_holders.withColumn("vacancy", F.isnull("holder")), strays, population)
-    keys = records.where(is_crm()).select("profile", "key").dropna().distinct()
+    customers, unowned = _described(sole_holders.withColumn("vacancy", F.isnull("holder")), strays, population)
+    keys = materialize(records.where(is_crm()).select("profile", "key").dropna().distinct())
     ids = records.where("record_id = profile").select("profile", "customer_id")
 
     def crm_pairs() -> DataFrame:
-        pairs = compared(_with_sides(_namesake_pairs(people, keys), described), _crm_fields())
+        sides = [(_side(customers, end, _COMPARED), f"profile_{end}") for end in "ab"]
+        pairs = compared(attach(materialize(_namesake_pairs(people, keys)), sides), _crm_fields())
         scored = _with_odds(pairs, _CRM_LEVELS, population * (population - 1) / 2)
         return scored.selectExpr("profile_a", "profile_b", "odds / (1 + odds) AS match_probability")
 
     def erp_pairs() -> DataFrame:
-        pairs = compared(_with_sides(_key_pairs(strays, keys, ids, population), described), _erp_fields())
-        return _likeliest_owners(_with_odds(pairs, _ERP_LEVELS, stray_count * population))
+        candidates, chances = _key_pairs(strays, keys, ids, population)
+        # A stray has many candidates, so the pairs meet the customers before they take on the stray's fields.
+        pairs = attach(candidates, [(_side(customers, "b", ["vacancy", *_ERP_COMPARED]), "profile_b")])
+        side = materialize(attach(chances, [(_side(unowned, "a", _ERP_COMPARED), "profile_a")]))
+        pairs = balanced_join(pairs, side, ["profile_a", "key_level"], left_keys=candidates, right_may_be_hot=False)
+        return _likeliest_owners(_with_odds(compared(pairs, _erp_fields()), _ERP_LEVELS, stray_count * population))
 
     pairs = union_all(concurrently(records.sparkSession, crm_pairs, erp_pairs))
     by_key = people.where("erp_profile IS NOT NULL").groupBy("erp_profile").agg(F.min("profile").alias("holder"))
@@ -89,20 +97,33 @@ def resolve_customers(bronze: Layer, today: date, threshold: float = 0.9) -> Res
     return Resolution(_masters(crosswalk, attach(union_all([people, erp]), [(members, "profile")])), crosswalk, pairs)
 
 
-def _described(people: DataFrame, strays: DataFrame, population: int) -> DataFrame:
-    """Each profile's ``fields``: by name, the value as it is compared and the ``share`` of profiles that have it."""
+def _described(people: DataFrame, strays: DataFrame, population: int) -> list[DataFrame]:
+    """The people and the strays, with each field as it is compared and the share of profiles that have its value.
+
+    Only repeated values are looked up. Those of most fields are few enough to leave the profiles where they are.
+    """
     both = union_all([people, strays]).withColumn("gender", F.coalesce("gender", "erp_gender"))
-    texts = both.select("profile", *(F.lower(F.col(name).cast("string")).alias(name) for name in _COMPARED))
-    values = texts.unpivot("profile", list(_COMPARED), "field", "value").dropna()
-    shares = materialize(values.groupBy("field", "value").agg((F.count("*") / (population + 1)).alias("share")))
-    entry = F.struct("field", F.struct("value", F.least("share", F.lit(0.99)).alias("share")))
-    shared = balanced_join(values, shares, ["field", "value"], right_may_be_hot=False)
-    return materialize(shared.groupBy("profile").agg(F.map_from_entries(F.collect_list(entry)).alias("fields")))
+    lowered = (F.lower(F.col(name).cast("string")).alias(name) for name in _COMPARED)
+    texts = materialize(both.select("profile", *lowered))
+
+    def repeats(name: str) -> tuple[DataFrame, str]:
+        return materialize(duplicate_keys(texts, [name], skip_null=True).toDF(name, f"{name}_count")), name
+
+    def share(name: str) -> Column:
+        return F.least(F.coalesce(f"{name}_count", F.lit(1)) / (population + 1), F.lit(0.99)).alias(f"{name}_share")
 
+    def with_shares(wanted: Column) -> DataFrame:
+        return materialize(enrich(texts.where(wanted), lookups).select(*texts.columns, *map(share, _COMPARED)))
 
-def _with_sides(candidates: DataFrame, described: DataFrame) -> DataFrame:
-    ends = [(described.toDF(f"profile_{end}", end), f"profile_{end}") for end in "ab"]
-    return attach(materialize(candidates), ends)
+    lookups = concurrently(texts.sparkSession, *(partial(repeats, name) for name in _COMPARED))
+    is_stray = F.isnull("vacancy")
+    return concurrently(texts.sparkSession, partial(with_shares, ~is_stray), partial(with_shares, is_stray))
+
+
+def _side(described: DataFrame, end: str, fields: Sequence[str]) -> DataFrame:
+    """The profiles as end ``a`` or ``b`` of a pair, with only the given fields and their shares."""
+    names = ["profile", *fields, *(f"{field}_share" for field in fields)]
+    return described.select(*(F.col(name).alias(f"{name}_{end}") for name in names))
 
 
 def _namesake_pairs(people: DataFrame, keys: DataFrame) -> DataFrame:
@@ -110,20 +131,23 @@ def _namesake_pairs(people: DataFrame, keys: DataFrame) -> DataFrame:
     traits = union_all([keys.toDF("profile", "trait"), people.selectExpr("profile", "string(birthdate) AS trait")])
     alike = ["trait", "first_name", "last_name", "gender", "country"]
     lowered = people.select("profile", *(F.lower(name).alias(name) for name in alike[1:]))
-    named = attach(traits, [(lowered, "profile")]).dropna(subset=alike[:3])
-    named = materialize(named.withColumn("likeness", F.to_json(F.struct(*alike))))
-    hubs = materialize(named.groupBy("likeness", *alike[:3]).agg(F.min("profile").alias("customer_id")))
-    twins = attach(named, [(hubs.select("likeness", "customer_id"), "likeness")]).select("customer_id", "profile")
+    named = materialize(attach(traits, [(lowered, "profile")]).dropna(subset=alike[:3]))
+    hubs = materialize(named.groupBy(*alike).agg(F.min("profile").alias("customer_id"), F.count("*").alias("bearers")))
+    likeness = F.to_json(F.struct(*alike)).alias("likeness")
+    shared = materialize(hubs.where("bearers > 1").select(likeness, "customer_id"))
+    twins = attach(named.select(likeness, "profile"), [(shared, "likeness")]).select("customer_id", "profile")
     pairs = namesakes(hubs).drop("name_distance").union(twins).toDF("profile_a", "profile_b")
     return pairs.where("profile_a < profile_b").distinct()
 
 
-def _key_pairs(strays: DataFrame, keys: DataFrame, ids: DataFrame, population: int) -> DataFrame:
+def _key_pairs(strays: DataFrame, keys: DataFrame, ids: DataFrame, population: int) -> tuple[DataFrame, DataFrame]:
     """ERP profiles (a) and the customers (b) whose past or present key is equal, or equal after deleting a character.
 
     Where most keys spell their customer's id behind a prefix, such a key counts as equal too. Keys
     are handed out in dense runs, so a stranger's key is near just as many customers. It is equal
     only as often as the CRM is seen to hand out one key twice.
+
+    Returns the pairs with their ``key_level``, and that ``key_chance`` for each ERP profile and level.
     """
 
     def variants(rows: DataFrame, end: str) -> DataFrame:
@@ -132,7 +156,9 @@ def _key_pairs(strays: DataFrame, keys: DataFrame, ids: DataFrame, population: i
 
     holders = keys.groupBy("key").count()
     reuse = holders.agg((F.count_if(F.col("count") > 1) + 1) / (F.count("*") + 1)).first()[0]
-    met = balanced_join(variants(keys, "b"), materialize(variants(strays, "a")), "variant", right_may_be_hot=False)
+    wanted = materialize(variants(strays, "a"))
+    offered, _ = sifted(variants(keys, "b"), wanted, "variant")
+    met = balanced_join(offered, wanted, "variant", right_may_be_hot=False)
     found = [met.withColumn("level", F.when(F.col("key_a") == F.col("key_b"), _EQUAL).otherwise(_NEAR))]
     spells_id = F.regexp_extract("key", r"\A[A-Z]*([0-9]+)\z", 1).try_cast("bigint") == F.col("customer_id")
     if keys.join(ids, "profile").agg(2 * F.count_if(spells_id) > F.count("*")).first()[0]:
@@ -140,18 +166,17 @@ def _key_pairs(strays: DataFrame, keys: DataFrame, ids: DataFrame, population: i
         found.append(spelled.withColumn("level", F.lit(_EQUAL)))
     pairs = materialize(union_all(found).groupBy("profile_a", "profile_b").agg(F.max("level").alias("key_level")))
     chance = F.count("*") / max(population, 1) * F.when(F.col("key_level") == _EQUAL, reuse).otherwise(1)
-    chances = pairs.groupBy("profile_a", "key_level").agg(chance.alias("key_chance"))
-    return pairs.join(chances, ["profile_a", "key_level"])
+    return pairs, materialize(pairs.groupBy("profile_a", "key_level").agg(chance.alias("key_chance")))
 
 
 def _agreement(field: str, tolerant: bool = False) -> tuple[Column, Column]:
     """A field's level between the sides ``a`` and ``b``, and the chance of that level for a stranger."""
-    a, b = F.col("a")[field], F.col("b")[field]
-    level = F.when(a["value"] == b["value"], _EQUAL if tolerant else _NEAR)
+    a, b = F.col(f"{field}_a"), F.col(f"{field}_b")
+    level = F.when(a == b, _EQUAL if tolerant else _NEAR)
     if tolerant:
-        level = level.when(F.levenshtein(a["value"], b["value"]) <= MAX_NAME_EDITS, _NEAR)
-    level = level.when(a["value"] != b["value"], DIFFERENT)
-    share = F.greatest(a["share"], b["share"])
+        level = level.when(F.levenshtein(a, b) <= MAX_NAME_EDITS, _NEAR)
+    level = level.when(a != b, DIFFERENT)
+    share = F.greatest(f"{field}_share_a", f"{field}_share_b")
     return level, F.when(level == DIFFERENT, 1 - share).otherwise(share)
 
 
@@ -172,16 +197,15 @@ def _crm_fields() -> dict[str, tuple[Column, Column]]:
 
 
 def _erp_fields() -> dict[str, tuple[Column, Column]]:
-    vacancy = F.col("b")["vacancy"]
     return {
         "key": (F.col("key_level"), F.col("key_chance")),
-        "vacancy": (vacancy["value"].cast("boolean").cast("int"), vacancy["share"]),
+        "vacancy": (F.col("vacancy_b").cast("boolean").cast("int"), F.col("vacancy_share_b")),
         **{field: _agreement(field) for field in ("birthdate", "gender", "country")},
     }
 
 
 def _with_odds(pairs: DataFrame, levels: Mapping[str, int], all_pairs: float) -> DataFrame:
-    pairs = materialize(pairs.drop("a", "b"))
+    pairs = materialize(pairs.select("profile_a", "profile_b", *levels, "rarity"))
     return pairs.withColumn("odds", learn_match_model(levels, count_patterns(pairs, levels), all_pairs).odds())
 
 

@@ -119,3 +119,16 @@ def test_the_gate_writes_lines_before_it_has_read_them_all(spark, warehouse, tmp
     silver = silver_layer(spark, write_extracts(tmp_path)).replacing({SALES: watching_lines(spark, warehouse)})
     gate.gate_sales(warehouse, silver, AS_OF)
     assert bag(warehouse.read(gate.QUARANTINED_SALES).selectExpr("count(*)", "max(sls_quantity)")) == bag([(20_000, 1)])
+
+
+def test_profiles_get_their_shares_without_a_row_per_field(spark, written_plans):
+    names = ["key", "first_name", "last_name", "birthdate", "gender", "erp_gender", "country"]
+    schema = ", ".join(["profile bigint", *(f"{name} string" for name in names)])
+    rows = [(id_, f"K{id_}", name, None, None, "F", None, "US") for id_, name in enumerate(["Ann", "ANN", "Bo"])]
+    people = frame(spark, schema, rows).withColumn("vacancy", F.lit(True))
+    strays = frame(spark, schema, [(9, "K0", None, None, None, None, "M", "US")])
+    customers, unowned = resolution._described(people, strays, 3)
+    shares = ["profile", "key_share", "first_name_share", "gender_share"]
+    assert bag(customers.select(shares)) == bag([(0, 0.5, 0.5, 0.75), (1, 0.25, 0.5, 0.75), (2, 0.25, 0.25, 0.75)])
+    assert bag(resolution._side(unowned, "a", ["gender", "country"])) == bag([(9, "m", "us", 0.25, 0.99)])
+    assert not any("Expand" in plan for plan in written_plans)
