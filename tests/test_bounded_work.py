@@ -132,3 +132,8 @@ def test_profiles_get_their_shares_without_a_row_per_field(spark, written_plans)
     assert bag(customers.select(shares)) == bag([(0, 0.5, 0.5, 0.75), (1, 0.25, 0.5, 0.75), (2, 0.25, 0.25, 0.75)])
     assert bag(resolution._side(unowned, "a", ["gender", "country"])) == bag([(9, "m", "us", 0.25, 0.99)])
     assert not any("Expand" in plan for plan in written_plans)
+
+
+def test_lines_are_parked_before_all_have_been_read(spark, warehouse):
+    sales.park_unknown_customers(warehouse, watching_lines(spark, warehouse), spark.range(3).toDF("cst_id"))
+    assert bag(warehouse.read(sales.PARKED_SALES).selectExpr("count(*)", "max(sls_quantity)")) == bag([(20_000, 1)])
