@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import attach
 from cupel.operators.relational import drop_null_keys, union_all
-from cupel.operators.skew import balanced_join
+from cupel.operators.skew import balanced_join, in_bounded_tasks, tasks_for
 from cupel.operators.versions import top_per_group
 from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize, materialize_counted
@@ -54,10 +54,11 @@ class Baskets:
         seen = Observation()
         is_large = F.isnotnull("basket") & (F.col("count") > block_size)
         is_rare = F.isnotnull("item") & (F.col("count") < min_support)
+        per_basket = in_bounded_tasks(rows.select("basket"), ["basket"], lambda part: part.groupBy("basket").count())
+        row_count = F.sum(F.when(F.isnotnull("basket"), F.col("count"))).alias("rows")
         exceptions = materialize(
-            rows.groupingSets([["basket"], ["item"]], "basket", "item")
-            .count()
-            .observe(seen, F.count("basket").alias("baskets"), F.count_if(is_large).alias("large"))
+            union_all([per_basket, rows.groupBy("item").count()])
+            .observe(seen, F.count("basket").alias("baskets"), F.count_if(is_large).alias("large"), row_count)
             .where(is_large | is_rare)
         )
         large, any_large = exceptions.where(is_large).select("basket"), seen.get["large"]
@@ -70,6 +71,7 @@ class Baskets:
             sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
             oversized = materialize(attach(members, [(sizes, "basket")]).withColumn("stem", no_stem))
             rows = balanced_join(rows, large, "basket", "left_anti")
+        rows = rows.repartition(tasks_for(frame.sparkSession, seen.get["rows"] or 0), "basket")
         ordinary = materialize(rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
         return cls(seen.get["baskets"], ordinary.withColumn("stem", no_stem), oversized, block_size)
 
@@ -82,7 +84,7 @@ class Baskets:
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Each pair in at least ``min_support`` baskets as ``item``, a greater ``partner``, and its ``support``."""
-        occurrences = union_all([_pairs_in(self.ordinary), *self._oversized_occurrences(min_support)])
+        occurrences = union_all([_pairs_in(self.ordinary), *map(materialize, self._oversized_occurrences(min_support))])
         return _frequent(occurrences, min_support).drop("stem")
 
     def frequent_sets(self, min_support: int) -> DataFrame:
@@ -145,7 +147,8 @@ def _restricted(ordinary: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _frequent(occurrences: DataFrame, min_support: int) -> DataFrame:
-    return occurrences.groupBy(*_PAIR).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+    counts = in_bounded_tasks(occurrences.select(*_PAIR), ["item", "partner"], lambda rows: rows.groupBy(_PAIR).count())
+    return counts.withColumnRenamed("count", "support").where(F.col("support") >= min_support)
 
 
 def _paired_in_blocks(members: DataFrame, block_size: int) -> DataFrame:

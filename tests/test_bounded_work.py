@@ -137,3 +137,30 @@ def test_profiles_get_their_shares_without_a_row_per_field(spark, written_plans)
 def test_lines_are_parked_before_all_have_been_read(spark, warehouse):
     sales.park_unknown_customers(warehouse, watching_lines(spark, warehouse), spark.range(3).toDF("cst_id"))
     assert bag(warehouse.read(sales.PARKED_SALES).selectExpr("count(*)", "max(sls_quantity)")) == bag([(20_000, 1)])
+
+
+@pytest.fixture
+def trade(tmp_path, monkeypatch) -> str:
+    """Extracts with enough lines for dozens of tasks, among them nulls, a hot pair and one often repeated line."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    chance = random.Random(1)
+    items, buyers, units = [None, *(f"P{number}" for number in range(12))], [None, *range(30)], [2, None]
+    keys = [(f"SO{line // 5}" if line % 41 else None, *map(chance.choice, (items, buyers))) for line in range(1000)]
+    keys += [(f"SO{order}", item, 1) for order in range(200, 350) for item in ("P0", "P1")] + [("SO0", "P0", 1)] * 150
+    return write_extracts(
+        tmp_path,
+        crm_sales_details=[(*key, 20240101 + chance.randrange(9), 0, 0, 6, chance.choice(units), 3) for key in keys],
+        crm_cust_info=[(id_, f"K{id_}", "Ann", "Lee", "M", "F", None) for id_ in range(1, 35)],
+        crm_prd_info=[(id_, f"AB-CD-P{id_}", "Bell", 1, "R", None, None) for id_ in range(11)],
+    )
+
+
+def grouping_tasks(plans: list[str], keys: str) -> int:
+    """The most tasks among which rows are dealt by these keys before they are grouped."""
+    pattern = rf"hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM"
+    return max(map(int, re.findall(pattern, re.sub(r"#\d+L?", "", "\n".join(plans)))), default=0)
+
+
+def test_pairs_are_counted_in_bounded_tasks(spark, trade, written_plans):
+    assert bag(reports.basket_pairs(spark, trade)) == bag(stated(trade, "basket_pairs"))
+    assert grouping_tasks(written_plans, "item, partner") > 20 and grouping_tasks(written_plans, "basket") > 20
