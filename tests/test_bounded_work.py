@@ -164,3 +164,9 @@ def grouping_tasks(plans: list[str], keys: str) -> int:
 def test_pairs_are_counted_in_bounded_tasks(spark, trade, written_plans):
     assert bag(reports.basket_pairs(spark, trade)) == bag(stated(trade, "basket_pairs"))
     assert grouping_tasks(written_plans, "item, partner") > 20 and grouping_tasks(written_plans, "basket") > 20
+
+
+def test_larger_sets_are_counted_in_bounded_tasks(spark, trade, written_plans):
+    found = reports.frequent_product_sets(spark, trade)
+    assert bag(found) == bag(stated(trade, "frequent_product_sets")) and not found.where("set_size > 2").isEmpty()
+    assert sum(grouping_tasks([plan], "item, partner") > 10 for plan in written_plans) >= 2
