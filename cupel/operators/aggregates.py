@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
 from cupel.operators.relational import union_all
+from cupel.operators.skew import in_bounded_tasks
 from cupel.sources.scratch import materialize
 
 _MERGE_GROUPS = 256
@@ -57,6 +58,28 @@ def lower_median(frame: DataFrame, key: str, value: str) -> DataFrame:
     return median.select(key, F.col(value).alias("median"), "row_count")
 
 
+def figures_with_distinct_counts(
+    frame: DataFrame, key: str, distinct: Mapping[str, str], figures: Mapping[str, tuple[Callable, Column]]
+) -> DataFrame:
+    """Per non-null key, exact counts of the distinct values of several columns, and further figures.
+
+    A figure is a value with an aggregate that can be applied to its own results: ``sum``, ``min`` or ``max``.
+    A plain aggregation holds a copy of each file split in memory for every counted column. Here a row
+    is shuffled once, and copied only within a task of bounded size.
+    """
+    copy = F.col("_copy")
+    values = [F.when(copy == number, F.col(distinct[name])).alias(name) for number, name in enumerate(distinct)]
+    parts = [merge(F.when(copy == 0, value)).alias(name) for name, (merge, value) in figures.items()]
+    counts = [F.count(name).alias(name) for name in distinct]
+    merged = [merge(name).alias(name) for name, (merge, _) in figures.items()]
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("_copy", F.explode(F.lit(list(range(len(distinct))))))
+        return copies.groupBy(key, *values).agg(*parts).groupBy(key).agg(*counts, *merged)
+
+    return in_bounded_tasks(materialize(frame.where(F.isnotnull(key))), [key], summarize, len(distinct))
+
+
 def cube_with_distinct_counts(
     frame: DataFrame, dimensions: Sequence[str], distinct: Mapping[str, str], sums: Mapping[str, Column]
 ) -> DataFrame:

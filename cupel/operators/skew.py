@@ -32,7 +32,7 @@ _HASH_TABLE_BYTES = 4 << 20
 ROWS_PER_TASK = 500_000
 
 # A frame that is joined several times on one key is sampled once.
-_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDictionary()
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, int], dict[Any, int]]] = WeakKeyDictionary()
 _estimated_rows: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
 
 
@@ -41,23 +41,24 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def hot_keys(frame: DataFrame, key: Column) -> dict[Any, int]:
+def hot_keys(frame: DataFrame, key: Column, partitions: int | None = None) -> dict[Any, int]:
     """Values of ``key``, null included, that would fill half a shuffle partition or more.
 
     Each maps to the number of pieces to cut it into. At most twice as many keys as there are
     partitions can be that large. The sample only steers where rows go, never which rows come out.
+    The number of ``partitions`` is by default the session's.
     """
-    sample_hot_keys(frame, [key])
-    return _sampled[frame][str(key)]
+    partitions = partitions or shuffle_partitions(frame.sparkSession)
+    sample_hot_keys(frame, [key], partitions)
+    return _sampled[frame][str(key), partitions]
 
 
-def sample_hot_keys(frame: DataFrame, keys: Sequence[Column]) -> None:
+def sample_hot_keys(frame: DataFrame, keys: Sequence[Column], partitions: int | None = None) -> None:
     """Find the :func:`hot_keys` for several keys of a frame in one pass, and remember them."""
-    known = _sampled.setdefault(frame, {})
-    wanted = {f"key_{number}": key for number, key in enumerate(keys) if str(key) not in known}
+    known, partitions = _sampled.setdefault(frame, {}), partitions or shuffle_partitions(frame.sparkSession)
+    wanted = {f"key_{number}": key for number, key in enumerate(keys) if (str(key), partitions) not in known}
     if not wanted:
         return
-    partitions = shuffle_partitions(frame.sparkSession)
     grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in wanted))
     fraction = min(1.0, max(_SAMPLE_FRACTION, _LEAST_SAMPLED_BYTES / max(1, estimated_bytes(frame))))
     counts = (
@@ -71,7 +72,7 @@ def sample_hot_keys(frame: DataFrame, keys: Sequence[Column]) -> None:
     average = counts[0].rows / partitions if counts else 0
     _estimated_rows[frame] = average * partitions / fraction
     for name, key in wanted.items():
-        known[str(key)] = {
+        known[str(key), partitions] = {
             row[name]: math.ceil(row.rows / (average * _PIECE_SHARE))
             for row in counts
             if row.grouped_by == name and row.rows >= max(average / 2, _LEAST_SAMPLED_ROWS)
@@ -139,18 +140,23 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame], groups_per_row: int = 1
+) -> DataFrame:
     """``summarize(rows)``, for a grouping by at least ``keys`` that has nearly as many groups as rows.
 
     Spark groups each file split before the shuffle. Here that would save little and hold the whole split
     in memory, so the rows are dealt out by key first. Only those of hot keys, which do shrink, are
-    grouped where they lie. ``rows`` is read up to three times, so it should be stored or cheap.
+    grouped where they lie. ``rows`` is read several times, so it should be stored or cheap.
     """
     key = F.xxhash64(*keys)
     hot = list(hot_keys(rows, key))
-    if _estimated_rows[rows] <= ROWS_PER_TASK:
+    groups = _estimated_rows[rows] * groups_per_row
+    if groups <= ROWS_PER_TASK:
         return summarize(rows)
-    tasks = tasks_for(rows.sparkSession, _estimated_rows[rows])
+    tasks = tasks_for(rows.sparkSession, groups)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        hot = list(hot_keys(rows, key, tasks))
     ordinary = summarize(rows.where(~key.isin(hot)).repartition(tasks, *keys))
     return ordinary.union(summarize(rows.where(key.isin(hot)))) if hot else ordinary
 

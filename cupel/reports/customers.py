@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
-from cupel.operators.aggregates import cube_with_distinct_counts
+from cupel.operators.aggregates import cube_with_distinct_counts, figures_with_distinct_counts
 from cupel.operators.ordering import running_total
 from cupel.operators.versions import top_per_group
 from cupel.plans.gold import Star, ordered_by
@@ -20,17 +20,16 @@ _SCORES = 5
 def customer_report(star: Star, today: date) -> DataFrame:
     """Each dimension row's age, orders, products, spending and recency, including those who never bought."""
     facts = star.facts("customer_key", "product_key", "order_number", "order_date", "quantity", "sales_amount")
-    bought = (
-        ordered_by(facts, today)
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("product_key").alias("product_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    bought = figures_with_distinct_counts(
+        ordered_by(facts, today),
+        "customer_key",
+        {"order_count": "order_number", "product_count": "product_key"},
+        {
+            "total_quantity": (F.sum, F.col("quantity")),
+            "total_sales": (F.sum, F.col("sales_amount")),
+            "first_order_date": (F.min, F.col("order_date")),
+            "last_order_date": (F.max, F.col("order_date")),
+        },
     )
     return (
         star.customers.select("customer_key", "customer_id", "country", _age(F.col("birthdate"), today).alias("age"))

@@ -170,3 +170,9 @@ def test_larger_sets_are_counted_in_bounded_tasks(spark, trade, written_plans):
     found = reports.frequent_product_sets(spark, trade)
     assert bag(found) == bag(stated(trade, "frequent_product_sets")) and not found.where("set_size > 2").isEmpty()
     assert sum(grouping_tasks([plan], "item, partner") > 10 for plan in written_plans) >= 2
+
+
+def test_customers_are_summarized_in_bounded_tasks(spark, trade):
+    report = reports.customer_report(spark, trade)
+    assert grouping_tasks([physical_plan(report)], "customer_key") > 20
+    assert bag(report) == bag(stated(trade, "customer_report"))
