@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero, total
+from cupel.operators.aggregates import figures_with_distinct_counts
 from cupel.operators.fanout import Repeats
 from cupel.operators.itemsets import Baskets
 from cupel.operators.joins import attach
@@ -30,18 +31,17 @@ def product_report(star: Star, today: date) -> DataFrame:
     """Each current product's orders, buyers, sales and margin at current cost, including those never sold."""
     facts = star.facts("product_key", "customer_key", "order_number", "order_date", "quantity", "sales_amount")
     is_costed = F.isnotnull("sales_amount") & F.isnotnull("quantity")
-    sold = (
-        ordered_by(facts, today)
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum(F.when(is_costed, F.col("quantity"))).alias("costed_quantity"),
-            F.sum(F.when(is_costed, F.col("sales_amount"))).alias("costed_sales"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    sold = figures_with_distinct_counts(
+        ordered_by(facts, today),
+        "product_key",
+        {"order_count": "order_number", "customer_count": "customer_key"},
+        {
+            "total_quantity": (F.sum, F.col("quantity")),
+            "total_sales": (F.sum, F.col("sales_amount")),
+            "costed_quantity": (F.sum, F.when(is_costed, F.col("quantity"))),
+            "costed_sales": (F.sum, F.when(is_costed, F.col("sales_amount"))),
+            "last_order_date": (F.max, F.col("order_date")),
+        },
     )
     return star.products.join(sold, "product_key", "left").select(
         "product_key",

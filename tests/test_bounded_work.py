@@ -176,3 +176,9 @@ def test_customers_are_summarized_in_bounded_tasks(spark, trade):
     report = reports.customer_report(spark, trade)
     assert grouping_tasks([physical_plan(report)], "customer_key") > 20
     assert bag(report) == bag(stated(trade, "customer_report"))
+
+
+def test_products_are_summarized_in_bounded_tasks(spark, trade):
+    report = reports.product_report(spark, trade)
+    assert grouping_tasks([physical_plan(report)], "product_key") > 20
+    assert bag(report) == bag(stated(trade, "product_report"))
