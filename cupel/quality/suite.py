@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import or_zero
 from cupel.operators.relational import stamp_load_time, union_all
+from cupel.operators.skew import in_bounded_tasks
 from cupel.quality.checks import CHECKS, checks_of
 from cupel.quality.kinds import REVIEW, Custom, Exists, RowCheck, Unique, ValueList, WholeTable, violations
 from cupel.schemas import FEEDS, LOAD_STAMP, Feed, Layer, Table
@@ -122,10 +123,23 @@ def _count_by_keys(rows: DataFrame, feed: Feed) -> tuple[Callable[..., DataFrame
     def number(keys: tuple[str, ...]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
 
+    numbers, key_set = [number(keys) for keys in sets], F.col("key_set")
+    is_stored = (F.col("count") > 1) | key_set.isin([number(keys) for keys in listed])
+    if number(tuple(columns)) in numbers and len(columns) > 1:
+        # The key of all columns has about as many values as the table has rows. It is counted first,
+        # so that its single values need not be held while the other keys are summed.
+        keyed = rows.select(columns)
+        values = in_bounded_tasks(keyed, columns, lambda part: part.groupBy(columns).count(), groups_per_row=2)
+        is_needed = is_stored | (key_set != number(tuple(columns)))
+    else:
+        values, is_needed = rows.withColumn("count", F.lit(1)), F.lit(True)
+    in_set = {name: key_set.isin([number(keys) for keys in sets if name in keys]) for name in columns}
     counts, table_rows = materialize_observed(
-        rows.groupingSets([list(keys) for keys in sets], *columns)
-        .agg(F.grouping_id().alias("key_set"), F.count("*").alias("count"))
-        .where((F.col("count") > 1) | F.col("key_set").isin([number(keys) for keys in listed])),
+        values.withColumn("key_set", F.explode(F.lit(numbers)))
+        .where(is_needed)
+        .groupBy(*(F.when(in_set[name], F.col(name)).alias(name) for name in columns), "key_set")
+        .agg(F.sum("count").alias("count"))
+        .where(is_stored),
         or_zero(F.max("count")),
     )
     return lambda *keys: counts.where(F.col("key_set") == number(keys)).select(*keys, "count"), table_rows

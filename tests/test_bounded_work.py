@@ -182,3 +182,12 @@ def test_products_are_summarized_in_bounded_tasks(spark, trade):
     report = reports.product_report(spark, trade)
     assert grouping_tasks([physical_plan(report)], "product_key") > 20
     assert bag(report) == bag(stated(trade, "product_report"))
+
+
+def test_repeated_lines_are_counted_in_bounded_tasks(spark, trade, written_plans):
+    keys = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+    lines = stated(trade, "silver_sales", ", ".join(keys))
+    counted, table_rows = suite._count_by_keys(silver_layer(spark, trade)[SALES], SALES)
+    assert bag(counted(*keys)) == bag((*line, count) for line, count in Counter(lines).items() if count > 1)
+    assert bag(counted("sls_cust_id")) == bag(Counter(line[2] for line in lines).items()) and table_rows == len(lines)
+    assert grouping_tasks(written_plans, "sls_prd_key, sls_cust_id, sls_ord_num") > 20
