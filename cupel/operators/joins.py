@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.relational import union_all
-from cupel.operators.skew import balanced_join, fits_broadcast, join_key, sample_hot_keys
+from cupel.operators.skew import balanced_join, fits_broadcast, fits_every_task, join_key, sample_hot_keys
 from cupel.session import broadcast_limit, estimated_bytes
 from cupel.sources.scratch import materialize, materialize_counted, materialize_observed
 
@@ -114,12 +114,14 @@ def flag_orphans(
     are stored and joined back, so that the wide child rows can stay where they are.
     ``child_keys`` is a cheaper frame that holds the same keys as ``child``.
     """
-    known = parent.select(F.col(parent_key).alias(key)).distinct()
-    if fits_broadcast(known):
-        marked = balanced_join(child, known.withColumn(flag, F.lit(False)), key, "left")
+    known = parent.select(F.col(parent_key).alias(key))
+    if fits_every_task(known):
+        marked = balanced_join(child, known.distinct().withColumn(flag, F.lit(False)), key, "left")
         return marked.withColumn(flag, F.col(flag).isNull())
     keys = (child if child_keys is None else child_keys).select(key)
-    missing = materialize(keys.distinct().join(known, key, "left_anti")).withColumn(flag, F.lit(True))
+    # One grouping holds each key once. An anti join would group and then sort both sides.
+    sightings = union_all([keys.withColumn(flag, F.lit(True)), known.withColumn(flag, F.lit(False))])
+    missing = materialize(sightings.groupBy(key).agg(F.bool_and(flag).alias(flag)).where(F.col(flag)))
     marked = balanced_join(child, missing, key, "left", left_keys=keys, right_may_be_hot=False)
     return marked.withColumn(flag, F.col(flag).isNotNull() | F.col(key).isNull())
 

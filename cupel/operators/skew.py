@@ -41,6 +41,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def fits_every_task(frame: DataFrame) -> bool:
+    """Whether the frame :func:`fits_broadcast` and also has no more rows than a task should hold.
+
+    The limit is compared with the stored size, and ids compress so well that millions of them pass it.
+    """
+    return fits_broadcast(frame) and frame.count() <= ROWS_PER_TASK
+
+
 def hot_keys(frame: DataFrame, key: Column, partitions: int | None = None) -> dict[Any, int]:
     """Values of ``key``, null included, that would fill half a shuffle partition or more.
 

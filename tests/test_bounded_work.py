@@ -139,6 +139,19 @@ def test_lines_are_parked_before_all_have_been_read(spark, warehouse):
     assert bag(warehouse.read(sales.PARKED_SALES).selectExpr("count(*)", "max(sls_quantity)")) == bag([(20_000, 1)])
 
 
+def test_lines_are_parked_without_handing_every_customer_to_every_task(spark, warehouse, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    customers = frame(spark, "cst_id bigint", [(id_,) for id_ in (None, 7, *range(200))])
+    known, unknown = [0, 7, 7, 199], [None, None, -1, 200, 200]
+    blanks = {name: F.lit(None).cast(kind) for name, kind in SALES.cleaned_types.items() if name != "sls_cust_id"}
+    lines = frame(spark, "sls_cust_id bigint", [(id_,) for id_ in known + unknown]).withColumns(blanks)
+    sales.park_unknown_customers(warehouse, lines, materialize(customers))
+    assert bag(warehouse.read(sales.MATCHED_SALES).select("sls_cust_id")) == bag((id_,) for id_ in known)
+    assert bag(warehouse.read(sales.PARKED_SALES).select("sls_cust_id")) == bag((id_,) for id_ in unknown)
+    (divided,) = (plan for plan in written_plans if "sls_ord_num" in plan)
+    assert "cst_id" not in divided and "hashpartitioning" not in divided
+
+
 @pytest.fixture
 def trade(tmp_path, monkeypatch) -> str:
     """Extracts with enough lines for dozens of tasks, among them nulls, a hot pair and one often repeated line."""
