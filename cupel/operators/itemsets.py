@@ -21,7 +21,7 @@ from cupel.operators.relational import drop_null_keys, union_all
 from cupel.operators.skew import balanced_join, in_bounded_tasks, tasks_for
 from cupel.operators.versions import top_per_group
 from cupel.session import shuffle_partitions
-from cupel.sources.scratch import materialize, materialize_counted
+from cupel.sources.scratch import materialize
 
 # No task pairs an item with more than about this many others of the same basket.
 BLOCK_SIZE = 256
@@ -34,13 +34,15 @@ class Baskets:
     """Baskets prepared for mining.
 
     ``ordinary`` has a row per basket and stem, with its sorted ``items``. ``oversized``, if there
-    are any, has a row per basket, stem and ``item``, with the basket's ``size``.
+    are any, has a row per basket, stem and ``item``, with the basket's ``size``. Together they hold
+    at most ``member_count`` items, which says among how many tasks to divide them.
     """
 
     count: int
     ordinary: DataFrame
     oversized: DataFrame | None
     block_size: int
+    member_count: int
 
     @classmethod
     def of(
@@ -62,7 +64,8 @@ class Baskets:
             .where(is_large | is_rare)
         )
         large, any_large = exceptions.where(is_large).select("basket"), seen.get["large"]
-        rows = balanced_join(rows, exceptions.where(is_rare).select("item"), "item", "left_anti")
+        rare, member_count = exceptions.where(is_rare).select("item"), seen.get["rows"] or 0
+        rows = balanced_join(rows, rare, "item", "left_anti", left_rows=member_count)
 
         no_stem = F.array().cast(f"array<{dict(rows.dtypes)['item']}>")
         oversized = None
@@ -71,9 +74,8 @@ class Baskets:
             sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
             oversized = materialize(attach(members, [(sizes, "basket")]).withColumn("stem", no_stem))
             rows = balanced_join(rows, large, "basket", "left_anti")
-        rows = rows.repartition(tasks_for(frame.sparkSession, seen.get["rows"] or 0), "basket")
-        ordinary = materialize(rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
-        return cls(seen.get["baskets"], ordinary.withColumn("stem", no_stem), oversized, block_size)
+        ordinary = materialize(_as_arrays(rows, ["basket"], member_count))
+        return cls(seen.get["baskets"], ordinary.withColumn("stem", no_stem), oversized, block_size, member_count)
 
     def item_supports(self) -> DataFrame:
         """Each ``item`` with its ``support``, the number of baskets that hold it."""
@@ -85,22 +87,31 @@ class Baskets:
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Each pair in at least ``min_support`` baskets as ``item``, a greater ``partner``, and its ``support``."""
         occurrences = union_all([_pairs_in(self.ordinary), *self._oversized_occurrences(min_support)])
-        return _frequent(occurrences, min_support).drop("stem")
+        return _supports(occurrences).where(F.col("support") >= min_support).drop("stem")
 
     def frequent_sets(self, min_support: int) -> DataFrame:
         """Each frequent set of two or more as sorted ``items``, its ``support``, and ``is_maximal``."""
+        is_frequent = F.col("support") >= min_support
+        figures = [
+            F.count_if(is_frequent).alias("sets"),
+            F.sum("support").alias("occurrences"),
+            F.sum(F.when(is_frequent, F.col("support"))).alias("kept"),
+        ]
         baskets, levels = self, []
         while True:
             in_oversized = [materialize(found) for found in baskets._oversized_occurrences(min_support)]
             occurrences = union_all([_pairs_in(baskets.ordinary), *in_oversized])
-            frequent, found = materialize_counted(_frequent(occurrences, min_support))
+            seen = Observation()
+            frequent = materialize(_supports(occurrences).observe(seen, *figures).where(is_frequent))
             levels.append(frequent.select(F.concat("stem", F.array("item", "partner")).alias("items"), "support"))
             # A set of n items needs n frequent subsets that are one item smaller.
-            if found < len(levels) + 2:
+            if seen.get["sets"] < len(levels) + 2:
                 return _with_maximality(union_all(levels))
             survivors = frequent.select(F.explode(F.array("item", "partner")).alias("item"))
-            promising = union_all([_pairs_in(_restricted(baskets.ordinary, survivors)), *in_oversized])
-            baskets = baskets._extended(balanced_join(promising, frequent.select(*_PAIR), _PAIR, "left_semi"))
+            promising = union_all([_pairs_in(baskets._restricted(survivors)), *in_oversized])
+            pairs, most = frequent.select(*_PAIR), seen.get["occurrences"]
+            kept = balanced_join(promising, pairs, _PAIR, "left_semi", left_keys=occurrences, left_rows=most)
+            baskets = baskets._extended(kept, seen.get["kept"])
 
     def _oversized_occurrences(self, min_support: int) -> list[DataFrame]:
         """The occurrences in oversized baskets, if there are any; complete for every pair that can be frequent.
@@ -112,7 +123,7 @@ class Baskets:
         """
         if self.oversized is None:
             return []
-        elsewhere = _pairs_in(_restricted(self.ordinary, self.oversized))
+        elsewhere = _pairs_in(self._restricted(self.oversized))
         largest_first = [F.desc("size"), "basket"]
         tails = materialize(top_per_group(self.oversized, ["stem", "item"], largest_first, min_support - 1, "rank"))
         heads = materialize(self.oversized.join(tails, ["basket", "stem", "item"], "left_anti"))
@@ -122,15 +133,25 @@ class Baskets:
         only_in_tail_of_partner = _probed(candidates, tails, "partner", heads, "item")
         return [union_all([paired, in_tail_of_item, only_in_tail_of_partner])]
 
-    def _extended(self, occurrences: DataFrame) -> Baskets:
+    def _restricted(self, wanted: DataFrame) -> DataFrame:
+        """The ordinary baskets with only those items that occur in ``wanted``."""
+        # Spark drops a constant, such as the first stem, from grouping and join keys, and would then shuffle
+        # the dealt rows again. The empty slice adds nothing, but keeps the stem from being a constant.
+        stem = F.concat("stem", F.slice("items", 1, 0)).alias("stem")
+        members = self.ordinary.select("basket", stem, F.explode("items").alias("item"))
+        items = materialize(wanted.select("item").distinct())
+        kept = balanced_join(members, items, "item", "left_semi", left_rows=self.member_count)
+        return _as_arrays(kept, ["basket", "stem"], self.member_count)
+
+    def _extended(self, occurrences: DataFrame, row_count: int) -> Baskets:
         """The baskets of the next level, in which each occurrence's item has joined its stem."""
         grown = occurrences.withColumns({"stem": F.array_append("stem", F.col("item")), "item": F.col("partner")})
         oversized = None
         if self.oversized is not None:
             grown = materialize(grown.drop("partner"))
             grown, oversized = grown.where("size IS NULL"), grown.where("size IS NOT NULL")
-        ordinary = grown.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        return replace(self, ordinary=materialize(ordinary.where("size(items) > 1")), oversized=oversized)
+        ordinary = materialize(_as_arrays(grown, ["basket", "stem"], row_count).where("size(items) > 1"))
+        return replace(self, ordinary=ordinary, oversized=oversized, member_count=row_count)
 
 
 def _pairs_in(ordinary: DataFrame) -> DataFrame:
@@ -139,16 +160,18 @@ def _pairs_in(ordinary: DataFrame) -> DataFrame:
     return items.selectExpr("basket", "stem", "item", "explode(slice(items, position + 2, size(items))) partner")
 
 
-def _restricted(ordinary: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ordinary baskets with only those items that occur in ``wanted``."""
-    members = ordinary.select("basket", "stem", F.explode("items").alias("item"))
-    kept = balanced_join(members, materialize(wanted.select("item").distinct()), "item", "left_semi")
-    return kept.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _as_arrays(members: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+    """The distinct, sorted ``items`` per key, from at most ``row_count`` rows.
+
+    A task sorts all of its rows to collect arrays, so they are dealt out first rather than grouped where they lie.
+    """
+    dealt = members.repartition(tasks_for(members.sparkSession, row_count), *keys)
+    return dealt.groupBy(keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _frequent(occurrences: DataFrame, min_support: int) -> DataFrame:
+def _supports(occurrences: DataFrame) -> DataFrame:
     counts = in_bounded_tasks(occurrences.select(*_PAIR), ["item", "partner"], lambda rows: rows.groupBy(_PAIR).count())
-    return counts.withColumnRenamed("count", "support").where(F.col("support") >= min_support)
+    return counts.withColumnRenamed("count", "support")
 
 
 def _paired_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -172,9 +195,6 @@ def _probed(candidates: DataFrame, tails: DataFrame, one: str, members: DataFram
 def _with_maximality(sets: DataFrame) -> DataFrame:
     """Mark the sets that no set with one more item contains."""
     contained = sets.selectExpr("items", "explode(items) AS item").selectExpr("array_remove(items, item) AS items")
-    return (
-        union_all([sets, contained])
-        .groupBy("items")
-        .agg(F.max("support").alias("support"), (F.count("*") == 1).alias("is_maximal"))
-        .where("support IS NOT NULL")
-    )
+    marks = [F.max("support").alias("support"), (F.count("*") == 1).alias("is_maximal")]
+    marked = in_bounded_tasks(union_all([sets, contained]), ["items"], lambda rows: rows.groupBy("items").agg(*marks))
+    return marked.where("support IS NOT NULL")

@@ -102,6 +102,7 @@ def balanced_join(
     condition: Column | None = None,
     left_keys: DataFrame | None = None,
     right_may_be_hot: bool = True,
+    left_rows: int | None = None,
 ) -> DataFrame:
     """Join on equally named columns, with ``how`` one of inner, left, left_semi and left_anti.
 
@@ -110,7 +111,8 @@ def balanced_join(
 
     ``condition`` further restricts which rows match. ``left_keys`` is a cheaper frame in which to
     look for the left side's hot keys. Turn ``right_may_be_hot`` off when the right side is known
-    to hold few rows per key; that saves a pass over it.
+    to hold few rows per key; that saves a pass over it. Given ``left_rows``, about the most rows
+    that the left side can have, a shuffled join is divided among the :func:`tasks_for` that many.
     """
     keys = [on] if isinstance(on, str) else list(on)
     added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
@@ -123,18 +125,23 @@ def balanced_join(
     # A left row meets the pieces of a split right key in separate tasks, so none of them could
     # tell that it has no match at all. That is only safe where having the key means matching.
     split_right = right_may_be_hot and (how == "inner" or (how == "left" and len(keys) == 1 and condition is None))
+    spark = left.sparkSession
+    tasks = shuffle_partitions(spark) if left_rows is None else tasks_for(spark, left_rows)
     hot_left, hot_right = concurrently(
-        left.sparkSession,
-        lambda: hot_keys(left if left_keys is None else left_keys, key),
-        lambda: hot_keys(right, key) if split_right else {},
+        spark,
+        lambda: hot_keys(left if left_keys is None else left_keys, key, tasks),
+        lambda: hot_keys(right, key, tasks) if split_right else {},
     )
-    fits_hash_tables = estimated_bytes(right) <= _HASH_TABLE_BYTES * shuffle_partitions(right.sparkSession)
+    fits_hash_tables = estimated_bytes(right) <= _HASH_TABLE_BYTES * tasks
     if hot_left:
         left, right = _split(left, right, key, hot_left, "_left")
         keys.append("_left_salt")
     if hot_right:
         right, left = _split(right.withColumn("_met", F.lit(True)), left, key, hot_right, "_right")
         keys.append("_right_salt")
+    if left_rows is not None:
+        # Spark shuffles the left side to match.
+        right = right.repartition(tasks, *keys)
     joined = _join(left, right.hint("shuffle_hash") if fits_hash_tables else right, keys, how, condition)
     if how == "left" and hot_right:
         # A key that is hot on the right has partners, so an empty piece of it is no missing match.

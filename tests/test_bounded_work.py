@@ -185,6 +185,20 @@ def test_larger_sets_are_counted_in_bounded_tasks(spark, trade, written_plans):
     assert sum(grouping_tasks([plan], "item, partner") > 10 for plan in written_plans) >= 2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_sets_are_extended_in_bounded_tasks(spark, trade, settings, written_plans, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    found = reports.frequent_product_sets(spark, trade)
+    assert grouping_tasks(written_plans, "basket, stem") > 20
+    extending_pairs = next(plan for plan in written_plans if grouping_tasks([plan], "basket, stem"))
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", extending_pairs))) > 20
+    assert grouping_tasks([physical_plan(found)], "items") > 1
+    if broadcast_limit == "-1":
+        assert grouping_tasks(written_plans, "item(?:, _left_salt)?") > 20
+        assert grouping_tasks(written_plans, "stem, item, partner(?:, _left_salt)?") > 20
+    assert bag(found) == bag(stated(trade, "frequent_product_sets"))
+
+
 def test_customers_are_summarized_in_bounded_tasks(spark, trade):
     report = reports.customer_report(spark, trade)
     assert grouping_tasks([physical_plan(report)], "customer_key") > 20
